@@ -16,6 +16,7 @@ from forecourt.queries.sandbox import RUN_DATE, archived_objects
 from forecourt.sources.dataset import load, load_all
 from forecourt.sources.export import raw_folder
 from forecourt.sources.objects import restore_objects
+from forecourt.storage import make_folder
 from forecourt.streaming import customers, sales
 from forecourt.streaming.ingest import ingest_new_files
 from forecourt.streaming.replay import replay, wave_filters
@@ -30,6 +31,7 @@ def stream_bronze_consume_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest customer files as they land, each exactly once, and return bronze with the tax id decrypted."""
     lake, key, objects = Lake.sandbox(spark), new_key(), archived_objects(spark, data_dir, "clientes")
     folder, schema = raw_folder(lake, "clientes"), TABLES["clientes"].text_schema
+    make_folder(spark, folder)
     ingest = partial(ingest_new_files, lake, folder, "clientes", schema, RUN_DATE, encrypt=[TAX_ID], key=key)
     for in_wave in wave_filters(objects, "modificado_em", waves=2):
         restore_objects(objects.where(in_wave).select("caminho", "conteudo"), lake.folder("raw"))

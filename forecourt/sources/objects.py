@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from forecourt.storage import qualified
+from forecourt.storage import make_folder, qualified
 
 
 def restore_objects(objects: DataFrame, folder: str) -> None:
@@ -13,6 +13,7 @@ def restore_objects(objects: DataFrame, folder: str) -> None:
     systems, which take their credentials from the executors' environment.
     """
     target = qualified(objects.sparkSession, folder)
+    make_folder(objects.sparkSession, target)
 
     # Nested, so that it travels with the task and executors need no copy of this library.
     def write_files(batches):

@@ -31,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` and its parents, unless it is there already."""
+    store, location = _resolve(spark, path)
+    store.mkdirs(location)
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path``; none if it is missing."""
     store, location = _resolve(spark, path)

@@ -8,8 +8,7 @@ from pyspark.sql import SparkSession
 from forecourt import Lake, build_session
 from forecourt.operators.skew import HOT_ROWS_SETTING
 from forecourt.session import scoped_settings
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.awkward import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -37,3 +36,13 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Plan small tables the way huge ones are planned: nothing is small enough to broadcast, and keys run hot."""
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_ROWS_SETTING: "20"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
