@@ -16,6 +16,13 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def name_list(names: str | Iterable[str] | None) -> list[str]:
+    """Names given as a list, or as the comma-separated text in which schedulers pass one."""
+    if isinstance(names, str):
+        return [name.strip() for name in names.split(",") if name.strip()]
+    return list(names or ())
+
+
 def name_key(spark: SparkSession) -> Callable[[str], str]:
     """A function under which two names are equal when the session takes them for the same column."""
     return str if spark.conf.get("spark.sql.caseSensitive").lower() == "true" else str.lower

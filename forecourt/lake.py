@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt import storage
-from forecourt.functions.columns import name_key, quoted
+from forecourt.functions.columns import quoted
+from forecourt.operators.evolve import merged_schema
 from forecourt.session import scoped_settings
 
 LAYERS = ("source", "bronze", "silver", "gold", "quarantine", "control")
@@ -23,6 +24,7 @@ INGEST_DATE = "dt_ingest"
 _EVOLVING_LAYERS = ("bronze", "gold")
 _SLOTS = ("a", "b")
 _LAYER_PLACEHOLDER = re.compile(r"\{(" + "|".join(LAYERS) + r")\}")
+_changing_time_zone = threading.Lock()
 
 
 def checked_name(name: str) -> str:
@@ -108,7 +110,7 @@ class Lake:
         ``args`` binds ``:name`` parameters. Days, months and years are taken in UTC.
         """
         statement = _LAYER_PLACEHOLDER.sub(lambda found: self._database(found[1]), text)
-        with scoped_settings(self.spark, {"spark.sql.session.timeZone": "UTC"}):
+        with _changing_time_zone, scoped_settings(self.spark, {"spark.sql.session.timeZone": "UTC"}):
             return self.spark.sql(statement, args=dict(args or {}))
 
     def attach(self, table: str, path: str, schema: StructType, columns: Sequence[str] = ("*",)) -> None:
@@ -143,8 +145,10 @@ class Lake:
             merge_schema = _split(table)[0] in _EVOLVING_LAYERS
         known = self.exists(table)
         location = self._location_for(table, external, known, mode)
-        if known and merge_schema and mode in ("overwrite", "append"):
-            df = self._evolve(df, table, alter=mode == "append")
+        if known and merge_schema and mode == "overwrite":
+            df = df.to(merged_schema(self.read(table), df, keep_types=False))
+        if known and merge_schema and mode == "append":
+            df = self._evolve(df, table)
 
         writer = df.write.format(self.table_format).mode(mode).option("partitionOverwriteMode", "static")
         if location:
@@ -164,7 +168,7 @@ class Lake:
         rows = df.withColumn(column, F.lit(value))
         if not self.exists(table):
             return self.write(rows, table, mode="error", partition_by=[column], external=external)
-        rows = self._evolve(rows, table, alter=True).drop(column)
+        rows = self._evolve(rows, table).drop(column)
         partition = f"{quoted(column)} = {_sql_text(str(value))}"
         df.sparkSession.sql(
             f"INSERT OVERWRITE {self.full_name(table)} PARTITION ({partition}) SELECT * FROM {{rows}}", rows=rows
@@ -201,7 +205,7 @@ class Lake:
         if layout.get("partition_columns") or "location" not in layout:
             raise ValueError(f"{table} must be an unpartitioned table to be replaced as a whole")
         idle = slots[1] if storage.qualified(self.spark, layout["location"]) == slots[0] else slots[0]
-        self._evolve(df, table, alter=True).write.format(layout["provider"]).mode("overwrite").save(idle)
+        self._evolve(df, table).write.format(layout["provider"]).mode("overwrite").save(idle)
         self.spark.sql(f"ALTER TABLE {self.full_name(table)} SET LOCATION {_sql_text(idle)}")
         return self.refresh(table)
 
@@ -259,17 +263,13 @@ class Lake:
             self.spark.catalog.recoverPartitions(self.full_name(table))
         return True
 
-    def _evolve(self, df: DataFrame, table: str, *, alter: bool) -> DataFrame:
-        """Give ``df`` the table's columns followed by its new ones, and with ``alter`` add those to the table."""
-        stored = self.read(table).schema
-        if [(field.name, field.dataType) for field in stored] == [(field.name, field.dataType) for field in df.schema]:
-            return df
-        key = name_key(self.spark)
-        stored_names = {key(name) for name in stored.names}
-        added = StructType([field for field in df.schema.toNullable() if key(field.name) not in stored_names])
-        aligned = df.to(StructType(stored.toNullable().fields + added.fields))
-        if alter and added.fields:
-            self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD COLUMNS ({added.toDDL()})")
+    def _evolve(self, df: DataFrame, table: str) -> DataFrame:
+        """Add the new columns of ``df`` to the table, and give ``df`` the table's columns and types."""
+        stored = self.read(table)
+        schema = merged_schema(stored, df, keep_types=True)
+        aligned = df.to(schema)
+        if added := schema.fields[len(stored.columns) :]:
+            self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD COLUMNS ({StructType(added).toDDL()})")
             df.sparkSession.catalog.refreshTable(self.full_name(table))
         return aligned
 

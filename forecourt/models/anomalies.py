@@ -68,7 +68,8 @@ def raise_alerts(deliveries: DataFrame, norms: DataFrame, alert_score: float = A
     """
     price_score = F.abs(F.log(F.col("valor_pago") / F.col("usual_price"))) / F.col("price_spread")
     scored = enrich(deliveries, [norms]).withColumn("price_score", price_score)
-    alerts = _sale_alerts(scored, alert_score).unionByName(_delivery_alerts(scored, alert_score), allowMissingColumns=True)
+    on_sales, on_deliveries = _sale_alerts(scored, alert_score), _delivery_alerts(scored, alert_score)
+    alerts = on_sales.unionByName(on_deliveries, allowMissingColumns=True)
     return alerts.select(DELIVERY_DATE, "alert_level", "alert_type", "id_vendas", "observed", "expected", "score")
 
 

@@ -5,22 +5,26 @@ network, and the network's forecast is shared out by each dealership's recent sh
 """
 
 from datetime import date
-from statistics import fmean
+from statistics import fmean, median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import shift_month, utc_month
 
 _YEAR = 12
 _HISTORY_MONTHS = 3 * _YEAR
-_SHARE_HALF_LIFE_MONTHS = 12
+# A month with this many times the usual sales is a repeated load, not a season.
+_SPIKE_FACTOR = 3
+# In a dealership's share, a sale counts half as much with every year that passes.
+_MONTHLY_DECAY = 0.5 ** (1 / _YEAR)
 
 
 def monthly_sales(sales: DataFrame) -> DataFrame:
     """The number of dated ``sales`` per dealership and ``sale_month``."""
     dated = sales.dropna(subset=["id_concessionarias", "data_venda"])
-    return dated.groupBy("id_concessionarias", utc_month("data_venda").alias("sale_month")).agg(F.count("*").alias("sales"))
+    months = dated.groupBy("id_concessionarias", utc_month("data_venda").alias("sale_month"))
+    return months.agg(F.count("*").alias("sales"))
 
 
 def project(history: list[float], months: int) -> list[float]:
@@ -32,7 +36,7 @@ def project(history: list[float], months: int) -> list[float]:
     known = len(history)
     if known < _YEAR:
         return [fmean(history) if history else 0.0] * months
-    slope = fmean([(later - earlier) / _YEAR for earlier, later in zip(history, history[_YEAR:], strict=False)] or [0])
+    slope = median([history[month] - history[month - _YEAR] for month in range(_YEAR, known)] or [0]) / _YEAR
     level, middle = fmean(history[-_YEAR:]), known - (_YEAR + 1) / 2
     trend = [max(0.0, level + slope * (month - middle)) for month in range(known + months)]
 
@@ -52,15 +56,19 @@ def forecast(monthly: DataFrame, start: date, months: int = 6) -> DataFrame:
     start = shift_month(start, 0)
     month = F.col("sale_month")
     age = (start.year - F.year(month)) * _YEAR + start.month - F.month(month)
-    in_history = age.between(1, _HISTORY_MONTHS)
-    weighted = F.sum(F.when(in_history, F.col("sales") * F.pow(0.5, age / _SHARE_HALF_LIFE_MONTHS)))
 
-    network = monthly.where(in_history).groupBy(age.alias("age")).agg(F.sum("sales"), weighted).collect()
-    by_age = {row[0]: row[1] for row in network}
+    network = monthly.where(age.between(1, _HISTORY_MONTHS)).groupBy(age.alias("age")).agg(F.sum("sales"))
+    by_age = dict(network.collect())
+    usual = median(by_age.values() or [0])
+    ordinary = {ago: count for ago, count in by_age.items() if count <= _SPIKE_FACTOR * usual}
+    by_age = dict.fromkeys(by_age, usual) | ordinary
     projected = project([by_age.get(ago, 0) for ago in range(max(by_age, default=0), 0, -1)], months)
-    share = F.coalesce(F.try_divide(weighted, F.lit(sum(row[2] for row in network))), F.lit(0.0))
 
-    def sales_in(offset: int):
+    own_weight = F.sum(F.when(age.isin(list(ordinary)), F.col("sales") * F.pow(_MONTHLY_DECAY, age)))
+    network_weight = sum(count * _MONTHLY_DECAY**ago for ago, count in ordinary.items())
+    share = F.coalesce(F.try_divide(own_weight, F.lit(network_weight)), F.lit(0.0))
+
+    def sales_in(offset: int) -> Column:
         return F.sum(F.when(month == shift_month(start, offset), F.col("sales")).otherwise(0))
 
     outlook = [
@@ -72,5 +80,7 @@ def forecast(monthly: DataFrame, start: date, months: int = 6) -> DataFrame:
         )
         for ahead, network_sales in enumerate(projected)
     ]
-    dealerships = monthly.groupBy("id_concessionarias").agg(F.min(month).alias("opened"), F.array(*outlook).alias("months"))
+    dealerships = monthly.groupBy("id_concessionarias").agg(
+        F.min(month).alias("opened"), F.array(*outlook).alias("months")
+    )
     return dealerships.where(F.col("opened") < start).select("id_concessionarias", F.inline("months"))

@@ -2,13 +2,13 @@
 
 The effects are those of a ridge regression on the logarithm of the share of list price paid. Only
 the commonest traits get one, which takes in the large buyers and keeps the model the same size
-however many customers there are. It is solved from one pass over the sales.
+however many customers there are. The regression itself needs a single pass over the sales.
 """
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import utc_date
@@ -17,9 +17,10 @@ MAX_TRAITS = 512
 
 # An effect is pulled towards zero as if it had this many more sales at the usual price.
 _PRIOR_SALES = 5.0
-# Misscaled amounts are clipped to this many interquartile ranges around the median.
-_CLIP_SPREADS = 4.0
-_SMALLEST_SPREAD = 1e-3
+# An amount this many median deviations from the usual share of list price says nothing about prices.
+_PLAUSIBLE_SPREADS = 8.0
+_SMALLEST_SPREAD = 0.01
+_MEDIAN_ACCURACY = 1_000
 
 
 def _with_traits(sales: DataFrame) -> DataFrame:
@@ -33,21 +34,25 @@ def train(sales: DataFrame) -> PipelineModel:
     """Learn from :func:`~forecourt.plans.marts.priced_sales`. Without any, the model predicts the list price."""
     ratio = F.col("valor_pago").cast("double") / F.col("valor").cast("double")
     examples = _with_traits(sales).select("traits", F.log(ratio).alias("log_ratio"))
-    count, quartiles = examples.agg(F.count("*"), F.percentile_approx("log_ratio", [0.25, 0.5, 0.75], 1_000)).first()
+    count, median = examples.agg(F.count("*"), _median(F.col("log_ratio"))).first()
     if count == 0:
         return PipelineModel([_price_from("0D")])
 
-    low, median, high = quartiles
-    spread = max(high - low, _SMALLEST_SPREAD)
-    label = F.greatest(F.lit(-_CLIP_SPREADS), F.least(F.lit(_CLIP_SPREADS), (F.col("log_ratio") - median) / spread))
-    commonest = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    deviation = F.col("log_ratio") - median
+    spread = max(examples.agg(_median(F.abs(deviation))).first()[0], _SMALLEST_SPREAD)
+    plausible = examples.withColumn("label", deviation / spread).where(F.abs("label") <= _PLAUSIBLE_SPREADS)
+    commonest = plausible.select(F.explode("traits").alias("trait")).groupBy("trait").count()
     vocabulary = [row.trait for row in commonest.orderBy(F.desc("count"), "trait").take(MAX_TRAITS)]
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="features")
     regression = LinearRegression(solver="normal", regParam=_PRIOR_SALES / count, standardization=False)
-    effects = regression.fit(encoder.transform(examples.withColumn("label", label)))
+    effects = regression.fit(encoder.transform(plausible))
     return PipelineModel([encoder, effects, _price_from(f"{median:e}D + {spread:e}D * prediction")])
 
 
+def _median(value: Column) -> Column:
+    return F.percentile_approx(value, 0.5, _MEDIAN_ACCURACY)
+
+
 def _price_from(log_ratio: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, valor * exp({log_ratio}) AS predicted_price FROM __THIS__")
 

@@ -1,6 +1,7 @@
 """Customer segments by k-means on recency, frequency and spend."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -9,17 +10,20 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import utc_date, utc_midnight
 from forecourt.plans.marts import total
-from forecourt.session import cached, run_together
+from forecourt.session import run_together
+from forecourt.storage import OwnedFolder
 
 MEASURES = ("recency_days", "frequency", "spend")
 
 # k-means can settle on a poor split, so the best of several starts is kept.
-_STARTS = 3
+_STARTS = 4
+# In standard deviations.
+_GRID_STEP = 0.05
 
 
 def recency_frequency_spend(sales: DataFrame, as_of: date) -> DataFrame:
     """The three measures of each customer, over their paid sales before ``as_of``."""
-    paid = sales.where(F.isnotnull("id_clientes") & (F.col("valor_pago") > 0) & (F.col("data_venda") < utc_midnight(as_of)))
+    paid = sales.where("id_clientes IS NOT NULL AND valor_pago > 0").where(F.col("data_venda") < utc_midnight(as_of))
     return paid.groupBy("id_clientes").agg(
         F.datediff(F.lit(as_of), utc_date(F.max("data_venda"))).alias("recency_days"),
         F.count("*").alias("frequency"),
@@ -31,19 +35,23 @@ def assign_segments(customers: DataFrame, segments: int = 5) -> DataFrame:
     """Add a ``segment`` from 0 up to :func:`recency_frequency_spend`, which is read several times.
 
     Each measure is taken as ln(1 + x) and standardized, so that neither a fleet buyer nor the unit
-    of money dominates the distances.
+    of money dominates the distances. The centres are fitted to the counts of customers on a fine
+    grid, whose size stops growing with their number; each customer then goes to the nearest centre.
     """
     logs = [F.log1p(name) for name in MEASURES]
     moments = customers.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
-    if moments[0][0] is None:
+    if not any(deviation for _, deviation in moments):
         return customers.withColumn("segment", F.lit(0))
     scaled = [(value - mean) / (deviation or 1.0) for value, (mean, deviation) in zip(logs, moments, strict=True)]
-    points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
 
-    with cached(points.select("features")) as features:
-        starts = [KMeans(k=segments, seed=seed, tol=0.01, maxIter=40, predictionCol="segment") for seed in range(_STARTS)]
-        models = run_together(customers.sparkSession, [lambda start=start: start.fit(features) for start in starts])
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    cell = F.array(*(F.rint(value / _GRID_STEP) * _GRID_STEP for value in scaled))
+    cells = customers.groupBy(cell.alias("cell")).count().withColumn("features", array_to_vector(F.col("cell")))
+    kmeans = KMeans(k=segments, weightCol="count", tol=0.01, maxIter=40, predictionCol="segment")
+    with OwnedFolder.fresh(customers.sparkSession, "segments") as scratch:
+        cells = scratch.materialize(cells)
+        starts = [partial(kmeans.copy().setSeed(seed).fit, cells) for seed in range(_STARTS)]
+        best = min(run_together(customers.sparkSession, starts), key=lambda model: model.summary.trainingCost)
+    return best.transform(customers.withColumn("features", array_to_vector(F.array(*scaled)))).drop("features")
 
 
 def segment_centres(assignments: DataFrame) -> DataFrame:

@@ -112,7 +112,8 @@ def scan_in_order(
 
     added = {name: F.col(name) for name in [*totals, *previous]} | {name: F.col(name)["boxed"] for name in following}
     has_key = named(key).isNotNull()
-    return result.select(*map(named, df.columns), *(F.when(has_key, value).alias(name) for name, value in added.items()))
+    keyed = (F.when(has_key, value).alias(name) for name, value in added.items())
+    return result.select(*map(named, df.columns), *keyed)
 
 
 def _carry_across(

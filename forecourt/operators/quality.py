@@ -52,7 +52,9 @@ def failure_counts(checked: DataFrame, rules: Sequence[Rule | KnownKey]) -> Data
     """``rule_name`` and ``failed_rows`` for every rule, including those that no row breaks."""
     failed = F.split(FAILED_RULES, ",")
     counts = [
-        F.struct(F.lit(rule.name).alias("rule_name"), F.count_if(F.array_contains(failed, rule.name)).alias("failed_rows"))
+        F.struct(
+            F.lit(rule.name).alias("rule_name"), F.count_if(F.array_contains(failed, rule.name)).alias("failed_rows")
+        )
         for rule in rules
     ]
     return checked.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.functions.columns import name_key, named, require_columns
+from forecourt.functions.parsing import parse_as
 
 
 def filter_equals(df: DataFrame, column: str, value: object) -> DataFrame:
@@ -16,7 +17,7 @@ def filter_equals(df: DataFrame, column: str, value: object) -> DataFrame:
     """
     data_type = df.select(named(column)).schema[0].dataType
     text = F.lit(value).cast("string")
-    wanted = text.try_cast(data_type)
+    wanted = parse_as(text, data_type) if isinstance(data_type, T.DateType) else text.try_cast(data_type)
     if isinstance(data_type, T.DecimalType):
         # The cast drops surplus decimals, which would make 1.004 match 1.00.
         wanted = F.when(~text.rlike(rf"\.[0-9]{{{data_type.scale}}}0*[1-9]"), wanted)

@@ -1,12 +1,14 @@
 """An exact self-join on edit distance that never compares all pairs of a block.
 
-Two filters propose candidates, and neither can miss a pair:
+Only texts that share a key are compared, and any two within ``k`` edits are sure to share one:
 
-* Letter signatures. The alphabet is dealt into ``2k + 2`` classes. An edit touches at most two, so
-  texts within ``k`` edits read the same in some two classes. That is a fixed number of signatures
-  for a text of any length, and a common prefix or suffix does not make them collide.
-* Deletion variants, only for texts that share a signature with too many others. Texts within ``k``
-  edits have a common variant with at most ``k`` characters deleted, and only near texts do.
+* Letter signatures. The alphabet is dealt into ``2k + n`` classes. An edit touches at most two, so
+  near texts read the same in some ``n`` classes. The number of signatures does not depend on the
+  length of a text, and a common prefix or suffix does not make them collide.
+* Deletion variants. Near texts have a common variant with at most ``k`` characters deleted, and
+  only near texts do. There are many variants, so they are the last resort.
+
+Texts that share a key with too many others move on to the next, more selective kind of key.
 """
 
 from itertools import combinations
@@ -14,15 +16,16 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.reshape import stack
 from forecourt.operators.skew import balanced_join, join_unique
 from forecourt.storage import OwnedFolder, materialize
 
+# The most texts under one signature that are compared with each other.
+CROWDED = 256
+
 # Letters by falling frequency in Portuguese, then digits, so that dealing them out gives even classes.
 _ALPHABET = "aeosridmntculpvgqbfhzjxkwy0123456789"
-_CLASSES_PER_SIGNATURE = 2
-
-# A signature shared by more texts than this hands them over to the deletion variants.
-CROWDED = 64
+_CLASSES_PER_SIGNATURE = (2, 4)
 
 
 def near_duplicate_pairs(records: DataFrame, max_edits: int, *, crowded: int = CROWDED) -> DataFrame:
@@ -31,12 +34,13 @@ def near_duplicate_pairs(records: DataFrame, max_edits: int, *, crowded: int = C
     ``records`` has the non-null columns ``id`` (unique), ``block`` and ``text``, and is read twice.
     """
     shared_blocks = records.groupBy("block").count().where("count > 1").select("block")
-    members = materialize(join_unique(records, shared_blocks, ["block"], "semi"))
+    members = materialize(join_unique(records, shared_blocks, ["block"], "semi").select("block", "text", "id"))
     with OwnedFolder.fresh(records.sparkSession, "similarity") as scratch:
-        keyed = _candidate_keys(members.select("block", "text").distinct(), max_edits, crowded, scratch)
-        similar = materialize(_verified_pairs(keyed, max_edits))
+        texts = members.groupBy("block", "text").count()
+        keyed = scratch.materialize(_shared_keys(texts.drop("count"), max_edits, crowded, scratch))
+        repeated = texts.where("count > 1").selectExpr("block", "text", "text AS other", "0 AS edit_distance")
+        similar = materialize(_verified_pairs(keyed, max_edits).unionByName(repeated))
 
-    members = members.select("block", "text", "id")
     with_first = balanced_join(members.toDF("block", "text", "first"), similar, ["block", "text"])
     with_both = balanced_join(with_first, members.toDF("block", "other", "second"), ["block", "other"])
     return with_both.where("text != other OR first < second").select(
@@ -44,41 +48,55 @@ def near_duplicate_pairs(records: DataFrame, max_edits: int, *, crowded: int = C
     )
 
 
-def _candidate_keys(texts: DataFrame, max_edits: int, crowded: int, scratch: OwnedFolder) -> DataFrame:
+def _shared_keys(texts: DataFrame, max_edits: int, crowded: int, scratch: OwnedFolder) -> DataFrame:
     """``key``, ``block`` and ``text``, such that any two texts within ``max_edits`` share a key."""
-    signed = _signatures(texts, max_edits)
-    crowds = scratch.materialize(signed.groupBy("key").count().where(F.col("count") > crowded).select("key"))
-    if crowds.isEmpty():
-        return signed
-    in_crowds = join_unique(signed, crowds, ["key"], "semi").select("block", "text").distinct()
-    return join_unique(signed, crowds, ["key"], "anti").unionByName(_deletion_variants(in_crowds, max_edits))
+    settled = []
+    for classes in _CLASSES_PER_SIGNATURE:
+        sharing = _with_company(_signatures(texts, max_edits, classes), scratch)
+        settled.append(sharing.where(F.col("count") <= crowded))
+        in_crowds = sharing.where(F.col("count") > crowded)
+        if in_crowds.isEmpty():
+            break
+        texts = in_crowds.select("block", "text").distinct()
+    else:
+        settled.append(_with_company(_deletion_variants(texts, max_edits), scratch))
+    return stack(settled).drop("count")
+
+
+def _with_company(keyed: DataFrame, scratch: OwnedFolder) -> DataFrame:
+    """The rows whose key occurs more than once, with its ``count``. Nearly all keys occur only once."""
+    keyed = scratch.materialize(keyed)
+    return join_unique(keyed, scratch.materialize(keyed.groupBy("key").count().where("count > 1")), ["key"], "inner")
+
+
+def _spread(texts: DataFrame) -> DataFrame:
+    """Each text is about to become many rows, so Spark must not merge their small partitions."""
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return texts.repartition(partitions, F.xxhash64("block", "text"))
 
 
-def _signatures(texts: DataFrame, max_edits: int) -> DataFrame:
-    class_count = 2 * max_edits + _CLASSES_PER_SIGNATURE
+def _signatures(texts: DataFrame, max_edits: int, classes_per_signature: int) -> DataFrame:
+    class_count = 2 * max_edits + classes_per_signature
     classes = [_ALPHABET[start::class_count] for start in range(class_count)]
-    keys = [
-        F.xxhash64(F.lit(number), "block", F.regexp_replace("text", f"[^{''.join(kept)}]+", ""))
-        for number, kept in enumerate(combinations(classes, _CLASSES_PER_SIGNATURE))
-    ]
-    return texts.select(F.explode(F.array(*keys)).alias("key"), "block", "text")
+    others = [f"[^{''.join(kept)}]+" for kept in combinations(classes, classes_per_signature)]
+    keys = [F.xxhash64(F.lit(pattern), "block", F.regexp_replace("text", pattern, "")) for pattern in others]
+    return _spread(texts).select(F.explode(F.array(*keys)).alias("key"), "block", "text")
 
 
 def _deletion_variants(texts: DataFrame, max_edits: int) -> DataFrame:
-    variants = texts.withColumns({"variant": F.col("text"), "cut": F.lit(1)})
+    variants = _spread(texts).withColumns({"variant": F.col("text"), "cut": F.lit(1)})
     for _ in range(max_edits):
         # Cuts go from left to right, and a cut just past the end deletes nothing.
-        variants = variants.withColumn("cut", F.explode(F.sequence("cut", F.length("variant") + 1))).withColumn(
-            "variant", F.expr("concat(left(variant, cut - 1), substring(variant, cut + 1))")
-        )
+        variants = variants.withColumn("cut", F.explode(F.sequence("cut", F.length("variant") + 1)))
+        variants = variants.withColumn("variant", F.expr("concat(left(variant, cut - 1), substring(variant, cut + 1))"))
     return variants.select(F.xxhash64("block", "variant").alias("key"), "block", "text").distinct()
 
 
 def _verified_pairs(keyed: DataFrame, max_edits: int) -> DataFrame:
-    """Each pair of near texts once, a text with itself included."""
+    """Each pair of different but near texts, once."""
     return (
         keyed.join(keyed.withColumnRenamed("text", "other"), ["key", "block"])
-        .where("text <= other")
+        .where("text < other")
         .select("block", "text", "other", F.levenshtein("text", "other", max_edits).alias("edit_distance"))
         .where("edit_distance >= 0")
         .distinct()

@@ -25,6 +25,8 @@ MAX_PIECES = 4_096
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _PIECES_PER_PARTITION = 8
+_BYTES_WORTH_A_TASK = 2**19
+_BYTES_PER_SCAN_TASK = 2**22
 _FILTERING_JOINS = ("semi", "anti")
 
 
@@ -35,10 +37,23 @@ class HotKey(NamedTuple):
     rows: int
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether Spark's size estimate for ``df`` is within the session's broadcast limit."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def use_all_cores(df: DataFrame) -> DataFrame:
+    """Ahead of costly work per row, deal out a table that Spark would read in fewer tasks than there are cores.
+
+    A table large enough to fill the cluster is left alone, so this never shuffles more than a few MB per core.
+    """
+    cores, size = df.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(df)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return df.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_SCAN_TASK else df
 
 
 def _hot_rows(spark: SparkSession) -> int:
@@ -77,7 +92,7 @@ def scatter(df: DataFrame) -> Column:
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """``left.join(right, keys, how)`` for inner, left, right, full, semi and anti, safe from hot keys on either side."""
+    """An inner, left, right, full, semi or anti ``left.join(right, keys)``, safe from hot keys on either side."""
     keys = list(keys)
     if how in _FILTERING_JOINS:
         return join_unique(left, right.select(*map(named, keys)).distinct(), keys, how)

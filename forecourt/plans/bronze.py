@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.functions.columns import name_list
 from forecourt.lake import INGEST_DATE, Lake
 from forecourt.operators.protect import encrypt_columns, rekey_columns
 from forecourt.sources.csv_files import Dialect
 from forecourt.sources.landing import CORRUPT_RECORD, read_landing
+from forecourt.storage import OwnedFolder
 
 REPLACE_DAY = "replace_day"
 
@@ -22,7 +24,7 @@ def run_bronze(
     *,
     schema: StructType | str | None = None,
     dialect: Dialect | None = None,
-    encrypt: Sequence[str] = (),
+    encrypt: str | Sequence[str] = (),
     key: bytes | None = None,
     external: bool = False,
     run_date: date | None = None,
@@ -33,8 +35,11 @@ def run_bronze(
     Format, delimiter and header are detected unless ``dialect`` is given; see
     :func:`~forecourt.sources.landing.read_landing` for ``schema`` and :func:`store_bronze` for the rest.
     """
-    rows = read_landing(lake.spark, folder, schema, dialect)
-    return store_bronze(lake, rows, table, encrypt=encrypt, key=key, external=external, run_date=run_date, mode=mode)
+    with OwnedFolder.fresh(lake.spark, "landing") as scratch:
+        rows = read_landing(lake.spark, folder, schema, dialect, scratch)
+        return store_bronze(
+            lake, rows, table, encrypt=encrypt, key=key, external=external, run_date=run_date, mode=mode
+        )
 
 
 def store_bronze(
@@ -42,7 +47,7 @@ def store_bronze(
     rows: DataFrame,
     table: str,
     *,
-    encrypt: Sequence[str] = (),
+    encrypt: str | Sequence[str] = (),
     key: bytes | None = None,
     external: bool = False,
     run_date: date | None = None,
@@ -57,7 +62,7 @@ def store_bronze(
     if encrypt:
         # A line that could not be parsed may hold the very values that are to be protected.
         unparsed = [CORRUPT_RECORD] if CORRUPT_RECORD in rows.columns else []
-        rows = encrypt_columns(rows, [*encrypt, *unparsed], key)
+        rows = encrypt_columns(rows, [*name_list(encrypt), *unparsed], key)
     if mode == REPLACE_DAY:
         return lake.write_partition(rows, f"bronze.{table}", INGEST_DATE, run_date, external=external)
     stamped = rows.withColumn(INGEST_DATE, F.lit(run_date))
@@ -73,12 +78,12 @@ def store_deliveries(
     return lake.write(dated, f"bronze.{table}", mode=mode, partition_by=[INGEST_DATE], external=external)
 
 
-def rotate_key(lake: Lake, table: str, columns: Sequence[str], old_key: bytes, new_key: bytes) -> DataFrame:
+def rotate_key(lake: Lake, table: str, columns: str | Sequence[str], old_key: bytes, new_key: bytes) -> DataFrame:
     """Re-encrypt ``columns`` of a stored table of any layer, without the source and without storing plain text.
 
     The table changes only once the rotated copy is complete, so a failure leaves it as it was.
     """
-    rotated = rekey_columns(lake.read(table), columns, old_key, new_key)
+    rotated = rekey_columns(lake.read(table), name_list(columns), old_key, new_key)
     if lake.describe(table).get("partition_columns"):
         return lake.overwrite_partitions(rotated, table)
     return lake.replace(rotated, table)

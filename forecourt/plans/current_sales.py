@@ -10,7 +10,7 @@ from forecourt.lake import Lake
 from forecourt.network import SALES, UPDATED_AT, current_rows
 from forecourt.operators.conform import FAILED_COLUMNS, conform_types
 from forecourt.operators.merge import CHANGE, WITHDRAWN, pending_changes, replace_keys
-from forecourt.operators.skew import balanced_join
+from forecourt.operators.skew import balanced_join, is_small
 from forecourt.plans.marts import customer_figures, customer_seller_totals
 from forecourt.session import run_together
 from forecourt.storage import OwnedFolder
@@ -25,7 +25,8 @@ _UNDATED = "undated"
 
 
 def _with_month(sales: DataFrame) -> DataFrame:
-    return sales.withColumn(MONTH, F.coalesce(F.left(utc_month("data_venda").cast("string"), F.lit(7)), F.lit(_UNDATED)))
+    year_and_month = F.substring(utc_month("data_venda").cast("string"), 1, 7)
+    return sales.withColumn(MONTH, F.coalesce(year_and_month, F.lit(_UNDATED)))
 
 
 def start_current_sales(lake: Lake, sales: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def refresh_customer_figures(lake: Lake, sales: DataFrame) -> DataFrame:
     changes = _record_changes(lake, sales)
     affected = changes.select("id_clientes").dropna().distinct()
     their_sales = balanced_join(lake.read(CURRENT_TABLE), affected, ["id_clientes"], "semi")
-    recomputed = customer_figures(customer_seller_totals(_after(their_sales, changes)))
+    after_merge = _survivors(their_sales, changes).unionByName(_arrivals(changes))
+    recomputed = customer_figures(customer_seller_totals(after_merge))
     figures = lake.replace(replace_keys(lake.read(FIGURES_TABLE), affected, recomputed), FIGURES_TABLE)
     _apply_changes(lake, changes)
     return figures
@@ -87,10 +89,12 @@ def _record_changes(lake: Lake, sales: DataFrame) -> DataFrame:
     return lake.write(_with_month(changes), CHANGES_TABLE)
 
 
-def _after(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    withdrawn = F.col(CHANGE) == WITHDRAWN
-    kept = stored.join(changes.where(withdrawn).select("id_vendas"), "id_vendas", "anti")
-    return kept.unionByName(changes.where(~withdrawn).drop(CHANGE))
+def _survivors(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return stored.join(changes.where(F.col(CHANGE) == WITHDRAWN).select("id_vendas"), "id_vendas", "anti")
+
+
+def _arrivals(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col(CHANGE) != WITHDRAWN).drop(CHANGE)
 
 
 def _apply_changes(lake: Lake, changes: DataFrame) -> DataFrame:
@@ -98,13 +102,20 @@ def _apply_changes(lake: Lake, changes: DataFrame) -> DataFrame:
     gains = dict(changes.groupBy(MONTH).agg(F.bool_or(F.col(CHANGE) != WITHDRAWN)).collect())
     if not gains:
         return lake.read(CURRENT_TABLE)
-    rewritten = _after(lake.read(CURRENT_TABLE).where(F.col(MONTH).isin(list(gains))), changes)
+    touched = lake.read(CURRENT_TABLE).where(F.col(MONTH).isin(list(gains)))
+    survivors, arrivals = _survivors(touched, changes), _arrivals(changes)
+    if is_small(touched):
+        rewritten = survivors.unionByName(arrivals).hint("rebalance", MONTH)
+    else:
+        # The stored rows lie by month already, so only the arrivals are shuffled.
+        rewritten = survivors.unionByName(arrivals.hint("rebalance", MONTH))
+
     emptied = {month for month, gains_rows in gains.items() if not gains_rows}
     if emptied:
         remaining = rewritten.where(F.col(MONTH).isin(list(emptied))).select(MONTH).distinct()
         emptied -= {row[MONTH] for row in remaining.collect()}
 
-    stored = lake.overwrite_partitions(rewritten.hint("rebalance", MONTH), CURRENT_TABLE)
+    stored = lake.overwrite_partitions(rewritten, CURRENT_TABLE)
     # Spark replaces only the partitions that get a row, so a month that lost its last sale is cleared here.
     for month in emptied:
         stored = lake.write_partition(changes.drop(CHANGE).limit(0), CURRENT_TABLE, MONTH, month)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from forecourt.functions.columns import name_list
 from forecourt.lake import Lake
 from forecourt.operators import reshape
 from forecourt.operators.aggregate import aggregate
@@ -51,6 +52,7 @@ ACTIONS = {
     "deduplicate": deduplicate,
     "mask": mask_columns,
     "aggregate": aggregate,
+    "agregar": aggregate,
     "join": _join,
     "query": _query,
 }
@@ -73,7 +75,7 @@ def run_silver(
     actions: Action | Sequence[Action],
     *,
     mode: str = "overwrite",
-    partition_by: Sequence[str] = (),
+    partition_by: str | Sequence[str] = (),
     external: bool = False,
 ) -> DataFrame:
     """Apply ``actions`` to ``bronze.<table>``, save the result as ``silver.<table>`` and return it.
@@ -81,7 +83,7 @@ def run_silver(
     An unknown action, a missing argument or a missing column fails before anything is written.
     """
     result = apply_actions(lake, f"bronze.{table}", actions)
-    return lake.write(result, f"silver.{table}", mode=mode, partition_by=partition_by, external=external)
+    return lake.write(result, f"silver.{table}", mode=mode, partition_by=name_list(partition_by), external=external)
 
 
 def run_gold(
@@ -90,15 +92,17 @@ def run_gold(
     actions: Action | Sequence[Action],
     *,
     source: str | None = None,
-    keep: Sequence[str] = (),
-    partition_by: Sequence[str] = (),
+    keep: str | Sequence[str] = (),
+    partition_by: str | Sequence[str] = (),
 ) -> DataFrame:
     """Apply ``actions`` to the silver table ``source``, replace ``gold.<table>`` with the result and return it.
 
     A job that starts with SQL needs no ``source``. ``keep`` limits the mart to those columns.
     """
     result = apply_actions(lake, _in_layer(source, "silver") if source else None, actions)
-    return publish(lake, reshape.select_columns(result, keep) if keep else result, table, partition_by)
+    if keep:
+        result = reshape.select_columns(result, name_list(keep))
+    return publish(lake, result, table, name_list(partition_by))
 
 
 def publish(lake: Lake, mart: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -126,11 +130,9 @@ def _step(lake: Lake, action: Action) -> _Step:
     name = str(action.get("action")).lower()
     if name not in ACTIONS:
         raise ValueError(f"Unknown action {action.get('action')!r}; use one of {', '.join(ACTIONS)}")
-    # Schedulers pass empty text for a parameter that is not set, and lists as comma-separated text.
+    # Schedulers pass empty text for a parameter that is not set.
     arguments = {key: value for key, value in action.items() if key != "action" and value not in (None, "")}
-    for key in _NAME_LISTS:
-        if isinstance(arguments.get(key), str):
-            arguments[key] = [part.strip() for part in arguments[key].split(",") if part.strip()]
+    arguments |= {key: name_list(arguments[key]) for key in _NAME_LISTS if key in arguments}
     signature = inspect.signature(ACTIONS[name])
     if "lake" in signature.parameters:
         arguments["lake"] = lake

@@ -69,7 +69,8 @@ def bronze_ingest_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_ingest_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the branches' CSV files, each in its own dialect, as typed sales with a ``malformed`` flag."""
     lake = Lake.sandbox(spark)
-    return run_bronze(lake, _restore(lake, data_dir, "vendas_filiais"), "vendas_filiais", schema=SALES, run_date=RUN_DATE)
+    folder = _restore(lake, data_dir, "vendas_filiais")
+    return run_bronze(lake, folder, "vendas_filiais", schema=SALES, run_date=RUN_DATE)
 
 
 def bronze_ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ _CSV_FILES = rf"""
                 FOR line IN lines] AS records
         FROM chosen
     ), csv_files AS (
-        SELECT *, coalesce(NOT list_bool_or([regexp_full_match({unquoted("field")}, ' *\d+ *') FOR field IN records[1]]),
+        SELECT *, coalesce(NOT list_bool_or([regexp_full_match({unquoted("f")}, ' *\d+ *') FOR f IN records[1]]),
                            false) AS has_header
         FROM split
     )

@@ -6,6 +6,7 @@ from forecourt.lake import Lake
 from forecourt.network import TAX_ID
 from forecourt.operators.dedup import count_copies
 from forecourt.operators.protect import mask_columns
+from forecourt.operators.skew import use_all_cores
 from forecourt.plans import customers
 from forecourt.sources.dataset import load
 
@@ -37,5 +38,5 @@ def consistent_customer_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mask_customer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish customers with tax id, name and address masked for good."""
-    masked = mask_columns(load(spark, data_dir, "clientes"), [TAX_ID, "cliente", "endereco"])
+    masked = mask_columns(use_all_cores(load(spark, data_dir, "clientes")), [TAX_ID, "cliente", "endereco"])
     return Lake.sandbox(spark).write(masked, "silver.clientes_mascarados")

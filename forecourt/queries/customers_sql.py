@@ -27,12 +27,14 @@ IDENTITY_CLUSTERS = f"""
                unnest([CASE WHEN {_IS_TAX_NUMBER} THEN {_DIGITS} END, {_NAME} || chr(10) || {_ADDRESS}]) AS token
         FROM clientes WHERE id_clientes IS NOT NULL
     ), links AS (
-        SELECT DISTINCT one.id_clientes AS here, other.id_clientes AS there FROM tokens one JOIN tokens other USING (token)
+        SELECT DISTINCT one.id_clientes AS here, other.id_clientes AS there
+        FROM tokens one JOIN tokens other USING (token)
     ), reach AS (
         SELECT id_clientes, id_clientes AS reached FROM tokens
         UNION SELECT id_clientes, there FROM reach JOIN links ON here = reached
     )
-    SELECT id_clientes, min(reached) AS cluster_id, count(DISTINCT reached) AS cluster_size FROM reach GROUP BY id_clientes
+    SELECT id_clientes, min(reached) AS cluster_id, count(DISTINCT reached) AS cluster_size
+    FROM reach GROUP BY id_clientes
 """
 
 # DuckDB counts edits in bytes, so each pair is first respelled with one byte per character.

@@ -39,7 +39,8 @@ def daily_elt_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         f"raw.{table}": read_csv_folder(spark, raw_folder(lake, table), rows.columns, EXPORT_DIALECT)
         for table, rows in sources.items()
     }
-    tables = [*(f"bronze.{table}" for table in sources), "silver.clientes", "silver.vendedores", f"gold.{SUMMARY_TABLE}"]
+    tables = [f"bronze.{table}" for table in sources]
+    tables += ["silver.clientes", "silver.vendedores", f"gold.{SUMMARY_TABLE}"]
     stored = {table: lake.read(table) for table in tables}
     return stack([_count(table, rows) for table, rows in (landed | stored).items()])
 

@@ -26,6 +26,9 @@ ROWS_PER_LAYER = " UNION ALL ".join(
         FROM clientes
         """,
         *(f"SELECT 'raw', '{table}', 0, 0, NULL" for table in DAILY_TABLES),
-        *(f"SELECT '{layer}', '{table}', count(*), count(DISTINCT id_{table}), NULL FROM {table}" for layer, table in _COPIES),
+        *(
+            f"SELECT '{layer}', '{table}', count(*), count(DISTINCT id_{table}), NULL FROM {table}"
+            for layer, table in _COPIES
+        ),
     ]
 )

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import utc_date, utc_midnight
 from forecourt.lake import Lake
-from forecourt.network import CUSTOMERS, TABLES
+from forecourt.network import CUSTOMERS, TABLES, UPDATED_AT
 from forecourt.operators.joins import JOIN_TYPES, join_tables
 from forecourt.operators.reshape import stack
 from forecourt.plans import daily, marts
-from forecourt.plans.layers import publish, run_gold
+from forecourt.plans.layers import publish, run_gold, run_silver
 from forecourt.queries.sandbox import RUN_DATE, lake_with
 from forecourt.session import run_together
 from forecourt.sources.dataset import load, load_all, table_path
@@ -44,6 +44,31 @@ def gold_join_two_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_gold(lake, "vendas_vendedores", action, source="vendas")
 
 
+def gold_customer_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines behind the customer summary: silver customers joined to bronze sales, then to silver sellers.
+
+    Customers without a sale and sales with an unknown seller both stay.
+    """
+    lake = lake_with(spark, data_dir, "bronze.clientes", "bronze.vendas", "bronze.vendedores")
+
+    def publish_names(table: str, column: str, new_name: str) -> None:
+        actions = [
+            {"action": "deduplicate", "keys": [f"id_{table}"], "order_by": [UPDATED_AT]},
+            {"action": "select", "columns": [f"id_{table}", column]},
+            {"action": "rename", "column": column, "new_name": new_name},
+        ]
+        run_silver(lake, table, actions)
+
+    names = [("clientes", "cliente", "nome_cliente"), ("vendedores", "nome", "nome_vendedor")]
+    run_together(spark, [partial(publish_names, *arguments) for arguments in names])
+    joins = [
+        {"action": "join", "table": "bronze.vendas", "keys": ["id_clientes"], "how": "left"},
+        {"action": "join", "table": "silver.vendedores", "keys": ["id_vendedores"], "how": "left"},
+    ]
+    keep = ["id_clientes", "nome_cliente", "id_vendas", "data_venda", "valor_pago", "id_vendedores", "nome_vendedor"]
+    return run_gold(lake, "vendas_clientes", joins, source="clientes", keep=keep)
+
+
 def gold_join_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join sales with customers in each of the six ways, and describe each result in one row."""
     sales, customers = load(spark, data_dir, "vendas"), load(spark, data_dir, "clientes")

@@ -18,6 +18,13 @@ SALES_WITH_HOME_SELLERS = f"""
     FROM vendas s JOIN vendedores v USING (id_vendedores, id_concessionarias)
 """
 
+CUSTOMER_SALE_LINES = f"""
+    SELECT id_clientes, cliente AS nome_cliente, id_vendas, data_venda, valor_pago, id_vendedores, nome AS nome_vendedor
+    FROM {latest("clientes")}
+    LEFT JOIN vendas USING (id_clientes)
+    LEFT JOIN {latest("vendedores")} USING (id_vendedores)
+"""
+
 FIGURES_PER_JOIN_TYPE = " UNION ALL ".join(
     f"""
     SELECT '{how}' AS join_type, count(*) AS row_count, count(DISTINCT id_clientes) AS distinct_keys,

@@ -16,7 +16,7 @@ _SECOND_REFRESH_FROM = date(2025, 7, 10)
 
 
 def silver_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start from the customer snapshot, apply each day's extract in turn and the last one twice, and return the table."""
+    """Current customers: the snapshot, then each day's extract in turn, and the last one a second time."""
     lake, extracts = Lake.sandbox(spark), load(spark, data_dir, "clientes_lotes")
     days = sorted(row[0] for row in extracts.select(DELIVERY_DATE).distinct().collect())
     current = customers.apply_customer_extract(lake, load(spark, data_dir, "clientes"), "snapshot")

@@ -28,7 +28,8 @@ def sale_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     is_past, path = F.col("data_venda") < utc_midnight(CUTOFF), Lake.sandbox(spark).folder("models", "price")
     price.train(sales.where(is_past)).save(path)
     predicted = price.predict(PipelineModel.load(path), sales.where(~is_past))
-    return predicted.select("id_vendas", "data_venda", "valor_pago", F.col("valor").alias("list_price"), "predicted_price")
+    list_price = F.col("valor").alias("list_price")
+    return predicted.select("id_vendas", "data_venda", "valor_pago", list_price, "predicted_price")
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort customers into five segments by recency, frequency and spend, and publish the segments' centres."""
     lake = Lake.sandbox(spark)
-    measures = lake.write(segments.recency_frequency_spend(load(spark, data_dir, "vendas"), RUN_DATE), "silver.clientes_rfv")
+    measures = segments.recency_frequency_spend(load(spark, data_dir, "vendas"), RUN_DATE)
+    measures = lake.write(measures, "silver.clientes_rfv")
     assignments = publish(lake, segments.assign_segments(measures), "segmentos_clientes")
     publish(lake, segments.segment_centres(assignments), "segmentos_centros")
     return assignments

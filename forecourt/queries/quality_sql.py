@@ -1,7 +1,17 @@
 """What the queries in :mod:`forecourt.queries.quality` must return, in DuckDB SQL."""
 
 from forecourt.network import DAILY_TABLES, FOREIGN_KEYS, TABLES
-from forecourt.queries.terms_sql import SALE_COLUMNS, day, labels, latest, month, parsed_sale, total, typed_sales, unreadable
+from forecourt.queries.terms_sql import (
+    SALE_COLUMNS,
+    day,
+    labels,
+    latest,
+    month,
+    parsed_sale,
+    total,
+    typed_sales,
+    unreadable,
+)
 
 
 def _unknown(column: str, parent: str) -> str:
@@ -51,7 +61,7 @@ def _source_rules(table: str) -> dict[str, str]:
     return {
         "missing_id": f"id_{table} IS NULL",
         "repeated_id": f"id_{table} IN (SELECT id_{table} FROM {table} GROUP BY 1 HAVING count(*) > 1)",
-        "conflicting_id": f"id_{table} IN (SELECT id_{table} FROM (SELECT DISTINCT * FROM {table}) GROUP BY 1 HAVING count(*) > 1)",
+        "conflicting_id": f"id_{table} IN (SELECT id_{table} FROM {table} t GROUP BY 1 HAVING count(DISTINCT t) > 1)",
         "unknown_dealership": f"id_concessionarias IS NOT NULL AND {_unknown('id_concessionarias', 'concessionarias')}",
         "bad_audit_times": "data_inclusao IS NULL OR data_atualizacao IS NULL OR data_atualizacao < data_inclusao",
     }

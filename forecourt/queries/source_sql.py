@@ -47,7 +47,7 @@ _CHECKED_ROWS = f"""
 def loaded_rows(table: str) -> str:
     """The rows that the bulk-load documents add to ``table``."""
     values = [
-        f"CASE WHEN len(texts) < {position} THEN TIMESTAMPTZ '2025-07-04 02:00:00+00' ELSE {_value(position, column)} END"
+        f"if(len(texts) < {position}, TIMESTAMPTZ '2025-07-04 02:00:00+00', {_value(position, column)})"
         if column.defaults_to_now
         else _value(position, column)
         for position, column in enumerate(TABLES[table].columns, start=1)

@@ -1,19 +1,30 @@
-"""CSV folders whose delimiter and header are not known in advance, and may differ from file to file."""
+"""CSV folders whose delimiter and header are not known in advance, and may differ from file to file.
 
+A first pass finds each file's dialect. If one dialect serves all files, Spark's CSV reader does the
+rest. Otherwise the files are read as lines and each line is split at its own file's delimiter. That
+way also serves files that are too large for one task yet have line breaks inside quotes, which
+Spark's reader cannot split.
+"""
+
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.functions import delimited
 from forecourt.functions.columns import named
-from forecourt.operators.reshape import stack
+from forecourt.operators.ordered import scan_in_order
 from forecourt.storage import OwnedFolder
 
 RAGGED = "_ragged"
 
+# The largest file that one task may have to read alone. Sessions can change it through the setting.
+WHOLE_FILE_BYTES = 512 * 2**20
+WHOLE_FILE_SETTING = "forecourt.csv.wholeFileBytes"
+
 _UNPARSED = "_unparsed"
 
 
@@ -33,60 +44,60 @@ class Dialect:
     @property
     def reader_options(self) -> dict[str, object]:
         """The options with which Spark reads this dialect, in batch or as a stream."""
-        options = {"sep": self.delimiter, "header": self.header, "escape": '"', "recursiveFileLookup": True}
+        options = {"sep": self.delimiter, "header": self.header, "recursiveFileLookup": True}
+        # Left at its default, the second option makes the parser swallow a NUL next to a quote.
+        options |= {"escape": '"', "charToEscapeQuoteEscaping": '"'}
         if self.multiline:
             options |= {"multiLine": True, "lineSep": "\r\n" if self.crlf else "\n"}
         return options
 
 
 def read_csv_folder(
-    spark: SparkSession, folder: str, columns: Sequence[str] | None = None, dialect: Dialect | None = None
+    spark: SparkSession,
+    folder: str,
+    columns: Sequence[str] | None = None,
+    dialect: Dialect | None = None,
+    scratch: OwnedFolder | None = None,
 ) -> DataFrame:
     """Every record under ``folder`` as text, plus ``_ragged`` for records with too few or too many fields.
 
     Fields go by position and empty ones are null. Without ``columns`` the names come from the
     commonest header. Giving both ``columns`` and ``dialect`` saves the pass that detects them.
+    The result may depend on files in ``scratch``; pass one to remove them once it has been stored.
     """
     if columns and dialect:
-        return _scan(spark, folder, columns, dialect).drop("_file")
+        return _read_natively(spark, folder, columns, dialect)
 
     lines = _lines(spark, folder)
-    scratch = OwnedFolder.fresh(spark, "dialects")
+    scratch = scratch or OwnedFolder.fresh(spark, "csv")
     files = scratch.materialize(_describe_files(lines, dialect))
-    # Five delimiters and three flags make at most forty kinds of file.
-    kinds = (
-        files.groupBy("delimiter", "header", "multiline", "crlf", "names")
-        .count()
-        .groupBy("delimiter", "header", "multiline", "crlf")
-        .agg(F.max(F.struct("count", "names")).alias("commonest"))
-        .collect()
-    )
+    kinds = _kinds_of_file(files)
     columns = columns or _column_names(kinds, folder)
-    dialects = [Dialect(kind.delimiter, kind.header, kind.multiline, kind.crlf) for kind in kinds]
-    if common := _common_dialect(dialects):
-        scratch.remove()
-        return _scan(spark, folder, columns, common).drop("_file")
-
-    parts = [_split_lines(lines, files.where("NOT multiline"), columns)]
-    for kind in dialects:
-        if kind.multiline:
-            of_kind = (F.col("delimiter") == kind.delimiter) & (F.col("header") == kind.header)
-            own_files = files.where(of_kind & (F.col("crlf") == kind.crlf) & F.col("multiline"))
-            parts.append(_scan(spark, folder, columns, kind).join(own_files, "_file", "semi").drop("_file"))
-    return stack(parts)
-
-
-def _common_dialect(dialects: list[Dialect]) -> Dialect | None:
-    """One dialect that reads all files rightly, if there is one."""
-    multiline = any(dialect.multiline for dialect in dialects)
-    merged = {replace(dialect, multiline=multiline, crlf=dialect.crlf and multiline) for dialect in dialects}
-    return next(iter(merged), Dialect()) if len(merged) <= 1 else None
+    if common := _common_dialect(kinds, int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))):
+        return _read_natively(spark, folder, columns, common)
+
+    lines = lines.join(files.select("file", "multiline", "delimiter", "header_line"), "file")
+    if any(kind.multiline for kind in kinds):
+        # Storing the lines fixes their places, which would shift if the files were split anew.
+        records = _join_quoted_lines(scratch.materialize(lines.where("multiline")))
+        lines = records.union(lines.where("NOT multiline").select(*records.columns))
+    return _split_records(_non_empty(lines), columns)
+
+
+def _kinds_of_file(files: DataFrame) -> list[Row]:
+    """One row per combination of five delimiters and three flags, so forty at most."""
+    kinds = files.groupBy("delimiter", "header", "multiline", "crlf").agg(
+        F.count("*").alias("files"),
+        F.max("bytes").alias("largest"),
+        F.mode(F.to_json("names"), deterministic=True).alias("names"),
+    )
+    return kinds.collect()
 
 
 def _column_names(kinds: list[Row], folder: str) -> list[str]:
     if not kinds:
         raise ValueError(f"The files in {folder} hold no record to take columns from; declare a schema")
-    header = max(kinds, key=lambda kind: (kind.header, kind.commonest)).commonest.names
+    header = json.loads(max(kinds, key=lambda kind: (kind.header, kind.files, kind.names)).names)
     folded = [name.lower() for name in header]
     return [
         name if name and folded.index(name.lower()) == position else f"{name}_c{position}"
@@ -94,64 +105,89 @@ def _column_names(kinds: list[Row], folder: str) -> list[str]:
     ]
 
 
-def _scan(spark: SparkSession, folder: str, columns: Sequence[str], dialect: Dialect) -> DataFrame:
+def _common_dialect(kinds: list[Row], whole_file_bytes: int) -> Dialect | None:
+    """One dialect in which Spark's reader gets all files right and no task too much, if there is one."""
+    multiline = any(kind.multiline for kind in kinds)
+    if multiline and max(kind.largest for kind in kinds) > whole_file_bytes:
+        return None
+    dialects = {Dialect(kind.delimiter, kind.header, multiline, multiline and kind.crlf) for kind in kinds}
+    return next(iter(dialects), Dialect()) if len(dialects) <= 1 else None
+
+
+def _read_natively(spark: SparkSession, folder: str, columns: Sequence[str], dialect: Dialect) -> DataFrame:
     schema = T.StructType([T.StructField(name, T.StringType()) for name in [*columns, _UNPARSED]])
     records = spark.read.options(**dialect.reader_options).csv(folder, schema, columnNameOfCorruptRecord=_UNPARSED)
-    return records.select(
-        *map(named, columns), F.isnotnull(_UNPARSED).alias(RAGGED), F.col("_metadata.file_path").alias("_file")
-    )
+    return records.select(*map(named, columns), F.isnotnull(_UNPARSED).alias(RAGGED))
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty lines of all files. Large files are split, and Spark skips a byte-order mark."""
-    crlf = F.col("value").endswith("\r")
-    return (
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-        .where(~F.col("value").isin("", "\r"))
-        .select(
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.when(crlf, F.expr("left(value, length(value) - 1)")).otherwise(F.col("value")).alias("line"),
-            crlf.alias("crlf"),
-        )
+    """The lines of all files, in order by ``block`` and ``place``. Spark skips a byte-order mark."""
+    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("bytes"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
 
 
+def _non_empty(lines: DataFrame) -> DataFrame:
+    """The lines that hold something, with a final CR taken off and noted in ``crlf``."""
+    crlf = F.col("line").endswith("\r")
+    bare = F.when(crlf, F.expr("left(line, length(line) - 1)")).otherwise(F.col("line"))
+    return lines.where(~F.col("line").isin("", "\r")).withColumns({"line": bare, "crlf": crlf})
+
+
+def _leaves_quote_open(line: Column) -> Column:
+    return delimited.occurrences(line, '"') % 2 == 1
+
+
 def _describe_files(lines: DataFrame, given: Dialect | None) -> DataFrame:
-    """Each file's dialect, column names and header line. No data value is kept."""
+    """Each file's size, dialect, column names and header line. No data value is kept."""
     line = F.col("line")
-    # Spark's line-by-line CSV reader would cut such a line short, or skip it as blank.
-    needs_whole_file = (
-        (delimited.occurrences(line, '"') % 2 == 1) | line.contains("\r") | (F.btrim(line, F.lit(" \t\x01")) == "")
-    )
+    # Read line by line, Spark's CSV reader would cut such a line short or skip it as blank.
+    multiline = _leaves_quote_open(line) | line.contains("\r") | (F.btrim(line, F.lit(" \t\x01")) == "")
+    first = F.min_by(F.struct("line", "crlf"), F.struct("block", "place"))
     firsts = (
-        lines.withColumn("place", F.struct("block", F.monotonically_increasing_id()))
-        .groupBy("_file")
-        .agg(F.min_by(F.struct("line", "crlf"), "place").alias("first"), F.bool_or(needs_whole_file).alias("multiline"))
-        .select("_file", "multiline", "first.*")
+        _non_empty(lines)
+        .groupBy("bytes", "file")
+        .agg(first.alias("first"), F.bool_or(multiline).alias("multiline"))
+        .select("file", "bytes", "multiline", "first.*")
         .withColumn("delimiter", F.lit(given.delimiter) if given else delimited.detect_delimiter(line))
         .withColumn("fields", delimited.split_fields(line, F.col("delimiter")))
         .withColumn("header", F.lit(given.header) if given else delimited.looks_like_header(F.col("fields")))
     )
-    unnamed = F.array_repeat(F.lit(""), F.size("fields"))
-    return firsts.withColumns(
-        {
-            "names": F.when(F.col("header"), F.col("fields")).otherwise(unnamed),
-            "header_line": F.when(F.col("header"), line),
-        }
-    ).drop("line", "fields")
-
-
-def _split_lines(lines: DataFrame, files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Read files of any mix of dialects in one go, by splitting each line at its own file's delimiter."""
-    described = lines.select("_file", "line").join(files.select("_file", "delimiter", "header_line"), "_file")
+    names = F.when(F.col("header"), F.col("fields")).otherwise(F.array_repeat(F.lit(""), F.size("fields")))
+    return firsts.withColumns({"names": names, "header_line": F.when(F.col("header"), line)}).drop("line", "fields")
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Put together the lines of records that have line breaks inside quotes, wherever the file was split.
+
+    Lines with an odd number of quotes open and close such records in turn, so a running count of
+    them tells each line which record, if any, it is a piece of.
+    """
+    odd = _leaves_quote_open(F.col("line"))
+    counted = scan_in_order(lines, "file", ["block", "place"], totals={"odd_lines": odd.cast("long")})
+    is_piece = odd | (F.col("odd_lines") % 2 == 1)
+    pieces = F.sort_array(F.collect_list(F.struct("block", "place", "line")))
+    described = ["file", "delimiter", "header_line"]
+    joined = (
+        counted.where(is_piece)
+        .groupBy(*described, F.expr("(odd_lines + 1) div 2"))
+        .agg(F.array_join(pieces["line"], "\n").alias("line"))
+    )
+    return counted.where(~is_piece).select(*described, "line").union(joined.select(*described, "line"))
+
+
+def _split_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     reads_like_header = F.col("line").eqNullSafe(F.col("header_line"))
     # Only one such line per file is the header; if it comes again, that is a record.
-    turn = F.row_number().over(Window.partitionBy("_file").orderBy("line"))
-    repeats = described.where(reads_like_header).withColumn("turn", turn).where("turn > 1").drop("turn")
-    records = described.where(~reads_like_header).unionByName(repeats)
+    turn = F.row_number().over(Window.partitionBy("file").orderBy("line"))
+    repeats = records.where(reads_like_header).withColumn("turn", turn).where("turn > 1").drop("turn")
+    data = records.where(~reads_like_header).unionByName(repeats)
 
-    split = records.select(delimited.split_fields(F.col("line"), F.col("delimiter")).alias("fields"))
+    split = data.select(delimited.split_fields(F.col("line"), F.col("delimiter")).alias("fields"))
     return split.select(
         *(F.nullif(F.get("fields", position), F.lit("")).alias(name) for position, name in enumerate(columns)),
         (F.size("fields") != len(columns)).alias(RAGGED),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import named
 from forecourt.lake import Lake, checked_name
+from forecourt.operators.skew import use_all_cores
 from forecourt.sources.csv_files import Dialect
 from forecourt.storage import OwnedFolder
 
@@ -39,7 +40,7 @@ def export_snapshot(lake: Lake, df: DataFrame, table: str, stamp: datetime) -> O
     A ``stamp`` without a time zone is taken as UTC. If reading fails, nothing lands.
     """
     in_utc = stamp.astimezone(UTC) if stamp.tzinfo else stamp
-    return _land(df, raw_folder(lake, table, in_utc.strftime("%Y%m%dT%H%M%S")))
+    return _land(use_all_cores(df), raw_folder(lake, table, in_utc.strftime("%Y%m%dT%H%M%S")))
 
 
 def _land(df: DataFrame, path: str) -> OwnedFolder:
@@ -65,7 +66,10 @@ def export_increment(lake: Lake, df: DataFrame, table: str, time_column: str, cu
     until = F.lit(cutoff if cutoff.tzinfo else cutoff.replace(tzinfo=UTC))
     last_run, since = _progress(lake, table)
     time = named(time_column)
-    due = time.isNull() | (time < until) if since is None else (time >= F.timestamp_micros(F.lit(since))) & (time < until)
+    if since is None:
+        due = time.isNull() | (time < until)
+    else:
+        due = (time >= F.timestamp_micros(F.lit(since))) & (time < until)
 
     run_number = last_run + 1
     batch = _land(df.where(due), raw_folder(lake, table, f"run-{run_number:06d}"))

@@ -67,18 +67,23 @@ def detect_format(spark: SparkSession, folder: str) -> str:
 
 
 def read_landing(
-    spark: SparkSession, folder: str, schema: T.StructType | str | None = None, dialect: Dialect | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: T.StructType | str | None = None,
+    dialect: Dialect | None = None,
+    scratch: storage.OwnedFolder | None = None,
 ) -> DataFrame:
     """All records under ``folder``, at any depth, in whatever format the file suffixes name.
 
     Without ``schema``, CSV and XML values stay text and other formats keep their own types. With
     it, the result has those columns and ``malformed``, true for a record that did not fit them; CSV
-    fields go by position and others by name. ``dialect`` declares the files to be CSV of that kind.
+    fields go by position and others by name. ``dialect`` declares the files to be CSV of that kind,
+    and ``scratch`` is as for :func:`~forecourt.sources.csv_files.read_csv_folder`.
     """
     file_format = "csv" if dialect else detect_format(spark, folder)
     schema = as_schema(schema) if schema else None
     if file_format == "csv":
-        records = read_csv_folder(spark, folder, schema.names if schema else None, dialect)
+        records = read_csv_folder(spark, folder, schema.names if schema else None, dialect, scratch)
     else:
         records = _read_self_describing(spark, folder, file_format)
     return _apply_schema(records, schema) if schema else records.drop(RAGGED)

@@ -83,6 +83,8 @@ def _early_purchases(registrations: DataFrame, purchases: DataFrame, within: tim
     windows = registrations.drop(BATCH).withColumn(
         "period", F.explode(F.array(period("registered_at"), period("registered_at") + 1))
     )
-    near = balanced_join(purchases.drop(BATCH).withColumn("period", period("data_venda")), windows, ["id_clientes", "period"])
+    dated = purchases.drop(BATCH).withColumn("period", period("data_venda"))
+    near = balanced_join(dated, windows, ["id_clientes", "period"])
     elapsed = F.unix_micros("data_venda") - F.unix_micros("registered_at")
-    return near.where((elapsed >= 0) & (elapsed < length)).select("id_clientes", "registered_at", "id_vendas", "data_venda")
+    in_time = near.where((elapsed >= 0) & (elapsed < length))
+    return in_time.select("id_clientes", "registered_at", "id_vendas", "data_venda")

@@ -70,7 +70,8 @@ def route_by_quality(lake: Lake, extracts: DataFrame) -> None:
                 ACCEPTED_TABLE: batch.where(~rejected).drop("original", "reason"),
                 REJECTED_TABLE: batch.where(rejected).select("original.*", "reason"),
             }
-            run_together(lake.spark, [partial(append_once, lake, rows, table, batch_id) for table, rows in outputs.items()])
+            writes = [partial(append_once, lake, rows, table, batch_id) for table, rows in outputs.items()]
+            run_together(lake.spark, writes)
 
     drain(lake, judged.withColumn("original", F.when(rejected, F.col("original"))), ACCEPTED_TABLE, store)
 
@@ -99,9 +100,12 @@ def track_daily_revenue(lake: Lake, sales: DataFrame) -> None:
 
     The state has one small row per dealership and day, however many sales there are.
     """
-    days = sales.where(F.isnotnull("data_venda")).groupBy("id_concessionarias", utc_date("data_venda").alias("sale_date"))
+    dated = sales.where(F.isnotnull("data_venda"))
+    days = dated.groupBy("id_concessionarias", utc_date("data_venda").alias("sale_date"))
     totals = days.agg(
-        F.count("*").alias("sale_count"), marts.total("valor_pago").alias("revenue"), F.max("valor_pago").alias("max_paid")
+        F.count("*").alias("sale_count"),
+        marts.total("valor_pago").alias("revenue"),
+        F.max("valor_pago").alias("max_paid"),
     )
 
     def store(changed: DataFrame, _batch_id: int) -> None:
@@ -126,7 +130,8 @@ def track_customer_figures(lake: Lake, sales: DataFrame) -> None:
         figures = marts.customer_figures(marts.add_up_totals(balanced_join(totals, touched, ["id_clientes"], "semi")))
         _replace_rows(lake, figures, FIGURES_TABLE, touched)
 
-    drain(lake, sales.select("id_vendas", "id_vendedores", "id_clientes", "valor_pago", "data_venda"), FIGURES_TABLE, store)
+    needed = sales.select("id_vendas", "id_vendedores", "id_clientes", "valor_pago", "data_venda")
+    drain(lake, needed, FIGURES_TABLE, store)
 
 
 def _replace_rows(lake: Lake, fresh: DataFrame, table: str, keys: DataFrame) -> None:
