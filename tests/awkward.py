@@ -37,8 +37,9 @@ TIMES = [
 ]
 AMOUNTS = [Decimal(text) for text in ("0", "-5.10", "0.01", "95", "100", "105", "48000.55", "99999999.99")]
 NAMES = [
-    *("Zor Vel", "zor  vel ", "Zor Val", "Zôr Vél", "Zôr Vel", "Zor\tVel", "Zor Vel", "Zo Vl 🚗", "Zo Vl"),
-    *("", " ", "NULL", "#1", 'diz "oi"', '"', "a,b", "barra\\", 'x\\"y', "l1\nl2", "l1\r\nl2", "cr\rcr", "\n", "é" * 255),
+    *("Zor Vel", "zor  vel ", "Zor Val", "Zôr Vél", "Zo\u0302r Vel", "Zor\tVel", "Zor\u00a0Vel", "Zo Vl 🚗", "Zo Vl"),
+    *("", " ", "NULL", "#1", 'diz "oi"', '"', "a,b", "barra\\", 'x\\"y'),
+    *("l1\nl2", "l1\r\nl2", "cr\rcr", "\n", "é" * 255),
 ]
 ADDRESSES = ["Rua Kel, 1", "RUA  KEL, 1 ", "Rua Kel, 2", "Rua Tri,\r\n9", "sem número", ""]
 TAX_IDS = ["123.456.789-00", "12345678900", "01.234.567/0001-00", "000.000.000-00", "123", "isento", "", "１２３"]
@@ -46,19 +47,21 @@ BAD_TEXTS = {
     "bigint": ["", " ", " 7 ", "0007", "7.0", "+7", "-3", "7\n", "9" * 18, "9" * 19, "N/D", "٧"],
     "decimal(10,2)": ["", " 12.5 ", "12,50", "12.505", ".5", "12.", "1e3", "NaN", "123456789", "-0.00"],
     "timestamp": [
-        *("", "ontem", "2025-02-30 00:00:00+00", "2025-07-01 24:00:00+00", "2025-07-01 10:00:00", "2025-07-01T10:00:00Z"),
-        *(" 2025-07-01 22:00:00.5-03 ", "2025-07-01 00:00:00+18:00", "2025-07-01 00:00:00+18:01", "0000-01-01 00:00:00+00"),
+        *("", "ontem", "2025-02-30 00:00:00+00", "2025-07-01 24:00:00+00", "0000-01-01 00:00:00+00"),
+        *("2025-07-01 10:00:00", "2025-07-01T10:00:00Z"),
+        *(" 2025-07-01 22:00:00.5-03 ", "2025-07-01 00:00:00+18:00", "2025-07-01 00:00:00+18:01"),
     ],
 }
 DELIVERIES = [date(2025, 7, day) for day in (5, 6, 8, 10)]
-ID_COUNTS = {"vendas": 150, "clientes": 60, "vendedores": 12, "veiculos": 6, "concessionarias": 6, "cidades": 4, "estados": 3}
+ID_COUNTS = dict(zip(TABLES, (150, 60, 12, 6, 6, 4, 3), strict=True))
 
 _SALE = "1,2,3,4,5,10.50,2025-03-06 00:00:00+00,2025-03-06 00:00:00.25-03,2025-03-06 00:00:00+00:00"
 _SALE_HEADER = ",".join(SALES.names)
 _CUSTOMER_HEADER = ",".join(CUSTOMERS.names)
 
 FILES = {
-    "clientes/a.csv": f'{_CUSTOMER_HEADER}\n1,123,"Zor, ""Vel""","l1\r\nl2\n\nl3",4,t,t\n\n2,,"", x\\,4\n3,1,2,3,4,5,6,7,8\n',
+    "clientes/a.csv": f'{_CUSTOMER_HEADER}\n1,123,"Zor, ""Vel""","l1\r\nl2\n\nl3",4,t,t\n'
+    '\n2,,"", x\\,4\n3,1,2,3,4,5,6,7,8\n',
     "clientes/um espaço+%20/b.csv": f"\n{_CUSTOMER_HEADER}\n  \n#4,123,NULL,\\N,,,\n{_CUSTOMER_HEADER}\n,,,,,,",
     "clientes/again.csv": f"{_CUSTOMER_HEADER}\n1,123,Zor,Rua,4,t,t\n1,123,Zor,Rua,4,t,t\n",
     "clientes/empty.csv": "",
@@ -70,13 +73,14 @@ FILES = {
     "vendas/dia=1/a.csv": f"{_SALE_HEADER}\n{_SALE}\n\t\n",
     "vendas/b.CSV": f"{_SALE_HEADER}\n{_SALE}\n{_SALE}",
     "vendas/x/_SUCCESS": "",
-    "vendas_filiais/bom.csv": f"﻿{_SALE_HEADER}\r\n{_SALE}\r\n\r\n{_SALE_HEADER}\n{_SALE}\n".replace(",", ";"),
-    "vendas_filiais/bom_bare.csv": f"﻿{_SALE}\n{_SALE}\n,,,,,,,,\n   \n".replace(",", "\t"),
+    "vendas_filiais/bom.csv": f"\ufeff{_SALE_HEADER}\r\n{_SALE}\r\n\r\n{_SALE_HEADER}\n{_SALE}\n".replace(",", ";"),
+    "vendas_filiais/bom_bare.csv": f"\ufeff{_SALE}\n{_SALE}\n,,,,,,,,\n   \n".replace(",", "\t"),
     "vendas_filiais/quoted.csv": '"a;b;c;d"|"x"\n" 1 "|"2"|3|4|5|"1|5"|||\n1|2\n',
     "vendas_filiais/soh.csv": f"\n\n{_SALE_HEADER.upper()}\n{_SALE},surplus\n{_SALE}".replace(",", "\x01"),
     "vendas_filiais/comma.CSV": f'"7",x,3,4,5,"12,50",ontem, ,\n{_SALE}\n',
     "vendas_filiais/blank.csv": "\r\n\n",
-    "vendas_json/old.json": '{"id_vendas":1,"valor_pago":"1.50","data_inclusao":"t"}\r\n \n\n{"id_vendas":2,"valor_pa\r\n{}',
+    "vendas_json/old.json": '{"id_vendas":1,"valor_pago":"1.50","data_inclusao":"t"}\r\n'
+    ' \n\n{"id_vendas":2,"valor_pa\r\n{}',
     "vendas_json/new.json": '{"pagamento":{"parcelas":3,"forma":"p\\u00e9"},"canal":"","id_vendas":null}\n'
     "{'id_vendas':4}\n"
     '{"id_vendas":5} tail\n{"id_vendas":6}{"id_vendas":7}\n',
@@ -91,15 +95,19 @@ FILES = {
 
 _LOADED_SALE = [1, 2, 3, 4, 5, "10.50", "2025-03-06 00:00:00.25-03", "2025-03-06 00:00:00+00", None]
 DOCUMENTS = [
-    json.dumps({"vendas": [_LOADED_SALE, _LOADED_SALE, [2, None, 3, 9, 5], []], "clientes": [[5, "", 'l1\r\n"l2"', 7]]}),
-    json.dumps({"clientes": [[" 005 ", "123", "é" * 255], [6, "1", "é" * 256], ["x", "1", "é" * 256], [7, True]]}, indent=1),
-    json.dumps({"vendas": [[*_LOADED_SALE, None], [1, "", "x"], [1, 2, 3, 4, 5, "1,5"]], "estados": [[1, "Kel", "KEL"]]}),
+    json.dumps({"vendas": [_LOADED_SALE] * 2 + [[2, None, 3, 9, 5], []], "clientes": [[5, "", 'l1\r\n"l2"', 7]]}),
+    json.dumps(
+        {"clientes": [[" 005 ", "123", "é" * 255], [6, "1", "é" * 256], ["x", "1", "é" * 256], [7, True]]}, indent=1
+    ),
+    json.dumps({"vendas": [[*_LOADED_SALE, None], [1, "", "x"], [1, 2, 3, 4, 5, "1,5"]]}),
+    json.dumps({"estados": [[1, "Kel", "KEL"]]}),
     '{"vendas": [[3, 1, 1, 1, 5, 12345678.25], [4.0], [true]], "Vendas": [[1], []], "vendedores": []}',
     *("", "{}", "[]", "null", '{"vendas": [[1]]} x', '{"vendas": [[1], [2', '{"vendas": [[01]]}', "{'vendas': [[1]]}"),
     *('{"vendas": [[1], null]}', '{"vendas": [[1]], "x": null}', '{"vendas": [[1], 2]}', '{"vendas": {}}'),
 ]
 
-_ROSTER = '{"number": 3, "people": [{"name": " Zor \\u00e9", "craft": "K%s"}, {"name": "Vel"}, {"Name": "x", "craft": null}]}'
+_PEOPLE = [{"name": " Zor é", "craft": "K%s"}, {"name": "Vel"}, {"Name": "x", "craft": None}]
+_ROSTER = json.dumps({"number": 3, "people": _PEOPLE})
 REPLIES = [
     *((status, _ROSTER) for status in (200, 399, 400, None)),
     *((200, body) for body in (None, "", _ROSTER[:-2], _ROSTER + "}", f"[{_ROSTER}]", '{"number": 0, "people": []}')),

@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -62,7 +63,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     """The result has the columns, types and rows of ``sql``; doubles may differ in their last digits."""
     actual, expected = result.toArrow(), run_sql(folder, sql)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(actual), rows_of(expected), strict=True):
         assert got == wanted or all(map(_same, got, wanted)), f"{got} != {wanted}"
@@ -91,3 +92,8 @@ def data_files(location: str) -> set[str]:
 def physical_plan(df: DataFrame) -> str:
     """The plan as ``explain("formatted")`` prints it."""
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def failing(df: DataFrame) -> DataFrame:
+    """``df``, except that reading any of its rows fails the task."""
+    return df.repartition(1).where(F.assert_true(F.spark_partition_id() < 0, "made to fail").isNull())

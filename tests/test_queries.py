@@ -52,6 +52,7 @@ EXPECTED = {
     gold.gold_customer_sales_summary: gold_sql.CUSTOMER_SALES_SUMMARY,
     gold.gold_aggregate: gold_sql.SALES_PER_DEALERSHIP_AND_VEHICLE,
     gold.gold_join_two_keys: gold_sql.SALES_WITH_HOME_SELLERS,
+    gold.gold_customer_sale_lines: gold_sql.CUSTOMER_SALE_LINES,
     gold.gold_join_types: gold_sql.FIGURES_PER_JOIN_TYPE,
     gold.gold_query_duplicate_columns: gold_sql.SALES_WITH_VEHICLES,
     gold.gold_partitioned_overwrite: gold_sql.REPLACED_MONTHLY_MART,
