@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import shift_month, utc_date, utc_midnight
-from forecourt.session import cached
+from forecourt.storage import OwnedFolder
 
 HORIZON_MONTHS = 6
 
@@ -49,7 +49,8 @@ def customer_histories(sales: DataFrame, cutoff: date) -> DataFrame:
 def train(sales: DataFrame, cutoff: date) -> PipelineModel:
     """Fit a logistic regression on sales before ``cutoff``; with only one outcome to learn from, a constant."""
     earlier = customer_histories(sales, shift_month(cutoff, -HORIZON_MONTHS))
-    with cached(earlier.select(*_FEATURES, F.col("bought_again").cast("double").alias("label"))) as examples:
+    with OwnedFolder.fresh(sales.sparkSession, "training") as scratch:
+        examples = scratch.materialize(earlier.select(*_FEATURES, F.col("bought_again").cast("double").alias("label")))
         customers, returning = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if returning in (0, customers):
             smoothed_rate = (returning + 1) / (customers + 2)

@@ -20,20 +20,21 @@ def merged_schema(stored: DataFrame, batch: DataFrame, *, keep_types: bool) -> T
     if not keep_types:
         return T.StructType(list((old | new).values()))
 
-    known = {key(path) for path in _field_paths(stored.schema)}
+    known = {key(path) for path in field_paths(stored.schema)}
     shared = T.StructType([field for name, field in new.items() if name in old])
-    if nested := [path for path in _field_paths(shared) if key(path) not in known]:
+    if nested := [path for path in field_paths(shared) if key(path) not in known]:
         raise ValueError(f"Only an overwrite can add fields inside stored columns: {', '.join(nested)}")
     return T.StructType([*old.values(), *(field for name, field in new.items() if name not in old)])
 
 
-def _field_paths(data_type: T.DataType, prefix: str = "") -> Iterator[str]:
+def field_paths(data_type: T.DataType, prefix: str = "") -> Iterator[str]:
+    """The dotted name of every field in ``data_type``, at any depth."""
     match data_type:
         case T.StructType():
             for field in data_type:
                 yield prefix + field.name
-                yield from _field_paths(field.dataType, f"{prefix}{field.name}.")
+                yield from field_paths(field.dataType, f"{prefix}{field.name}.")
         case T.ArrayType():
-            yield from _field_paths(data_type.elementType, prefix)
+            yield from field_paths(data_type.elementType, prefix)
         case T.MapType():
-            yield from _field_paths(data_type.valueType, prefix)
+            yield from field_paths(data_type.valueType, prefix)

@@ -14,8 +14,9 @@ from forecourt.functions.columns import named
 _REGISTER_BITS = 14
 # Quantiles are off by at most one part in this many of the rank.
 _RANK_ACCURACY = 1_000
-# A frequent-items sketch that tracks m values is off by at most 3.5 / m of the rows.
-_FREQUENT_ITEMS_ERROR = 3.5
+# The m top counts of a frequent-items sketch of size m are off by at most 4.5 / m of the rows.
+_FREQUENT_ITEMS_ERROR = 4.5
+_SKETCHES_PER_MERGE = 1_000
 
 
 def distinct_summaries(df: DataFrame, group_by: Sequence[str], column: str) -> DataFrame:
@@ -50,24 +51,22 @@ def quantiles(df: DataFrame, group_by: Sequence[str], column: str, percentiles:
 
 
 def heavy_keys(df: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
-    """The non-null values that dominate each of ``columns``, which have one type, from a single scan.
+    """The non-null values that dominate each of ``columns``, which must have one type.
 
     Every value with at least ``share`` of the rows is listed, and none with less than half of that.
     Counts are off by at most a quarter of ``share`` of the rows, whatever their order.
     """
-    tracked = int(4 * _FREQUENT_ITEMS_ERROR / share) + 1
-    listed = int(2 / share) + 1
-    tops = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", named(name), F.lit(listed), F.lit(tracked)).alias("top"),
-        )
-        for name in columns
-    ]
+    tracked = F.lit(int(4 * _FREQUENT_ITEMS_ERROR / share) + 1)
+    tops = [F.call_function("approx_top_k", named(name), tracked, tracked) for name in columns]
+    # Tasks merge their sketches in teams, so that no task receives one from every task of the scan.
+    teams = df.withColumn("_team", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)).groupBy("_team")
     return (
-        df.agg(F.count("*").alias("total_rows"), F.array(*tops).alias("tops"))
-        .select("total_rows", F.inline("tops"))
-        .select("column_name", F.inline("top").alias("key_value", "approx_rows"), "total_rows")
+        teams.agg(F.map_from_arrays(F.lit(list(columns)), F.array(*tops)).alias("tops"))
+        .select(F.explode("tops").alias("column_name", "top"))
+        .select("column_name", F.inline("top").alias("key_value", "rows"))
+        .groupBy("column_name", "key_value")
+        .agg(F.sum("rows").alias("approx_rows"))
+        .withColumn("total_rows", df.agg(F.count("*")).scalar())
         .where(F.isnotnull("key_value") & (F.col("approx_rows") >= 0.75 * share * F.col("total_rows")))
     )
 

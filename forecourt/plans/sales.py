@@ -19,6 +19,7 @@ from forecourt.plans.bronze import store_deliveries
 from forecourt.plans.layers import publish
 from forecourt.plans.marts import TOTAL, dealership_daily_sales
 from forecourt.session import cached, run_together
+from forecourt.storage import OwnedFolder
 
 BASIC_RULES = (
     Rule("missing_id", "id_vendas IS NULL"),
@@ -70,7 +71,8 @@ def cleanse_extracts(lake: Lake, extracts: DataFrame, dealerships: DataFrame) ->
     candidates = latest.unionByName(bronze.where(F.isnull("id_vendas")), allowMissingColumns=True)
     rules = [*BASIC_RULES, KnownKey("unknown_dealership", "id_concessionarias", dealerships)]
 
-    with cached(check(candidates, rules, sample_from=bronze)) as checked:
+    with OwnedFolder.fresh(lake.spark, "cleansing") as scratch:
+        checked = scratch.materialize(check(candidates, rules, sample_from=bronze))
         accepted, rejected = run_together(lake.spark, _split_writes(lake, checked.drop("superseded"), table))
         entries = [(bronze, F.lit(1)), (accepted, F.lit(-1)), (rejected, F.lit(-1)), (checked, -F.col("superseded"))]
         ledger = stack([rows.select(weight.cast("long").alias("rows")) for rows, weight in entries])

@@ -4,11 +4,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from forecourt.functions.crypto import new_key
 from forecourt.lake import INGEST_DATE, Lake
 from forecourt.network import SALES, TAX_ID
+from forecourt.operators.evolve import field_paths
 from forecourt.operators.protect import decrypt_columns
 from forecourt.plans.bronze import run_bronze
 from forecourt.queries.sandbox import RUN_DATE, archived_objects
@@ -18,12 +18,9 @@ from forecourt.sources.export import raw_folder
 from forecourt.sources.landing import CORRUPT_RECORD, is_data_file, summarize_folders
 from forecourt.sources.objects import restore_objects
 
-# Every field that JSON sales have had over time.
-_JSON_SALE = (
-    "id_vendas bigint, id_veiculos bigint, id_concessionarias bigint, id_vendedores bigint, id_clientes bigint, "
-    "valor_pago string, data_venda string, data_inclusao string, data_atualizacao string, canal string, "
-    f"pagamento struct<forma: string, parcelas: bigint>, {CORRUPT_RECORD} string, {INGEST_DATE} date"
-)
+# Every field that JSON sales have had over time, with its type.
+_JSON_FIELDS = {name: "bigint" if name.startswith("id_") else "string" for name in SALES.names}
+_JSON_FIELDS |= {"canal": "string", "pagamento.forma": "string", "pagamento.parcelas": "bigint"}
 
 
 def _restore(lake: Lake, data_dir: str, folder: str) -> str:
@@ -77,6 +74,9 @@ def bronze_ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest JSON-lines sales with whatever fields they have, keeping broken lines, and return them flattened."""
     lake = Lake.sandbox(spark)
     stored = run_bronze(lake, _restore(lake, data_dir, "vendas_json"), "vendas_json", run_date=RUN_DATE)
-    sales = stored.to(StructType.fromDDL(_JSON_SALE))
-    payment = [F.col(f"pagamento.{field}").alias(f"pagamento_{field}") for field in ("forma", "parcelas")]
-    return sales.select(*SALES.names, "canal", *payment, CORRUPT_RECORD, INGEST_DATE)
+    present = set(field_paths(stored.schema))
+    flat = [
+        (F.col(path) if path in present else F.lit(None)).try_cast(type_name).alias(path.replace(".", "_"))
+        for path, type_name in _JSON_FIELDS.items()
+    ]
+    return stored.select(*flat, CORRUPT_RECORD, INGEST_DATE)

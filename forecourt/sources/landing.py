@@ -1,5 +1,6 @@
 """Landing folders: which objects are data, what format they are in, and how to read them."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,9 +55,12 @@ def detect_format(spark: SparkSession, folder: str) -> str:
     """The Spark format of the files under ``folder``. Fails if it is missing, holds no data or mixes formats."""
     if not storage.exists(spark, folder):
         raise FileNotFoundError(f"The landing folder {folder} does not exist")
-    # Spark leaves out markers, hidden files and empty files, and reads no content for this.
-    suffixes = _reader(spark).format("binaryFile").load(folder).select(format_suffix(F.col("path")).alias("format"))
-    formats = sorted(row.format for row in suffixes.replace(_FORMAT_OF_SUFFIX).distinct().take(2))
+    # Spark leaves out markers and hidden files, and reads no content for this.
+    files = _reader(spark).format("binaryFile").load(folder)
+    formats = _first_formats(files)
+    if not formats and (empty_files := files.inputFiles()):
+        # A scan skips empty files, so they have a say only when there are no others.
+        formats = _first_formats(spark.createDataFrame(pa.table({"path": empty_files})))
     if not formats:
         raise ValueError(f"The landing folder {folder} has no data file")
     if len(formats) > 1:
@@ -66,6 +70,12 @@ def detect_format(spark: SparkSession, folder: str) -> str:
     return formats[0]
 
 
+def _first_formats(files: DataFrame) -> list[str]:
+    """Up to two of the files' formats, which is enough to tell that they are mixed."""
+    formats = files.select(format_suffix(F.col("path")).alias("format")).replace(_FORMAT_OF_SUFFIX)
+    return sorted(row.format for row in formats.distinct().take(2))
+
+
 def read_landing(
     spark: SparkSession,
     folder: str,

@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from forecourt.functions.parsing import parse_json
 
-# The wording of the sentence (name, craft, greeting), and the roster that stands in for a failed call.
-MESSAGE = "%s is currently in space flying on the %s! %s"
+# The wording of the sentence, and the roster that stands in for a failed call.
+WHEREABOUTS = " is currently in space flying on the "
 GREETING = "Hello! :)"
 FALLBACK_ROSTER = ({"name": "Unknown", "craft": "Unknown"},)
 
@@ -35,12 +35,13 @@ def unpack_rosters(replies: DataFrame, fallback: Sequence[Mapping[str, str]] = F
         failed.alias("used_fallback"),
         F.when(failed, stand_ins.cast(T.ArrayType(_PERSON))).otherwise(people).alias("people"),
     )
-    return rosters.select("*", F.posexplode("people").alias("index", "person")).select(
+    # A plain explode would make Spark add a filter that parses every reply a second time.
+    listed = rosters.select("*", F.posexplode_outer("people").alias("index", "person")).where(F.isnotnull("index"))
+    return listed.select(
         "id_resposta", (F.col("index") + 1).alias("list_position"), "reported_number", "used_fallback", "person.*"
     )
 
 
 def add_messages(people: DataFrame, greeting: str = GREETING) -> DataFrame:
     """Add the ``message`` that announces each person; null if the name or craft is unknown."""
-    sentence = F.format_string(MESSAGE, "name", "craft", F.lit(greeting))
-    return people.withColumn("message", F.when(F.isnotnull("name") & F.isnotnull("craft"), sentence))
+    return people.withColumn("message", F.concat("name", F.lit(WHEREABOUTS), "craft", F.lit(f"! {greeting}")))

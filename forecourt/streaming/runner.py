@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.lake import Lake
@@ -33,7 +33,7 @@ def drain(
     repeatable. ``large_state`` is for aggregations whose keys will not fit in memory.
     """
     writer = available_now(lake, stream, table).outputMode("update").foreachBatch(store)
-    with scoped_settings(lake.spark, _LARGE_STATE if large_state else {}):
+    with scoped_settings(lake.spark, _state_partitions(lake.spark) | (_LARGE_STATE if large_state else {})):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -41,6 +41,17 @@ def drain(
         query.stop()
 
 
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """One partition per core, unless the session names a number or its cores come and go.
+
+    Spark cannot merge state partitions, and commits every one of them in every micro-batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) or spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
+        return {}
+    return {setting: str(spark.sparkContext.defaultParallelism)}
+
+
 def append_once(lake: Lake, rows: DataFrame, table: str, batch_id: int) -> DataFrame:
     """Add a micro-batch's rows as a partition of their own, which a replay of the batch replaces."""
     return lake.write_partition(rows, table, BATCH, batch_id)

@@ -85,6 +85,13 @@ def test_folders_that_cannot_be_ingested(lake, tmp_path, files, problem):
     assert not lake.exists("bronze.t")
 
 
+def test_empty_files_give_no_rows_but_need_a_schema(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": ""})
+    assert_rows(read_landing(spark, folder, "id int"), [])
+    with pytest.raises(ValueError, match="declare a schema"):
+        read_landing(spark, folder)
+
+
 def test_missing_folder_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         detect_format(spark, str(tmp_path / "absent"))
