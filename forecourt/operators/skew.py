@@ -18,7 +18,7 @@ from forecourt.functions.columns import all_present, named
 
 # A key with at least this many rows is hot. Sessions can change it through HOT_ROWS_SETTING.
 HOT_ROWS = 20_000
-HOT_ROWS_SETTING = "forecourt.skew.hotRows"
+HOT_ROWS_SETTING = "spark.forecourt.hotKeyRows"
 # Any key beyond this many hottest ones holds under a thousandth of the table and needs no help.
 MAX_HOT_KEYS = 1_000
 MAX_PIECES = 4_096

@@ -23,7 +23,7 @@ RAGGED = "_ragged"
 
 # The largest file that one task may have to read alone. Sessions can change it through the setting.
 WHOLE_FILE_BYTES = 512 * 2**20
-WHOLE_FILE_SETTING = "forecourt.csv.wholeFileBytes"
+WHOLE_FILE_SETTING = "spark.forecourt.wholeFileBytes"
 
 _UNPARSED = "_unparsed"
 
