@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import json
+import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -24,6 +25,8 @@ from forecourt.sources.documents import load_documents, read_documents
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that ``argv`` names."""
     options = vars(_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("forecourt").setLevel(logging.INFO)
     job, master = options.pop("job"), options.pop("master")
     spark = SparkSession.getActiveSession() or build_session(master)
     lake = Lake(spark, options.pop("root"), prefix=options.pop("prefix"), catalog=options.pop("catalog"))

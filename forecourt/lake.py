@@ -1,6 +1,7 @@
 """Named tables in layers, kept in Spark's catalog."""
 
 import json
+import logging
 import re
 import threading
 import uuid
@@ -8,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +19,8 @@ from forecourt.functions.columns import quoted
 from forecourt.operators.evolve import merged_schema
 from forecourt.session import scoped_settings
 
+log = logging.getLogger(__name__)
+
 LAYERS = ("source", "bronze", "silver", "gold", "quarantine", "control")
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 INGEST_DATE = "dt_ingest"
@@ -137,7 +141,7 @@ class Lake:
 
         An external table lives in ``<root>/<layer>/<name>``. With ``merge_schema``, the default in
         bronze and gold, new columns extend the table and the columns that ``df`` lacks become null.
-        An overwrite replaces every partition.
+        An overwrite replaces every partition, and ``df`` may read the table that it replaces.
         """
         if mode not in SAVE_MODES:
             raise ValueError(f"Unknown save mode {mode!r}; use one of {', '.join(SAVE_MODES)}")
@@ -150,12 +154,18 @@ class Lake:
         if known and merge_schema and mode == "append":
             df = self._evolve(df, table)
 
-        writer = df.write.format(self.table_format).mode(mode).option("partitionOverwriteMode", "static")
-        if location:
-            writer = writer.option("path", location)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.writable_name(table))
+        log.info("Writing %s in mode %s", table, mode)
+        options = {"partitionOverwriteMode": "static"} | ({"path": location} if location else {})
+        target = (self.writable_name(table), self.table_format, mode, list(partition_by) or None)
+        try:
+            df.write.saveAsTable(*target, **options)
+        except AnalysisException as refusal:
+            if refusal.getCondition() != "UNSUPPORTED_OVERWRITE.TABLE":
+                raise
+            # Should the overwrite fail, the copy is all that is left, so it goes only after success.
+            copy = storage.OwnedFolder.fresh(self.spark, "overwrite")
+            copy.materialize(df).write.saveAsTable(*target, **options)
+            copy.remove()
         return self.refresh(table)
 
     def write_partition(
@@ -170,6 +180,7 @@ class Lake:
             return self.write(rows, table, mode="error", partition_by=[column], external=external)
         rows = self._evolve(rows, table).drop(column)
         partition = f"{quoted(column)} = {_sql_text(str(value))}"
+        log.info("Writing %s where %s", table, partition)
         df.sparkSession.sql(
             f"INSERT OVERWRITE {self.full_name(table)} PARTITION ({partition}) SELECT * FROM {{rows}}", rows=rows
         )
@@ -180,6 +191,7 @@ class Lake:
 
         Spark stages the complete output before it swaps any partition, so ``df`` may read ``table``.
         """
+        log.info("Rewriting partitions of %s", table)
         layout = self.describe(table)
         writer = df.to(self.read(table).schema).write.format(layout["provider"]).mode("overwrite")
         writer = writer.partitionBy(*layout["partition_columns"]).option("partitionOverwriteMode", "dynamic")
@@ -194,6 +206,7 @@ class Lake:
         The table alternates between two folders, and the catalog points at the new one only once
         it is complete. An interrupted update therefore leaves the previous state readable.
         """
+        log.info("Replacing %s", table)
         slots = self._slots(table)
         if not self.exists(table):
             self._refuse_unregistered(table, *slots)
@@ -236,17 +249,22 @@ class Lake:
 
     def _location_for(self, table: str, external: bool, known: bool, mode: str) -> str | None:
         """The explicit path of a write, or ``None`` where the catalog decides."""
-        own = self.folder(*_split(table)) if external else None
-        if mode != "overwrite":
-            if own and not known:
-                self._refuse_unregistered(table, own)
-            return None if known else own
-        if known and not external and self.root:
-            # A recovered table sits in the managed folder, which Spark refuses to take over.
-            layout, managed = self.describe(table), self.folder("managed", *_split(table))
-            if layout["type"] == "EXTERNAL" and storage.exists(self.spark, managed):
-                return managed
-        return own
+        if known and mode != "overwrite":
+            return None
+        location = self.folder(*_split(table)) if external else self._disowned_folder(table, known)
+        if location and mode != "overwrite":
+            self._refuse_unregistered(table, location)
+        return location
+
+    def _disowned_folder(self, table: str, known: bool) -> str | None:
+        """The table's managed folder, if a killed write or an earlier catalog left it behind.
+
+        Spark refuses to create a managed table in such a folder, but writes there when given the path.
+        """
+        folder = self.folder("managed", *_split(table)) if self.root else None
+        if not folder or not storage.exists(self.spark, folder):
+            return None
+        return None if known and self.describe(table)["type"] == "MANAGED" else folder
 
     def _refuse_unregistered(self, table: str, *paths: str) -> None:
         """Spark empties the folder of a table that it creates, even in append mode."""

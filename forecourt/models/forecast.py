@@ -14,8 +14,8 @@ from forecourt.functions.dates import shift_month, utc_month
 
 _YEAR = 12
 _HISTORY_MONTHS = 3 * _YEAR
-# A month with this many times the usual sales is a repeated load, not a season.
-_SPIKE_FACTOR = 3
+# Multiples of the usual month's sales beyond which a month holds misdated rows, or a repeated load.
+_STRAY, _SPIKE = 0.1, 3
 # In a dealership's share, a sale counts half as much with every year that passes.
 _MONTHLY_DECAY = 0.5 ** (1 / _YEAR)
 
@@ -47,6 +47,14 @@ def project(history: list[float], months: int) -> list[float]:
     return [trend[month] * season(month) for month in range(known, known + months)]
 
 
+def _usable_history(sales_by_age: dict[int, int]) -> tuple[dict[int, int], list[float]]:
+    """The ordinary months by their age, and the network's series since the first of them, spikes levelled."""
+    usual = median([sales_by_age[age] for age in sorted(sales_by_age)[:_YEAR]] or [0])
+    ordinary = {age: count for age, count in sales_by_age.items() if _STRAY * usual <= count <= _SPIKE * usual}
+    counts = [sales_by_age.get(age, 0) for age in range(max(ordinary, default=0), 0, -1)]
+    return ordinary, [count if count <= _SPIKE * usual else usual for count in counts]
+
+
 def forecast(monthly: DataFrame, start: date, months: int = 6) -> DataFrame:
     """``forecast_sales`` for each dealership that sold before the month ``start``, from those sales alone.
 
@@ -58,11 +66,8 @@ def forecast(monthly: DataFrame, start: date, months: int = 6) -> DataFrame:
     age = (start.year - F.year(month)) * _YEAR + start.month - F.month(month)
 
     network = monthly.where(age.between(1, _HISTORY_MONTHS)).groupBy(age.alias("age")).agg(F.sum("sales"))
-    by_age = dict(network.collect())
-    usual = median(by_age.values() or [0])
-    ordinary = {ago: count for ago, count in by_age.items() if count <= _SPIKE_FACTOR * usual}
-    by_age = dict.fromkeys(by_age, usual) | ordinary
-    projected = project([by_age.get(ago, 0) for ago in range(max(by_age, default=0), 0, -1)], months)
+    ordinary, history = _usable_history(dict(network.collect()))
+    projected = project(history, months)
 
     own_weight = F.sum(F.when(age.isin(list(ordinary)), F.col("sales") * F.pow(_MONTHLY_DECAY, age)))
     network_weight = sum(count * _MONTHLY_DECAY**ago for ago, count in ordinary.items())

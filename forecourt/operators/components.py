@@ -1,11 +1,11 @@
 """Connected components, by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node takes the name of whichever of itself and its neighbours hashes lowest, and
-nodes with the same name merge. That removes a constant share of the nodes whatever the shape of
-the graph, so even a chain of n nodes ends in O(log n) ever cheaper passes.
+In each pass every node turns to its lowest-hashing neighbour and takes the name of the lowest node
+around that one; nodes with the same name merge. That removes a constant share of the nodes whatever
+the shape of the graph, so a chain of n nodes ends in O(log n) ever cheaper passes, and a star in one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.skew import join_unique
@@ -33,7 +33,7 @@ def _component_names(links: DataFrame, scratch: OwnedFolder) -> DataFrame:
     renamings: list[DataFrame] = []
     links = scratch.materialize(_simplify(links))
     while not links.isEmpty():
-        renaming = scratch.materialize(_lowest_neighbours(links, seed=len(renamings)))
+        renaming = scratch.materialize(_new_names(links, seed=len(renamings)))
         renamings.append(renaming)
         links = scratch.materialize(_simplify(_rename_ends(links, renaming)))
     if not renamings:
@@ -51,10 +51,15 @@ def _simplify(links: DataFrame) -> DataFrame:
     return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.when(F.xxhash64(F.lit(seed), "a") <= F.xxhash64(F.lit(seed), "b"), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("name"))
-    return offers.groupBy("node").agg(F.min_by("name", F.xxhash64(F.lit(seed), "name")).alias("name"))
+def _new_names(links: DataFrame, seed: int) -> DataFrame:
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    both_ways = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    lowest = both_ways.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("neighbour"))
+    lowest_around = F.when(rank("node") < rank("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
+    offers = lowest.select(F.col("node").alias("neighbour"), lowest_around.alias("name"))
+    return join_unique(lowest, offers, ["neighbour"], sample_from=both_ways).select("node", "name")
 
 
 def _rename_ends(links: DataFrame, renaming: DataFrame) -> DataFrame:

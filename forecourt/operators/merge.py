@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import all_present, named
 from forecourt.operators.dedup import unpack_version, version_of
-from forecourt.operators.skew import is_small
+from forecourt.operators.sizing import is_small
 
 CHANGE = "change"
 INSERTED, UPDATED, WITHDRAWN = "inserted", "updated", "withdrawn"

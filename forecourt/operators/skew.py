@@ -13,8 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import AtomicType
 
 from forecourt.functions.columns import all_present, named
+from forecourt.operators.sizing import is_small
 
 # A key with at least this many rows is hot. Sessions can change it through HOT_ROWS_SETTING.
 HOT_ROWS = 20_000
@@ -25,8 +27,6 @@ MAX_PIECES = 4_096
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _PIECES_PER_PARTITION = 8
-_BYTES_WORTH_A_TASK = 2**19
-_BYTES_PER_SCAN_TASK = 2**22
 _FILTERING_JOINS = ("semi", "anti")
 
 
@@ -37,25 +37,6 @@ class HotKey(NamedTuple):
     rows: int
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def is_small(df: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``df`` is within the session's broadcast limit."""
-    return _estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def use_all_cores(df: DataFrame) -> DataFrame:
-    """Ahead of costly work per row, deal out a table that Spark would read in fewer tasks than there are cores.
-
-    A table large enough to fill the cluster is left alone, so this never shuffles more than a few MB per core.
-    """
-    cores, size = df.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(df)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return df.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_SCAN_TASK else df
-
-
 def _hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
 
@@ -82,12 +63,12 @@ def piece_count(spark: SparkSession, rows: int) -> int:
     return min(_PIECES_PER_PARTITION * rows // _hot_rows(spark), _PIECES_PER_PARTITION * partitions, MAX_PIECES)
 
 
-def scatter(df: DataFrame) -> Column:
+def _scatter(df: DataFrame) -> Column:
     """A number that tells rows of one key apart, even exact copies if different tasks read them.
 
     Unlike ``rand()`` it does not depend on the order of rows, so a retried task gives the same numbers.
     """
-    atomic = [field.name for field in df.schema if "<" not in field.dataType.simpleString()]
+    atomic = [field.name for field in df.schema if isinstance(field.dataType, AtomicType)]
     return F.xxhash64(F.spark_partition_id(), *map(named, atomic[:2]))
 
 
@@ -151,7 +132,7 @@ def _salt(df: DataFrame, side: str, keys: list[str], hot: DataFrame) -> DataFram
     )
     last = F.when(~dealt_here, F.col("_pieces") - 1).otherwise(first)
     return (
-        df.withColumn("_scatter", scatter(df))
+        df.withColumn("_scatter", _scatter(df))
         .join(F.broadcast(hot), keys, "left")
         .select(
             *map(named, df.columns),

@@ -10,7 +10,8 @@ from forecourt.lake import Lake
 from forecourt.network import SALES, UPDATED_AT, current_rows
 from forecourt.operators.conform import FAILED_COLUMNS, conform_types
 from forecourt.operators.merge import CHANGE, WITHDRAWN, pending_changes, replace_keys
-from forecourt.operators.skew import balanced_join, is_small
+from forecourt.operators.sizing import is_small
+from forecourt.operators.skew import balanced_join
 from forecourt.plans.marts import customer_figures, customer_seller_totals
 from forecourt.session import run_together
 from forecourt.storage import OwnedFolder
@@ -89,8 +90,12 @@ def _record_changes(lake: Lake, sales: DataFrame) -> DataFrame:
     return lake.write(_with_month(changes), CHANGES_TABLE)
 
 
+def _withdrawn_ids(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col(CHANGE) == WITHDRAWN).select("id_vendas")
+
+
 def _survivors(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.join(changes.where(F.col(CHANGE) == WITHDRAWN).select("id_vendas"), "id_vendas", "anti")
+    return stored.join(_withdrawn_ids(changes), "id_vendas", "anti")
 
 
 def _arrivals(changes: DataFrame) -> DataFrame:
@@ -104,11 +109,11 @@ def _apply_changes(lake: Lake, changes: DataFrame) -> DataFrame:
         return lake.read(CURRENT_TABLE)
     touched = lake.read(CURRENT_TABLE).where(F.col(MONTH).isin(list(gains)))
     survivors, arrivals = _survivors(touched, changes), _arrivals(changes)
-    if is_small(touched):
-        rewritten = survivors.unionByName(arrivals).hint("rebalance", MONTH)
-    else:
-        # The stored rows lie by month already, so only the arrivals are shuffled.
+    if is_small(_withdrawn_ids(changes)) and not is_small(touched):
+        # A broadcast leaves the stored rows lying by month, so only the arrivals need a shuffle.
         rewritten = survivors.unionByName(arrivals.hint("rebalance", MONTH))
+    else:
+        rewritten = survivors.unionByName(arrivals).hint("rebalance", MONTH)
 
     emptied = {month for month, gains_rows in gains.items() if not gains_rows}
     if emptied:

@@ -6,7 +6,7 @@ from forecourt.lake import Lake
 from forecourt.network import TAX_ID
 from forecourt.operators.dedup import count_copies
 from forecourt.operators.protect import mask_columns
-from forecourt.operators.skew import use_all_cores
+from forecourt.operators.sizing import use_all_cores
 from forecourt.plans import customers
 from forecourt.sources.dataset import load
 

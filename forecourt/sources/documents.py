@@ -16,6 +16,7 @@ from forecourt.functions.columns import quoted
 from forecourt.functions.parsing import parse_as, parse_json
 from forecourt.lake import Lake
 from forecourt.metadata import DeclaredColumn, DeclaredTable
+from forecourt.operators.sizing import estimated_bytes, merge_small_files
 from forecourt.session import run_together
 from forecourt.storage import OwnedFolder
 
@@ -32,7 +33,8 @@ _NEXT_NUMBER = (
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row of ``source`` and ``document`` for each non-empty JSON file under ``folder``."""
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("source"), F.col("value").alias("document"))
+    documents = files.select(F.col("_metadata.file_path").alias("source"), F.col("value").alias("document"))
+    return merge_small_files(documents, estimated_bytes(files))
 
 
 def create_table(lake: Lake, table: DeclaredTable) -> None:

@@ -1,5 +1,6 @@
 """CSV exports into the landing zone: full snapshots, and increments that remember their progress."""
 
+import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import named
 from forecourt.lake import Lake, checked_name
-from forecourt.operators.skew import use_all_cores
+from forecourt.operators.sizing import use_all_cores
 from forecourt.sources.csv_files import Dialect
 from forecourt.storage import OwnedFolder
 
+log = logging.getLogger(__name__)
+
 EXPORT_DIALECT = Dialect(delimiter=",", header=True)
 PROGRESS_TABLE = "control.export_progress"
 
@@ -44,6 +47,7 @@ def export_snapshot(lake: Lake, df: DataFrame, table: str, stamp: datetime) -> O
 
 
 def _land(df: DataFrame, path: str) -> OwnedFolder:
+    log.info("Landing %s", path)
     # Unquoted, the null of a one-column table would be an empty line, which readers skip.
     return OwnedFolder.written(df, path, "csv", quoteAll=len(df.columns) == 1, **_EXPORT_OPTIONS)
 

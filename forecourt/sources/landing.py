@@ -1,5 +1,7 @@
 """Landing folders: which objects are data, what format they are in, and how to read them."""
 
+import logging
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +11,11 @@ from forecourt import storage
 from forecourt.functions.columns import named
 from forecourt.functions.parsing import STRICT_JSON, parse_json
 from forecourt.operators.conform import FAILED_COLUMNS, as_schema, conform_types
+from forecourt.operators.sizing import estimated_bytes, merge_small_files
 from forecourt.sources.csv_files import RAGGED, Dialect, read_csv_folder
 
+log = logging.getLogger(__name__)
+
 MALFORMED = "malformed"
 CORRUPT_RECORD = "corrupt_record"
 
@@ -51,8 +56,8 @@ def summarize_folders(manifest: DataFrame) -> DataFrame:
     )
 
 
-def detect_format(spark: SparkSession, folder: str) -> str:
-    """The Spark format of the files under ``folder``. Fails if it is missing, holds no data or mixes formats."""
+def inspect_folder(spark: SparkSession, folder: str) -> tuple[str, int]:
+    """The Spark format and total bytes of the files under ``folder``. Fails if it is missing, empty or mixed."""
     if not storage.exists(spark, folder):
         raise FileNotFoundError(f"The landing folder {folder} does not exist")
     # Spark leaves out markers and hidden files, and reads no content for this.
@@ -67,7 +72,7 @@ def detect_format(spark: SparkSession, folder: str) -> str:
         raise ValueError(f"The landing folder {folder} mixes formats, such as {' and '.join(formats)}")
     if formats == ["unknown"]:
         raise ValueError(f"The files in {folder} have no suffix to tell their format by")
-    return formats[0]
+    return formats[0], estimated_bytes(files)
 
 
 def _first_formats(files: DataFrame) -> list[str]:
@@ -90,12 +95,15 @@ def read_landing(
     fields go by position and others by name. ``dialect`` declares the files to be CSV of that kind,
     and ``scratch`` is as for :func:`~forecourt.sources.csv_files.read_csv_folder`.
     """
-    file_format = "csv" if dialect else detect_format(spark, folder)
+    file_format, file_bytes = ("csv", None) if dialect else inspect_folder(spark, folder)
+    log.info("Reading %s as %s", folder, file_format)
     schema = as_schema(schema) if schema else None
     if file_format == "csv":
         records = read_csv_folder(spark, folder, schema.names if schema else None, dialect, scratch)
     else:
         records = _read_self_describing(spark, folder, file_format)
+    if file_bytes:
+        records = merge_small_files(records, file_bytes)
     return _apply_schema(records, schema) if schema else records.drop(RAGGED)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt import Lake, storage
 from forecourt.session import scoped_settings
-from tests.helpers import assert_rows, at, data_files, failing, frame
+from tests.helpers import assert_rows, at, data_files, failing, frame, write_files
 
 MONDAY, TUESDAY = date(2025, 7, 7), date(2025, 7, 8)
 
@@ -120,6 +120,19 @@ def test_a_new_catalog_recovers_every_kind_of_table(spark, lake, two_days):
     assert_rows(restarted.write(two_days.where("id = 1"), "gold.inside"), [(1, MONDAY)])
 
 
+@pytest.mark.parametrize("mode", ["overwrite", "append"])
+def test_the_remains_of_a_killed_write_do_not_block_the_retry(lake, two_days, mode):
+    folder = Path(lake.folder("managed", "gold", "t").removeprefix("file:"))
+    write_files(folder, {"_temporary/0/part-0": "", "part-1": ""})
+    assert lake.write(two_days, "gold.t", mode=mode).count() == 2
+
+
+@pytest.mark.parametrize("external", [False, True])
+def test_a_table_can_be_overwritten_from_itself(lake, two_days, external):
+    stored = lake.write(two_days, "silver.t", partition_by=["day"], external=external)
+    assert_rows(lake.write(stored.where("id = 1"), "silver.t", partition_by=["day"], external=external), [(1, MONDAY)])
+
+
 def test_attached_files_cannot_be_overwritten(lake, two_days, tmp_path):
     path = str(tmp_path / "given")
     two_days.write.parquet(path)

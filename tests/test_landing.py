@@ -11,7 +11,7 @@ from forecourt import new_key, run_bronze
 from forecourt.operators.protect import decrypt_columns
 from forecourt.session import scoped_settings
 from forecourt.sources.csv_files import WHOLE_FILE_SETTING, Dialect
-from forecourt.sources.landing import detect_format, read_landing
+from forecourt.sources.landing import inspect_folder, read_landing
 from forecourt.sources.objects import restore_objects
 from tests.helpers import assert_rows, frame, physical_plan, write_files
 
@@ -94,7 +94,7 @@ def test_empty_files_give_no_rows_but_need_a_schema(spark, tmp_path):
 
 def test_missing_folder_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        detect_format(spark, str(tmp_path / "absent"))
+        inspect_folder(spark, str(tmp_path / "absent"))
 
 
 def test_plain_text_gives_one_row_per_line_stamped_today(lake, tmp_path):

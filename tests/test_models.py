@@ -32,7 +32,7 @@ def folder(request, spark, tmp_path_factory):
     if request.param != "flooded":
         return data_dir(request.param)
     tables = {table: rows_of(load(spark, data_dir("sf0.01"), table)) for table in ("vendas", "veiculos")}
-    tables["vendas"] += [ONE_SALE] * (len(tables["vendas"]) // 2)
+    tables["vendas"] += [ONE_SALE] * (len(tables["vendas"]) // 2) + [(*ONE_SALE[:6], at("2022-01-15"))]
     return write_tables(tmp_path_factory.mktemp("flooded"), tables)
 
 
