@@ -146,7 +146,8 @@ def _describe_files(lines: DataFrame, given: Dialect | None) -> DataFrame:
     """Each file's size, dialect, column names and header line. No data value is kept."""
     line = F.col("line")
     # Read line by line, Spark's CSV reader would cut such a line short or skip it as blank.
-    multiline = _leaves_quote_open(line) | line.contains("\r") | (F.btrim(line, F.lit(" \t\x01")) == "")
+    blank = (line < "!") & ~line.rlike(r"[^\x00- ]")
+    multiline = _leaves_quote_open(line) | line.contains("\r") | blank
     first = F.min_by(F.struct("line", "crlf"), F.struct("block", "place"))
     firsts = (
         _non_empty(lines)

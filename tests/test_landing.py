@@ -31,7 +31,7 @@ def test_delimiter_and_header_are_detected(spark, tmp_path, delimiter, header):
     ("content", "columns", "rows"),
     [
         ('"a,b,c";d\n1;2\n', ["a,b,c", "d"], [("1", "2")]),
-        ("only\nx\n", ["only"], [("x",)]),
+        ("only\nx\n\x0b\n", ["only"], [("x",), ("\x0b",)]),
         ("a,A,,b.c\n1,2,3,4\n", ["a", "A_c1", "_c2", "b.c"], [("1", "2", "3", "4")]),
         ('\ufeffa,b\r\n1,"x\ny"\r\n2,z\r\n', ["a", "b"], [("1", "x\ny"), ("2", "z")]),
         ('\ufeff1,"x\ny"\n', ["_c0", "_c1"], [("1", "x\ny")]),
