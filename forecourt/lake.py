@@ -7,7 +7,7 @@ import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,18 @@ def _split(table: str) -> tuple[str, str]:
     return layer, checked_name(name).lower()
 
 
+class Buckets(NamedTuple):
+    """A table's rows hashed by ``column`` into ``count`` sets of files, so that joins on it need no shuffle."""
+
+    column: str
+    count: int
+
+    @classmethod
+    def of(cls, layout: Mapping) -> Self | None:
+        """The buckets in a :meth:`Lake.describe`, if there are any."""
+        return cls(layout["bucket_columns"][0], layout["num_buckets"]) if "num_buckets" in layout else None
+
+
 class Lake:
     """One catalog database per layer. Tables are addressed as ``"layer.name"``.
 
@@ -200,25 +212,32 @@ class Lake:
         self.spark.catalog.recoverPartitions(self.full_name(table))
         return self.refresh(table)
 
-    def replace(self, df: DataFrame, table: str) -> DataFrame:
+    def replace(self, df: DataFrame, table: str, *, buckets: Buckets | None = None) -> DataFrame:
         """Switch an unpartitioned table to new content in one step; ``df`` may read ``table``.
 
         The table alternates between two folders, and the catalog points at the new one only once
-        it is complete. An interrupted update therefore leaves the previous state readable.
+        it is complete. An interrupted update therefore leaves the previous state readable. A table
+        that is created with ``buckets`` keeps them.
         """
         log.info("Replacing %s", table)
         slots = self._slots(table)
         if not self.exists(table):
             self._refuse_unregistered(table, *slots)
-            df.write.format(self.table_format).mode("overwrite").save(slots[0])
-            self.spark.catalog.createTable(self.writable_name(table), slots[0], self.table_format, df.schema)
-            return self.read(table)
+            self._save_at(df, table, slots[0], self.table_format, buckets)
+            return self.refresh(table)
 
         layout = self.describe(table)
         if layout.get("partition_columns") or "location" not in layout:
             raise ValueError(f"{table} must be an unpartitioned table to be replaced as a whole")
         idle = slots[1] if storage.qualified(self.spark, layout["location"]) == slots[0] else slots[0]
-        self._evolve(df, table).write.format(layout["provider"]).mode("overwrite").save(idle)
+        content = self._evolve(df, table)
+        if buckets := Buckets.of(layout):
+            # Spark writes buckets only through a table. This one is external, so its files outlive it.
+            carrier = f"{table}_{uuid.uuid4().hex}"
+            self._save_at(content, carrier, idle, layout["provider"], buckets)
+            self.spark.sql(f"DROP TABLE {self.full_name(carrier)}")
+        else:
+            content.write.save(idle, layout["provider"], "overwrite")
         self.spark.sql(f"ALTER TABLE {self.full_name(table)} SET LOCATION {_sql_text(idle)}")
         return self.refresh(table)
 
@@ -247,6 +266,10 @@ class Lake:
     def _slots(self, table: str) -> list[str]:
         return [self.folder("slots", *_split(table), slot) for slot in _SLOTS]
 
+    def _save_at(self, df: DataFrame, table: str, path: str, table_format: str, buckets: Buckets | None) -> None:
+        writer = df.write.bucketBy(buckets.count, buckets.column) if buckets else df.write
+        writer.saveAsTable(self.writable_name(table), table_format, "overwrite", path=path)
+
     def _location_for(self, table: str, external: bool, known: bool, mode: str) -> str | None:
         """The explicit path of a write, or ``None`` where the catalog decides."""
         if known and mode != "overwrite":

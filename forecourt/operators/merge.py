@@ -15,17 +15,32 @@ CHANGE = "change"
 INSERTED, UPDATED, WITHDRAWN = "inserted", "updated", "withdrawn"
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: str, settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def upsert(
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: str,
+    settle: Callable[[DataFrame], DataFrame],
+    buckets: int | None = None,
+) -> DataFrame:
     """The table after ``incoming``; ``settle`` reduces stored and incoming rows to one per key.
 
-    While the incoming keys are few enough to broadcast, the rest of the table passes through without
-    a shuffle. Beyond that, everything is settled in one.
+    The untouched rows pass through without a shuffle if ``stored`` lies in that many ``buckets`` of
+    the key, or if the incoming keys are few enough to broadcast. Otherwise all rows are settled in one.
     """
     keys = incoming.select(named(key)).distinct()
-    if not is_small(keys):
+    if not (buckets or is_small(keys)):
         return settle(stored.unionByName(incoming))
-    contested = stored.join(keys, key, "semi").unionByName(incoming).select(*map(named, stored.columns))
-    return settle(contested).unionByName(stored.join(keys, key, "anti"))
+    if buckets:
+        keys = into_buckets(keys, key, buckets)
+    settled = settle(stored.join(keys, key, "semi").unionByName(incoming).select(*map(named, stored.columns)))
+    if buckets:
+        settled = into_buckets(settled, key, buckets)
+    return settled.unionByName(stored.join(keys, key, "anti"))
+
+
+def into_buckets(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """One task per bucket, as a bucketed table is read, and as it must be written to get few files."""
+    return df.repartition(buckets, named(key))
 
 
 def replace_keys(stored: DataFrame, keys: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -7,6 +7,11 @@ _BYTES_WORTH_A_TASK = _MB // 2
 # Spark does not cut a file into smaller splits than this.
 _SMALLEST_SPLIT = 4 * _MB
 _BYTES_WORTH_A_FILE = 32 * _MB
+_MOST_BUCKETS = 100_000
+
+# How much of a table goes into one bucket. Sessions can change it through the setting.
+BUCKET_BYTES = 256 * _MB
+BUCKET_BYTES_SETTING = "spark.forecourt.bucketBytes"
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -19,6 +24,15 @@ def is_small(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def bucket_count(df: DataFrame) -> int | None:
+    """How many buckets suit a table the size of ``df``; ``None`` if there would be too few to keep the cores busy."""
+    spark = df.sparkSession
+    count = estimated_bytes(df) // int(spark.conf.get(BUCKET_BYTES_SETTING, str(BUCKET_BYTES)))
+    # Far beyond Spark's limit the estimate is no measurement: that of a join is the product of its sides.
+    plausible = spark.sparkContext.defaultParallelism <= count <= 8 * _MOST_BUCKETS
+    return min(count, _MOST_BUCKETS) if plausible else None
+
+
 def use_all_cores(df: DataFrame) -> DataFrame:
     """Ahead of costly work per row, deal out a table that Spark would read in fewer tasks than there are cores.
 

@@ -1,8 +1,9 @@
 """Streams of customer changes and registrations."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.lake import Lake
@@ -41,50 +42,48 @@ def match_early_purchases(
     """Append each sale made ``within`` that long of its customer's registration to ``gold.compras_novos_clientes``.
 
     Either side may be late by any amount, so no watermark could ever drop join state. What has been
-    seen is therefore kept in two Parquet tables, where a hot customer can be spread over many tasks,
-    and each micro-batch joins only the pairs of which at least one half is new.
+    seen is therefore kept in two Parquet tables, where a hot customer can be spread over many tasks.
+    Time is cut into periods of ``within``: a match lies in one period or in two neighbouring ones, so
+    a micro-batch reads only the periods around its own, and joins only pairs with a new half.
     """
+    length = within // timedelta(microseconds=1)
     registrations = customers.select("id_clientes", F.col(CREATED_AT).alias("registered_at")).dropna()
+    registrations = registrations.withColumn("period", _period("registered_at", length))
     purchases = sales.select("id_clientes", "id_vendas", "data_venda").dropna()
+    purchases = purchases.withColumn("period", _period("data_venda", length))
 
     def store(events: DataFrame, batch_id: int) -> None:
+        first, last = events.agg(F.min("period") - 1, F.max("period") + 1).first()
+        nearby, is_new = F.col("period").between(F.lit(first), F.lit(last)), F.col(BATCH) == batch_id
+        sides = {_REGISTRATIONS_TABLE: registrations.columns, _PURCHASES_TABLE: purchases.columns}
         registered, bought = run_together(
             lake.spark,
-            [
-                lambda: _remember(lake, events.select(*registrations.columns), _REGISTRATIONS_TABLE, batch_id),
-                lambda: _remember(lake, events.select(*purchases.columns), _PURCHASES_TABLE, batch_id),
-            ],
+            [partial(_remember, lake, events.select(*side), table, batch_id, nearby) for table, side in sides.items()],
         )
-        is_new = F.col(BATCH) == batch_id
-        matches = _early_purchases(registered.where(is_new), bought, within).unionByName(
-            _early_purchases(registered.where(~is_new), bought.where(is_new), within)
+        matches = _early_purchases(registered.where(is_new), bought, length).unionByName(
+            _early_purchases(registered.where(~is_new), bought.where(is_new), length)
         )
         append_once(lake, matches, EARLY_PURCHASES_TABLE, batch_id)
 
     drain(lake, registrations.unionByName(purchases, allowMissingColumns=True), EARLY_PURCHASES_TABLE, store)
 
 
-def _remember(lake: Lake, events: DataFrame, table: str, batch_id: int) -> DataFrame:
-    """Add the complete events that no earlier batch had to ``table``, and return the table."""
+def _period(time: str, length: int) -> Column:
+    return F.expr(f"(unix_micros({time}) - pmod(unix_micros({time}), {length})) div {length}")
+
+
+def _remember(lake: Lake, events: DataFrame, table: str, batch_id: int, nearby: Column) -> DataFrame:
+    """Add the complete events that no earlier batch had to ``table``, and return its ``nearby`` rows."""
     distinct = events.dropna().distinct()
     if not lake.exists(table):
         return append_once(lake, distinct, table, batch_id)
-    unseen = distinct.join(lake.read(table).where(F.col(BATCH) < batch_id), events.columns, "anti")
-    return lake.overwrite_partitions(unseen.withColumn(BATCH, F.lit(batch_id)), table)
-
-
-def _early_purchases(registrations: DataFrame, purchases: DataFrame, within: timedelta) -> DataFrame:
-    """An interval join as an equi-join: time is cut into periods of ``within``, and a window spans at most two."""
-    length = within // timedelta(microseconds=1)
+    unseen = distinct.join(lake.read(table).where(nearby & (F.col(BATCH) < batch_id)), events.columns, "anti")
+    return lake.overwrite_partitions(unseen.withColumn(BATCH, F.lit(batch_id)), table).where(nearby)
 
-    def period(time: str):
-        return F.expr(f"(unix_micros({time}) - pmod(unix_micros({time}), {length})) div {length}")
 
-    windows = registrations.drop(BATCH).withColumn(
-        "period", F.explode(F.array(period("registered_at"), period("registered_at") + 1))
-    )
-    dated = purchases.drop(BATCH).withColumn("period", period("data_venda"))
-    near = balanced_join(dated, windows, ["id_clientes", "period"])
+def _early_purchases(registrations: DataFrame, purchases: DataFrame, length: int) -> DataFrame:
+    windows = registrations.drop(BATCH).withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
+    near = balanced_join(purchases.drop(BATCH), windows, ["id_clientes", "period"])
     elapsed = F.unix_micros("data_venda") - F.unix_micros("registered_at")
     in_time = near.where((elapsed >= 0) & (elapsed < length))
     return in_time.select("id_clientes", "registered_at", "id_vendas", "data_venda")

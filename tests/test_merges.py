@@ -8,7 +8,9 @@ import pytest
 from forecourt.network import CUSTOMERS, SALES, TABLES, current_rows
 from forecourt.operators.history import diff_snapshots
 from forecourt.operators.merge import upsert
+from forecourt.operators.sizing import BUCKET_BYTES_SETTING, estimated_bytes
 from forecourt.plans import current_sales, customers
+from forecourt.session import scoped_settings
 from tests.helpers import assert_rows, at, data_files, frame, physical_plan
 
 JANUARY, FEBRUARY, MARCH, LATER = (at(f"2025-{month:02d}-15") for month in (1, 2, 3, 7))
@@ -84,6 +86,22 @@ def test_a_small_extract_does_not_shuffle_the_stored_table(spark):
     assert "BroadcastHashJoin LeftAnti" in plan and "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin" not in plan
 
 
+def test_a_large_table_is_bucketed_and_never_shuffled_again(spark, lake, as_if_large):
+    snapshot = frame(spark, [(number, None, "old", None, None, None, JANUARY) for number in range(500)], CUSTOMERS)
+    extract = frame(spark, [(number, None, "new", None, None, None, MARCH) for number in range(400, 600)], CUSTOMERS)
+    count = spark.sparkContext.defaultParallelism + 3
+    with scoped_settings(spark, {BUCKET_BYTES_SETTING: str(estimated_bytes(snapshot) // count)}):
+        stored = customers.apply_customer_extract(lake, snapshot, "snapshot")
+
+    untouched_rows = physical_plan(upsert(stored, extract, "id_clientes", current_rows, count)).partition("LeftAnti")[2]
+    assert "Exchange" not in untouched_rows.partition("Scan parquet")[0]
+    for _ in range(3):
+        current = customers.apply_customer_extract(lake, extract, "extract")
+    layout = lake.describe(customers.CURRENT_TABLE)
+    assert layout["num_buckets"] == count and len(data_files(layout["location"])) <= 2 * count
+    assert_rows(current.groupBy("cliente").count(), [("old", 400), ("new", 200)])
+
+
 def test_snapshot_diff_tells_null_from_absent(spark):
     schema = "id int, a string, b string, ignored int"
     old = frame(spark, [(1, None, None), (2, "x", None, 1), (3, "x", None), (4, "x", "y")], schema)
