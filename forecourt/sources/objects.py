@@ -1,36 +1,53 @@
-"""Turning archived objects, one per row, back into files."""
+"""Turning archived objects, one per row, back into files under their own names."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+from itertools import batched
 
-from forecourt.storage import make_folder, qualified
+from pyarrow import ArrowException, fs
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from forecourt import storage
+from forecourt.session import run_together
+
+_RENAMES_AT_A_TIME = 1_000
 
 
 def restore_objects(objects: DataFrame, folder: str) -> None:
     """Write each row of ``objects``, a relative path and a UTF-8 content, as a file under ``folder``.
 
-    A path that ends in a slash is a folder. Executors do the writing, and a retried task writes the
-    same files again. Spark's writers cannot choose file names, so this goes through Arrow's file
-    systems, which take their credentials from the executors' environment.
+    A path that ends in a slash is a folder. Executors write the content, and a retried task writes
+    the same files again. On a store that only Hadoop can reach, a last line gains its missing line end.
     """
-    target = qualified(objects.sparkSession, folder)
-    make_folder(objects.sparkSession, target)
+    target = storage.qualified(objects.sparkSession, folder)
+    storage.make_folder(objects.sparkSession, target)
+    escapes = F.raise_error(F.format_string("The object path %s leads out of the landing folder", "path"))
+    safe_path = F.when(F.array_contains(F.split("path", "/"), ".."), escapes).otherwise(F.col("path"))
+    files = objects.toDF("path", "content").withColumn("path", safe_path)
+    if place := _as_arrow_sees_it(target):
+        _write_directly(files, *place)
+    else:
+        _write_and_rename(files, target)
 
-    # Nested, so that it travels with the task and executors need no copy of this library.
-    def write_files(batches):
-        import posixpath
 
-        from pyarrow import fs
+def _as_arrow_sees_it(folder: str) -> tuple[fs.FileSystem, str] | None:
+    """Arrow's store and path for an existing folder, unless it lacks the connector or the credentials."""
+    if folder.startswith("file:"):
+        return fs.LocalFileSystem(), folder.removeprefix("file:")
+    try:
+        store, root = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+        return (store, root) if store.get_file_info(root).type == fs.FileType.Directory else None
+    except (ArrowException, OSError):
+        return None
+
 
-        if target.startswith("file:"):
-            store, root = fs.LocalFileSystem(), target.removeprefix("file:")
-        else:
-            store, root = fs.FileSystem.from_uri(target.replace("s3a://", "s3://", 1))
+def _write_directly(files: DataFrame, store: fs.FileSystem, root: str) -> None:
+    # Nested, so that it travels with the task and executors need no copy of this library.
+    def write_files(batches):
         made = set()
         for batch in batches:
-            for path, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                if ".." in path.split("/"):
-                    raise ValueError(f"The object path {path!r} leads out of the landing folder")
-                parent, name = posixpath.split(f"{root}/{path}")
+            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+                parent, _, name = f"{root}/{path}".rpartition("/")
                 if parent not in made:
                     store.create_dir(parent)
                     made.add(parent)
@@ -39,5 +56,26 @@ def restore_objects(objects: DataFrame, folder: str) -> None:
                         file.write(content.as_buffer() or b"")
             yield batch.slice(0, 0)
 
-    files = objects.toDF("path", "content")
     files.mapInArrow(write_files, files.schema).write.format("noop").mode("append").save()
+
+
+def _write_and_rename(files: DataFrame, folder: str) -> None:
+    """Spark's writers cannot choose file names, so each object is written apart and then given its own."""
+    spark = files.sparkSession
+    files = files.withColumn("object", F.when(F.col("content") != "", F.sha2("path", 256)))
+    with storage.OwnedFolder.fresh(spark, "_restoring", folder) as staging:
+        # The writer ends every row with a line end of its own.
+        lines = files.dropna(subset="object").select("object", F.regexp_replace("content", r"\n\z", "").alias("text"))
+        lines.write.partitionBy("object").text(staging.path)
+
+        def put_in_place(row: Row) -> None:
+            target = storage.join_path(folder, row.path)
+            if row.path.endswith("/"):
+                storage.make_folder(spark, target)
+            elif row.object is None:
+                storage.make_empty_file(spark, target)
+            else:
+                staging.hand_over(f"object={row.object}/part-*", target)
+
+        for rows in batched(files.select("path", "object").toLocalIterator(), _RENAMES_AT_A_TIME):
+            run_together(spark, [partial(put_in_place, row) for row in rows])

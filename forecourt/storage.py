@@ -37,6 +37,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     store.mkdirs(location)
 
 
+def make_empty_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``, unless there is a file already."""
+    store, location = _resolve(spark, path)
+    store.createNewFile(location)
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path``; none if it is missing."""
     store, location = _resolve(spark, path)
@@ -95,6 +101,13 @@ class OwnedFolder:
         df.write.parquet(path, partitionBy=list(partition_by) or None)
         return self._spark.read.schema(df.schema).parquet(path)
 
+    def hand_over(self, pattern: str, target: str) -> None:
+        """Move the one file here that matches ``pattern`` to ``target``, where it is to stay."""
+        store, location = _resolve(self._spark, target)
+        (found,) = store.globStatus(_resolve(self._spark, join_path(self.path, pattern))[1])
+        if not (store.mkdirs(location.getParent()) and store.rename(found.getPath(), location)):
+            raise OSError(f"Could not create {target}")
+
     def remove(self) -> None:
         """Delete the folder with everything in it."""
         store, location = _resolve(self._spark, self.path)

@@ -140,6 +140,15 @@ def test_objects_are_restored_byte_for_byte(spark, tmp_path):
     assert (tmp_path / "a/d").is_dir() and (tmp_path / "_SUCCESS").read_bytes() == b""
 
 
+def test_objects_are_restored_on_a_store_that_only_hadoop_knows(spark, tmp_path):
+    objects = [("a/b c.csv", "é\r\n\n"), ("a/open.csv", "x"), ("a/d/", ""), ("e/_SUCCESS", "")]
+    with scoped_settings(spark, {"fs.viewfs.mounttable.test.link./mounted": tmp_path.as_uri()}):
+        restore_objects(frame(spark, objects, "p string, c string"), "viewfs://test/mounted/in")
+    files = {path.name: path.read_bytes().decode() for path in tmp_path.rglob("[!.]*") if path.is_file()}
+    assert files == {"b c.csv": "é\r\n\n", "open.csv": "x\n", "_SUCCESS": ""}
+    assert (tmp_path / "in/a/d").is_dir()
+
+
 def test_an_object_cannot_be_restored_outside_its_folder(spark, tmp_path):
     with pytest.raises(Exception, match="leads out of"):
         restore_objects(frame(spark, [("../escaped", "x")], "p string, c string"), str(tmp_path / "landing"))
