@@ -2,14 +2,17 @@
 
 import argparse
 import importlib
+import inspect
 import json
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt import queries
 from forecourt.lake import SAVE_MODES, Lake
 from forecourt.metadata import declare_tables
 from forecourt.network import DAILY_TABLES, TABLES
@@ -28,6 +31,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
     job, master = options.pop("job"), options.pop("master")
+    if job is _list_queries:
+        _list_queries()
+        return
     spark = SparkSession.getActiveSession() or build_session(master)
     lake = Lake(spark, options.pop("root"), prefix=options.pop("prefix"), catalog=options.pop("catalog"))
     if lake.root and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
@@ -56,9 +62,27 @@ def _show(lake: Lake, query: str, rows: int) -> None:
     lake.sql(query).show(rows, truncate=False)
 
 
+def _ready_made() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every function of ``(spark, data_dir)`` in :mod:`forecourt.queries`, by name."""
+    found = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+    return {
+        name: function
+        for module in found
+        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
+
+
+def _list_queries() -> None:
+    for name, function in sorted(_ready_made().items()):
+        print(f"{name}: {function.__doc__.splitlines()[0]}")
+
+
 def _query(lake: Lake, name: str, data_dir: str, rows: int) -> None:
-    module, _, function = name.partition(".")
-    getattr(importlib.import_module(f"forecourt.queries.{module}"), function)(lake.spark, data_dir).show(rows)
+    available = _ready_made()
+    if name not in available:
+        raise ValueError(f"Unknown query {name!r}; the queries command lists them")
+    available[name](lake.spark, data_dir).show(rows)
 
 
 def _json_file(path: str) -> object:
@@ -82,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
-    def command(name: str, job: object, purpose: str) -> argparse.ArgumentParser:
+    def command(name: str, job: Callable, purpose: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(job=job)
         return subparser
@@ -140,8 +164,9 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("query")
     show.add_argument("--rows", type=int, default=20)
 
+    command("queries", _list_queries, "list the ready-made queries and what each returns")
     query = command("query", _query, "run a ready-made query over a folder of Parquet tables and print its first rows")
-    query.add_argument("name", help="like gold.sales_fact_enriched")
+    query.add_argument("name", help="like sales_fact_enriched")
     query.add_argument("data_dir")
     query.add_argument("--rows", type=int, default=20)
     return parser

@@ -98,10 +98,11 @@ def test_command_line_jobs_hand_over_through_storage_alone(spark, tmp_path, caps
     run("silver", "extra", '{"action": "filter", "column": "id", "value": "1"}')
     run("gold", "extra", f"@{tmp_path / 'sum.json'}", "--source", "extra")
     run("sql", "SELECT concat('total ', sum_n) FROM {gold}.extra")
-    run("query", "estimates.approx_heavy_keys", data_dir("sf0.001"))
+    run("queries")
+    run("query", "approx_heavy_keys", data_dir("sf0.001"))
 
     printed = capsys.readouterr().out
-    assert "total 5.0" in printed and "approx_rows" in printed
+    assert "total 5.0" in printed and "approx_rows" in printed and "orphan_keys: Every" in printed
     lake = Lake(spark, root, prefix="cli_reader_")
     lake.recover()
     assert_rows(decrypt_columns(lake.read("gold.analise_vendas_clientes"), ["cpf_cnpj"], new), SUMMARY)

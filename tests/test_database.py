@@ -1,12 +1,19 @@
 """Database snapshots, against Derby embedded in the Spark process."""
 
+import json
 import uuid
 from decimal import Decimal
 
 import pytest
 
+from forecourt import new_key
+from forecourt.cli import main
+from forecourt.network import DAILY_TABLES
+from forecourt.operators.protect import decrypt_columns
+from forecourt.queries.daily_sql import DAILY_SUMMARY
 from forecourt.sources.database import read_snapshot
-from tests.helpers import assert_rows, at, frame
+from forecourt.sources.dataset import load_all
+from tests.helpers import assert_matches_sql, assert_rows, at, data_dir, frame, write_files
 
 SCHEMA = "id bigint, paid decimal(10,2), sold timestamp"
 ROWS = [
@@ -38,6 +45,17 @@ def test_a_slicing_column_of_nulls(spark, connection):
     assert_rows(read_snapshot(spark, connection, "no_ids", "id", 4), ROWS[:1])
 
 
+def test_the_daily_run_from_a_database_equals_the_one_from_files(spark, connection, tmp_path):
+    folder, key = data_dir("sf0.001"), new_key()
+    for table, rows in load_all(spark, folder, *DAILY_TABLES).items():
+        rows.write.format("jdbc").options(**connection, dbtable=table).save()
+    write_files(tmp_path, {"jdbc.json": json.dumps(connection), "key": key.hex()})
+    lake = ["--root", str(tmp_path / "lake"), "--prefix", "from_database_"]
+    main([*lake, "daily", "--key", str(tmp_path / "key"), "--connection", str(tmp_path / "jdbc.json")])
+    summary = spark.table("from_database_gold.analise_vendas_clientes")
+    assert_matches_sql(decrypt_columns(summary, ["cpf_cnpj"], key), folder, DAILY_SUMMARY)
+
+
 def test_errors_fail_the_job(spark, connection):
     with pytest.raises(Exception, match="ABSENT"):
         read_snapshot(spark, connection, "absent", "id", 4)
