@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import queries
+from forecourt.functions.crypto import new_key
 from forecourt.lake import SAVE_MODES, Lake
 from forecourt.metadata import declare_tables
 from forecourt.network import DAILY_TABLES, TABLES
@@ -135,7 +136,9 @@ def _parser() -> argparse.ArgumentParser:
     bronze.add_argument("table")
     bronze.add_argument("--schema", help="column names and types, like 'id bigint, valor decimal(10,2)'")
     bronze.add_argument("--encrypt", **names)
-    bronze.add_argument("--key", **key)
+    sealing = bronze.add_mutually_exclusive_group()
+    sealing.add_argument("--key", **key)
+    sealing.add_argument("--mask", dest="key", action="store_const", const=new_key(), help="throw the key away")
     bronze.add_argument("--date", **run_date)
     bronze.add_argument("--mode", choices=[*SAVE_MODES, REPLACE_DAY], default="overwrite")
     bronze.add_argument("--external", action="store_true")

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import utc_date, utc_midnight
@@ -19,6 +19,8 @@ MEASURES = ("recency_days", "frequency", "spend")
 _STARTS = 4
 # In standard deviations.
 _GRID_STEP = 0.05
+# With fewer occupied cells than this, the grid is too coarse and the exact points are used.
+_FEWEST_CELLS_PER_SEGMENT = 20
 
 
 def recency_frequency_spend(sales: DataFrame, as_of: date) -> DataFrame:
@@ -44,16 +46,23 @@ def assign_segments(customers: DataFrame, segments: int = 5) -> DataFrame:
         return customers.withColumn("segment", F.lit(0))
     scaled = [(value - mean) / (deviation or 1.0) for value, (mean, deviation) in zip(logs, moments, strict=True)]
 
-    cell = F.array(*(F.rint(value / _GRID_STEP) * _GRID_STEP for value in scaled))
-    cells = customers.groupBy(cell.alias("cell")).count().withColumn("features", array_to_vector(F.col("cell")))
     kmeans = KMeans(k=segments, weightCol="count", tol=0.01, maxIter=40, predictionCol="segment")
     with OwnedFolder.fresh(customers.sparkSession, "segments") as scratch:
-        cells = scratch.materialize(cells)
-        starts = [partial(kmeans.copy().setSeed(seed).fit, cells) for seed in range(_STARTS)]
+        on_grid = [F.rint(value / _GRID_STEP) * _GRID_STEP for value in scaled]
+        points = scratch.materialize(_weighted_points(customers, on_grid))
+        if points.count() < _FEWEST_CELLS_PER_SEGMENT * segments:
+            points = scratch.materialize(_weighted_points(customers, scaled))
+            kmeans.setTol(0.0)
+        starts = [partial(kmeans.copy().setSeed(seed).fit, points) for seed in range(_STARTS)]
         best = min(run_together(customers.sparkSession, starts), key=lambda model: model.summary.trainingCost)
     return best.transform(customers.withColumn("features", array_to_vector(F.array(*scaled)))).drop("features")
 
 
+def _weighted_points(customers: DataFrame, coordinates: list[Column]) -> DataFrame:
+    counted = customers.groupBy(F.array(*coordinates).alias("point")).count()
+    return counted.select(array_to_vector(F.col("point")).alias("features"), "count")
+
+
 def segment_centres(assignments: DataFrame) -> DataFrame:
     """Each segment's number of customers and its centre, expressed in the measures' own units."""
     centre = (F.expm1(F.avg(F.log1p(name))).alias(name) for name in MEASURES)

@@ -26,8 +26,11 @@ type Action = Mapping[str, object]
 _PREVIOUS = "{previous}"
 
 
-def _join(df: DataFrame, table: str, keys: Sequence[str], how: str = "inner", *, lake: Lake) -> DataFrame:
-    return join_tables(df, lake.read(_in_layer(table, "silver")), keys, how)
+def _join(
+    df: DataFrame, table: str, keys: Sequence[str], how: str = "inner", suffix: str = "_b", *, lake: Lake
+) -> DataFrame:
+    """A join to ``table``, which is in silver unless its name says otherwise."""
+    return join_tables(df, lake.read(_in_layer(table, "silver")), keys, how, suffix)
 
 
 def _query(df: DataFrame | None, query: str, args: Mapping[str, object] | None = None, *, lake: Lake) -> DataFrame:

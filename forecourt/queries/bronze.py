@@ -70,6 +70,14 @@ def bronze_ingest_declared_schema(spark: SparkSession, data_dir: str) -> DataFra
     return run_bronze(lake, folder, "vendas_filiais", schema=SALES, run_date=RUN_DATE)
 
 
+def bronze_ingest_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the plain text notes among the stray files, one row per line."""
+    lake = Lake.sandbox(spark)
+    notes = archived_objects(spark, data_dir, "avulsos").where(F.col("caminho").endswith(".txt"))
+    restore_objects(notes.select("caminho", "conteudo"), lake.folder("raw"))
+    return run_bronze(lake, raw_folder(lake, "avulsos"), "notas", run_date=RUN_DATE)
+
+
 def bronze_ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest JSON-lines sales with whatever fields they have, keeping broken lines, and return them flattened."""
     lake = Lake.sandbox(spark)

@@ -74,6 +74,12 @@ LANDED_SALES = f"SELECT * EXCLUDE (caminho), {RUN_DAY} AS dt_ingest FROM {export
 
 LANDED_SELLERS = f"SELECT * EXCLUDE (caminho), {RUN_DAY} + 1 AS dt_ingest FROM {exported_records('vendedores')}"
 
+TEXT_LINES = rf"""
+    SELECT unnest(regexp_split_to_array(regexp_replace(conteudo, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n')) AS value,
+           {RUN_DAY} AS dt_ingest
+    FROM arquivos_raw WHERE caminho LIKE 'avulsos/%.txt' AND {IS_DATA_FILE} AND conteudo != ''
+"""
+
 JSON_SALES = rf"""
     WITH lines AS (
         SELECT unnest(regexp_split_to_array(conteudo, '\r?\n')) AS line

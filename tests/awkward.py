@@ -89,6 +89,7 @@ FILES = {
     "avulsos/data.CSV.GZ": "",
     "avulsos/a.b/none": "é",
     "avulsos/dot.": "x",
+    "avulsos/note.txt": "um, dois\r\n\n três \n",
     "pendentes/_SUCCESS": "",
     "solto.csv": "1|2\n",
 }

@@ -72,6 +72,12 @@ def test_segments_are_tight(spark, folder):
     assert ((points - centres[result.segment]) ** 2).sum() <= 0.35 * (points**2).sum()
 
 
+def test_one_giant_buyer_does_not_leave_segments_empty(spark, tmp_path):
+    sales = [(*ONE_SALE[:4], customer, Decimal(100_000 + customer), ONE_SALE[6]) for customer in range(120)]
+    folder = write_tables(tmp_path, {"vendas": [*sales, (*ONE_SALE[:4], -1, Decimal(99_999_999), ONE_SALE[6])]})
+    assert learned.customer_segments(spark, folder).select("segment").distinct().count() == 5
+
+
 @pytest.mark.parametrize("query", list(MODEL_OUTPUTS)[:3])
 def test_later_sales_do_not_influence_predictions(spark, tmp_path, query):
     folder = data_dir("sf0.001")

@@ -41,6 +41,7 @@ EXPECTED = {
     bronze.bronze_ingest_sales: bronze_sql.LANDED_SALES,
     bronze.bronze_ingest_sellers: bronze_sql.LANDED_SELLERS,
     bronze.bronze_ingest_declared_schema: bronze_sql.BRANCH_SALES,
+    bronze.bronze_ingest_text: bronze_sql.TEXT_LINES,
     bronze.bronze_ingest_json: bronze_sql.JSON_SALES,
     silver.silver_customers_rename: silver_sql.RENAMED_CUSTOMERS,
     silver.silver_sellers_active_flag: silver_sql.FLAGGED_SELLERS,
