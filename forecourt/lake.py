@@ -178,6 +178,8 @@ class Lake:
             copy = storage.OwnedFolder.fresh(self.spark, "overwrite")
             copy.materialize(df).write.saveAsTable(*target, **options)
             copy.remove()
+        if partition_by:
+            self._record_size(table)
         return self.refresh(table)
 
     def write_partition(
@@ -209,7 +211,7 @@ class Lake:
         writer = writer.partitionBy(*layout["partition_columns"]).option("partitionOverwriteMode", "dynamic")
         # A write by table name ignores the option above and would drop every other partition.
         writer.save(layout["location"])
-        self.spark.catalog.recoverPartitions(self.full_name(table))
+        self._register_partitions(table)
         return self.refresh(table)
 
     def replace(self, df: DataFrame, table: str, *, buckets: Buckets | None = None) -> DataFrame:
@@ -301,9 +303,17 @@ class Lake:
             return False
         self.spark.catalog.createTable(self.writable_name(table), max(complete)[1], self.table_format)
         if self.describe(table).get("partition_columns"):
-            self.spark.catalog.recoverPartitions(self.full_name(table))
+            self._register_partitions(table)
         return True
 
+    def _register_partitions(self, table: str) -> None:
+        self.spark.catalog.recoverPartitions(self.full_name(table))
+        self._record_size(table)
+
+    def _record_size(self, table: str) -> None:
+        """Until told, Spark takes a partitioned table to be endless, and shuffles whatever is joined to it."""
+        self.spark.sql(f"ANALYZE TABLE {self.full_name(table)} COMPUTE STATISTICS NOSCAN")
+
     def _evolve(self, df: DataFrame, table: str) -> DataFrame:
         """Add the new columns of ``df`` to the table, and give ``df`` the table's columns and types."""
         stored = self.read(table)

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from forecourt import Lake, storage
+from forecourt.operators.sizing import is_small
 from forecourt.session import scoped_settings
 from tests.helpers import assert_rows, at, data_files, failing, frame, write_files
 
@@ -94,6 +95,19 @@ def test_partitions_can_be_rewritten_from_the_table_itself(lake, two_days):
     assert_rows(lake.overwrite_partitions(changed, "silver.t"), [(1, MONDAY), (20, TUESDAY)])
 
 
+def test_the_optimizer_knows_the_size_of_a_partitioned_table_and_never_a_stale_one(spark, lake, two_days):
+    many = spark.range(20_000).select(F.hash("id").alias("id"), F.lit(TUESDAY).alias("day"))
+    growths = [
+        lambda: lake.write(many, "silver.t", mode="append", partition_by=["day"]),
+        lambda: lake.write_partition(many, "silver.t", "day", TUESDAY),
+        lambda: lake.overwrite_partitions(many, "silver.t"),
+    ]
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        for grow in growths:
+            assert is_small(lake.write(two_days, "silver.t", partition_by=["day"]))
+            assert not is_small(grow())
+
+
 def test_interrupted_replace_leaves_the_previous_state(spark, lake):
     lake.replace(frame(spark, [(1,)], "n int"), "silver.t")
     for expected in (2, 3, 4):
