@@ -53,8 +53,9 @@ def check_documents(documents: DataFrame, tables: Mapping[str, DeclaredTable]) -
     fault = F.when(F.isnull("table_name"), _fault("bad_document"))
     for table in tables.values():
         fault = fault.when(F.col("table_name") == table.name, _row_fault(table))
-    rows = _unpack(documents).withColumn("fault", fault.otherwise(_fault("unknown_table")))
-    return rows.select("*", "fault.*").drop("fault")
+    # One task parses a document, but the rows of a large one are checked and stored by many.
+    rows = _unpack(documents).hint("rebalance", "source", "row_position")
+    return rows.withColumn("fault", fault.otherwise(_fault("unknown_table"))).select("*", "fault.*").drop("fault")
 
 
 def rejections(checked: DataFrame) -> DataFrame:
