@@ -189,10 +189,10 @@ class Lake:
 
         The table is created if it is absent, and its schema evolves as in :meth:`write`.
         """
-        rows = df.withColumn(column, F.lit(value))
         if not self.exists(table):
-            return self.write(rows, table, mode="error", partition_by=[column], external=external)
-        rows = self._evolve(rows, table).drop(column)
+            stamped = df.withColumn(column, F.lit(value))
+            return self.write(stamped, table, mode="append", partition_by=[column], external=external)
+        rows = self._evolve(df.drop(column), table).drop(column)
         partition = f"{quoted(column)} = {_sql_text(str(value))}"
         log.info("Writing %s where %s", table, partition)
         df.sparkSession.sql(
@@ -207,6 +207,8 @@ class Lake:
         """
         log.info("Rewriting partitions of %s", table)
         layout = self.describe(table)
+        if storage.exists(self.spark, storage.join_path(layout["location"], "_spark_metadata")):
+            raise ValueError(f"{table} is written by a stream, whose log of files a rewrite would break")
         writer = df.to(self.read(table).schema).write.format(layout["provider"]).mode("overwrite")
         writer = writer.partitionBy(*layout["partition_columns"]).option("partitionOverwriteMode", "dynamic")
         # A write by table name ignores the option above and would drop every other partition.
@@ -251,7 +253,8 @@ class Lake:
     def recover(self) -> list[str]:
         """Register the tables under the root that the catalog lacks, and return their names.
 
-        Spark's in-memory catalog starts empty in every process. A metastore makes this unnecessary.
+        Spark's in-memory catalog starts empty in every process. A metastore makes this unnecessary,
+        and also remembers what the files do not: buckets, defaults and the types of partition columns.
         """
         found = {
             f"{layer}.{name}"
@@ -279,6 +282,8 @@ class Lake:
         location = self.folder(*_split(table)) if external else self._disowned_folder(table, known)
         if location and mode != "overwrite":
             self._refuse_unregistered(table, location)
+            if external and storage.holds_data(self.spark, location):
+                raise FileExistsError(f"{location} holds files that are not {table}; only an overwrite replaces them")
         return location
 
     def _disowned_folder(self, table: str, known: bool) -> str | None:

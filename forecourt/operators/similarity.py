@@ -33,14 +33,17 @@ def near_duplicate_pairs(records: DataFrame, max_edits: int, *, crowded: int = C
 
     ``records`` has the non-null columns ``id`` (unique), ``block`` and ``text``, and is read twice.
     """
-    shared_blocks = records.groupBy("block").count().where("count > 1").select("block")
-    members = materialize(join_unique(records, shared_blocks, ["block"], "semi").select("block", "text", "id"))
     with OwnedFolder.fresh(records.sparkSession, "similarity") as scratch:
+        shared_blocks = records.groupBy("block").count().where("count > 1").select("block")
+        members = scratch.materialize(join_unique(records, shared_blocks, ["block"], "semi"))
         texts = members.groupBy("block", "text").count()
         keyed = scratch.materialize(_shared_keys(texts.drop("count"), max_edits, crowded, scratch))
         repeated = texts.where("count > 1").selectExpr("block", "text", "text AS other", "0 AS edit_distance")
-        similar = materialize(_verified_pairs(keyed, max_edits).unionByName(repeated))
+        similar = scratch.materialize(_verified_pairs(keyed, max_edits).unionByName(repeated))
+        return materialize(_pairs_of_ids(similar, members.select("block", "text", "id")))
 
+
+def _pairs_of_ids(similar: DataFrame, members: DataFrame) -> DataFrame:
     with_first = balanced_join(members.toDF("block", "text", "first"), similar, ["block", "text"])
     with_both = balanced_join(with_first, members.toDF("block", "other", "second"), ["block", "other"])
     return with_both.where("text != other OR first < second").select(

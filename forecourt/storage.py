@@ -14,7 +14,8 @@ def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects, under the session's own storage settings."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
@@ -50,13 +51,20 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
-def completed_at(spark: SparkSession, path: str) -> int | None:
-    """When Spark last finished writing the folder, in epoch milliseconds; ``None`` if it never did."""
-    for marker in ("_SUCCESS", "_spark_metadata"):
-        store, location = _resolve(spark, join_path(path, marker))
-        if store.exists(location):
-            return store.getFileStatus(location).getModificationTime()
-    return None
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    store, location = _resolve(spark, join_path(folder, pattern))
+    return store.globStatus(location) or []
+
+
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder has anything in it besides markers and hidden files."""
+    return bool(_matches(spark, folder, "[^_.]*"))
+
+
+def completed_at(spark: SparkSession, folder: str) -> int | None:
+    """When Spark last finished writing data into the folder, in epoch milliseconds; ``None`` if it never did."""
+    markers = _matches(spark, folder, "{_SUCCESS,_spark_metadata}") if holds_data(spark, folder) else []
+    return max((marker.getModificationTime() for marker in markers), default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -104,7 +112,7 @@ class OwnedFolder:
     def hand_over(self, pattern: str, target: str) -> None:
         """Move the one file here that matches ``pattern`` to ``target``, where it is to stay."""
         store, location = _resolve(self._spark, target)
-        (found,) = store.globStatus(_resolve(self._spark, join_path(self.path, pattern))[1])
+        (found,) = _matches(self._spark, self.path, pattern)
         if not (store.mkdirs(location.getParent()) and store.rename(found.getPath(), location)):
             raise OSError(f"Could not create {target}")
 

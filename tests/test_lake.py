@@ -134,6 +134,22 @@ def test_a_new_catalog_recovers_every_kind_of_table(spark, lake, two_days):
     assert_rows(restarted.write(two_days.where("id = 1"), "gold.inside"), [(1, MONDAY)])
 
 
+def test_recovery_copes_with_empty_tables_and_batch_names_that_look_like_dates(spark, lake, two_days):
+    lake.write_partition(two_days.limit(0), "quarantine.empty", "batch", "2025-07-05")
+    lake.write_partition(two_days, "quarantine.filled", "batch", "2025-07-05")
+    restarted = Lake(spark, lake.root, prefix=f"restarted_{uuid.uuid4().hex}_")
+    assert restarted.recover() == ["quarantine.filled"]
+    assert restarted.write_partition(two_days, "quarantine.empty", "batch", "2025-07-06").count() == 2
+    assert restarted.write_partition(two_days, "quarantine.filled", "batch", "2025-07-06").count() == 4
+
+
+def test_an_append_never_wipes_files_that_someone_else_put_there(lake, two_days):
+    folder = write_files(Path(lake.folder("silver", "t").removeprefix("file:")), {"part-theirs": "x"})
+    with pytest.raises(FileExistsError):
+        lake.write(two_days, "silver.t", mode="append", external=True)
+    assert data_files(folder) == {"part-theirs"}
+
+
 @pytest.mark.parametrize("mode", ["overwrite", "append"])
 def test_the_remains_of_a_killed_write_do_not_block_the_retry(lake, two_days, mode):
     folder = Path(lake.folder("managed", "gold", "t").removeprefix("file:"))

@@ -1,14 +1,17 @@
 """Streams store every row exactly once, also when a micro-batch is replayed."""
 
 import os
+import uuid
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from forecourt import new_key
+from forecourt import Lake, new_key
 from forecourt.network import TABLES
+from forecourt.operators.protect import decrypt_columns
+from forecourt.plans.bronze import rotate_key
 from forecourt.queries import streams, streams_sql
 from forecourt.sources.export import export_snapshot, raw_folder
 from forecourt.streaming import customers, runner, sales
@@ -66,6 +69,19 @@ def test_files_are_ingested_once_however_old_and_never_in_plain(lake, tmp_path):
     assert sorted(path.name for path in Path(tmp_path, "in").iterdir()) == ["new.csv", "old.csv"]
 
 
+def test_a_streamed_table_resumes_in_a_new_catalog_and_refuses_a_rewrite(spark, lake, tmp_path):
+    key, folder = new_key(), write_files(tmp_path, {"a.csv": "id,nome\n1,Zor\n"})
+    ingest_new_files(lake, folder, "t", SELLERS, DAY, encrypt=["nome"], key=key)
+    with pytest.raises(ValueError, match="stream"):
+        rotate_key(lake, "bronze.t", ["nome"], key, new_key())
+
+    restarted = Lake(spark, lake.root, prefix=f"restarted_{uuid.uuid4().hex}_")
+    restarted.recover()
+    write_files(tmp_path, {"b.csv": "id,nome\n2,Vel\n"})
+    stored = ingest_new_files(restarted, folder, "t", SELLERS, DAY, encrypt=["nome"], key=key)
+    assert_rows(decrypt_columns(stored, ["nome"], key).select("nome"), [("Zor",), ("Vel",)])
+
+
 def test_only_the_callers_own_stored_batches_are_discarded(spark, lake):
     rows, folder = frame(spark, [("1",)], SELLERS), raw_folder(lake, "t")
     kept, discarded = (export_snapshot(lake, rows, "t", at(day)) for day in ("2025-07-03", "2025-07-04"))
