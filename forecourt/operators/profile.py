@@ -1,43 +1,32 @@
-"""Exact per-column statistics of a table, from one scan."""
+"""Exact per-column statistics of a table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.functions.columns import named
+from forecourt.operators.reshape import stack
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls, distinct values, rows of the commonest value, and the longest text.
 
-    Cells are counted by value, each in its own type, before anything is shuffled. No value of the
-    table appears in the result.
+    Each column is counted by value on its own. On columnar files that reads no more than one scan
+    would, and its narrow keys aggregate faster. No value of the table appears in the result.
     """
-    types = list(dict.fromkeys(field.dataType for field in df.schema))
-    slots = [f"value_{position}" for position in range(len(types))]
+    profiles = stack([_profile(df, field) for field in df.schema])
+    return profiles.fillna(0, ["row_count", "null_count", "top_count"])
 
-    def cell(position: int, field: T.StructField) -> Column:
-        values = (named(field.name) if kind == field.dataType else F.lit(None).cast(kind) for kind in types)
-        return F.struct(F.lit(position).alias("position"), *(v.alias(s) for v, s in zip(values, slots, strict=True)))
 
-    cells = df.select(F.inline(F.array(*(cell(*column) for column in enumerate(df.schema)))))
-    present = F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in slots))
-    lengths = [F.length(slot) for slot, kind in zip(slots, types, strict=True) if isinstance(kind, T.StringType)]
-    counts = {
-        "row_count": F.sum("count"),
-        "null_count": F.sum(F.when(~present, F.col("count"))),
-        "distinct_count": F.count_if(present),
-        "top_count": F.max(F.when(present, F.col("count"))),
-    }
-    measured = (
-        cells.groupBy("position", *slots)
-        .count()
-        .groupBy("position")
-        .agg(
-            *(count.alias(name) for name, count in counts.items()),
-            F.max(F.coalesce(*lengths, F.lit(None).cast("int"))).alias("max_length"),
-        )
+def _profile(df: DataFrame, field: T.StructField) -> DataFrame:
+    value, rows = F.col("value"), F.col("count")
+    length = F.length(value) if isinstance(field.dataType, T.StringType) else F.lit(None).cast("int")
+    frequencies = df.groupBy(named(field.name).alias("value")).count()
+    return frequencies.agg(
+        F.lit(field.name).alias("column_name"),
+        F.sum(rows).alias("row_count"),
+        F.sum(F.when(value.isNull(), rows)).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        F.max(F.when(value.isNotNull(), rows)).alias("top_count"),
+        F.max(length).alias("max_length"),
     )
-    # Starting from the names keeps a row for each column of an empty table.
-    names = df.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.lit(df.columns)).alias("position", "column_name"))
-    return names.join(measured, "position", "left").fillna(0, list(counts)).drop("position")

@@ -43,20 +43,19 @@ def _rows_where(condition: Column, rows: Column | str = "rows") -> Column:
 def quality_report(table: DataFrame, dealerships: DataFrame) -> DataFrame:
     """For each of five rules on ids, dealerships and audit times, how many rows of a source table fail it."""
     key = table.columns[0]
-    # Whole-row comparison by least and greatest row finds conflicts without gathering an id's rows.
-    whole_row = F.struct(*table.columns[1:])
     bad_times = ~F.coalesce(F.col(UPDATED_AT) >= F.col(CREATED_AT), F.lit(False))
-    per_id = table.groupBy(key).agg(
-        F.count("*").alias("rows"),
-        (F.min(whole_row) != F.max(whole_row)).alias("conflicts"),
-        F.count_if(bad_times).alias("bad_times"),
+    versions = count_copies(table, "copies").groupBy(key)
+    per_id = versions.agg(
+        F.sum("copies").alias("rows"),
+        F.count("*").alias("versions"),
+        _rows_where(bad_times, "copies").alias("bad_times"),
     )
     strays = orphans(table, dealerships, ["id_concessionarias"]).select(F.col("row_count").alias("strays"))
     has_id, always = F.isnotnull(key), F.lit(True)
     failures = {
         "missing_id": _rows_where(~has_id),
         "repeated_id": _rows_where(has_id & (F.col("rows") > 1)),
-        "conflicting_id": _rows_where(has_id & F.col("conflicts")),
+        "conflicting_id": _rows_where(has_id & (F.col("versions") > 1)),
         "unknown_dealership": _rows_where(always, "strays"),
         "bad_audit_times": _rows_where(always, "bad_times"),
     }

@@ -14,7 +14,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The legacy INT96 encoding has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    # A task that writes only a few partitions, such as one ingest date, then need not sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Recording the Python call site of every expression slows down the building of every plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
