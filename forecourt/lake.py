@@ -287,14 +287,16 @@ class Lake:
         return location
 
     def _disowned_folder(self, table: str, known: bool) -> str | None:
-        """The table's managed folder, if a killed write or an earlier catalog left it behind.
+        """The table's managed folder, if a killed write, an earlier catalog or a replace left it behind.
 
         Spark refuses to create a managed table in such a folder, but writes there when given the path.
         """
         folder = self.folder("managed", *_split(table)) if self.root else None
         if not folder or not storage.exists(self.spark, folder):
             return None
-        return None if known and self.describe(table)["type"] == "MANAGED" else folder
+        layout = self.describe(table) if known else {}
+        in_use = layout.get("type") == "MANAGED" and storage.qualified(self.spark, layout["location"]) == folder
+        return None if in_use else folder
 
     def _refuse_unregistered(self, table: str, *paths: str) -> None:
         """Spark empties the folder of a table that it creates, even in append mode."""

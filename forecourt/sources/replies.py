@@ -1,6 +1,7 @@
 """Stored replies of the crew-roster service, unpacked into one row and one sentence per person."""
 
 from collections.abc import Mapping, Sequence
+from string import Formatter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import types as T
 from forecourt.functions.parsing import parse_json
 
 # The wording of the sentence, and the roster that stands in for a failed call.
-WHEREABOUTS = " is currently in space flying on the "
+MESSAGE = "{name} is currently in space flying on the {craft}! {greeting}"
 GREETING = "Hello! :)"
 FALLBACK_ROSTER = ({"name": "Unknown", "craft": "Unknown"},)
 
@@ -42,6 +43,11 @@ def unpack_rosters(replies: DataFrame, fallback: Sequence[Mapping[str, str]] = F
     )
 
 
-def add_messages(people: DataFrame, greeting: str = GREETING) -> DataFrame:
-    """Add the ``message`` that announces each person; null if the name or craft is unknown."""
-    return people.withColumn("message", F.concat("name", F.lit(WHEREABOUTS), "craft", F.lit(f"! {greeting}")))
+def add_messages(people: DataFrame, greeting: str = GREETING, template: str = MESSAGE) -> DataFrame:
+    """Add a ``message``: ``template`` filled with the greeting and the row's columns, or null if one of them is."""
+    parts = []
+    for text, field, _, _ in Formatter().parse(template):
+        parts.append(F.lit(text))
+        if field:
+            parts.append(F.lit(greeting) if field == "greeting" else F.col(field).cast("string"))
+    return people.withColumn("message", F.concat(*parts))

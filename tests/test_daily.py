@@ -13,6 +13,7 @@ from forecourt.cli import main
 from forecourt.network import TABLES
 from forecourt.operators.protect import decrypt_columns
 from forecourt.plans import daily
+from forecourt.plans.bronze import rotate_key
 from forecourt.sources.export import export_snapshot
 from tests.helpers import assert_rows, at, data_dir, data_files, failing, frame, write_files
 
@@ -60,6 +61,15 @@ def test_layers_have_their_layout_and_no_plain_tax_id(lake, sources):
     assert_rows(lake.read("silver.vendedores").select("nome", "ativo"), [("Tri", True), ("Tri", True), ("Dov", False)])
 
 
+def test_the_run_goes_on_after_every_layer_got_a_new_key(lake, sources):
+    old, new = new_key(), new_key()
+    run_daily(lake, sources, DAY, old)
+    for table in ("bronze.clientes", "silver.clientes", "gold.analise_vendas_clientes"):
+        rotated = rotate_key(lake, table, ["cpf_cnpj"], old, new)
+        assert_rows(decrypt_columns(rotated, ["cpf_cnpj"], new).select("cpf_cnpj"), [(TAX_ID,), (None,)])
+    assert_rows(decrypt_columns(run_daily(lake, sources, DAY, new), ["cpf_cnpj"], new), SUMMARY)
+
+
 def test_other_batches_are_neither_ingested_nor_removed(lake, sources):
     for table in ("vendas", "veiculos"):
         export_snapshot(lake, sources["vendas"], table, at("2025-07-03 02:00"))
