@@ -300,15 +300,20 @@ class Lake:
 
     def _refuse_unregistered(self, table: str, *paths: str) -> None:
         """Spark empties the folder of a table that it creates, even in append mode."""
-        if any(storage.completed_at(self.spark, path) is not None for path in paths):
+        if self._newest_content(paths):
             raise FileExistsError(f"{table} has stored rows but is not in the catalog; call recover() first")
 
+    def _newest_content(self, paths: Sequence[str]) -> str | None:
+        """The folder among ``paths`` that was completed last, unless that write left it empty."""
+        complete = [(at, path) for path in paths if (at := storage.completed_at(self.spark, path)) is not None]
+        newest = max(complete)[1] if complete else None
+        return newest if newest and storage.holds_data(self.spark, newest) else None
+
     def _register_newest(self, table: str) -> bool:
         paths = [self.folder(*_split(table)), self.folder("managed", *_split(table)), *self._slots(table)]
-        complete = [(at, path) for path in paths if (at := storage.completed_at(self.spark, path)) is not None]
-        if not complete:
+        if not (newest := self._newest_content(paths)):
             return False
-        self.spark.catalog.createTable(self.writable_name(table), max(complete)[1], self.table_format)
+        self.spark.catalog.createTable(self.writable_name(table), newest, self.table_format)
         if self.describe(table).get("partition_columns"):
             self._register_partitions(table)
         return True

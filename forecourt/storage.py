@@ -62,8 +62,8 @@ def holds_data(spark: SparkSession, folder: str) -> bool:
 
 
 def completed_at(spark: SparkSession, folder: str) -> int | None:
-    """When Spark last finished writing data into the folder, in epoch milliseconds; ``None`` if it never did."""
-    markers = _matches(spark, folder, "{_SUCCESS,_spark_metadata}") if holds_data(spark, folder) else []
+    """When Spark last finished writing the folder, in epoch milliseconds; ``None`` if it never did."""
+    markers = _matches(spark, folder, "{_SUCCESS,_spark_metadata}")
     return max((marker.getModificationTime() for marker in markers), default=None)
 
 

@@ -137,6 +137,8 @@ def test_a_new_catalog_recovers_every_kind_of_table(spark, lake, two_days):
 def test_recovery_copes_with_empty_tables_and_batch_names_that_look_like_dates(spark, lake, two_days):
     lake.write_partition(two_days.limit(0), "quarantine.empty", "batch", "2025-07-05")
     lake.write_partition(two_days, "quarantine.filled", "batch", "2025-07-05")
+    lake.write(two_days, "silver.emptied", partition_by=["day"], external=True)
+    lake.write(two_days.limit(0), "silver.emptied", partition_by=["day"])
     restarted = Lake(spark, lake.root, prefix=f"restarted_{uuid.uuid4().hex}_")
     assert restarted.recover() == ["quarantine.filled"]
     assert restarted.write_partition(two_days, "quarantine.empty", "batch", "2025-07-06").count() == 2
