@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task that writes only a few partitions, such as one ingest date, then need not sort its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Jobs that repeat, per extract or per micro-batch, then find their generated code already compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression slows down the building of every plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -1,5 +1,6 @@
 """Starting a stream, letting it take what has arrived, and stopping it."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ _LARGE_STATE = {
     # Counting the rows in state would cost one more lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 def available_now(lake: Lake, stream: DataFrame, table: str) -> DataStreamWriter:
@@ -35,7 +37,9 @@ def drain(
     repeatable. ``large_state`` is for aggregations whose keys will not fit in memory.
     """
     writer = available_now(lake, stream, table).outputMode("update").foreachBatch(store)
-    with scoped_settings(lake.spark, _state_partitions(lake.spark) | (_LARGE_STATE if large_state else {})):
+    state_settings = _LARGE_STATE if large_state else {}
+    # A stream copies the session's settings as it starts, so streams start one at a time.
+    with _starting, scoped_settings(lake.spark, _state_partitions(lake.spark) | state_settings):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from forecourt import Lake, build_session
-from forecourt.operators.skew import HOT_ROWS_SETTING
 from forecourt.session import scoped_settings
 from tests.awkward import awkward_tables, write_tables
+from tests.helpers import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -33,8 +33,7 @@ def lake(spark: SparkSession) -> Lake:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Plan small tables the way huge ones are planned: nothing is small enough to broadcast, and keys run hot."""
-    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_ROWS_SETTING: "20"}):
+    with scoped_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from forecourt.queries import (
@@ -24,7 +26,8 @@ from forecourt.queries import (
     streams,
     streams_sql,
 )
-from tests.helpers import assert_matches_sql, data_dir
+from forecourt.session import scoped_settings
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, data_dir
 
 EXPECTED = {
     daily.daily_elt_run: daily_sql.DAILY_SUMMARY,
@@ -93,20 +96,47 @@ EXPECTED = {
     streams.stream_customers_upsert: streams_sql.TRACKED_CUSTOMERS,
     streams.stream_new_customer_sales: streams_sql.EARLY_PURCHASES,
 }
-NEED_LANDED_FILES = [query for query in EXPECTED if query.__name__.startswith(("bronze_ingest", "stream_bronze"))]
+WITHOUT_LANDED_FILES = [query for query in EXPECTED if not query.__name__.startswith("bronze_ingest")]
+
+
+def compare_all(request, spark, folder):
+    """The comparison of each selected query, as a finished future. They share a session, as concurrent jobs do."""
+    selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    queries = [test.callspec.params["query"] for test in selected]
+
+    def compare(query):
+        assert_matches_sql(query(spark, folder), folder, EXPECTED[query])
+
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, query) for query in queries}
+
+
+@pytest.fixture(scope="module")
+def on_network_tables(request, spark):
+    return compare_all(request, spark, data_dir("sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward_dir):
+    with scoped_settings(spark, AS_IF_LARGE):
+        return compare_all(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return compare_all(request, spark, empty_dir)
 
 
 @pytest.mark.parametrize("query", EXPECTED)
-def test_on_the_network_tables(spark, query):
-    folder = data_dir("sf0.01")
-    assert_matches_sql(query(spark, folder), folder, EXPECTED[query])
+def test_on_the_network_tables(on_network_tables, query):
+    on_network_tables[query].result()
 
 
 @pytest.mark.parametrize("query", EXPECTED)
-def test_on_awkward_rows_planned_as_for_huge_tables(spark, awkward_dir, as_if_large, query):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, EXPECTED[query])
+def test_on_awkward_rows_planned_as_for_huge_tables(on_awkward_rows, query):
+    on_awkward_rows[query].result()
 
 
-@pytest.mark.parametrize("query", [query for query in EXPECTED if query not in NEED_LANDED_FILES])
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, EXPECTED[query])
+@pytest.mark.parametrize("query", WITHOUT_LANDED_FILES)
+def test_on_empty_tables(on_empty_tables, query):
+    on_empty_tables[query].result()
