@@ -1,6 +1,6 @@
 """Column names that come from files or job parameters, and so may hold any character."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,20 @@ def name_list(names: str | Iterable[str] | None) -> list[str]:
     return list(names or ())
 
 
+def distinct_names(names: Sequence[str]) -> list[str]:
+    """Names that a table can hold: one that is empty, or repeats another apart from case, gets its position added.
+
+    Of names that clash, the first in lower case stays as it is, or else simply the first.
+    """
+    keepers: dict[str, int] = {}
+    for position, name in sorted(enumerate(names), key=lambda entry: entry[1] != entry[1].lower()):
+        keepers.setdefault(name.lower(), position)
+    return [
+        name if name and keepers[name.lower()] == position else f"{name}_c{position}"
+        for position, name in enumerate(names)
+    ]
+
+
 def name_key(spark: SparkSession) -> Callable[[str], str]:
     """A function under which two names are equal when the session takes them for the same column."""
     return str if spark.conf.get("spark.sql.caseSensitive").lower() == "true" else str.lower

@@ -5,10 +5,13 @@ the commonest traits get one, which takes in the large buyers and keeps the mode
 however many customers there are. The regression itself needs a single pass over the sales.
 """
 
+from bisect import bisect_left
+from itertools import accumulate
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import utc_date
@@ -20,7 +23,8 @@ _PRIOR_SALES = 5.0
 # An amount this many median deviations from the usual share of list price says nothing about prices.
 _PLAUSIBLE_SPREADS = 8.0
 _SMALLEST_SPREAD = 0.01
-_MEDIAN_ACCURACY = 1_000
+# Ten-digit amounts fall into under 50,000 such bins. Unlike a sketch, their counts do not depend on row order.
+_BIN = 0.001
 
 
 def _with_traits(sales: DataFrame) -> DataFrame:
@@ -34,13 +38,14 @@ def train(sales: DataFrame) -> PipelineModel:
     """Learn from :func:`~forecourt.plans.marts.priced_sales`. Without any, the model predicts the list price."""
     ratio = F.col("valor_pago").cast("double") / F.col("valor").cast("double")
     examples = _with_traits(sales).select("traits", F.log(ratio).alias("log_ratio"))
-    count, median = examples.agg(F.count("*"), _median(F.col("log_ratio"))).first()
-    if count == 0:
+    histogram = sorted(examples.groupBy(F.rint(F.col("log_ratio") / _BIN) * _BIN).count().collect())
+    if not histogram:
         return PipelineModel([_price_from("0D")])
 
-    deviation = F.col("log_ratio") - median
-    spread = max(examples.agg(_median(F.abs(deviation))).first()[0], _SMALLEST_SPREAD)
-    plausible = examples.withColumn("label", deviation / spread).where(F.abs("label") <= _PLAUSIBLE_SPREADS)
+    count, median = sum(rows for _, rows in histogram), _median(histogram)
+    spread = max(_median(sorted((abs(value - median), rows) for value, rows in histogram)), _SMALLEST_SPREAD)
+    labelled = examples.withColumn("label", (F.col("log_ratio") - median) / spread)
+    plausible = labelled.where(F.abs("label") <= _PLAUSIBLE_SPREADS)
     commonest = plausible.select(F.explode("traits").alias("trait")).groupBy("trait").count()
     vocabulary = [row.trait for row in commonest.orderBy(F.desc("count"), "trait").take(MAX_TRAITS)]
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="features")
@@ -49,8 +54,9 @@ def train(sales: DataFrame) -> PipelineModel:
     return PipelineModel([encoder, effects, _price_from(f"{median:e}D + {spread:e}D * prediction")])
 
 
-def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5, _MEDIAN_ACCURACY)
+def _median(histogram: list[tuple[float, int]]) -> float:
+    rows_so_far = list(accumulate(rows for _, rows in histogram))
+    return histogram[bisect_left(rows_so_far, rows_so_far[-1] / 2)][0]
 
 
 def _price_from(log_ratio: str) -> SQLTransformer:

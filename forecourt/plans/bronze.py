@@ -11,7 +11,8 @@ from forecourt.functions.columns import name_list
 from forecourt.lake import INGEST_DATE, Lake
 from forecourt.operators.protect import encrypt_columns, rekey_columns
 from forecourt.sources.csv_files import Dialect
-from forecourt.sources.landing import CORRUPT_RECORD, read_landing
+from forecourt.sources.json_files import CORRUPT_RECORD
+from forecourt.sources.landing import read_landing
 from forecourt.storage import OwnedFolder
 
 REPLACE_DAY = "replace_day"

@@ -30,6 +30,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, for a long step that must not affect concurrent jobs."""
+    side = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - side.conf.getAll.items():
+        side.conf.set(name, value)
+    return side
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block, and put the caller's values back afterwards."""

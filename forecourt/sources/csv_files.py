@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.functions import delimited
-from forecourt.functions.columns import named
+from forecourt.functions.columns import distinct_names, named
 from forecourt.operators.ordered import scan_in_order
-from forecourt.storage import OwnedFolder
+from forecourt.storage import LANDED_FILES, OwnedFolder
 
 RAGGED = "_ragged"
 
@@ -44,7 +44,7 @@ class Dialect:
     @property
     def reader_options(self) -> dict[str, object]:
         """The options with which Spark reads this dialect, in batch or as a stream."""
-        options = {"sep": self.delimiter, "header": self.header, "recursiveFileLookup": True}
+        options = {"sep": self.delimiter, "header": self.header, **LANDED_FILES}
         # Left at its default, the second option makes the parser swallow a NUL next to a quote.
         options |= {"escape": '"', "charToEscapeQuoteEscaping": '"'}
         if self.multiline:
@@ -97,12 +97,7 @@ def _kinds_of_file(files: DataFrame) -> list[Row]:
 def _column_names(kinds: list[Row], folder: str) -> list[str]:
     if not kinds:
         raise ValueError(f"The files in {folder} hold no record to take columns from; declare a schema")
-    header = json.loads(max(kinds, key=lambda kind: (kind.header, kind.files, kind.names)).names)
-    folded = [name.lower() for name in header]
-    return [
-        name if name and folded.index(name.lower()) == position else f"{name}_c{position}"
-        for position, name in enumerate(header)
-    ]
+    return distinct_names(json.loads(max(kinds, key=lambda kind: (kind.header, kind.files, kind.names)).names))
 
 
 def _common_dialect(kinds: list[Row], whole_file_bytes: int) -> Dialect | None:
@@ -122,7 +117,7 @@ def _read_natively(spark: SparkSession, folder: str, columns: Sequence[str], dia
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files, in order by ``block`` and ``place``. Spark skips a byte-order mark."""
-    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+    return spark.read.options(**LANDED_FILES).text(folder, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_size").alias("bytes"),
         F.col("_metadata.file_block_start").alias("block"),

@@ -9,15 +9,14 @@ from pyspark.sql import types as T
 
 from forecourt import storage
 from forecourt.functions.columns import named
-from forecourt.functions.parsing import STRICT_JSON, parse_json
 from forecourt.operators.conform import FAILED_COLUMNS, as_schema, conform_types
 from forecourt.operators.sizing import estimated_bytes, merge_small_files
 from forecourt.sources.csv_files import RAGGED, Dialect, read_csv_folder
+from forecourt.sources.json_files import CORRUPT_RECORD, read_json_lines
 
 log = logging.getLogger(__name__)
 
 MALFORMED = "malformed"
-CORRUPT_RECORD = "corrupt_record"
 
 _COMPRESSION_SUFFIX = r"\.(?:gz|bz2|snappy|zst)\z"
 # Suffixes that are not themselves the name of a Spark format.
@@ -117,29 +116,18 @@ def _apply_schema(records: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.option("recursiveFileLookup", True)
+    return spark.read.options(**storage.LANDED_FILES)
 
 
 def _read_self_describing(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
     if file_format == "json":
-        return _read_json_lines(spark, folder)
+        return read_json_lines(spark, folder)
     if file_format == "xml":
         options = {"rowTag": _row_tag(spark, folder), "inferSchema": False, "ignoreSurroundingSpaces": False}
         return _reader(spark).format("xml").options(**options).load(folder)
     return _reader(spark).format(file_format).option("mergeSchema", True).load(folder)
 
 
-def _read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every field that occurs in any file, plus ``corrupt_record`` with each line that is not a JSON object."""
-    options = {**STRICT_JSON, "prefersDecimal": True, "lineSep": "\n", "columnNameOfCorruptRecord": CORRUPT_RECORD}
-    inferred = _reader(spark).options(**options).json(folder).schema
-    fields = T.StructType([field for field in inferred if field.name != CORRUPT_RECORD])
-    lines = _reader(spark).text(folder, lineSep="\n").where(F.col("value").rlike(r"\S"))
-    parsed = lines.select("value", parse_json(F.col("value"), fields).alias("record"))
-    unreadable = F.when(F.isnull("record"), F.regexp_replace("value", r"\r\z", ""))
-    return parsed.select("record.*", unreadable.alias(CORRUPT_RECORD))
-
-
 def _row_tag(spark: SparkSession, folder: str) -> str:
     """The element that holds one record: the first child of a file's root element."""
     tag = F.regexp_extract("value", r"\A([^\s/>?!]+)[^>]*>", 1)

@@ -115,6 +115,18 @@ def test_parquet_files_with_different_columns_are_merged(spark, tmp_path):
     assert_rows(read_landing(spark, str(tmp_path)).select("a", "b"), [(1, None), (2, "x")])
 
 
+def test_json_keys_that_differ_only_in_case_are_both_kept(lake, tmp_path):
+    lines = '{"id": 1, "pay": {"kind": "a"}}\n{"ID": 2, "pay": {"Kind": "b"}}\n'
+    stored = run_bronze(lake, write_files(tmp_path, {"a.json": lines}), "t")
+    assert_rows(stored.select("id", "ID_c0", "pay.kind", "pay.Kind_c0"), [(1, None, "a", None), (None, 2, None, "b")])
+
+
+@pytest.mark.parametrize("name", ["a [1]{x}*.csv", "2025-07-04_02:00:00.csv"])
+def test_odd_file_names_and_stray_checksum_files(spark, tmp_path, name):
+    folder = write_files(tmp_path, {name: "id\n1\n", f".{name}.crc": "not a checksum"})
+    assert_rows(read_landing(spark, folder), [("1",)])
+
+
 def test_declared_schema_flags_what_does_not_fit(spark, tmp_path):
     schema = "id bigint, paid decimal(10,2)"
     as_csv = write_files(tmp_path / "csv", {"a.csv": "x,y\n1, 2.5\n2,oops\n3\n4,5,6\n5, \n"})

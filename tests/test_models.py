@@ -90,7 +90,7 @@ def test_later_sales_do_not_influence_predictions(spark, tmp_path, query):
     original, altered = (
         query(spark, tables).toPandas()[MODEL_OUTPUTS[query]] for tables in (folder, write_tables(tmp_path, changed))
     )
-    assert np.sort(np.repeat(original, len(altered) // len(original))) == pytest.approx(np.sort(altered), rel=1e-3)
+    assert np.sort(np.repeat(original, len(altered) // len(original))) == pytest.approx(np.sort(altered), rel=1e-9)
 
 
 SCANT_SALES = {
