@@ -86,7 +86,12 @@ def with_merge_outcome(lake: Lake) -> DataFrame:
 
 
 def _record_changes(lake: Lake, sales: DataFrame) -> DataFrame:
-    changes = pending_changes(lake.read(CURRENT_TABLE), sales.select(*SALES.names), "id_vendas", [UPDATED_AT])
+    stored, ids = lake.read(CURRENT_TABLE), sales.select("id_vendas").distinct()
+    if not is_small(ids):
+        # The stored rows are about to be shuffled, so ids alone first find the months that matter.
+        months = stored.join(ids, "id_vendas", "semi").select(MONTH).distinct()
+        stored = stored.where(F.col(MONTH).isin([row[MONTH] for row in months.collect()]))
+    changes = pending_changes(stored, sales.select(*SALES.names), "id_vendas", [UPDATED_AT])
     return lake.write(_with_month(changes), CHANGES_TABLE)
 
 

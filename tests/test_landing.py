@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import random
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -9,11 +10,14 @@ import pytest
 
 from forecourt import new_key, run_bronze
 from forecourt.operators.protect import decrypt_columns
+from forecourt.queries.bronze import landing_dialect_audit
+from forecourt.queries.bronze_sql import FILE_DIALECTS
 from forecourt.session import scoped_settings
 from forecourt.sources.csv_files import WHOLE_FILE_SETTING, Dialect
 from forecourt.sources.landing import inspect_folder, read_landing
 from forecourt.sources.objects import restore_objects
-from tests.helpers import assert_rows, frame, physical_plan, write_files
+from tests.awkward import write_tables
+from tests.helpers import assert_matches_sql, assert_rows, frame, physical_plan, write_files
 
 DAY = date(2025, 7, 4)
 
@@ -44,6 +48,13 @@ def test_unusual_first_records(spark, tmp_path, content, columns, rows):
     assert_rows(result, rows)
 
 
+def test_the_dialect_audit_holds_on_random_bytes(spark, tmp_path):
+    rng, pieces = random.Random(1), [*'\x01\t,;|"a1\n\r', "\r\n"]
+    files = [(f"{number}.csv", None, "".join(rng.choices(pieces, k=rng.randint(0, 25)))) for number in range(2000)]
+    folder = write_tables(tmp_path, {"arquivos_raw": files})
+    assert_matches_sql(landing_dialect_audit(spark, folder), folder, FILE_DIALECTS)
+
+
 def test_a_given_dialect_overrides_detection(spark, tmp_path):
     folder = write_files(tmp_path, {"words.dat": "a;b,c\n"})
     assert_rows(read_landing(spark, folder, dialect=Dialect(";", header=False)), [("a", "b,c")])

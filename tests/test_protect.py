@@ -4,6 +4,8 @@ import base64
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from forecourt.functions.crypto import Cipher, new_key
@@ -32,6 +34,13 @@ def test_tokens_are_distinct_printable_and_open_exactly(lake, people):
     assert_rows(decrypt_columns(stored, ["tax_id", "id"], key), [(str(number), value) for number, value in ROWS])
 
 
+@settings(max_examples=8, deadline=None, database=None, derandomize=True)
+@given(texts=st.lists(st.none() | st.text(), min_size=20), key_size=st.sampled_from([16, 24, 32]))
+def test_any_text_opens_under_its_key(spark, texts, key_size):
+    rows, key = list(enumerate(texts)), new_key()[:key_size]
+    assert_rows(decrypt_columns(encrypt_columns(frame(spark, rows, SCHEMA), ["tax_id"], key), ["tax_id"], key), rows)
+
+
 def test_nothing_opens_under_another_key_or_once_altered(spark, people):
     key = new_key()
     sealed = base64.b64decode(encrypt_columns(people, ["tax_id"], key).first().tax_id)
