@@ -19,6 +19,12 @@ def new_key() -> bytes:
     return secrets.token_bytes(32)
 
 
+def check_key(key: object) -> None:
+    """Fail unless ``key`` can be used for encryption."""
+    if not isinstance(key, bytes) or len(key) not in _KEY_SIZES:
+        raise ValueError("Encryption needs a key of 16, 24 or 32 bytes")
+
+
 class Cipher:
     """Column expressions under one key.
 
@@ -27,8 +33,7 @@ class Cipher:
     """
 
     def __init__(self, spark: SparkSession, key: bytes):
-        if not isinstance(key, bytes) or len(key) not in _KEY_SIZES:
-            raise ValueError("Encryption needs a key of 16, 24 or 32 bytes")
+        check_key(key)
         self._key = spark.createDataFrame(pa.table({"key": [key]})).scalar()
 
     def encrypt(self, value: Column) -> Column:

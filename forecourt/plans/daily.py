@@ -5,7 +5,9 @@ from datetime import UTC, date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from forecourt.functions.crypto import check_key
 from forecourt.lake import INGEST_DATE, Lake
 from forecourt.network import DAILY_TABLES, TABLES, TAX_ID
 from forecourt.plans.bronze import store_bronze
@@ -36,13 +38,21 @@ def run_daily(
     ``run_date``, ingests those batches only, and replaces every table. The batches are removed once
     gold is written. ``stop_after`` ends the run at one of :data:`STAGES` and leaves them in place.
     """
+    check_key(key)
     if stop_after not in (None, *STAGES):
         raise ValueError(f"Unknown stage {stop_after!r}; use one of {', '.join(STAGES)}")
     if missing := [table for table in DAILY_TABLES if table not in sources]:
         raise ValueError(f"The daily run needs the source tables {', '.join(missing)}")
 
-    ingests = [partial(_export_and_ingest, lake, rows, table, run_date, key) for table, rows in sources.items()]
-    batches = run_together(lake.spark, ingests)
+    # No layer is touched until every table has landed.
+    stamp = datetime.combine(run_date, SCHEDULED_TIME)
+    exports = [partial(export_snapshot, lake, rows, table, stamp) for table, rows in sources.items()]
+    batches = run_together(lake.spark, exports)
+    ingests = [
+        partial(_ingest, lake, batch, table, rows.columns, run_date, key)
+        for batch, (table, rows) in zip(batches, sources.items(), strict=True)
+    ]
+    run_together(lake.spark, ingests)
     if stop_after == "bronze":
         return None
     run_together(lake.spark, [partial(publish_silver_customers, lake), partial(publish_silver_sellers, lake)])
@@ -88,9 +98,9 @@ def publish_customer_summary(lake: Lake) -> DataFrame:
     return publish(lake, customer_sales_summary(customers, sales), SUMMARY_TABLE)
 
 
-def _export_and_ingest(lake: Lake, rows: DataFrame, table: str, run_date: date, key: bytes) -> OwnedFolder:
-    batch = export_snapshot(lake, rows, table, datetime.combine(run_date, SCHEDULED_TIME))
-    landed = read_csv_folder(lake.spark, batch.path, rows.columns, EXPORT_DIALECT).drop(RAGGED)
-    sensitive = [column for column in rows.columns if column.lower() == TAX_ID]
+def _ingest(lake: Lake, batch: OwnedFolder, table: str, columns: list[str], run_date: date, key: bytes) -> None:
+    # The export wrote every field, so a short or long record can only be damage.
+    intact = F.assert_true(~F.col(RAGGED), f"A file in {batch.path} is damaged").isNull()
+    landed = read_csv_folder(lake.spark, batch.path, columns, EXPORT_DIALECT).where(intact).drop(RAGGED)
+    sensitive = [column for column in columns if column.lower() == TAX_ID]
     store_bronze(lake, landed, table, encrypt=sensitive, key=key, external=True, run_date=run_date)
-    return batch

@@ -4,6 +4,7 @@ import json
 import uuid
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -82,11 +83,22 @@ def test_other_batches_are_neither_ingested_nor_removed(lake, sources):
 def test_a_failed_step_fails_the_run_and_keeps_what_landed(lake, sources):
     with pytest.raises(Exception, match="made to fail"):
         run_daily(lake, sources | {"vendas": failing(sources["vendas"])}, DAY, new_key())
-    assert data_files(lake.folder("raw", "clientes"))
+    assert data_files(lake.folder("raw", "clientes")) and not lake.exists("bronze.clientes")
     with pytest.raises(AnalysisException):
         daily.publish_customer_summary(lake)
 
 
+def test_a_landed_file_that_was_cut_off_fails_the_run(lake, sources, monkeypatch):
+    def export_and_damage(*arguments):
+        batch = export_snapshot(*arguments)
+        write_files(Path(batch.path.removeprefix("file:")), {"part-cut.csv": "header\n1,cut o"})
+        return batch
+
+    monkeypatch.setattr(daily, "export_snapshot", export_and_damage)
+    with pytest.raises(Exception, match="is damaged"):
+        run_daily(lake, sources, DAY, new_key())
+
+
 def test_command_line_jobs_hand_over_through_storage_alone(spark, tmp_path, capsys):
     old, new, root = new_key(), new_key(), str(tmp_path / "lake")
     document = json.dumps(ROWS, default=str)
