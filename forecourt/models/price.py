@@ -1,8 +1,8 @@
 """The price a sale should fetch: its list price, times learned effects of vehicle, dealership, buyer and month.
 
 The effects are those of a ridge regression on the logarithm of the share of list price paid. Only
-the commonest traits get one, which takes in the large buyers and keeps the model the same size
-however many customers there are. The regression itself needs a single pass over the sales.
+the largest buyers get one of their own, and sales with the same traits are merged into one weighted
+example, so neither the model nor its training set grows with the number of sales.
 """
 
 from bisect import bisect_left
@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import utc_date
+from forecourt.storage import OwnedFolder
 
-MAX_TRAITS = 512
+MAX_BUYERS = 128
+MAX_EFFECTS = 1_024
 
+_TRAITS = ["tipo", "id_veiculos", "id_concessionarias", "id_clientes", "month"]
 # An effect is pulled towards zero as if it had this many more sales at the usual price.
 _PRIOR_SALES = 5.0
 # An amount this many median deviations from the usual share of list price says nothing about prices.
@@ -27,33 +30,52 @@ _SMALLEST_SPREAD = 0.01
 _BIN = 0.001
 
 
-def _with_traits(sales: DataFrame) -> DataFrame:
-    values = {name: F.col(name) for name in ("tipo", "id_veiculos", "id_concessionarias", "id_clientes")}
-    values["month"] = F.month(utc_date("data_venda"))
-    traits = (F.concat_ws("=", F.lit(name), value) for name, value in values.items())
-    return sales.withColumn("traits", F.array(*traits))
-
-
 def train(sales: DataFrame) -> PipelineModel:
     """Learn from :func:`~forecourt.plans.marts.priced_sales`. Without any, the model predicts the list price."""
-    ratio = F.col("valor_pago").cast("double") / F.col("valor").cast("double")
-    examples = _with_traits(sales).select("traits", F.log(ratio).alias("log_ratio"))
-    histogram = sorted(examples.groupBy(F.rint(F.col("log_ratio") / _BIN) * _BIN).count().collect())
+    log_ratio = F.log(F.col("valor_pago").cast("double") / F.col("valor").cast("double"))
+    histogram = sorted(sales.groupBy(F.rint(log_ratio / _BIN) * _BIN).count().collect())
     if not histogram:
         return PipelineModel([_price_from("0D")])
 
     count, median = sum(rows for _, rows in histogram), _median(histogram)
     spread = max(_median(sorted((abs(value - median), rows) for value, rows in histogram)), _SMALLEST_SPREAD)
-    labelled = examples.withColumn("label", (F.col("log_ratio") - median) / spread)
-    plausible = labelled.where(F.abs("label") <= _PLAUSIBLE_SPREADS)
-    commonest = plausible.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    vocabulary = [row.trait for row in commonest.orderBy(F.desc("count"), "trait").take(MAX_TRAITS)]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="features")
-    regression = LinearRegression(solver="normal", regParam=_PRIOR_SALES / count, standardization=False)
-    effects = regression.fit(encoder.transform(plausible))
+    plausible = sales.withColumn("label", (log_ratio - median) / spread).where(F.abs("label") <= _PLAUSIBLE_SPREADS)
+    regression = LinearRegression(
+        solver="normal", regParam=_PRIOR_SALES / count, standardization=False, weightCol="sales"
+    )
+    with OwnedFolder.fresh(sales.sparkSession, "training") as scratch:
+        examples = scratch.materialize(_weighted_examples(plausible))
+        traits = examples.select(F.explode("traits").alias("trait"), "sales").groupBy("trait").sum("sales")
+        encoder = CountVectorizerModel.from_vocabulary(_commonest(traits, MAX_EFFECTS), "traits", "features")
+        effects = regression.fit(encoder.transform(examples))
     return PipelineModel([encoder, effects, _price_from(f"{median:e}D + {spread:e}D * prediction")])
 
 
+def predict(model: PipelineModel, sales: DataFrame) -> DataFrame:
+    """Add ``predicted_price`` to priced sales. The amount paid is not looked at."""
+    return model.transform(_with_traits(_with_month(sales))).select(*sales.columns, "predicted_price")
+
+
+def _with_month(sales: DataFrame) -> DataFrame:
+    return sales.withColumn("month", F.month(utc_date("data_venda")))
+
+
+def _with_traits(rows: DataFrame) -> DataFrame:
+    traits = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in _TRAITS)
+    return rows.withColumn("traits", F.array_compact(F.array(*traits)))
+
+
+def _weighted_examples(sales: DataFrame) -> DataFrame:
+    buyer = F.col("id_clientes")
+    largest = _commonest(sales.where(buyer.isNotNull()).groupBy(buyer).count(), MAX_BUYERS)
+    alike = _with_month(sales).withColumn("id_clientes", F.when(buyer.isin(largest), buyer)).groupBy(*_TRAITS)
+    return _with_traits(alike.agg(F.avg("label").alias("label"), F.count("*").alias("sales")))
+
+
+def _commonest(counts: DataFrame, limit: int) -> list:
+    return [row.value for row in counts.toDF("value", "count").orderBy(F.desc("count"), "value").take(limit)]
+
+
 def _median(histogram: list[tuple[float, int]]) -> float:
     rows_so_far = list(accumulate(rows for _, rows in histogram))
     return histogram[bisect_left(rows_so_far, rows_so_far[-1] / 2)][0]
@@ -61,8 +83,3 @@ def _median(histogram: list[tuple[float, int]]) -> float:
 
 def _price_from(log_ratio: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, valor * exp({log_ratio}) AS predicted_price FROM __THIS__")
-
-
-def predict(model: PipelineModel, sales: DataFrame) -> DataFrame:
-    """Add ``predicted_price`` to priced sales. The amount paid is not looked at."""
-    return model.transform(_with_traits(sales)).select(*sales.columns, "predicted_price")
