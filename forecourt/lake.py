@@ -7,6 +7,8 @@ import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
+from itertools import compress
 from typing import NamedTuple, Self
 
 from pyspark.errors import AnalysisException
@@ -17,7 +19,7 @@ from pyspark.sql.types import StructType
 from forecourt import storage
 from forecourt.functions.columns import quoted
 from forecourt.operators.evolve import merged_schema
-from forecourt.session import scoped_settings
+from forecourt.session import run_together, scoped_settings
 
 log = logging.getLogger(__name__)
 
@@ -262,7 +264,9 @@ class Lake:
             for area in ([], ["managed"], ["slots"])
             for name in storage.subfolders(self.spark, self.folder(*area, layer))
         }
-        return [table for table in sorted(found) if not self.exists(table) and self._register_newest(table)]
+        missing = [table for table in sorted(found) if not self.exists(table)]
+        registered = run_together(self.spark, [partial(self._register_newest, table) for table in missing])
+        return list(compress(missing, registered))
 
     def _database(self, layer: str) -> str:
         database = quoted(self._prefix + layer)

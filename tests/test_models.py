@@ -3,6 +3,7 @@
 import random
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import partial
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.models import forecast
 from forecourt.plans.marts import priced_sales
 from forecourt.queries import learned
+from forecourt.session import run_together
 from forecourt.sources.dataset import load
 from tests.awkward import write_tables
 from tests.helpers import assert_rows, at, data_dir, rows_of
@@ -101,15 +103,16 @@ SCANT_SALES = {
 }
 
 
-@pytest.mark.parametrize("query", MODEL_OUTPUTS)
 @pytest.mark.parametrize("sales", [*SCANT_SALES, "awkward"])
-def test_scant_or_awkward_sales_still_give_finite_numbers(spark, tmp_path, awkward_dir, query, sales):
+def test_scant_or_awkward_sales_still_give_finite_numbers(spark, tmp_path, awkward_dir, sales):
     tables = {"vendas": SCANT_SALES.get(sales), "veiculos": [(1, "Kel", "Hatch", Decimal(100))]}
-    result = query(spark, awkward_dir if sales == "awkward" else write_tables(tmp_path, tables))
-    values = np.array([row[0] for row in rows_of(result.select(MODEL_OUTPUTS[query]))], float)
-    assert np.isfinite(values).all() and (values >= 0).all()
-    if (query, sales) == (learned.sale_price_model, "only later ones"):
-        assert values.tolist() == [100.0]
+    folder = awkward_dir if sales == "awkward" else write_tables(tmp_path, tables)
+    results = run_together(spark, [partial(query, spark, folder) for query in MODEL_OUTPUTS])
+    for (query, output), result in zip(MODEL_OUTPUTS.items(), results, strict=True):
+        values = np.array([row[0] for row in rows_of(result.select(output))], float)
+        assert np.isfinite(values).all() and (values >= 0).all(), query.__name__
+        if (query, sales) == (learned.sale_price_model, "only later ones"):
+            assert values.tolist() == [100.0]
 
 
 def test_histories_and_outcomes_split_exactly_at_the_cutoff(spark, tmp_path):
