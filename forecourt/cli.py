@@ -31,11 +31,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
-    job, master = options.pop("job"), options.pop("master")
+    job, master, settings = options.pop("job"), options.pop("master"), dict(options.pop("conf"))
     if job is _list_queries:
         _list_queries()
         return
-    spark = SparkSession.getActiveSession() or build_session(master)
+    spark = SparkSession.getActiveSession() or build_session(master, settings)
     lake = Lake(spark, options.pop("root"), prefix=options.pop("prefix"), catalog=options.pop("catalog"))
     if lake.root and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
         lake.recover()
@@ -86,6 +86,11 @@ def _query(lake: Lake, name: str, data_dir: str, rows: int) -> None:
     available[name](lake.spark, data_dir).show(rows)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _json_file(path: str) -> object:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
@@ -105,6 +110,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--prefix", default="", help="text before each layer's database name")
     parser.add_argument("--catalog", help="catalog that holds the layers")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
     def command(name: str, job: Callable, purpose: str) -> argparse.ArgumentParser:

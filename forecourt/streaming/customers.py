@@ -44,7 +44,8 @@ def match_early_purchases(
     Either side may be late by any amount, so no watermark could ever drop join state. What has been
     seen is therefore kept in two Parquet tables, where a hot customer can be spread over many tasks.
     Time is cut into periods of ``within``: a match lies in one period or in two neighbouring ones, so
-    a micro-batch reads only the periods around its own, and joins only pairs with a new half.
+    a micro-batch reads only the periods around its own, and joins only pairs with a new half. For that
+    reason ``within`` must stay the same from run to run.
     """
     length = within // timedelta(microseconds=1)
     registrations = customers.select("id_clientes", F.col(CREATED_AT).alias("registered_at")).dropna()
