@@ -43,8 +43,15 @@ def into_buckets(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.repartition(buckets, named(key))
 
 
-def replace_keys(stored: DataFrame, keys: DataFrame, fresh: DataFrame) -> DataFrame:
-    """``stored`` without the rows that ``keys`` lists, plus ``fresh``. Null is a key value like any other."""
+def replace_keys(stored: DataFrame, keys: DataFrame, fresh: DataFrame, buckets: int | None = None) -> DataFrame:
+    """``stored`` without the rows that ``keys`` lists, plus ``fresh``.
+
+    Null is a key value like any other, unless ``stored`` lies in ``buckets`` of its one key column.
+    """
+    if buckets:
+        (key,) = keys.columns
+        untouched = stored.join(into_buckets(keys, key, buckets), key, "anti")
+        return into_buckets(fresh, key, buckets).unionByName(untouched)
     listed = keys.toDF(*(f"_key_{position}" for position in range(len(keys.columns))))
     same = (named(name).eqNullSafe(F.col(other)) for name, other in zip(keys.columns, listed.columns, strict=True))
     return stored.join(listed, reduce(and_, same), "anti").unionByName(fresh)

@@ -9,9 +9,10 @@ from forecourt.functions.dates import utc_month
 from forecourt.lake import Lake
 from forecourt.network import SALES, UPDATED_AT, current_rows
 from forecourt.operators.conform import FAILED_COLUMNS, conform_types
-from forecourt.operators.merge import CHANGE, WITHDRAWN, pending_changes, replace_keys
+from forecourt.operators.merge import CHANGE, WITHDRAWN, pending_changes
 from forecourt.operators.sizing import is_small
 from forecourt.operators.skew import balanced_join
+from forecourt.plans.keyed import replace_rows, store_keyed
 from forecourt.plans.marts import customer_figures, customer_seller_totals
 from forecourt.session import run_together
 from forecourt.storage import OwnedFolder
@@ -38,7 +39,8 @@ def start_current_sales(lake: Lake, sales: DataFrame) -> DataFrame:
 
 def start_customer_figures(lake: Lake) -> DataFrame:
     """Build the figures of every customer from the current sales, and return the table."""
-    return lake.replace(customer_figures(customer_seller_totals(lake.read(CURRENT_TABLE))), FIGURES_TABLE)
+    figures = customer_figures(customer_seller_totals(lake.read(CURRENT_TABLE)))
+    return store_keyed(lake, figures, FIGURES_TABLE, "id_clientes")
 
 
 def merge_extracts(lake: Lake, extracts: DataFrame, batch: str) -> DataFrame:
@@ -73,7 +75,7 @@ def refresh_customer_figures(lake: Lake, sales: DataFrame) -> DataFrame:
     their_sales = balanced_join(lake.read(CURRENT_TABLE), affected, ["id_clientes"], "semi")
     after_merge = _survivors(their_sales, changes).unionByName(_arrivals(changes))
     recomputed = customer_figures(customer_seller_totals(after_merge))
-    figures = lake.replace(replace_keys(lake.read(FIGURES_TABLE), affected, recomputed), FIGURES_TABLE)
+    figures = replace_rows(lake, recomputed, FIGURES_TABLE, affected)
     _apply_changes(lake, changes)
     return figures
 

@@ -1,21 +1,19 @@
 """Customer jobs: cleaning, current state, identity resolution and test samples."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions import text
-from forecourt.lake import Buckets, Lake
+from forecourt.lake import Lake
 from forecourt.network import TAX_ID, current_rows
 from forecourt.operators.components import cluster_by_shared_tokens
-from forecourt.operators.merge import into_buckets, upsert
 from forecourt.operators.protect import mask_columns
 from forecourt.operators.similarity import near_duplicate_pairs
-from forecourt.operators.sizing import bucket_count
 from forecourt.operators.sketches import in_sample
 from forecourt.operators.skew import balanced_join
+from forecourt.plans.keyed import upsert_rows
 from forecourt.session import run_together
 from forecourt.storage import OwnedFolder
 
@@ -34,22 +32,6 @@ def standardize(customers: DataFrame) -> DataFrame:
     return cleaned.withColumn("tax_kind", text.tax_kind(F.col("tax_digits")))
 
 
-def upsert_customers(
-    lake: Lake, rows: DataFrame, table: str, settle: Callable[[DataFrame], DataFrame] = current_rows
-) -> DataFrame:
-    """Fold ``rows`` into a table with one row per customer, creating it if need be, and return it.
-
-    A table that starts out large is bucketed by customer, so that no later extract has to shuffle it.
-    """
-    key = "id_clientes"
-    if lake.exists(table):
-        buckets = Buckets.of(lake.describe(table))
-        return lake.replace(upsert(lake.read(table), rows, key, settle, buckets and buckets.count), table)
-    if count := bucket_count(rows):
-        return lake.replace(into_buckets(settle(rows), key, count), table, buckets=Buckets(key, count))
-    return lake.replace(settle(rows), table)
-
-
 def apply_customer_extract(lake: Lake, extract: DataFrame, batch: str) -> DataFrame:
     """Bring ``silver.clientes_atual`` up to date with one extract, and return it.
 
@@ -60,7 +42,7 @@ def apply_customer_extract(lake: Lake, extract: DataFrame, batch: str) -> DataFr
     current, _ = run_together(
         lake.spark,
         [
-            partial(upsert_customers, lake, extract, CURRENT_TABLE),
+            partial(upsert_rows, lake, extract, CURRENT_TABLE, "id_clientes", current_rows),
             partial(lake.write_partition, unidentified, UNIDENTIFIED_TABLE, "batch", batch),
         ],
     )

@@ -10,7 +10,7 @@ from forecourt.lake import Lake
 from forecourt.network import CREATED_AT, CUSTOMERS, DELIVERY_DATE, UPDATED_AT
 from forecourt.operators.dedup import latest_per_key
 from forecourt.operators.skew import balanced_join
-from forecourt.plans.customers import upsert_customers
+from forecourt.plans.keyed import upsert_rows
 from forecourt.session import run_together
 from forecourt.streaming.runner import BATCH, append_once, drain
 
@@ -31,9 +31,12 @@ def track_customers(lake: Lake, changes: DataFrame) -> None:
         seen = {"first_seen": F.min("first_seen"), "last_seen": F.max("last_seen")}
         return latest_per_key(rows, ["id_clientes"], [UPDATED_AT], columns=CUSTOMERS.names, measures=seen)
 
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        upsert_rows(lake, batch, TRACKED_TABLE, "id_clientes", settle)
+
     delivered = F.col(DELIVERY_DATE)
     sightings = changes.select(*CUSTOMERS.names, delivered.alias("first_seen"), delivered.alias("last_seen"))
-    drain(lake, sightings, TRACKED_TABLE, lambda batch, _: upsert_customers(lake, batch, TRACKED_TABLE, settle))
+    drain(lake, sightings, TRACKED_TABLE, store)
 
 
 def match_early_purchases(

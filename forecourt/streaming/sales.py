@@ -16,9 +16,9 @@ from forecourt.lake import Lake
 from forecourt.network import SALES
 from forecourt.operators.conform import conform_types
 from forecourt.operators.joins import enrich
-from forecourt.operators.merge import replace_keys
 from forecourt.operators.skew import balanced_join
 from forecourt.plans import marts
+from forecourt.plans.keyed import replace_rows
 from forecourt.session import cached, run_together
 from forecourt.storage import OwnedFolder
 from forecourt.streaming.runner import BATCH, append_once, drain
@@ -111,7 +111,7 @@ def track_daily_revenue(lake: Lake, sales: DataFrame) -> None:
     def store(changed: DataFrame, _batch_id: int) -> None:
         with OwnedFolder.fresh(lake.spark, "revenue") as scratch:
             fresh = scratch.materialize(changed)
-            _replace_rows(lake, fresh, DAILY_REVENUE_TABLE, fresh.select("id_concessionarias", "sale_date"))
+            replace_rows(lake, fresh, DAILY_REVENUE_TABLE, fresh.select("id_concessionarias", "sale_date"))
 
     drain(lake, totals, DAILY_REVENUE_TABLE, store)
 
@@ -128,11 +128,7 @@ def track_customer_figures(lake: Lake, sales: DataFrame) -> None:
         totals = append_once(lake, marts.customer_seller_totals(batch), _TOTALS_TABLE, batch_id)
         touched = totals.where(F.col(BATCH) == batch_id).select("id_clientes").distinct()
         figures = marts.customer_figures(marts.add_up_totals(balanced_join(totals, touched, ["id_clientes"], "semi")))
-        _replace_rows(lake, figures, FIGURES_TABLE, touched)
+        replace_rows(lake, figures, FIGURES_TABLE, touched)
 
     needed = sales.select("id_vendas", "id_vendedores", "id_clientes", "valor_pago", "data_venda")
     drain(lake, needed, FIGURES_TABLE, store)
-
-
-def _replace_rows(lake: Lake, fresh: DataFrame, table: str, keys: DataFrame) -> None:
-    lake.replace(replace_keys(lake.read(table), keys, fresh) if lake.exists(table) else fresh, table)

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from forecourt.operators.sizing import BUCKET_BYTES_SETTING
 from forecourt.operators.skew import HOT_ROWS_SETTING
 from forecourt.sources.dataset import SCHEMAS
 
-# Small tables are planned the way huge ones are: nothing is small enough to broadcast, and keys run hot.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_ROWS_SETTING: "20"}
+# Small tables are planned the way huge ones are: nothing is broadcast, keys run hot and tables get buckets.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_ROWS_SETTING: "20", BUCKET_BYTES_SETTING: "500"}
 
 
 def data_dir(scale: str) -> str:
