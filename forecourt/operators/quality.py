@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.columns import all_present, labels_where, named
 from forecourt.operators.dedup import count_copies
 from forecourt.operators.joins import enrich
+from forecourt.operators.sizing import is_small
+from forecourt.storage import materialize
 
 FAILED_RULES = "failed_rules"
 
@@ -36,18 +38,28 @@ def check(df: DataFrame, rules: Sequence[Rule | KnownKey], *, sample_from: DataF
     if len(set(names)) < len(names) or any(not name or "," in name for name in names):
         raise ValueError(f"Rule names must be distinct, non-empty and free of commas: {names}")
 
-    broken, parents = {}, []
+    broken, lookups = {}, []
     for position, rule in enumerate(rules):
         if isinstance(rule, KnownKey):
-            found = f"_found_{position}"
-            parents.append(rule.parent.select(named(rule.column)).distinct().withColumn(found, F.lit(True)))
-            broken[rule.name] = F.isnull(found)
+            lookup, broken[rule.name] = _key_lookup(df, rule, f"_listed_{position}")
+            lookups.append(lookup)
         else:
             broken[rule.name] = F.expr(rule.fails_when) if isinstance(rule.fails_when, str) else rule.fails_when
-    looked_up = enrich(df, parents, sample_from=sample_from)
+    looked_up = enrich(df, lookups, sample_from=sample_from)
     return looked_up.select(*map(named, df.columns), labels_where(broken).alias(FAILED_RULES))
 
 
+def _key_lookup(df: DataFrame, rule: KnownKey, marker: str) -> tuple[DataFrame, Column]:
+    """Keys to look up, marked by ``marker``, and the condition under which a row then breaks ``rule``."""
+    key = named(rule.column)
+    known = rule.parent.select(key).distinct()
+    if is_small(known):
+        return known.withColumn(marker, F.lit(True)), F.isnull(marker)
+    # The keys that a large parent lacks are usually few enough to broadcast, which spares shuffling whole rows.
+    missing = materialize(orphans(df, rule.parent, [rule.column]).select(key))
+    return missing.withColumn(marker, F.lit(True)), key.isNull() | F.isnotnull(marker)
+
+
 def failure_counts(checked: DataFrame, rules: Sequence[Rule | KnownKey]) -> DataFrame:
     """``rule_name`` and ``failed_rows`` for every rule, including those that no row breaks."""
     failed = F.split(FAILED_RULES, ",")

@@ -18,7 +18,7 @@ from forecourt.plans.audits import ReconciliationError
 from forecourt.plans.bronze import store_deliveries
 from forecourt.plans.layers import publish
 from forecourt.plans.marts import TOTAL, dealership_daily_sales
-from forecourt.session import cached, run_together
+from forecourt.session import run_together
 from forecourt.storage import OwnedFolder
 
 BASIC_RULES = (
@@ -45,9 +45,8 @@ def split_by_quality(
 
     Rejected rows carry their ``failed_rules``, and ``control.<table>_rule_failures`` counts them per rule.
     """
-    with cached(check(rows, rules)) as checked:
-        counts = partial(lake.write, failure_counts(checked, rules), f"control.{table}_rule_failures")
-        valid, rejected, _ = run_together(lake.spark, [*_split_writes(lake, checked, table), counts])
+    valid, rejected = run_together(lake.spark, _split_writes(lake, check(rows, rules), table))
+    lake.write(failure_counts(rejected, rules), f"control.{table}_rule_failures")
     return valid, rejected
 
 
