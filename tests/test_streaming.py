@@ -2,7 +2,7 @@
 
 import os
 import uuid
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -54,6 +54,22 @@ def test_a_crash_between_storing_and_committing_doubles_nothing(spark, awkward_d
     assert crashed == {0, 1} and not spark.streams.active
 
 
+@pytest.mark.parametrize("order", [("clientes", "vendas"), ("vendas", "clientes")])
+def test_a_match_is_found_whichever_half_comes_late(spark, lake, tmp_path, order):
+    registered = at("2024-01-10")
+    last_moment = registered + timedelta(days=30, microseconds=-1)
+    rows = {
+        "clientes": {"id_clientes": 1, "data_inclusao": registered},
+        "vendas": {"id_vendas": 5, "id_clientes": 1, "data_venda": last_moment},
+    }
+    folders = {table: write_files(tmp_path / table, {"_placeholder": ""}) for table in rows}
+    inputs = [spark.readStream.schema(TABLES[table].schema).parquet(folder) for table, folder in folders.items()]
+    for table in [*order, order[0]]:
+        frame(spark, [rows[table]], TABLES[table].schema).write.parquet(folders[table], mode="append")
+        customers.match_early_purchases(lake, *inputs)
+    assert_rows(lake.read(customers.EARLY_PURCHASES_TABLE), [(1, registered, 5, last_moment, 1)])
+
+
 def test_files_are_ingested_once_however_old_and_never_in_plain(lake, tmp_path):
     def ingest(day):
         return ingest_new_files(lake, str(tmp_path / "in"), "t", SELLERS, day, encrypt=["nome"], key=new_key())
