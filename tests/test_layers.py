@@ -95,6 +95,15 @@ def test_sql_can_continue_from_the_actions_before_it(lake):
     assert_rows(run_silver(lake, "copy", actions), [(43, True), (None, False)])
 
 
+def test_a_join_can_take_its_own_suffix_and_be_masked(lake):
+    actions = [
+        {"action": "join", "table": "bronze.sales", "keys": "id, paid", "suffix": "_raw"},
+        {"action": "mask", "columns": "code_raw"},
+    ]
+    stored = run_gold(lake, "masked", actions, source="sales", keep="code, code_raw")
+    assert_rows(stored.selectExpr("code", "length(code_raw) >= 40"), [("0042", True), ("42", True)])
+
+
 def test_gold_names_every_missing_column_case_sensitively(lake):
     with pytest.raises(ValueError, match="Missing columns: ID, absent"):
         run_gold(lake, "never", {"action": "query", "query": "FROM {silver}.sales"}, keep="ID, paid, absent")

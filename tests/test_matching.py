@@ -5,8 +5,10 @@ from itertools import combinations
 
 import pytest
 
+from forecourt.network import CUSTOMERS
 from forecourt.operators.components import cluster_by_shared_tokens
 from forecourt.operators.similarity import near_duplicate_pairs
+from forecourt.plans.customers import identity_clusters, near_duplicates
 from tests.helpers import assert_rows, frame
 
 
@@ -19,6 +21,24 @@ def edit_distance(a, b):
     return row[-1]
 
 
+def test_placeholders_link_nobody(spark):
+    # Names, addresses and tax ids are made up for the test.
+    rows = [
+        (1, "123.456.789-00", "Zor Vel", "Rua Kel, 1"),
+        (2, "12345678900", "Tri Dov", "Rua Tri, 2"),
+        (3, None, " TRI\tdov", "rua  tri, 2"),
+        (4, "000.000.000-00", "Bel Lum", "não informado"),
+        (5, "000.000.000-00", "Bel Lum", "não informado"),
+        (6, "123", " ", "Rua Kel, 1"),
+        (7, "123", "", "Rua Kel, 1"),
+        (8, None, "Zôr Vél", "Rua Kel, 1"),
+    ]
+    customers = frame(spark, rows, CUSTOMERS)
+    loners = [(number, number, 1) for number in range(4, 9)]
+    assert_rows(identity_clusters(customers), [(1, 1, 3), (2, 1, 3), (3, 1, 3), *loners])
+    assert_rows(near_duplicates(customers), [(2, 3, 0), (1, 8, 2)])
+
+
 def test_long_chains_hubs_and_loners(spark):
     rng = random.Random(5)
     chain = rng.sample(range(-1000, 1000), 400)
