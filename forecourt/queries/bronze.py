@@ -16,7 +16,8 @@ from forecourt.sources.csv_files import audit_dialects
 from forecourt.sources.dataset import load
 from forecourt.sources.export import raw_folder
 from forecourt.sources.json_files import CORRUPT_RECORD
-from forecourt.sources.landing import is_data_file, summarize_folders
+from forecourt.sources.landed_files import is_data_file
+from forecourt.sources.landing import summarize_folders
 from forecourt.sources.objects import restore_objects
 
 # Every field that JSON sales have had over time, with its type.

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from forecourt.functions import delimited
 from forecourt.functions.columns import distinct_names, named
 from forecourt.operators.ordered import scan_in_order
-from forecourt.storage import LANDED_FILES, OwnedFolder
+from forecourt.sources.landed_files import LANDED_FILES, only_data_files
+from forecourt.storage import OwnedFolder
 
 RAGGED = "_ragged"
 
@@ -112,12 +113,12 @@ def _common_dialect(kinds: list[Row], whole_file_bytes: int) -> Dialect | None:
 def _read_natively(spark: SparkSession, folder: str, columns: Sequence[str], dialect: Dialect) -> DataFrame:
     schema = T.StructType([T.StructField(name, T.StringType()) for name in [*columns, _UNPARSED]])
     records = spark.read.options(**dialect.reader_options).csv(folder, schema, columnNameOfCorruptRecord=_UNPARSED)
-    return records.select(*map(named, columns), F.isnotnull(_UNPARSED).alias(RAGGED))
+    return only_data_files(records, folder).select(*map(named, columns), F.isnotnull(_UNPARSED).alias(RAGGED))
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files, in order by ``block`` and ``place``. Spark skips a byte-order mark."""
-    return spark.read.options(**LANDED_FILES).text(folder, lineSep="\n").select(
+    return only_data_files(spark.read.options(**LANDED_FILES).text(folder, lineSep="\n"), folder).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_size").alias("bytes"),
         F.col("_metadata.file_block_start").alias("block"),

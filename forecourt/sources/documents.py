@@ -18,7 +18,8 @@ from forecourt.lake import Lake
 from forecourt.metadata import DeclaredColumn, DeclaredTable
 from forecourt.operators.sizing import estimated_bytes, merge_small_files
 from forecourt.session import run_together
-from forecourt.storage import LANDED_FILES, OwnedFolder
+from forecourt.sources.landed_files import LANDED_FILES, only_data_files
+from forecourt.storage import OwnedFolder
 
 REJECTS_TABLE = "quarantine.source_load"
 
@@ -32,7 +33,7 @@ _NEXT_NUMBER = (
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row of ``source`` and ``document`` for each non-empty JSON file under ``folder``."""
-    files = spark.read.options(**LANDED_FILES).text(folder, wholetext=True)
+    files = only_data_files(spark.read.options(**LANDED_FILES).text(folder, wholetext=True), folder)
     documents = files.select(F.col("_metadata.file_path").alias("source"), F.col("value").alias("document"))
     return merge_small_files(documents, estimated_bytes(files))
 

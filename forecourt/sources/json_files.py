@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from forecourt.functions.columns import distinct_names
 from forecourt.functions.parsing import STRICT_JSON, parse_json
 from forecourt.session import side_session
-from forecourt.storage import LANDED_FILES
+from forecourt.sources.landed_files import LANDED_FILES, only_data_files
 
 CORRUPT_RECORD = "corrupt_record"
 
@@ -21,7 +21,7 @@ def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     drop whatever follows a complete object, so the lines themselves are parsed more strictly.
     """
     fields = _all_fields(spark, folder)
-    lines = spark.read.options(**_LINES).text(folder).where(F.col("value").rlike(r"\S"))
+    lines = only_data_files(spark.read.options(**_LINES).text(folder), folder).where(F.col("value").rlike(r"\S"))
     parsed = lines.select("value", parse_json(F.col("value"), fields).cast(_storable(fields)).alias("record"))
     unreadable = F.when(F.isnull("record"), F.regexp_replace("value", r"\r\z", ""))
     return parsed.select("record.*", unreadable.alias(CORRUPT_RECORD))

@@ -13,6 +13,7 @@ from forecourt.operators.conform import FAILED_COLUMNS, as_schema, conform_types
 from forecourt.operators.sizing import estimated_bytes, merge_small_files
 from forecourt.sources.csv_files import RAGGED, Dialect, read_csv_folder
 from forecourt.sources.json_files import CORRUPT_RECORD, read_json_lines
+from forecourt.sources.landed_files import LANDED_FILES, is_data_file, only_data_files
 
 log = logging.getLogger(__name__)
 
@@ -24,11 +25,6 @@ _FORMAT_OF_SUFFIX = {"txt": "text", "log": "text", "tsv": "csv", "jsonl": "json"
 _XML_OPENING_TAGS = 16
 
 
-def is_data_file(path: Column) -> Column:
-    """False for folder placeholders, and for anything under a name that starts with ``_`` or a dot."""
-    return ~path.rlike(r"(?:\A|/)[_.]|/\z")
-
-
 def format_suffix(path: Column) -> Column:
     """The lower-case suffix of a file name, looking past one compression suffix; ``unknown`` if there is none."""
     name = F.regexp_replace(F.lower(F.substring_index(path, "/", -1)), _COMPRESSION_SUFFIX, "")
@@ -59,9 +55,9 @@ def inspect_folder(spark: SparkSession, folder: str) -> tuple[str, int]:
     """The Spark format and total bytes of the files under ``folder``. Fails if it is missing, empty or mixed."""
     if not storage.exists(spark, folder):
         raise FileNotFoundError(f"The landing folder {folder} does not exist")
-    # Spark leaves out markers and hidden files, and reads no content for this.
+    # Only paths are asked for, so no content is read.
     files = _reader(spark).format("binaryFile").load(folder)
-    formats = _first_formats(files)
+    formats = _first_formats(only_data_files(files, folder))
     if not formats and (empty_files := files.inputFiles()):
         # A scan skips empty files, so they have a say only when there are no others.
         formats = _first_formats(spark.createDataFrame(pa.table({"path": empty_files})))
@@ -116,7 +112,7 @@ def _apply_schema(records: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**storage.LANDED_FILES)
+    return spark.read.options(**LANDED_FILES)
 
 
 def _read_self_describing(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
@@ -124,8 +120,9 @@ def _read_self_describing(spark: SparkSession, folder: str, file_format: str) ->
         return read_json_lines(spark, folder)
     if file_format == "xml":
         options = {"rowTag": _row_tag(spark, folder), "inferSchema": False, "ignoreSurroundingSpaces": False}
-        return _reader(spark).format("xml").options(**options).load(folder)
-    return _reader(spark).format(file_format).option("mergeSchema", True).load(folder)
+    else:
+        options = {"mergeSchema": True}
+    return only_data_files(_reader(spark).format(file_format).options(**options).load(folder), folder)
 
 
 def _row_tag(spark: SparkSession, folder: str) -> str:

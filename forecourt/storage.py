@@ -8,14 +8,6 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Reader options for files that others put in a folder, at any depth. On a mounted disk Hadoop would
-# look for a checksum beside each file, and fail on a name with a colon, such as a time of day.
-LANDED_FILES = {
-    "recursiveFileLookup": True,
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
-}
-
 
 def join_path(base: str, *parts: str) -> str:
     """Append segments to a path or URI."""

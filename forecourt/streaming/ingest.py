@@ -11,6 +11,7 @@ from forecourt.lake import INGEST_DATE, Lake
 from forecourt.operators.protect import encrypt_columns
 from forecourt.sources.csv_files import Dialect
 from forecourt.sources.export import EXPORT_DIALECT
+from forecourt.sources.landed_files import only_data_files
 from forecourt.storage import OwnedFolder, qualified
 from forecourt.streaming.runner import available_now
 
@@ -44,6 +45,7 @@ def ingest_new_files(
             raise ValueError(f"{batch.path} is not read from {folder}, so it may not be discarded")
 
     files = lake.spark.readStream.options(**dialect.reader_options, maxFileAge=_ANY_AGE).csv(folder, schema)
+    files = only_data_files(files, folder)
     rows = files.select(_path_within(folder).alias(SOURCE_FILE), "*", F.lit(run_date).alias(INGEST_DATE))
     if encrypt:
         rows = encrypt_columns(rows, encrypt, key)

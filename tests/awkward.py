@@ -68,11 +68,15 @@ FILES = {
     "clientes/header.csv": f"{_CUSTOMER_HEADER}\n",
     "clientes/placeholder/": "",
     "clientes/_temporary/0/c.csv": f"{_CUSTOMER_HEADER}\n9,9,9,9,9,9,9\n",
+    "clientes/_attempt=1/d.csv": f"{_CUSTOMER_HEADER}\n9,9,9,9,9,9,9\n",
     "vendedores/a.csv": "id_vendedores,nome,id_concessionarias,data_inclusao,data_atualizacao\n1, Zor ,2,t,t\n\n2\n",
     "vendedores/.b.csv.crc": "crc",
     "vendas/dia=1/a.csv": f"{_SALE_HEADER}\n{_SALE}\n\t\n",
     "vendas/b.CSV": f"{_SALE_HEADER}\n{_SALE}\n{_SALE}",
     "vendas/x/_SUCCESS": "",
+    "vendas/_rows=2.json": "{}",
+    "vendas_filiais/_attempt=1/a.csv": "9\n",
+    "vendas_json/_attempt=1/a.json": "{}",
     "vendas_filiais/bom.csv": f"\ufeff{_SALE_HEADER}\r\n{_SALE}\r\n\r\n{_SALE_HEADER}\n{_SALE}\n".replace(",", ";"),
     "vendas_filiais/bom_bare.csv": f"\ufeff{_SALE}\n{_SALE}\n,,,,,,,,\n   \n".replace(",", "\t"),
     "vendas_filiais/quoted.csv": '"a;b;c;d"|"x"\n" 1 "|"2"|3|4|5|"1|5"|||\n1|2\n',
