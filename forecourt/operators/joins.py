@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forecourt.functions.columns import name_key, named, require_columns
-from forecourt.operators.skew import balanced_join, join_unique
+from forecourt.operators.sizing import is_small
+from forecourt.operators.skew import Skew, balanced_join, hot_keys_of_each, join_unique
 
 JOIN_TYPES = ("inner", "left", "right", "full", "semi", "anti")
 
@@ -21,12 +23,20 @@ _SPELLINGS = {
 
 
 def join_tables(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", suffix: str = "_b"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    suffix: str = "_b",
+    skew: Skew | None = None,
 ) -> DataFrame:
     """Join on ``keys``: all left columns in order, then the right side's other columns.
 
     A right column whose name the left side also has gets ``suffix``. A null key matches nothing, and
     a row found only on the right keeps its own key. Semi and anti joins give left columns only.
+
+    A key that is text on one side only is compared in the other side's type, and text that is no
+    such value matches nothing. The result has that key as text if it may have to show the text side's.
     """
     spelling = how.lower().replace("_", "")
     join_type = _SPELLINGS.get(spelling, spelling)
@@ -38,8 +48,16 @@ def join_tables(
     require_columns(right, keys)
 
     added = {} if join_type in ("semi", "anti") else _added_names(left, right, keys, suffix)
-    partners = right.select(*map(named, keys), *(named(old).alias(new) for old, new in added.items()))
-    return balanced_join(left, partners, keys, join_type).select(*map(named, [*left.columns, *added.values()]))
+    columns = {name: named(name) for name in [*left.columns, *added.values()]}
+    right = right.select(*map(named, keys), *(named(old).alias(new) for old, new in added.items()))
+    for number, key in enumerate(keys):
+        left_text, right_text = (side.schema[key].dataType.typeName() == "string" for side in (left, right))
+        if left_text != right_text and (left_text or join_type in ("right", "full")):
+            own, partners = f"_left_key{number}", f"_right_key{number}"
+            left = left.withColumn(own, named(key).cast("string"))
+            right = right.withColumn(partners, named(key).cast("string"))
+            columns[key] = F.coalesce(own, partners if join_type in ("right", "full") else own).alias(key)
+    return balanced_join(left, right, keys, join_type, skew).select(*columns.values())
 
 
 def _added_names(left: DataFrame, right: DataFrame, keys: Sequence[str], suffix: str) -> dict[str, str]:
@@ -61,8 +79,11 @@ def enrich(fact: DataFrame, dimensions: Sequence[DataFrame], *, sample_from: Dat
     looked for in ``sample_from``, which defaults to ``fact``.
     """
     result, columns = fact, list(fact.columns)
+    sampled = fact if sample_from is None else sample_from
+    shuffled = [dimension.columns[0] for dimension in dimensions if not is_small(dimension)]
+    hot = dict(zip(shuffled, hot_keys_of_each(sampled, [[key] for key in shuffled]), strict=True)) if shuffled else {}
     for dimension in dimensions:
         key, *attributes = dimension.columns
-        result = join_unique(result, dimension, [key], sample_from=fact if sample_from is None else sample_from)
+        result = join_unique(result, dimension, [key], sample_from=sampled, hot=hot.get(key))
         columns += attributes
     return result.select(*map(named, columns))

@@ -22,11 +22,15 @@ from forecourt.operators import skew
 
 _SAMPLED_ROWS_PER_SLICE = 16
 _BEFORE_EVERYTHING = -(2**63)
+_AFTER_EVERYTHING = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class _Slicing:
-    """Which keys to slice, and at which positions. Any choice gives the same result; a good one is balanced."""
+    """Which keys to slice, and where. Any choice gives the same result; a good one is balanced.
+
+    A cut is a key's hash followed by a position, so each key has cuts of its own, in proportion to its rows.
+    """
 
     hot_values: list
     cuts: list[list[int]]
@@ -36,29 +40,36 @@ class _Slicing:
         hot = skew.hot_keys(df, [key])
         if not hot:
             return None
-        hot_values, hot_rows = [entry.values[0] for entry in hot], sum(entry.rows for entry in hot)
-        slices = skew.piece_count(df.sparkSession, hot_rows)
-        fraction = min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / hot_rows)
-        sampled = df.where(_is_among(key, hot_values)).sample(fraction, seed=0).select(position)
-        positions = sorted(row[0] for row in sampled.collect())
-        step = len(positions) // slices + 1
-        return cls(hot_values, positions[step::step])
+        hot_values, slices = [entry.values[0] for entry in hot], sum(entry.pieces for entry in hot)
+        fraction = min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / sum(entry.rows for entry in hot))
+        sampled = df.where(_is_among(key, hot_values)).sample(fraction, seed=0).select(_place(key, position))
+        places = sorted(row[0] for row in sampled.collect())
+        step = len(places) // slices + 1
+        return cls(hot_values, places[step::step])
 
     def slice_of(self, key: str, position: Column) -> Column:
         """For a hot key, how many cuts lie at or before ``position``, by binary search; else null."""
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
+        cuts, place = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>"), _place(key, position)
         strides = F.lit([1 << bit for bit in reversed(range(max(1, len(self.cuts).bit_length())))])
 
         def advance(count: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, count + stride - 1) <= position, count + stride).otherwise(count)
+            return F.when(F.get(cuts, count + stride - 1) <= place, count + stride).otherwise(count)
 
         return F.when(_is_among(key, self.hot_values), F.aggregate(strides, F.lit(0), advance))
 
-    def every_slice(self, df: DataFrame, key: str) -> DataFrame:
-        """One row per hot key and slice, whether or not the slice has rows."""
+    def every_slice(self, df: DataFrame, key: str, position_width: int) -> DataFrame:
+        """One row for each slice of each hot key, whether or not the slice has rows."""
         values = F.lit(self.hot_values).cast(T.ArrayType(df.schema[key].dataType))
-        slices = df.sparkSession.range(0, len(self.cuts) + 1, 1, 1)
-        return slices.select(F.explode(values).alias(key), F.col("id").cast("int").alias("_slice"))
+        keys = df.sparkSession.range(0, 1, 1, 1).select(F.explode(values).alias(key))
+        first, last = (
+            self.slice_of(key, F.array_repeat(F.lit(end), position_width))
+            for end in (_BEFORE_EVERYTHING, _AFTER_EVERYTHING)
+        )
+        return keys.select(named(key), F.explode(F.sequence(first, last)).alias("_slice"))
+
+
+def _place(key: str, position: Column) -> Column:
+    return F.concat(F.array(F.xxhash64(named(key))), position)
 
 
 def scan_in_order(
@@ -107,7 +118,7 @@ def scan_in_order(
                 *(F.min_by(value, position).alias(name) for name, value in following.items()),
             )
         )
-        summaries = slicing.every_slice(df, key).join(summaries, group, "left")
+        summaries = slicing.every_slice(df, key, len(order_by)).join(summaries, group, "left")
         result = _carry_across(result, summaries, key, list(totals), list(previous), list(following))
 
     added = {name: F.col(name) for name in [*totals, *previous]} | {name: F.col(name)["boxed"] for name in following}

@@ -1,6 +1,6 @@
 """Choices that follow from how large Spark takes a table to be. None of them runs a job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _MB = 2**20
 _BYTES_WORTH_A_TASK = _MB // 2
@@ -14,6 +14,11 @@ BUCKET_BYTES = 256 * _MB
 BUCKET_BYTES_SETTING = "spark.forecourt.bucketBytes"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of the size of ``df``; for a plain scan, the size of its files."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -10,57 +10,79 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import AtomicType
 
 from forecourt.functions.columns import all_present, named
-from forecourt.operators.sizing import is_small
+from forecourt.operators.sizing import is_small, shuffle_partitions
 
-# A key with at least this many rows is hot. Sessions can change it through HOT_ROWS_SETTING.
+# No key with fewer rows than this is hot, however small the table. Sessions can change it through the setting.
 HOT_ROWS = 20_000
 HOT_ROWS_SETTING = "spark.forecourt.hotKeyRows"
-# Any key beyond this many hottest ones holds under a thousandth of the table and needs no help.
-MAX_HOT_KEYS = 1_000
-MAX_PIECES = 4_096
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+_HOT_KEYS_PER_PARTITION = 4
 _PIECES_PER_PARTITION = 8
 _FILTERING_JOINS = ("semi", "anti")
 
 
 class HotKey(NamedTuple):
-    """The values of a key, and an estimate of how many rows hold them."""
+    """The values of a key, an estimate of how many rows hold them, and into how many pieces to cut those."""
 
     values: tuple
     rows: int
+    pieces: int
 
 
-def _hot_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
+class Skew(NamedTuple):
+    """The hot keys on each side of a join."""
+
+    left: list[HotKey]
+    right: list[HotKey]
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[HotKey]:
-    """The keys with too many rows for one task, null included: at most :data:`MAX_HOT_KEYS`."""
-    threshold = _hot_rows(df.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    hottest = (
-        df.select(*map(named, keys))
+    """Every key, null included, whose rows would fill a quarter of an average shuffle partition or more.
+
+    There cannot be more than four such keys per partition, whatever the size of the table.
+    """
+    return hot_keys_of_each(df, [keys])[0]
+
+
+def hot_keys_of_each(df: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[list[HotKey]]:
+    """:func:`hot_keys` for several sets of key columns, from one sample."""
+    spark = df.sparkSession
+    least_rows, partitions = int(spark.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS))), shuffle_partitions(spark)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
+    names = [f"set{number}" for number in range(len(key_sets))]
+    packed = [F.struct(*map(named, keys)).cast(df.select(*map(named, keys)).schema.toNullable()) for keys in key_sets]
+    # The largest row is the table's total. Below it, the limit leaves room for all keys that can be hot.
+    counts = (
+        df.select(*packed)
+        .toDF(*names)
         .sample(fraction, seed=0)
-        .groupBy(*map(named, keys))
-        .agg(F.ceil(F.count("*") / fraction).alias("_rows"))
-        .where(F.col("_rows") >= threshold)
-        .orderBy(F.desc("_rows"))
-        .limit(MAX_HOT_KEYS)
+        .groupingSets([[], *([name] for name in names)], *names)
+        .agg(F.ceil(F.count("*") / fraction).alias("rows"))
+        .where(F.col("rows") >= least_rows)
+        .orderBy(F.desc("rows"))
+        .limit(1 + len(names) * _HOT_KEYS_PER_PARTITION * partitions)
+        .toArrow()
+        .to_pylist()
     )
-    return [HotKey(tuple(row[key] for key in keys), row["_rows"]) for row in hottest.toArrow().to_pylist()]
+    per_partition = counts[0]["rows"] // partitions if counts else 0
+    per_piece = max(1, max(least_rows, per_partition) // _PIECES_PER_PARTITION)
+    hot = [row for row in counts if row["rows"] * _HOT_KEYS_PER_PARTITION > per_partition]
+    return [
+        [HotKey(tuple(row[name].values()), row["rows"], row["rows"] // per_piece) for row in hot if row[name]]
+        for name in names
+    ]
 
 
-def piece_count(spark: SparkSession, rows: int) -> int:
-    """Into how many pieces to cut ``rows`` hot rows, so that they land evenly on the shuffle partitions."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(_PIECES_PER_PARTITION * rows // _hot_rows(spark), _PIECES_PER_PARTITION * partitions, MAX_PIECES)
+def measure_skew(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Skew:
+    """Find the hot keys of both sides; a side that is small enough to broadcast has none."""
+    return Skew(*([] if is_small(side) else hot_keys(side, keys) for side in (left, right)))
 
 
 def _scatter(df: DataFrame) -> Column:
@@ -72,44 +94,69 @@ def _scatter(df: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *map(named, atomic[:2]))
 
 
-def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, right, full, semi or anti ``left.join(right, keys)``, safe from hot keys on either side."""
+def balanced_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", skew: Skew | None = None
+) -> DataFrame:
+    """An inner, left, right, full, semi or anti ``left.join(right, keys)``, safe from hot keys on either side.
+
+    Keys of different types are compared as :func:`comparable_keys` says. To join the same two tables
+    several times, pass the ``skew`` that :func:`measure_skew` found on their comparable keys.
+    """
     keys = list(keys)
+    left, right = comparable_keys(left, right, keys)
     if how in _FILTERING_JOINS:
-        return join_unique(left, right.select(*map(named, keys)).distinct(), keys, how)
-    left_small, right_small = is_small(left), is_small(right)
-    if (right_small and how in ("inner", "left")) or (left_small and how in ("inner", "right")):
+        right = right.select(*map(named, keys)).distinct()
+        return _salted_join(left, right, keys, how, Skew(skew.left, [])) if skew else join_unique(left, right, keys, how)
+    if (is_small(right) and how in ("inner", "left")) or (is_small(left) and how in ("inner", "right")):
         return left.join(right, keys, how)
-    hot_left = [] if left_small else hot_keys(left, keys)
-    hot_right = [] if right_small else hot_keys(right, keys)
-    return _salted_join(left, right, keys, how, hot_left, hot_right)
+    return _salted_join(left, right, keys, how, skew or measure_skew(left, right, keys))
 
 
 def join_unique(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", *, sample_from: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    sample_from: DataFrame | None = None,
+    hot: list[HotKey] | None = None,
 ) -> DataFrame:
     """A balanced inner, left, semi or anti join to a ``right`` side that has one row per key.
 
-    If ``left`` is costly to compute, pass a cheap table with much the same keys as ``sample_from``.
+    If ``left`` is costly to compute, pass a cheap table with much the same keys as ``sample_from``,
+    or its ``hot`` keys if they are known.
     """
     sampled = (left if sample_from is None else sample_from).select(*map(named, keys))
-    hot = [] if is_small(right) else hot_keys(sampled, keys)
-    return _salted_join(left, right, list(keys), how, hot, [])
+    if _differing_keys(left, right, keys):
+        (sampled, _), (left, right), hot = comparable_keys(sampled, right, keys), comparable_keys(left, right, keys), None
+    if is_small(right):
+        return left.join(right, list(keys), how)
+    return _salted_join(left, right, list(keys), how, Skew(hot_keys(sampled, keys) if hot is None else hot, []))
 
 
-def _salted_join(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str, hot_left: list[HotKey], hot_right: list[HotKey]
-) -> DataFrame:
-    same_types = all(left.schema[key].dataType == right.schema[key].dataType for key in keys)
-    if not (same_types and (hot_left or hot_right)):
+def comparable_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with each key in one type: the wider one, or the other side's if one side is text.
+
+    Text that is no value of that type becomes null, and so matches nothing.
+    """
+    converted = {}
+    for key in _differing_keys(left, right, keys):
+        typed = [side.select(named(key)) for side in (left, right) if side.schema[key].dataType.typeName() != "string"]
+        converted[key] = named(key).try_cast(typed[0].union(typed[-1]).schema[0].dataType)
+    return (left.withColumns(converted), right.withColumns(converted)) if converted else (left, right)
+
+
+def _differing_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [key for key in keys if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString()]
+
+
+def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, skew: Skew) -> DataFrame:
+    if not (skew.left or skew.right):
         return left.join(right, keys, how)
 
     # A key that is hot on both sides is dealt out on the side where it has more rows.
-    sides = [(key, "left") for key in hot_left] + [(key, "right") for key in hot_right]
-    pieces = {
-        key.values: (side, piece_count(left.sparkSession, key.rows))
-        for key, side in sorted(sides, key=lambda pair: pair[0].rows)
-    }
+    sides = [(key, "left") for key in skew.left] + [(key, "right") for key in skew.right]
+    pieces = {key.values: (side, key.pieces) for key, side in sorted(sides, key=lambda pair: pair[0].rows)}
     schema = left.select(*map(named, keys)).schema.toNullable().add("_dealt", "string").add("_pieces", "long")
     rows = [dict(zip(schema.names, values + choice, strict=True)) for values, choice in pieces.items()]
     hot = left.sparkSession.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import utc_date, utc_midnight
 from forecourt.lake import Lake
 from forecourt.network import CUSTOMERS, TABLES, UPDATED_AT
-from forecourt.operators.joins import JOIN_TYPES
+from forecourt.operators.joins import JOIN_TYPES, join_tables
+from forecourt.operators.skew import measure_skew
 from forecourt.operators.reshape import stack
 from forecourt.plans import daily, marts
-from forecourt.plans.layers import apply_actions, publish, run_gold, run_silver
+from forecourt.plans.layers import publish, run_gold, run_silver
 from forecourt.queries.sandbox import RUN_DATE, lake_with
 from forecourt.session import run_together
 from forecourt.sources.dataset import load, load_all, table_path
@@ -72,10 +73,11 @@ def gold_customer_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_join_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join sales with customers in each of the six ways, and describe each result in one row."""
     lake = lake_with(spark, data_dir, "silver.vendas", "silver.clientes")
+    sales, customers, keys = lake.read("silver.vendas"), lake.read("silver.clientes"), ["id_clientes"]
+    skew = measure_skew(sales, customers, keys)
 
     def describe(join_type: str) -> DataFrame:
-        action = {"action": "join", "table": "clientes", "keys": ["id_clientes"], "how": join_type}
-        joined = apply_actions(lake, "silver.vendas", action)
+        joined = join_tables(sales, customers, keys, join_type, skew=skew)
         registered = F.col("data_inclusao_b") if "data_inclusao_b" in joined.columns else F.lit(None)
         return joined.agg(
             F.lit(join_type).alias("join_type"),

@@ -3,7 +3,7 @@
 from functools import partial
 from itertools import batched
 
-from pyarrow import ArrowException, fs
+from pyarrow import fs
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -24,23 +24,12 @@ def restore_objects(objects: DataFrame, folder: str) -> None:
     escapes = F.raise_error(F.format_string("The object path %s leads out of the landing folder", "path"))
     safe_path = F.when(F.array_contains(F.split("path", "/"), ".."), escapes).otherwise(F.col("path"))
     files = objects.toDF("path", "content").withColumn("path", safe_path)
-    if place := _as_arrow_sees_it(target):
+    if place := storage.arrow_store(target):
         _write_directly(files, *place)
     else:
         _write_and_rename(files, target)
 
 
-def _as_arrow_sees_it(folder: str) -> tuple[fs.FileSystem, str] | None:
-    """Arrow's store and path for an existing folder, unless it lacks the connector or the credentials."""
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), folder.removeprefix("file:")
-    try:
-        store, root = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-        return (store, root) if store.get_file_info(root).type == fs.FileType.Directory else None
-    except (ArrowException, OSError):
-        return None
-
-
 def _write_directly(files: DataFrame, store: fs.FileSystem, root: str) -> None:
     # Nested, so that it travels with the task and executors need no copy of this library.
     def write_files(batches):

@@ -3,9 +3,12 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 
+from pyarrow import ArrowException, fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -67,6 +70,20 @@ def completed_at(spark: SparkSession, folder: str) -> int | None:
     return max((marker.getModificationTime() for marker in markers), default=None)
 
 
+def arrow_store(folder: str) -> tuple[fs.FileSystem, str] | None:
+    """Arrow's store and path for an existing, qualified folder, unless Arrow lacks the connector or the credentials.
+
+    Tasks that run Python reach the folder through these. A ``file:`` folder must be mounted on every machine.
+    """
+    if folder.startswith("file:"):
+        return fs.LocalFileSystem(), folder.removeprefix("file:")
+    try:
+        store, root = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+        return (store, root) if store.get_file_info(root).type == fs.FileType.Directory else None
+    except (ArrowException, OSError):
+        return None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share, which the cluster names in ``spark.checkpoint.dir``."""
     context = spark.sparkContext
@@ -129,6 +146,29 @@ class OwnedFolder:
         self.remove()
 
 
+_JOB_SCRATCH: ContextVar[OwnedFolder | None] = ContextVar("job_scratch", default=None)
+
+
+@contextmanager
+def job_scratch(spark: SparkSession) -> Iterator[OwnedFolder]:
+    """Gather what :func:`materialize` stores inside the ``with`` block in one folder, and remove that at the end.
+
+    For a job that writes its results before the block ends.
+    """
+    with OwnedFolder.fresh(spark, "job") as folder:
+        outer = _JOB_SCRATCH.set(folder)
+        try:
+            yield folder
+        finally:
+            _JOB_SCRATCH.reset(outer)
+
+
+def result_folder(spark: SparkSession, label: str = "result") -> OwnedFolder:
+    """A new folder that lasts as long as the enclosing :func:`job_scratch`, or for good if there is none."""
+    job = _JOB_SCRATCH.get()
+    return OwnedFolder.fresh(spark, label, job and job.path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Store ``df`` in the shared scratch space for good, for a result that is read after its job returns."""
-    return OwnedFolder.fresh(df.sparkSession, "result").materialize(df)
+    """Store ``df`` in a :func:`result_folder`, for rows that are read after the function that made them returns."""
+    return result_folder(df.sparkSession).materialize(df)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.joins import JOIN_TYPES, enrich, join_tables
 from forecourt.operators.ordered import join_as_of, scan_in_order
-from forecourt.operators.skew import balanced_join, hot_keys
+from forecourt.operators.skew import HOT_ROWS_SETTING, balanced_join, hot_keys
 from forecourt.session import scoped_settings
 from tests.helpers import assert_rows, frame, physical_plan, rows_of
 
@@ -115,3 +115,30 @@ def test_join_layout_suffixes_and_right_only_keys(spark):
     assert_rows(join_tables(left, right, ["k"], "anti"), [("l0", None)])
     with pytest.raises(ValueError, match="two columns called V_b"):
         join_tables(joined.drop("w"), right, ["k"])
+
+
+@pytest.mark.parametrize("key_type", ["int", "string"])
+def test_a_hot_key_of_another_type_is_spread_too(spark, uncoalesced, key_type):
+    facts = a_third_is(spark, 7).withColumn("key", F.col("key").cast(key_type))
+    joined = join_tables(facts, spark.range(MANY).selectExpr("id AS key", "id AS since"), ["key"], "left")
+    assert largest_task_share(joined) < 0.12
+    assert joined.where("since IS NOT NULL").count() == MANY
+
+
+def test_text_that_is_no_number_matches_nothing_and_stays_as_it_is(spark, as_if_large):
+    text = frame(spark, [("7", "hot")] * 30 + [("007", "padded"), ("sete", "word")], "k string, a string")
+    numbers = frame(spark, [(7, "seven"), (8, "eight")], "k long, b string")
+    matched = [("7", "hot", "seven")] * 30 + [("007", "padded", "seven")]
+    assert_rows(join_tables(text, numbers, ["k"]), matched)
+    assert_rows(join_tables(text, numbers, ["k"], "anti"), [("sete", "word")])
+    assert_rows(join_tables(text, numbers, ["k"], "full"), [*matched, ("sete", "word", None), ("8", None, "eight")])
+    assert_rows(join_tables(numbers, text, ["k"], "right").where("b IS NULL"), [("sete", None, "word")])
+    assert_rows(join_tables(numbers, text, ["k"], "semi"), [(7, "seven")])
+
+
+def test_the_number_of_hot_keys_and_pieces_follows_the_partitions(spark):
+    with scoped_settings(spark, {HOT_ROWS_SETTING: "20", "spark.sql.shuffle.partitions": "2000"}):
+        many = hot_keys(spark.range(1_500 * 40).selectExpr("id % 1500 AS key"), ["key"])
+        assert len(many) == 1_500 and min(key.pieces for key in many) > 1
+        (one,) = hot_keys(a_third_is(spark, 7), ["key"])
+        assert one.rows / one.pieces <= MANY / 2_000 / 7
