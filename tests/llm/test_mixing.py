@@ -43,7 +43,7 @@ def assert_meets_targets(plan, rows):
 
 def test_capped_sources_pass_their_excess_on(spark, as_if_large):
     rng = random.Random(5)
-    counts = {"": 2, "B": 200, "a": 6, "b": 31, "￿": 14, "😀": 9, None: 30}
+    counts = {"": 2, "B": 200, "a": 6, "b": 31, "\uffff": 14, "😀": 9, None: 30}
     sources = [source for source, count in counts.items() for _ in range(count)]
     rows = [(n, prose(n, rng.randint(0, 30)), source) for n, source in enumerate(sources)] + [(-1, None, "empty")]
     docs = frame(spark, rows, SOURCED)
@@ -65,7 +65,7 @@ def test_the_stream_follows_the_schedules(spark):
 
 
 def test_odd_rows_and_reruns(spark):
-    docs, counted = untidy(spark, [prose("long", 100_000), "a b\x0bc"])
+    docs, counted = untidy(spark, [prose("long", 100_000), "a\xa0b\x0bc"])
     curriculum = Curriculum.in_turn(docs, WEIGHT_SCHEDULES)
     plan = plan_mix(docs, curriculum)
     assert_meets_targets(plan, [(doc_id, text, None) for doc_id, text in counted.items()])

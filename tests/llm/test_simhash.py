@@ -67,7 +67,7 @@ def test_chains_of_edits_and_odd_texts(spark):
     for step in range(25):
         words[step * 13] = f"edit{step}"
         chain.append(" ".join(words))
-    odd = ["One", "ONE", "É b", "é b", "a b c\x0bd\x0ce\x1cf", "a a a a a b", prose("long", 60_000), "😀 \0"]
+    odd = ["One", "ONE", "É b", "é b", "a\xa0b c\x0bd\x0ce\x1cf", "a a a a a b", prose("long", 60_000), "😀 \0"]
     docs, counted = untidy(spark, [*chain, *odd, *[chain[0].upper()] * 20])
     assert_rows(near_duplicate_components(docs), brute_force(counted))
 
