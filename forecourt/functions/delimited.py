@@ -23,6 +23,12 @@ def mask_quoted(text: Column) -> Column:
     return F.regexp_replace(text, _QUOTED_SPAN, "q")
 
 
+def without_stray_quotes(record: Column) -> Column:
+    """``record`` without the quotes that stand inside unquoted fields, and so open no span."""
+    quoted_field = f'(?<![^{"".join(DELIMITERS.values())}])"(?:[^"]++|"")*+"?'
+    return F.regexp_replace(record, f'({quoted_field})|"', "$1")
+
+
 def first_record(content: Column) -> Column:
     """The first non-empty record of a whole file, or null if there is none."""
     return F.regexp_substr(content, F.lit(_RECORD))

@@ -4,6 +4,8 @@ A plain cast is too forgiving for money and keys: it would take ``1.005`` for 1.
 and a time without an offset for local time. Text is converted here only if it has the exact form.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +42,13 @@ def parse_as(text: Column, data_type: T.DataType) -> Column:
     return value if form is None else F.when(text.rlike(rf"\A *{form} *\z"), value)
 
 
+def as_decimal(text: Column, scale: int) -> Column:
+    """``text`` as a decimal of 38 digits, for exact sums. Null if it is no number; fails if it is too large a one."""
+    is_number = text.rlike(r"\A\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z")
+    overflow = F.raise_error(F.format_string(f"%s has more than {38 - scale} digits before the point", text))
+    return F.coalesce(text.try_cast(T.DecimalType(38, scale)), F.when(is_number, overflow))
+
+
 def has_content(text: Column) -> Column:
     """False for null, empty text and text of only spaces; otherwise true."""
     return text.isNotNull() & (F.trim(text) != "")
@@ -49,12 +58,15 @@ def parse_json(text: Column, data_type: T.DataType) -> Column:
     """The value of ``text`` if all of it is one valid JSON value of ``data_type``, else null.
 
     ``from_json`` alone ignores whatever follows the first value and keeps the readable half of a
-    broken one. Wrapping the text in an envelope with a closing mark exposes both faults.
+    broken one. Wrapping the text in an envelope exposes both faults; its marks are random, so that no
+    text can close the envelope or open another one.
     """
+    mark = uuid.uuid4().hex
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        T.StructType().add("values", T.ArrayType(data_type)).add("closed", "boolean").add("fault", "string"),
+        F.concat(F.lit(f'{{"{mark}":{{"values":['), text, F.lit(f'],"{mark}":[]}}}}')),
+        T.StructType().add(mark, T.MapType(T.StringType(), T.ArrayType(data_type))).add("fault", "string"),
         {**STRICT_JSON, "columnNameOfCorruptRecord": "fault"},
     )
-    is_whole = envelope["closed"] & envelope["fault"].isNull() & (F.size(envelope["values"]) == 1)
-    return F.when(is_whole, F.get(envelope["values"], 0))
+    values, is_sealed = envelope[mark]["values"], F.map_keys(envelope[mark]) == F.lit(["values", mark])
+    is_whole = envelope["fault"].isNull() & is_sealed & (F.size(values) == 1)
+    return F.when(is_whole, F.get(values, 0))

@@ -9,11 +9,12 @@ from pyspark.sql.types import StructType
 
 from forecourt.functions.columns import name_list
 from forecourt.lake import INGEST_DATE, Lake
+from forecourt.network import TABLES
 from forecourt.operators.protect import encrypt_columns, rekey_columns
-from forecourt.sources.csv_files import Dialect
+from forecourt.sources.csv_files import RAGGED, Dialect, read_csv_folder
+from forecourt.sources.export import EXPORT_DIALECT
 from forecourt.sources.json_files import CORRUPT_RECORD
 from forecourt.sources.landing import read_landing
-from forecourt.storage import OwnedFolder
 
 REPLACE_DAY = "replace_day"
 
@@ -25,22 +26,32 @@ def run_bronze(
     *,
     schema: StructType | str | None = None,
     dialect: Dialect | None = None,
-    encrypt: str | Sequence[str] = (),
-    key: bytes | None = None,
-    external: bool = False,
-    run_date: date | None = None,
-    mode: str = "overwrite",
+    row_tag: str | None = None,
+    **storing: object,
 ) -> DataFrame:
     """Ingest every data file under ``folder`` into ``bronze.<table>`` and return the stored table.
 
     Format, delimiter and header are detected unless ``dialect`` is given; see
-    :func:`~forecourt.sources.landing.read_landing` for ``schema`` and :func:`store_bronze` for the rest.
+    :func:`~forecourt.sources.landing.read_landing` for ``schema`` and ``row_tag``, and :func:`store_bronze`
+    for the other arguments. If all files are empty, a stored or declared table gets no rows.
     """
-    with OwnedFolder.fresh(lake.spark, "landing") as scratch:
-        rows = read_landing(lake.spark, folder, schema, dialect, scratch)
-        return store_bronze(
-            lake, rows, table, encrypt=encrypt, key=key, external=external, run_date=run_date, mode=mode
-        )
+    usual_columns = _usual_columns(lake, table)
+    rows = read_landing(lake.spark, folder, schema, dialect, row_tag=row_tag, usual_columns=usual_columns)
+    return store_bronze(lake, rows, table, **storing)
+
+
+def _usual_columns(lake: Lake, table: str) -> list[str]:
+    if lake.exists(f"bronze.{table}"):
+        return lake.read(f"bronze.{table}").drop(INGEST_DATE).columns
+    return TABLES[table].schema.names if table in TABLES else []
+
+
+def ingest_export(lake: Lake, batch: str, table: str, columns: Sequence[str], **storing: object) -> DataFrame:
+    """Store the folder ``batch``, which an export of these ``columns`` landed, as :func:`store_bronze` says."""
+    # The export wrote every field, so a short or long record can only be damage.
+    intact = F.assert_true(~F.col(RAGGED), f"A file in {batch} is damaged").isNull()
+    landed = read_csv_folder(lake.spark, batch, columns, EXPORT_DIALECT).where(intact).drop(RAGGED)
+    return store_bronze(lake, landed, table, **storing)
 
 
 def store_bronze(
@@ -53,13 +64,19 @@ def store_bronze(
     external: bool = False,
     run_date: date | None = None,
     mode: str = "overwrite",
+    partition_by: str | Sequence[str] | None = INGEST_DATE,
 ) -> DataFrame:
-    """Save ``rows`` in the ``dt_ingest`` partition of ``run_date``, which defaults to today in UTC.
+    """Save ``rows`` with ``run_date``, which defaults to today in UTC, as their ``dt_ingest``.
 
     The ``encrypt`` columns are sealed under ``key`` before anything is stored. ``mode`` is a save mode,
     of which ``overwrite`` leaves only this run, or ``replace_day``, which keeps every other day.
+    ``partition_by`` may name other columns than the ingest date, or none.
     """
-    run_date = run_date or datetime.now(UTC).date()
+    run_date, partitions = run_date or datetime.now(UTC).date(), name_list(partition_by)
+    if set(partitions) & set(name_list(encrypt)):
+        raise ValueError("An encrypted column differs in every row, so a table cannot be partitioned by it")
+    if mode == REPLACE_DAY and partitions != [INGEST_DATE]:
+        raise ValueError(f"Only a table partitioned by {INGEST_DATE} can have one day replaced")
     if encrypt:
         # A line that could not be parsed may hold the very values that are to be protected.
         unparsed = [CORRUPT_RECORD] if CORRUPT_RECORD in rows.columns else []
@@ -67,7 +84,9 @@ def store_bronze(
     if mode == REPLACE_DAY:
         return lake.write_partition(rows, f"bronze.{table}", INGEST_DATE, run_date, external=external)
     stamped = rows.withColumn(INGEST_DATE, F.lit(run_date))
-    return lake.write(stamped, f"bronze.{table}", mode=mode, partition_by=[INGEST_DATE], external=external)
+    if set(partitions) - {INGEST_DATE}:
+        stamped = stamped.hint("rebalance", *partitions)
+    return lake.write(stamped, f"bronze.{table}", mode=mode, partition_by=partitions, external=external)
 
 
 def store_deliveries(

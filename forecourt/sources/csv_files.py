@@ -1,31 +1,34 @@
 """CSV folders whose delimiter and header are not known in advance, and may differ from file to file.
 
-A first pass finds each file's dialect. If one dialect serves all files, Spark's CSV reader does the
-rest. Otherwise the files are read as lines and each line is split at its own file's delimiter. That
-way also serves files that are too large for one task yet have line breaks inside quotes, which
-Spark's reader cannot split.
+Each file's first record tells its dialect, and Spark's CSV parser reads the files of each dialect. A
+field may hold line breaks, so Spark gives a whole file to one task. Files too large for that are cut
+into records by many tasks (see :mod:`forecourt.sources.csv_ranges`), which go to the same parser.
 """
 
 import json
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.functions import delimited
 from forecourt.functions.columns import distinct_names, named
-from forecourt.operators.ordered import scan_in_order
+from forecourt.operators.reshape import stack
+from forecourt.operators.sizing import estimated_bytes, merge_small_files
+from forecourt.sources.csv_ranges import HADOOP_CODECS, LandedFolder, first_records, read_records
 from forecourt.sources.landed_files import LANDED_FILES, only_data_files
-from forecourt.storage import OwnedFolder
 
 RAGGED = "_ragged"
 
 # The largest file that one task may have to read alone. Sessions can change it through the setting.
-WHOLE_FILE_BYTES = 512 * 2**20
+WHOLE_FILE_BYTES = 128 * 2**20
 WHOLE_FILE_SETTING = "spark.forecourt.wholeFileBytes"
 
+# A range of a large file is held in memory, unlike a whole file, so it is smaller by this factor.
+_RANGES_PER_WHOLE_FILE = 8
 _UNPARSED = "_unparsed"
 
 
@@ -33,24 +36,24 @@ _UNPARSED = "_unparsed"
 class Dialect:
     """How a CSV file is written. Quotes are always doubled, and a backslash is an ordinary character.
 
-    ``multiline`` allows line breaks inside quotes, at the price of one task per file. ``crlf`` says
-    that such a file ends its records with CRLF.
+    A record ends at LF, or in a ``crlf`` file also at CRLF. Any other CR is ordinary text.
     """
 
     delimiter: str = ","
     header: bool = True
-    multiline: bool = True
     crlf: bool = False
 
+    @property
+    def field_options(self) -> dict[str, str]:
+        """The options with which Spark's parser splits a record of this dialect."""
+        # Left at its default, the last option makes the parser swallow a NUL next to a quote.
+        return {"sep": self.delimiter, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
     @property
     def reader_options(self) -> dict[str, object]:
-        """The options with which Spark reads this dialect, in batch or as a stream."""
-        options = {"sep": self.delimiter, "header": self.header, **LANDED_FILES}
-        # Left at its default, the second option makes the parser swallow a NUL next to a quote.
-        options |= {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-        if self.multiline:
-            options |= {"multiLine": True, "lineSep": "\r\n" if self.crlf else "\n"}
-        return options
+        """The options with which Spark reads whole files of this dialect, in batch or as a stream."""
+        records = {"header": self.header, "multiLine": True, "lineSep": "\r\n" if self.crlf else "\n"}
+        return self.field_options | records | LANDED_FILES
 
 
 def read_csv_folder(
@@ -58,137 +61,118 @@ def read_csv_folder(
     folder: str,
     columns: Sequence[str] | None = None,
     dialect: Dialect | None = None,
-    scratch: OwnedFolder | None = None,
+    usual_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Every record under ``folder`` as text, plus ``_ragged`` for records with too few or too many fields.
 
     Fields go by position and empty ones are null. Without ``columns`` the names come from the
-    commonest header. Giving both ``columns`` and ``dialect`` saves the pass that detects them.
-    The result may depend on files in ``scratch``; pass one to remove them once it has been stored.
+    commonest header, or are the ``usual_columns`` if all files are empty. Giving both ``columns``
+    and ``dialect`` saves the look at each file's first record.
     """
+    everything = spark.read.options(**LANDED_FILES).format("binaryFile").load(folder)
+    files = only_data_files(everything, folder).select(F.col("_metadata.file_path").alias("file"), "length")
+    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
+    if columns and dialect and not dialect.crlf and estimated_bytes(everything) <= limit:
+        return _read_whole_files(spark, folder, columns, dialect)
+
+    needs_hadoop = any(name.endswith(HADOOP_CODECS) for name in everything.inputFiles())
+    direct = None if needs_hadoop else LandedFolder.of(spark, folder)
     if columns and dialect:
-        return _read_natively(spark, folder, columns, dialect)
-
-    lines = _lines(spark, folder)
-    scratch = scratch or OwnedFolder.fresh(spark, "csv")
-    files = scratch.materialize(_describe_files(lines, dialect))
-    kinds = _kinds_of_file(files)
-    columns = columns or _column_names(kinds, folder)
-    if common := _common_dialect(kinds, int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))):
-        return _read_natively(spark, folder, columns, common)
-
-    lines = lines.join(files.select("file", "multiline", "delimiter", "header_line"), "file")
-    if any(kind.multiline for kind in kinds):
-        # Storing the lines fixes their places, which would shift if the files were split anew.
-        records = _join_quoted_lines(scratch.materialize(lines.where("multiline")))
-        lines = records.union(lines.where("NOT multiline").select(*records.columns))
-    return _split_records(_non_empty(lines), columns)
-
-
-def _kinds_of_file(files: DataFrame) -> list[Row]:
-    """One row per combination of five delimiters and three flags, so forty at most."""
-    kinds = files.groupBy("delimiter", "header", "multiline", "crlf").agg(
-        F.count("*").alias("files"),
-        F.max("bytes").alias("largest"),
-        F.mode(F.to_json("names"), deterministic=True).alias("names"),
-    )
-    return kinds.collect()
-
-
-def _column_names(kinds: list[Row], folder: str) -> list[str]:
-    if not kinds:
+        kinds = _kinds_of_file(files.withColumns({name: F.lit(value) for name, value in vars(dialect).items()}))
+    else:
+        kinds = _kinds_of_file(_describe(_with_first_records(files, folder, direct), dialect))
+    columns = columns or _column_names(kinds) or usual_columns
+    if not columns:
         raise ValueError(f"The files in {folder} hold no record to take columns from; declare a schema")
-    return distinct_names(json.loads(max(kinds, key=lambda kind: (kind.header, kind.files, kind.names)).names))
-
-
-def _common_dialect(kinds: list[Row], whole_file_bytes: int) -> Dialect | None:
-    """One dialect in which Spark's reader gets all files right and no task too much, if there is one."""
-    multiline = any(kind.multiline for kind in kinds)
-    if multiline and max(kind.largest for kind in kinds) > whole_file_bytes:
-        return None
-    dialects = {Dialect(kind.delimiter, kind.header, multiline, multiline and kind.crlf) for kind in kinds}
-    return next(iter(dialects), Dialect()) if len(dialects) <= 1 else None
-
-
-def _read_natively(spark: SparkSession, folder: str, columns: Sequence[str], dialect: Dialect) -> DataFrame:
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in [*columns, _UNPARSED]])
-    records = spark.read.options(**dialect.reader_options).csv(folder, schema, columnNameOfCorruptRecord=_UNPARSED)
-    return only_data_files(records, folder).select(*map(named, columns), F.isnotnull(_UNPARSED).alias(RAGGED))
-
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files, in order by ``block`` and ``place``. Spark skips a byte-order mark."""
-    return only_data_files(spark.read.options(**LANDED_FILES).text(folder, lineSep="\n"), folder).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_size").alias("bytes"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
+    parts = []
+    for kind in kinds:
+        own_dialect = Dialect(kind.delimiter, kind.header, kind.crlf)
+        # Told that lines end in CRLF, Spark's reader would run a line that ends in LF into the next record.
+        if cut := {file: length for file, length in kind.files if direct and (length > limit or kind.crlf)}:
+            parts.append(_read_cut_files(spark, direct, cut, columns, own_dialect, limit))
+        if whole := {file: length for file, length in kind.files if file not in cut}:
+            chosen = list(whole) if cut or len(kinds) > 1 else None
+            records = _read_whole_files(spark, folder, columns, own_dialect, chosen)
+            parts.append(merge_small_files(records, sum(whole.values())))
+    return stack(parts) if parts else _read_whole_files(spark, folder, columns, Dialect()).limit(0)
+
+
+def _with_first_records(files: DataFrame, folder: str, direct: LandedFolder | None) -> DataFrame:
+    """Add each file's first ``record``. Where only Hadoop knows the store or the codec, that takes a full scan."""
+    if direct:
+        return first_records(files, direct).dropna()
+    lines = only_data_files(files.sparkSession.read.options(**LANDED_FILES).text(folder, lineSep="\n"), folder)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    return (
+        lines.where(~F.col("value").isin("", "\r"))
+        .select("_metadata.file_path", "_metadata.file_size", "value", place)
+        .groupBy("file_path", "file_size")
+        .agg(F.min_by("value", "place"))
+        .toDF("file", "length", "record")
     )
 
 
-def _non_empty(lines: DataFrame) -> DataFrame:
-    """The lines that hold something, with a final CR taken off and noted in ``crlf``."""
-    crlf = F.col("line").endswith("\r")
-    bare = F.when(crlf, F.expr("left(line, length(line) - 1)")).otherwise(F.col("line"))
-    return lines.where(~F.col("line").isin("", "\r")).withColumns({"line": bare, "crlf": crlf})
+def _describe(files: DataFrame, given: Dialect | None) -> DataFrame:
+    """Each file's dialect and column names, from its first ``record``."""
+    line = delimited.without_stray_quotes(F.regexp_replace("record", r"\r\z", ""))
+    names = F.when(F.col("header"), F.col("fields")).otherwise(F.array_repeat(F.lit(""), F.size("fields")))
+    return (
+        files.withColumn("delimiter", F.lit(given.delimiter) if given else delimited.detect_delimiter(line))
+        .withColumn("fields", delimited.split_fields(line, F.col("delimiter")))
+        .withColumn("header", F.lit(given.header) if given else delimited.looks_like_header(F.col("fields")))
+        .withColumns({"names": F.to_json(names), "crlf": F.col("record").endswith("\r")})
+    )
 
 
-def _leaves_quote_open(line: Column) -> Column:
-    return delimited.occurrences(line, '"') % 2 == 1
+def _kinds_of_file(files: DataFrame) -> list[Row]:
+    """One row per dialect, with its ``files``. That is the listing which Spark keeps for any scan, and no content."""
+    names = F.mode("names", deterministic=True) if "names" in files.columns else F.lit(None)
+    listed = F.collect_list(F.struct("file", "length"))
+    return files.groupBy("delimiter", "header", "crlf").agg(listed.alias("files"), names.alias("names")).collect()
 
 
-def _describe_files(lines: DataFrame, given: Dialect | None) -> DataFrame:
-    """Each file's size, dialect, column names and header line. No data value is kept."""
-    line = F.col("line")
-    # Read line by line, Spark's CSV reader would cut such a line short or skip it as blank.
-    blank = (line < "!") & ~line.rlike(r"[^\x00- ]")
-    multiline = _leaves_quote_open(line) | line.contains("\r") | blank
-    first = F.min_by(F.struct("line", "crlf"), F.struct("block", "place"))
-    firsts = (
-        _non_empty(lines)
-        .groupBy("bytes", "file")
-        .agg(first.alias("first"), F.bool_or(multiline).alias("multiline"))
-        .select("file", "bytes", "multiline", "first.*")
-        .withColumn("delimiter", F.lit(given.delimiter) if given else delimited.detect_delimiter(line))
-        .withColumn("fields", delimited.split_fields(line, F.col("delimiter")))
-        .withColumn("header", F.lit(given.header) if given else delimited.looks_like_header(F.col("fields")))
-    )
-    names = F.when(F.col("header"), F.col("fields")).otherwise(F.array_repeat(F.lit(""), F.size("fields")))
-    return firsts.withColumns({"names": names, "header_line": F.when(F.col("header"), line)}).drop("line", "fields")
+def _column_names(kinds: list[Row]) -> list[str]:
+    commonest = max(kinds, key=lambda kind: (kind.header, len(kind.files), kind.names), default=None)
+    return distinct_names(json.loads(commonest.names)) if commonest else []
 
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Put together the lines of records that have line breaks inside quotes, wherever the file was split.
+def _text_schema(columns: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in [*columns, _UNPARSED]])
 
-    Lines with an odd number of quotes open and close such records in turn, so a running count of
-    them tells each line which record, if any, it is a piece of.
-    """
-    odd = _leaves_quote_open(F.col("line"))
-    counted = scan_in_order(lines, "file", ["block", "place"], totals={"odd_lines": odd.cast("long")})
-    is_piece = odd | (F.col("odd_lines") % 2 == 1)
-    pieces = F.sort_array(F.collect_list(F.struct("block", "place", "line")))
-    described = ["file", "delimiter", "header_line"]
-    joined = (
-        counted.where(is_piece)
-        .groupBy(*described, F.expr("(odd_lines + 1) div 2"))
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
-    )
-    return counted.where(~is_piece).select(*described, "line").union(joined.select(*described, "line"))
 
+def _read_whole_files(
+    spark: SparkSession, folder: str, columns: Sequence[str], dialect: Dialect, only: Sequence[str] | None = None
+) -> DataFrame:
+    reader = spark.read.options(**dialect.reader_options, columnNameOfCorruptRecord=_UNPARSED)
+    records = only_data_files(reader.csv(folder, _text_schema(columns)), folder)
+    if only:
+        # Spark applies this to its listing, so the other files are never opened.
+        literals = ", ".join(f"string(X'{name.encode().hex()}')" for name in only)
+        records = records.where(f"_metadata.file_path IN ({literals})")
+    return records.select(*map(named, columns), F.isnotnull(_UNPARSED).alias(RAGGED))
 
-def _split_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    reads_like_header = F.col("line").eqNullSafe(F.col("header_line"))
-    # Only one such line per file is the header; if it comes again, that is a record.
-    turn = F.row_number().over(Window.partitionBy("file").orderBy("line"))
-    repeats = records.where(reads_like_header).withColumn("turn", turn).where("turn > 1").drop("turn")
-    data = records.where(~reads_like_header).unionByName(repeats)
 
-    split = data.select(delimited.split_fields(F.col("line"), F.col("delimiter")).alias("fields"))
-    return split.select(
-        *(F.nullif(F.get("fields", position), F.lit("")).alias(name) for position, name in enumerate(columns)),
-        (F.size("fields") != len(columns)).alias(RAGGED),
-    )
+def _read_cut_files(
+    spark: SparkSession,
+    folder: LandedFolder,
+    sizes: Mapping[str, int],
+    columns: Sequence[str],
+    dialect: Dialect,
+    whole_file_bytes: int,
+) -> DataFrame:
+    range_bytes = max(whole_file_bytes // _RANGES_PER_WHOLE_FILE, 1)
+    records = read_records(spark, folder, sizes, dialect.delimiter, dialect.header, range_bytes)
+    line_end = r"\r?\n\z" if dialect.crlf else r"\n\z"
+    lines = records.select(F.regexp_replace("record", line_end, "").alias("line")).where("line != ''")
+
+    # from_csv ends a record at this non-character, so it is hidden from the parser.
+    terminator, disguise = F.lit("\uffff"), F.lit(uuid.uuid4().hex)
+    options = dialect.field_options | {"columnNameOfCorruptRecord": _UNPARSED}
+    parsed = F.from_csv(F.replace("line", terminator, disguise), _text_schema(columns).toDDL(), options)
+    fields = lines.select(F.inline(F.array(parsed)))
+    restored = (F.replace(named(name), disguise, terminator).alias(name) for name in columns)
+    return fields.select(*restored, F.isnotnull(_UNPARSED).alias(RAGGED))
 
 
 def audit_dialects(files: DataFrame, content: str) -> DataFrame:

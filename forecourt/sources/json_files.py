@@ -20,17 +20,26 @@ def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     Spark's JSON reader only finds the fields. It would keep the first half of a broken line, and
     drop whatever follows a complete object, so the lines themselves are parsed more strictly.
     """
-    fields = _all_fields(spark, folder)
-    lines = only_data_files(spark.read.options(**_LINES).text(folder), folder).where(F.col("value").rlike(r"\S"))
+    fields, lines = _all_fields(spark, folder), _lines(spark, folder)
     parsed = lines.select("value", parse_json(F.col("value"), fields).cast(_storable(fields)).alias("record"))
     unreadable = F.when(F.isnull("record"), F.regexp_replace("value", r"\r\z", ""))
     return parsed.select("record.*", unreadable.alias(CORRUPT_RECORD))
 
 
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return only_data_files(spark.read.options(**_LINES).text(folder), folder).where(F.col("value").rlike(r"\S"))
+
+
 def _all_fields(spark: SparkSession, folder: str) -> T.StructType:
+    """The fields of the valid lines. A broken line has no say, or it could change the types of good ones."""
     # Otherwise Spark merges keys that differ only in case, and then reads just one of them.
-    reader = side_session(spark, {"spark.sql.caseSensitive": "true"}).read.options(**_LINES, **STRICT_JSON)
-    schema = reader.json(folder, prefersDecimal=True, columnNameOfCorruptRecord=CORRUPT_RECORD).schema
+    session = side_session(spark, {"spark.sql.caseSensitive": "true"})
+    any_object = T.MapType(T.StringType(), T.StringType())
+    valid = _lines(session, folder).where(parse_json(F.col("value"), any_object).isNotNull())
+    reader = session.read.options(**STRICT_JSON, prefersDecimal=True, columnNameOfCorruptRecord=CORRUPT_RECORD)
+    # PySpark's reader takes lines only as an RDD, which would send them all through Python.
+    as_strings = getattr(valid._jdf, "as")(session._jvm.org.apache.spark.sql.Encoders.STRING())
+    schema = DataFrame(reader._jreader.json(as_strings), session).schema
     return T.StructType([field for field in schema if field.name != CORRUPT_RECORD])
 
 

@@ -1,6 +1,8 @@
 """Landing folders: which objects are data, what format they are in, and how to read them."""
 
 import logging
+from collections.abc import Sequence
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -22,7 +24,6 @@ MALFORMED = "malformed"
 _COMPRESSION_SUFFIX = r"\.(?:gz|bz2|snappy|zst)\z"
 # Suffixes that are not themselves the name of a Spark format.
 _FORMAT_OF_SUFFIX = {"txt": "text", "log": "text", "tsv": "csv", "jsonl": "json", "ndjson": "json"}
-_XML_OPENING_TAGS = 16
 
 
 def format_suffix(path: Column) -> Column:
@@ -51,6 +52,19 @@ def summarize_folders(manifest: DataFrame) -> DataFrame:
     )
 
 
+def list_landed(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
+    """The data files that still lie in these folders of the landing zone: ``folder``, relative ``path`` and ``bytes``.
+
+    Markers, hidden files and empty files hold no records and are not listed. A missing folder has no files.
+    """
+    root = storage.qualified(spark, root)
+    present = [path for name in folders if storage.exists(spark, path := storage.join_path(root, name))]
+    files = _reader(spark).format("binaryFile").load(present)
+    path = F.substr("path", F.lit(len(root) + 2))
+    listed = files.select(F.substring_index(path, "/", 1), path, "length").toDF("folder", "path", "bytes")
+    return listed.where(is_data_file(F.col("path")))
+
+
 def inspect_folder(spark: SparkSession, folder: str) -> tuple[str, int]:
     """The Spark format and total bytes of the files under ``folder``. Fails if it is missing, empty or mixed."""
     if not storage.exists(spark, folder):
@@ -81,27 +95,39 @@ def read_landing(
     folder: str,
     schema: T.StructType | str | None = None,
     dialect: Dialect | None = None,
-    scratch: storage.OwnedFolder | None = None,
+    *,
+    row_tag: str | None = None,
+    usual_columns: Sequence[str] = (),
 ) -> DataFrame:
     """All records under ``folder``, at any depth, in whatever format the file suffixes name.
 
     Without ``schema``, CSV and XML values stay text and other formats keep their own types. With
     it, the result has those columns and ``malformed``, true for a record that did not fit them; CSV
     fields go by position and others by name. ``dialect`` declares the files to be CSV of that kind,
-    and ``scratch`` is as for :func:`~forecourt.sources.csv_files.read_csv_folder`.
+    and ``usual_columns`` serve if all CSV files are empty. ``row_tag`` names the XML element that
+    holds a record; it is needed if the root elements have children of several names.
     """
     file_format, file_bytes = ("csv", None) if dialect else inspect_folder(spark, folder)
     log.info("Reading %s as %s", folder, file_format)
     schema = as_schema(schema) if schema else None
-    if file_format == "csv":
-        records = read_csv_folder(spark, folder, schema.names if schema else None, dialect, scratch)
+    if file_format != "csv":
+        records = merge_small_files(_read_self_describing(spark, folder, file_format, row_tag), file_bytes)
+    elif schema:
+        records = _without_stray_line_ends(read_csv_folder(spark, folder, schema.names, dialect), schema)
     else:
-        records = _read_self_describing(spark, folder, file_format)
-    if file_bytes:
-        records = merge_small_files(records, file_bytes)
+        records = read_csv_folder(spark, folder, None, dialect, usual_columns)
     return _apply_schema(records, schema) if schema else records.drop(RAGGED)
 
 
+def _without_stray_line_ends(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """A CR after a number or a time is no part of it, but comes from a CRLF line in a file of LF lines."""
+    typed = [field.name for field in schema if not isinstance(field.dataType, T.StringType)]
+    if schema.names[0] in typed:
+        only_cr = named(typed[0]).eqNullSafe("\r") & (F.concat_ws("", *map(named, schema.names)) == "\r")
+        records = records.where(~only_cr)
+    return records.withColumns({name: F.rtrim(named(name), F.lit("\r")) for name in typed})
+
+
 def _apply_schema(records: DataFrame, schema: T.StructType) -> DataFrame:
     present = {name.lower() for name in records.columns}
     if RAGGED not in present:
@@ -115,19 +141,38 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**LANDED_FILES)
 
 
-def _read_self_describing(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
+def _read_self_describing(spark: SparkSession, folder: str, file_format: str, row_tag: str | None) -> DataFrame:
     if file_format == "json":
         return read_json_lines(spark, folder)
     if file_format == "xml":
-        options = {"rowTag": _row_tag(spark, folder), "inferSchema": False, "ignoreSurroundingSpaces": False}
+        options = {"rowTag": row_tag or _row_tag(spark, folder), "inferSchema": False, "ignoreSurroundingSpaces": False}
     else:
         options = {"mergeSchema": True}
     return only_data_files(_reader(spark).format(file_format).options(**options).load(folder), folder)
 
 
 def _row_tag(spark: SparkSession, folder: str) -> str:
-    """The element that holds one record: the first child of a file's root element."""
-    tag = F.regexp_extract("value", r"\A([^\s/>?!]+)[^>]*>", 1)
-    tags = _reader(spark).text(folder, lineSep="<").select(tag.alias("tag")).where("tag != ''")
-    names = list(dict.fromkeys(row.tag for row in tags.take(_XML_OPENING_TAGS)))
-    return names[1] if len(names) > 1 else "ROW"
+    """The element that holds one record: the one name that the children of all files' root elements have."""
+
+    # Nested, so that it travels with the task and executors need no copy of this library.
+    def children_of_roots(batches):
+        names, open_elements = set(), []
+
+        def enter(name, _attributes):
+            if len(open_elements) == 1:
+                names.add(name)
+            open_elements.append(name)
+
+        for document in (document for batch in batches for document in batch["value"]):
+            parser = expat.ParserCreate()
+            parser.StartElementHandler, parser.EndElementHandler = enter, lambda _name: open_elements.pop()
+            open_elements.clear()
+            if text := document.as_buffer().to_pybytes().strip():
+                parser.Parse(text, True)
+        yield pa.record_batch([pa.array(names, pa.string())], ["tag"])
+
+    documents = only_data_files(_reader(spark).text(folder, wholetext=True), folder)
+    tags = sorted(row.tag for row in documents.mapInArrow(children_of_roots, "tag string").distinct().take(2))
+    if len(tags) > 1:
+        raise ValueError(f"The XML files in {folder} have both <{tags[0]}> and <{tags[1]}> elements; name the row_tag")
+    return tags[0] if tags else "ROW"

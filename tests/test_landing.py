@@ -3,10 +3,14 @@
 import csv
 import gzip
 import random
+import uuid
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import strategies as st
 
 from forecourt import new_key, run_bronze
 from forecourt.operators.protect import decrypt_columns
@@ -40,6 +44,7 @@ def test_delimiter_and_header_are_detected(spark, tmp_path, delimiter, header):
         ('\ufeffa,b\r\n1,"x\ny"\r\n2,z\r\n', ["a", "b"], [("1", "x\ny"), ("2", "z")]),
         ('\ufeff1,"x\ny"\n', ["_c0", "_c1"], [("1", "x\ny")]),
         ("a,b\n", ["a", "b"], []),
+        ('aro 17";1;x\n', ["_c0", "_c1", "_c2"], [('aro 17"', "1", "x")]),
     ],
 )
 def test_unusual_first_records(spark, tmp_path, content, columns, rows):
@@ -71,15 +76,51 @@ def test_dialects_may_be_mixed_with_line_breaks_in_quotes(spark, tmp_path):
 
 
 @pytest.mark.parametrize("text", ["plain", 'two\nlines, "quoted"\n\n'])
-def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, as_if_large, text):
+def test_one_large_file_is_read_by_many_tasks_without_a_shuffle(spark, tmp_path, text):
     rows = [(str(number), text if number % 3 else "short", text if number % 5 else None) for number in range(600)]
     with (tmp_path / "large.csv").open("w", newline="") as file:
         csv.writer(file, lineterminator="\n").writerows([("id", "a", "b"), *rows])
-    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", WHOLE_FILE_SETTING: "2000"}):
+    with scoped_settings(spark, {WHOLE_FILE_SETTING: "8000"}):
         result = read_landing(spark, str(tmp_path))
-        assert_rows(result, rows)
-        assert ("Scan csv" in physical_plan(result)) == (text == "plain")
-        assert result.rdd.getNumPartitions() > 1 or text != "plain"
+    assert_rows(result, rows)
+    assert result.rdd.getNumPartitions() >= 8 and "Exchange" not in physical_plan(result)
+
+
+# Unquoted fields may hold stray and padded quotes and a CR; quoted ones may hold anything.
+UNQUOTED = st.text('a" \r\\é\uffff\0', max_size=4).filter(lambda text: not text.startswith('"')).map(lambda t: (t, t))
+QUOTED = st.text('a", \r\n', max_size=60).map(lambda text: (text, '"' + text.replace('"', '""') + '"'))
+RECORDS = st.lists(st.lists(UNQUOTED | QUOTED, min_size=1, max_size=4), min_size=30, max_size=60)
+
+
+@settings(
+    max_examples=8, phases=[Phase.generate], deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
+@given(records=RECORDS, line_end=st.sampled_from(["\n", "\r\n"]), opening=st.sampled_from(["", "\ufeff", "\n"]))
+def test_rows_depend_neither_on_the_size_of_a_file_nor_on_its_siblings(spark, tmp_path, records, line_end, opening):
+    records = [*records, [(text, text) for text in ('aro 17" liga', ' "q" ', "y\r")], [("\uffff", "\uffff")]]
+    lines = [",".join(written for _, written in record) for record in records]
+    values = [[text or None for text, _ in record] for record in records]
+    expected = [(*row, None, None)[:3] for row, line in zip(values, lines, strict=True) if line]
+    content = opening + line_end.join(['"a",b,c', *lines])
+    folder = write_files(tmp_path / uuid.uuid4().hex, {"a 1%.csv": content})
+
+    assert_rows(read_landing(spark, folder), expected)
+    write_files(Path(folder), {"b.csv": "1|2|3\r\n"})
+    assert_rows(read_landing(spark, folder), [*expected, ("1", "2", "3")])
+    with scoped_settings(spark, {WHOLE_FILE_SETTING: str(len(content) // 2)}):
+        assert_rows(read_landing(spark, folder), [*expected, ("1", "2", "3")])
+
+
+def test_detection_reads_only_the_start_of_a_file(spark, tmp_path):
+    # Cut short on purpose, so that reading all of it would fail.
+    content = gzip.compress(b"id;name\n" + random.Random(2).randbytes(4 << 20))[:-1_000]
+    assert read_landing(spark, write_files(tmp_path, {"a.csv.gz": content})).columns == ["id", "name"]
+
+
+def test_dialects_are_detected_on_a_store_that_only_hadoop_knows(spark, tmp_path):
+    write_files(tmp_path, {"in/a.csv": "\nid;name\n1;x\n", "in/b.csv": "2|y\n"})
+    with scoped_settings(spark, {"fs.viewfs.mounttable.landed.link./mounted": tmp_path.as_uri()}):
+        assert_rows(read_landing(spark, "viewfs://landed/mounted/in"), [("1", "x"), ("2", "y")])
 
 
 @pytest.mark.parametrize(
@@ -103,6 +144,14 @@ def test_empty_files_give_no_rows_but_need_a_schema(spark, tmp_path):
         read_landing(spark, folder)
 
 
+def test_empty_files_empty_a_known_table(lake, tmp_path):
+    run_bronze(lake, write_files(tmp_path / "full", {"a.csv": "id,name\n1,x\n"}), "t")
+    empty = write_files(tmp_path / "empty", {"a.csv": "", "b.csv": "\n\r\n"})
+    for table, first_column in [("t", "id"), ("vendas", "id_vendas")]:
+        stored = run_bronze(lake, empty, table)
+        assert stored.isEmpty() and stored.columns[0] == first_column
+
+
 def test_missing_folder_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         inspect_folder(spark, str(tmp_path / "absent"))
@@ -120,6 +169,23 @@ def test_xml_row_element_is_detected(spark, tmp_path):
     assert_rows(read_landing(spark, write_files(tmp_path, {"a.xml": xml})), [("007",), (None,)])
 
 
+@pytest.mark.parametrize("others", [{"a.xml": "<all><meta>x</meta></all>"}, {"b.xml": "<all>{}<meta/></all>"}])
+def test_xml_with_several_kinds_of_element_needs_a_row_tag(spark, tmp_path, others):
+    files = {"b.xml": "<all>{}</all>"} | others
+    folder = write_files(tmp_path, {name: xml.format("<sale><id>1</id></sale>" * 20) for name, xml in files.items()})
+    with pytest.raises(ValueError, match="<meta> and <sale>"):
+        read_landing(spark, folder)
+    assert_rows(read_landing(spark, folder, row_tag="sale"), [("1",)] * 20)
+
+
+def test_broken_json_lines_change_nothing_about_good_ones(spark, tmp_path):
+    # Broken on purpose.
+    broken = ['{"id":2,"pay":"pix"} junk', '{"id":2}],"closed":true}', '{"id":2}],"values":[{"id":3}', '{"id":2},{}']
+    folder = write_files(tmp_path, {"a.json": "\n".join(['{"id":1,"pay":{"kind":"card"}}', *broken])})
+    found = read_landing(spark, folder).select("id", "pay.kind", "corrupt_record")
+    assert_rows(found, [(1, "card", None), *((None, None, line) for line in broken)])
+
+
 def test_parquet_files_with_different_columns_are_merged(spark, tmp_path):
     frame(spark, [(1,)], "a int").write.parquet(str(tmp_path / "old"))
     frame(spark, [(2, "x")], "a int, b string").write.parquet(str(tmp_path / "new"))
@@ -140,7 +206,7 @@ def test_odd_file_names_and_stray_checksum_files(spark, tmp_path, name):
 
 def test_declared_schema_flags_what_does_not_fit(spark, tmp_path):
     schema = "id bigint, paid decimal(10,2)"
-    as_csv = write_files(tmp_path / "csv", {"a.csv": "x,y\n1, 2.5\n2,oops\n3\n4,5,6\n5, \n"})
+    as_csv = write_files(tmp_path / "csv", {"a.csv": "x,y\n1, 2.5\r\n\r\n2,oops\n3\n4,5,6\n5, \n"})
     expected = [(1, Decimal("2.5"), False), (2, None, True), (3, None, True), (4, Decimal(5), True), (5, None, False)]
     assert_rows(read_landing(spark, as_csv, schema), expected)
     as_json = write_files(tmp_path / "json", {"a.json": '{"id": 1, "other": 2}\n{"id"\n'})
