@@ -1,23 +1,24 @@
 """The daily run: source tables to landed CSV, then bronze, silver and the gold sales summary."""
 
+import logging
 from collections.abc import Mapping
 from datetime import UTC, date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forecourt.functions.crypto import check_key
 from forecourt.lake import INGEST_DATE, Lake
 from forecourt.network import DAILY_TABLES, TABLES, TAX_ID
-from forecourt.plans.bronze import store_bronze
+from forecourt.plans.bronze import ingest_export
 from forecourt.plans.layers import publish, run_silver
 from forecourt.plans.marts import customer_sales_summary
 from forecourt.session import run_together
-from forecourt.sources.csv_files import RAGGED, read_csv_folder
 from forecourt.sources.documents import load_documents, read_documents
-from forecourt.sources.export import EXPORT_DIALECT, export_snapshot
-from forecourt.storage import OwnedFolder
+from forecourt.sources.export import export_snapshot, raw_folder
+from forecourt.storage import WrittenFiles, holds_data
+
+log = logging.getLogger(__name__)
 
 SUMMARY_TABLE = "analise_vendas_clientes"
 STAGES = ("bronze", "silver", "gold")
@@ -37,6 +38,7 @@ def run_daily(
     The run can be repeated after a failure at any point. It lands its batches under a name fixed by
     ``run_date``, ingests those batches only, and replaces every table. The batches are removed once
     gold is written. ``stop_after`` ends the run at one of :data:`STAGES` and leaves them in place.
+    What other runs left in these tables' landing folders is not removed, but reported as a warning.
     """
     check_key(key)
     if stop_after not in (None, *STAGES):
@@ -62,6 +64,9 @@ def run_daily(
     if stop_after != "gold":
         for batch in batches:
             batch.remove()
+        folders = [raw_folder(lake, table) for table in sources]
+        if leftovers := [folder for folder in folders if holds_data(lake.spark, folder)]:
+            log.warning("Unencrypted files of other runs remain in %s", ", ".join(leftovers))
     return summary
 
 
@@ -98,9 +103,6 @@ def publish_customer_summary(lake: Lake) -> DataFrame:
     return publish(lake, customer_sales_summary(customers, sales), SUMMARY_TABLE)
 
 
-def _ingest(lake: Lake, batch: OwnedFolder, table: str, columns: list[str], run_date: date, key: bytes) -> None:
-    # The export wrote every field, so a short or long record can only be damage.
-    intact = F.assert_true(~F.col(RAGGED), f"A file in {batch.path} is damaged").isNull()
-    landed = read_csv_folder(lake.spark, batch.path, columns, EXPORT_DIALECT).where(intact).drop(RAGGED)
+def _ingest(lake: Lake, batch: WrittenFiles, table: str, columns: list[str], run_date: date, key: bytes) -> None:
     sensitive = [column for column in columns if column.lower() == TAX_ID]
-    store_bronze(lake, landed, table, encrypt=sensitive, key=key, external=True, run_date=run_date)
+    ingest_export(lake, batch.path, table, columns, encrypt=sensitive, key=key, external=True, run_date=run_date)

@@ -11,7 +11,7 @@ from forecourt.functions.columns import named
 from forecourt.lake import Lake, checked_name
 from forecourt.operators.sizing import use_all_cores
 from forecourt.sources.csv_files import Dialect
-from forecourt.storage import OwnedFolder
+from forecourt.storage import WrittenFiles
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ def raw_folder(lake: Lake, table: str, *parts: str) -> str:
     return lake.folder("raw", checked_name(table), *parts)
 
 
-def export_snapshot(lake: Lake, df: DataFrame, table: str, stamp: datetime) -> OwnedFolder:
+def export_snapshot(lake: Lake, df: DataFrame, table: str, stamp: datetime) -> WrittenFiles:
     """Land all of ``df`` as the batch named after ``stamp``, replacing a batch of that name and no other.
 
     A ``stamp`` without a time zone is taken as UTC. If reading fails, nothing lands.
@@ -46,10 +46,10 @@ def export_snapshot(lake: Lake, df: DataFrame, table: str, stamp: datetime) -> O
     return _land(use_all_cores(df), raw_folder(lake, table, in_utc.strftime("%Y%m%dT%H%M%S")))
 
 
-def _land(df: DataFrame, path: str) -> OwnedFolder:
+def _land(df: DataFrame, path: str) -> WrittenFiles:
     log.info("Landing %s", path)
     # Unquoted, the null of a one-column table would be an empty line, which readers skip.
-    return OwnedFolder.written(df, path, "csv", quoteAll=len(df.columns) == 1, **_EXPORT_OPTIONS)
+    return WrittenFiles(df, path, "csv", quoteAll=len(df.columns) == 1, **_EXPORT_OPTIONS)
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class Increment:
     """One run of an incremental export, and the batch that it landed."""
 
     run_number: int
-    batch: OwnedFolder
+    batch: WrittenFiles
 
 
 def export_increment(lake: Lake, df: DataFrame, table: str, time_column: str, cutoff: datetime) -> Increment:

@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Self
 
@@ -60,8 +60,14 @@ def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence:
 
 
 def holds_data(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder has anything in it besides markers and hidden files."""
-    return bool(_matches(spark, folder, "[^_.]*"))
+    """Whether the folder has a file at any depth, besides markers and hidden ones."""
+    store, location = _resolve(spark, folder)
+
+    def has_file(parent) -> bool:
+        visible = (entry for entry in store.listStatus(parent) if entry.getPath().getName()[0] not in "_.")
+        return any(entry.isFile() or has_file(entry.getPath()) for entry in visible)
+
+    return store.exists(location) and has_file(location)
 
 
 def completed_at(spark: SparkSession, folder: str) -> int | None:
@@ -96,9 +102,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 class OwnedFolder:
-    """A folder that this run made itself. Nothing else is ever deleted by this library.
+    """A folder that this run made itself. The library deletes nothing but these and :class:`WrittenFiles`.
 
-    Get one from :meth:`fresh` or :meth:`written`. As a context manager it is removed on exit.
+    Get one from :meth:`fresh`. As a context manager it is removed on exit.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -110,12 +116,6 @@ class OwnedFolder:
         """Claim a folder under a name never used before, in the shared scratch space by default."""
         return cls(spark, join_path(parent or shared_root(spark), f"{label}-{uuid.uuid4().hex}"))
 
-    @classmethod
-    def written(cls, df: DataFrame, path: str, file_format: str, **options: object) -> Self:
-        """Have Spark write ``df`` as the whole content of ``path``."""
-        df.write.format(file_format).options(**options).mode("overwrite").save(path)
-        return cls(df.sparkSession, path)
-
     def materialize(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` here and read it back.
 
@@ -146,6 +146,32 @@ class OwnedFolder:
         self.remove()
 
 
+class WrittenFiles:
+    """The files that one write of this run put in a folder which others can see, and may add to."""
+
+    def __init__(self, df: DataFrame, path: str, file_format: str, **options: object):
+        """Have Spark write ``df`` as the whole content of ``path``. If reading ``df`` fails, the old content stays."""
+        self._spark, self.path = df.sparkSession, qualified(df.sparkSession, path)
+        with ExitStack() as cleanup:
+            if exists(self._spark, path):
+                beside = OwnedFolder.fresh(self._spark, "_staging", self.path.rpartition("/")[0])
+                rows = df.toDF(*(f"_{position}" for position in range(len(df.columns))))
+                df = cleanup.enter_context(beside).materialize(rows).toDF(*df.columns)
+            df.write.format(file_format).options(**options).mode("overwrite").save(path)
+        # Spark names all files of a write after one random id, and always writes the first of them.
+        first_file = _matches(self._spark, self.path, "part-00000-*-c000*")[0].getPath().getName()
+        self._pattern = f"{{_SUCCESS,part-*-{first_file.removeprefix('part-00000-').rpartition('-')[0]}-*}}"
+
+    def remove(self) -> None:
+        """Delete those files, and the folder too unless something else has been put there."""
+        store, location = _resolve(self._spark, self.path)
+        for file in _matches(self._spark, self.path, self._pattern):
+            if not store.delete(file.getPath(), False):
+                raise OSError(f"Could not remove {file.getPath()}")
+        if store.exists(location) and not store.listStatus(location):
+            store.delete(location, False)
+
+
 _JOB_SCRATCH: ContextVar[OwnedFolder | None] = ContextVar("job_scratch", default=None)
 
 

@@ -12,7 +12,7 @@ from forecourt.operators.protect import encrypt_columns
 from forecourt.sources.csv_files import Dialect
 from forecourt.sources.export import EXPORT_DIALECT
 from forecourt.sources.landed_files import only_data_files
-from forecourt.storage import OwnedFolder, qualified
+from forecourt.storage import WrittenFiles, qualified
 from forecourt.streaming.runner import available_now
 
 SOURCE_FILE = "caminho"
@@ -31,12 +31,13 @@ def ingest_new_files(
     dialect: Dialect = EXPORT_DIALECT,
     encrypt: Sequence[str] = (),
     key: bytes | None = None,
-    discard: Sequence[OwnedFolder] = (),
+    discard: Sequence[WrittenFiles] = (),
 ) -> DataFrame:
     """Append the files under ``folder`` that no earlier run took to ``bronze.<table>``, and return the table.
 
     Each row records its file in ``caminho``, from the landing folder's own name on. ``discard``
     lists batches that the caller landed in ``folder`` itself, to remove once their rows are stored.
+    Only the files that those exports wrote go, all of which were there before the stream started.
     """
     folder = qualified(lake.spark, folder)
     for batch in discard:

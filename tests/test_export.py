@@ -69,3 +69,11 @@ def test_an_increment_that_was_not_recorded_is_landed_again_once(spark, lake, mo
     assert_rows(landed(lake, "t", "name"), [("none",), ("day 1",), ("day 2",), ("day 3",)])
     assert export_increment(lake, rows, "other", "time", days[0]).run_number == 1
     assert lake.read(PROGRESS_TABLE).count() == 5
+
+
+def test_a_failed_export_keeps_the_batch_of_the_same_name(spark, lake):
+    rows = frame(spark, [("good",)], "a string")
+    export_snapshot(lake, rows, "t", STAMP)
+    with pytest.raises(Exception, match="made to fail"):
+        export_snapshot(lake, failing(rows), "t", STAMP)
+    assert_rows(landed(lake, "t", "a"), [("good",)])
