@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 LAYERS = ("source", "bronze", "silver", "gold", "quarantine", "control")
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 INGEST_DATE = "dt_ingest"
+BASE_SUFFIX, RECENT_SUFFIX = "_base", "_recent"
 
 _EVOLVING_LAYERS = ("bronze", "gold")
 _SLOTS = ("a", "b")
@@ -223,7 +224,7 @@ class Lake:
 
         The table alternates between two folders, and the catalog points at the new one only once
         it is complete. An interrupted update therefore leaves the previous state readable. A table
-        that is created with ``buckets`` keeps them.
+        keeps its ``buckets`` until it is given others.
         """
         log.info("Replacing %s", table)
         slots = self._slots(table)
@@ -237,16 +238,39 @@ class Lake:
             raise ValueError(f"{table} must be an unpartitioned table to be replaced as a whole")
         idle = slots[1] if storage.qualified(self.spark, layout["location"]) == slots[0] else slots[0]
         content = self._evolve(df, table)
-        if buckets := Buckets.of(layout):
+        if buckets := buckets or Buckets.of(layout):
             # Spark writes buckets only through a table. This one is external, so its files outlive it.
             carrier = f"{table}_{uuid.uuid4().hex}"
             self._save_at(content, carrier, idle, layout["provider"], buckets)
+            if buckets != Buckets.of(layout):
+                # A table's buckets cannot be altered, so the carrier takes its place.
+                self.spark.sql(f"DROP TABLE {self.full_name(table)}")
+                self.spark.sql(f"ALTER TABLE {self.full_name(carrier)} RENAME TO {self.full_name(table)}")
+                return self.refresh(table)
             self.spark.sql(f"DROP TABLE {self.full_name(carrier)}")
         else:
             content.write.save(idle, layout["provider"], "overwrite")
         self.spark.sql(f"ALTER TABLE {self.full_name(table)} SET LOCATION {_sql_text(idle)}")
         return self.refresh(table)
 
+    def overlay(self, table: str) -> DataFrame:
+        """Make ``table`` a view of ``<table>_base`` under the changes in ``<table>_recent``, and return it.
+
+        A change has a ``key``, a ``turn`` and a ``row``. A key's last turn counts, and a null row removes the key.
+        """
+        base, recent = self.full_name(table + BASE_SUFFIX), self.full_name(table + RECENT_SUFFIX)
+        keys = [quoted(name) for name in self.read(table + RECENT_SUFFIX).select("key.*").columns]
+        # Only a plain comparison lets Spark use the buckets of the base.
+        same_key = " AND ".join(f"base.{key} {'<=>' if keys[1:] else '='} recent.key.{key}" for key in keys)
+        self.spark.sql(
+            f"""CREATE OR REPLACE VIEW {self.full_name(table)} AS
+            SELECT base.* FROM {base} base ANTI JOIN {recent} recent ON {same_key}
+            UNION ALL
+            SELECT latest.* FROM (SELECT max_by(`row`, turn) AS latest FROM {recent} GROUP BY key)
+            WHERE latest IS NOT NULL"""
+        )
+        return self.read(table)
+
     def refresh(self, table: str) -> DataFrame:
         """Open ``table`` with a new file listing, as needed after a stream or another session wrote it."""
         self.spark.catalog.refreshTable(self.full_name(table))
@@ -266,7 +290,12 @@ class Lake:
         }
         missing = [table for table in sorted(found) if not self.exists(table)]
         registered = run_together(self.spark, [partial(self._register_newest, table) for table in missing])
-        return list(compress(missing, registered))
+        recovered = list(compress(missing, registered))
+        for table in [name.removesuffix(RECENT_SUFFIX) for name in recovered if name.endswith(RECENT_SUFFIX)]:
+            if self.exists(table + BASE_SUFFIX) and self.read(table + RECENT_SUFFIX).columns == ["key", "turn", "row"]:
+                self.overlay(table)
+                recovered.append(table)
+        return sorted(recovered)
 
     def _database(self, layer: str) -> str:
         database = quoted(self._prefix + layer)
@@ -317,7 +346,8 @@ class Lake:
         paths = [self.folder(*_split(table)), self.folder("managed", *_split(table)), *self._slots(table)]
         if not (newest := self._newest_content(paths)):
             return False
-        self.spark.catalog.createTable(self.writable_name(table), newest, self.table_format)
+        # Files of different batches may have different columns, and one of them alone would hide the others'.
+        self.spark.catalog.createTable(self.writable_name(table), newest, self.table_format, mergeSchema="true")
         if self.describe(table).get("partition_columns"):
             self._register_partitions(table)
         return True

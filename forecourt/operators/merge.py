@@ -1,73 +1,27 @@
 """Applying a batch of changes to a table that has one row per key."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import all_present, named
 from forecourt.operators.dedup import unpack_version, version_of
-from forecourt.operators.sizing import is_small
 
 CHANGE = "change"
-INSERTED, UPDATED, WITHDRAWN = "inserted", "updated", "withdrawn"
+INSERTED, UPDATED, WITHDRAWN, UNCHANGED = "inserted", "updated", "withdrawn", "unchanged"
 
 
-def upsert(
-    stored: DataFrame,
-    incoming: DataFrame,
-    key: str,
-    settle: Callable[[DataFrame], DataFrame],
-    buckets: int | None = None,
-) -> DataFrame:
-    """The table after ``incoming``; ``settle`` reduces stored and incoming rows to one per key.
+def settle_versions(stored: DataFrame, incoming: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """What merging ``incoming`` does to ``stored``, as rows with a ``change`` column, in a single shuffle.
 
-    The untouched rows pass through without a shuffle if ``stored`` lies in that many ``buckets`` of
-    the key, or if the incoming keys are few enough to broadcast. Otherwise all rows are settled in one.
-    """
-    keys = incoming.select(named(key)).distinct()
-    if not (buckets or is_small(keys)):
-        return settle(stored.unionByName(incoming))
-    if buckets:
-        keys = into_buckets(keys, key, buckets)
-    settled = settle(stored.join(keys, key, "semi").unionByName(incoming).select(*map(named, stored.columns)))
-    if buckets:
-        settled = into_buckets(settled, key, buckets)
-    return settled.unionByName(stored.join(keys, key, "anti"))
-
-
-def into_buckets(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    """One task per bucket, as a bucketed table is read, and as it must be written to get few files."""
-    return df.repartition(buckets, named(key))
-
-
-def replace_keys(stored: DataFrame, keys: DataFrame, fresh: DataFrame, buckets: int | None = None) -> DataFrame:
-    """``stored`` without the rows that ``keys`` lists, plus ``fresh``.
-
-    Null is a key value like any other, unless ``stored`` lies in ``buckets`` of its one key column.
-    """
-    if buckets:
-        (key,) = keys.columns
-        untouched = stored.join(into_buckets(keys, key, buckets), key, "anti")
-        return into_buckets(fresh, key, buckets).unionByName(untouched)
-    listed = keys.toDF(*(f"_key_{position}" for position in range(len(keys.columns))))
-    same = (named(name).eqNullSafe(F.col(other)) for name, other in zip(keys.columns, listed.columns, strict=True))
-    return stored.join(listed, reduce(and_, same), "anti").unionByName(fresh)
-
-
-def pending_changes(stored: DataFrame, incoming: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    """What merging ``incoming`` would do to ``stored``, as rows with a ``change`` column.
-
-    A winning row is ``inserted`` or ``updated``, and the stored row that it beats is ``withdrawn``.
-    Stale and resent rows give nothing.
+    A winning row is ``inserted`` or ``updated``, the stored row that it beats is ``withdrawn``, and
+    every other stored row is ``unchanged``. Stale and resent rows give nothing.
     """
     columns = incoming.columns
     version = version_of(columns, [key], order_by)
     incoming = incoming.where(all_present([key]))
-    contested = stored.join(incoming.select(named(key)).distinct(), key, "semi")
-    versions = contested.select(named(key), version.alias("_version"), F.lit(True).alias("_is_stored")).unionByName(
+    versions = stored.select(named(key), version.alias("_version"), F.lit(True).alias("_is_stored")).unionByName(
         incoming.select(named(key), version.alias("_version"), F.lit(False).alias("_is_stored"))
     )
     settled = versions.groupBy(named(key)).agg(
@@ -75,10 +29,11 @@ def pending_changes(stored: DataFrame, incoming: DataFrame, key: str, order_by:
         # An interrupted merge can leave a key stored twice; taking the least withdraws the leftover.
         F.min(F.when(F.col("_is_stored"), F.col("_version"))).alias("_old"),
     )
-    arrival = F.when(F.isnull("_old"), INSERTED).otherwise(UPDATED)
+    stays = F.col("_new").eqNullSafe(F.col("_old"))
+    outcome = F.when(stays, UNCHANGED).when(F.isnull("_old"), INSERTED).otherwise(UPDATED)
+    both = F.stack(F.lit(2), outcome, "_new", F.lit(WITHDRAWN), F.when(~stays, F.col("_old")))
     return (
-        settled.where(~F.col("_new").eqNullSafe(F.col("_old")))
-        .select(named(key), F.stack(F.lit(2), arrival, "_new", F.lit(WITHDRAWN), "_old").alias(CHANGE, "_version"))
+        settled.select(named(key), both.alias(CHANGE, "_version"))
         .where(F.isnotnull("_version"))
         .select(*unpack_version("_version", columns, [key]), CHANGE)
     )

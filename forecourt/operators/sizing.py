@@ -29,10 +29,9 @@ def is_small(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def bucket_count(df: DataFrame) -> int | None:
-    """How many buckets suit a table the size of ``df``; ``None`` if there would be too few to keep the cores busy."""
-    spark = df.sparkSession
-    count = estimated_bytes(df) // int(spark.conf.get(BUCKET_BYTES_SETTING, str(BUCKET_BYTES)))
+def bucket_count(spark: SparkSession, size: int) -> int | None:
+    """How many buckets suit a table of ``size`` bytes; ``None`` if there would be too few to keep the cores busy."""
+    count = size // int(spark.conf.get(BUCKET_BYTES_SETTING, str(BUCKET_BYTES)))
     # Far beyond Spark's limit the estimate is no measurement: that of a join is the product of its sides.
     plausible = spark.sparkContext.defaultParallelism <= count <= 8 * _MOST_BUCKETS
     return min(count, _MOST_BUCKETS) if plausible else None

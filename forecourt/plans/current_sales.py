@@ -9,7 +9,7 @@ from forecourt.functions.dates import utc_month
 from forecourt.lake import Lake
 from forecourt.network import SALES, UPDATED_AT, current_rows
 from forecourt.operators.conform import FAILED_COLUMNS, conform_types
-from forecourt.operators.merge import CHANGE, WITHDRAWN, pending_changes
+from forecourt.operators.merge import CHANGE, UNCHANGED, WITHDRAWN, settle_versions
 from forecourt.operators.sizing import is_small
 from forecourt.operators.skew import balanced_join
 from forecourt.plans.keyed import replace_rows, store_keyed
@@ -40,7 +40,7 @@ def start_current_sales(lake: Lake, sales: DataFrame) -> DataFrame:
 def start_customer_figures(lake: Lake) -> DataFrame:
     """Build the figures of every customer from the current sales, and return the table."""
     figures = customer_figures(customer_seller_totals(lake.read(CURRENT_TABLE)))
-    return store_keyed(lake, figures, FIGURES_TABLE, "id_clientes")
+    return store_keyed(lake, figures, FIGURES_TABLE, ["id_clientes"])
 
 
 def merge_extracts(lake: Lake, extracts: DataFrame, batch: str) -> DataFrame:
@@ -54,14 +54,14 @@ def merge_extracts(lake: Lake, extracts: DataFrame, batch: str) -> DataFrame:
     with OwnedFolder.fresh(lake.spark, "extracts") as scratch:
         typed = scratch.materialize(typed.withColumn("original", F.when(unusable, F.col("original"))))
         set_aside = typed.where(unusable).select("original.*", FAILED_COLUMNS)
-        changes, _ = run_together(
+        (changes, merged), _ = run_together(
             lake.spark,
             [
-                partial(_record_changes, lake, typed.where(~unusable)),
+                partial(_plan_merge, lake, typed.where(~unusable), scratch),
                 partial(lake.write_partition, set_aside, SET_ASIDE_TABLE, "batch", batch),
             ],
         )
-    return _apply_changes(lake, changes)
+        return _apply_changes(lake, changes, merged)
 
 
 def refresh_customer_figures(lake: Lake, sales: DataFrame) -> DataFrame:
@@ -70,13 +70,13 @@ def refresh_customer_figures(lake: Lake, sales: DataFrame) -> DataFrame:
     A correction that moves a sale touches both customers. Gold is updated before silver, so a retry
     after a failure in between finds the same changes again.
     """
-    changes = _record_changes(lake, sales)
-    affected = changes.select("id_clientes").dropna().distinct()
-    their_sales = balanced_join(lake.read(CURRENT_TABLE), affected, ["id_clientes"], "semi")
-    after_merge = _survivors(their_sales, changes).unionByName(_arrivals(changes))
-    recomputed = customer_figures(customer_seller_totals(after_merge))
-    figures = replace_rows(lake, recomputed, FIGURES_TABLE, affected)
-    _apply_changes(lake, changes)
+    with OwnedFolder.fresh(lake.spark, "refresh") as scratch:
+        changes, merged = _plan_merge(lake, sales, scratch)
+        affected = changes.select("id_clientes").dropna().distinct()
+        their_sales = balanced_join(merged, affected, ["id_clientes"], "semi")
+        recomputed = customer_figures(customer_seller_totals(their_sales))
+        figures = replace_rows(lake, recomputed, FIGURES_TABLE, ["id_clientes"], withdrawn=affected)
+        _apply_changes(lake, changes, merged)
     return figures
 
 
@@ -84,43 +84,40 @@ def with_merge_outcome(lake: Lake) -> DataFrame:
     """The current sales, each with what the last merge did to it: ``inserted``, ``updated`` or ``unchanged``."""
     arrivals = lake.read(CHANGES_TABLE).where(F.col(CHANGE) != WITHDRAWN).select("id_vendas", CHANGE)
     marked = lake.read(CURRENT_TABLE).join(arrivals, "id_vendas", "left")
-    return marked.select(*SALES.names, F.coalesce(CHANGE, F.lit("unchanged")).alias("outcome"))
+    return marked.select(*SALES.names, F.coalesce(CHANGE, F.lit(UNCHANGED)).alias("outcome"))
 
 
-def _record_changes(lake: Lake, sales: DataFrame) -> DataFrame:
-    stored, ids = lake.read(CURRENT_TABLE), sales.select("id_vendas").distinct()
-    if not is_small(ids):
-        # The stored rows are about to be shuffled, so ids alone first find the months that matter.
-        months = stored.join(ids, "id_vendas", "semi").select(MONTH).distinct()
-        stored = stored.where(F.col(MONTH).isin([row[MONTH] for row in months.collect()]))
-    changes = pending_changes(stored, sales.select(*SALES.names), "id_vendas", [UPDATED_AT])
-    return lake.write(_with_month(changes), CHANGES_TABLE)
+def _plan_merge(lake: Lake, sales: DataFrame, scratch: OwnedFolder) -> tuple[DataFrame, DataFrame]:
+    """The recorded changes, and the rows that the table is to have after them, lying by month."""
+    stored, incoming = lake.read(CURRENT_TABLE), sales.select(*SALES.names)
+    ids, is_change = incoming.select("id_vendas").distinct(), F.col(CHANGE) != UNCHANGED
+    contested = stored.join(ids, "id_vendas", "semi")
 
+    def settle(rows: DataFrame) -> DataFrame:
+        return _with_month(settle_versions(rows, incoming, "id_vendas", [UPDATED_AT]))
 
-def _withdrawn_ids(changes: DataFrame) -> DataFrame:
-    return changes.where(F.col(CHANGE) == WITHDRAWN).select("id_vendas")
+    if is_small(ids):
+        # Broadcasts leave the stored rows where they lie, so only the arrivals need a shuffle.
+        changes = lake.write(settle(contested).where(is_change), CHANGES_TABLE)
+        survivors = stored.join(changes.where(F.col(CHANGE) == WITHDRAWN).select("id_vendas"), "id_vendas", "anti")
+        return changes, survivors.unionByName(_staying(changes).hint("rebalance", MONTH))
 
+    # Ids alone find the months that matter. Those are settled once, for both the record and the rewrite.
+    in_play = F.col(MONTH).isin([row[MONTH] for row in contested.select(MONTH).distinct().collect()])
+    settled = scratch.materialize(settle(stored.where(in_play)).hint("rebalance", MONTH), partition_by=[MONTH])
+    return lake.write(settled.where(is_change), CHANGES_TABLE), stored.where(~in_play).unionByName(_staying(settled))
 
-def _survivors(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.join(_withdrawn_ids(changes), "id_vendas", "anti")
 
+def _staying(settled: DataFrame) -> DataFrame:
+    return settled.where(F.col(CHANGE) != WITHDRAWN).drop(CHANGE)
 
-def _arrivals(changes: DataFrame) -> DataFrame:
-    return changes.where(F.col(CHANGE) != WITHDRAWN).drop(CHANGE)
 
-
-def _apply_changes(lake: Lake, changes: DataFrame) -> DataFrame:
+def _apply_changes(lake: Lake, changes: DataFrame, merged: DataFrame) -> DataFrame:
     """Rewrite the months that gain or lose a row; the files of all other months stay as they are."""
     gains = dict(changes.groupBy(MONTH).agg(F.bool_or(F.col(CHANGE) != WITHDRAWN)).collect())
     if not gains:
         return lake.read(CURRENT_TABLE)
-    touched = lake.read(CURRENT_TABLE).where(F.col(MONTH).isin(list(gains)))
-    survivors, arrivals = _survivors(touched, changes), _arrivals(changes)
-    if is_small(_withdrawn_ids(changes)) and not is_small(touched):
-        # A broadcast leaves the stored rows lying by month, so only the arrivals need a shuffle.
-        rewritten = survivors.unionByName(arrivals.hint("rebalance", MONTH))
-    else:
-        rewritten = survivors.unionByName(arrivals).hint("rebalance", MONTH)
+    rewritten = merged.where(F.col(MONTH).isin(list(gains)))
 
     emptied = {month for month, gains_rows in gains.items() if not gains_rows}
     if emptied:

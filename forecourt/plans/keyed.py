@@ -1,24 +1,49 @@
-"""Stored tables with one row per key, updated from batches of changes.
+"""Stored tables with one row per key, updated at the cost of the change.
 
-Changes fall all over such a table, so a batch of any size touches nearly every file, and each update
-writes a complete new copy. What can be avoided is shuffling the table: a small batch is broadcast,
-and a table that starts out large is bucketed by its key.
+Changes fall all over such a table, so rewriting the files that they touch would mean rewriting it
+all. Instead a batch appends its new rows to ``<table>_recent``, and the table itself is a view in
+which those hide the rows of ``<table>_base`` (see :meth:`~forecourt.lake.Lake.overlay`). Once the recent
+rows weigh half as much as the base, they are folded into it. Until then the base is not shuffled: a
+small batch is broadcast, and a large base is bucketed by its key, anew at each folding.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from forecourt.lake import Buckets, Lake
-from forecourt.operators.merge import into_buckets, replace_keys, upsert
-from forecourt.operators.sizing import bucket_count
+from forecourt.functions.columns import named
+from forecourt.lake import BASE_SUFFIX, RECENT_SUFFIX, Buckets, Lake
+from forecourt.operators.sizing import bucket_count, estimated_bytes
 
+# Below this size the recent rows cost next to nothing to read, however small the base is.
+_NEGLIGIBLE_BYTES = 256 * 2**10
 
-def store_keyed(lake: Lake, rows: DataFrame, table: str, key: str) -> DataFrame:
-    """Make ``rows`` the whole content of ``table``, and return it."""
-    if count := bucket_count(rows):
-        return lake.replace(into_buckets(rows, key, count), table, buckets=Buckets(key, count))
-    return lake.replace(rows, table)
+
+def store_keyed(lake: Lake, rows: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
+    """Make ``rows`` the whole content of ``table``, and return it. A key of one column must not be null."""
+    return _store(lake, rows, table, keys, estimated_bytes(rows))
+
+
+def compact(lake: Lake, table: str) -> DataFrame:
+    """Fold the recent rows of ``table`` into its base, and return it."""
+    base, recent = lake.read(table + BASE_SUFFIX), lake.read(table + RECENT_SUFFIX)
+    size = estimated_bytes(base) + estimated_bytes(recent)
+    return _store(lake, lake.read(table), table, recent.select("key.*").columns, size)
+
+
+def _store(lake: Lake, rows: DataFrame, table: str, keys: Sequence[str], size: int) -> DataFrame:
+    count = bucket_count(lake.spark, size) if len(keys) == 1 else None
+    content = rows.repartition(count, named(keys[0])) if count else rows
+    # The base goes first: if a folding stops in between, the recent rows only hide their own copies.
+    base = lake.replace(content, table + BASE_SUFFIX, buckets=count and Buckets(keys[0], count))
+    lake.replace(_as_changes(base.limit(0), keys, 0), table + RECENT_SUFFIX)
+    return lake.overlay(table)
+
+
+def rows_with_keys(lake: Lake, table: str, keys: DataFrame) -> DataFrame:
+    """The stored rows whose key is in the one column of ``keys``."""
+    return lake.read(table).join(keys.distinct(), keys.columns, "semi")
 
 
 def upsert_rows(
@@ -26,17 +51,31 @@ def upsert_rows(
 ) -> DataFrame:
     """Fold ``rows`` into ``table``, which need not exist yet; ``settle`` reduces rows to one per key."""
     if not lake.exists(table):
-        return store_keyed(lake, settle(rows), table, key)
-    return lake.replace(upsert(lake.read(table), rows, key, settle, _bucket_count(lake, table)), table)
+        return store_keyed(lake, settle(rows), table, [key])
+    contested = rows_with_keys(lake, table, rows.select(named(key)))
+    return replace_rows(lake, settle(rows.unionByName(contested)), table, [key])
 
 
-def replace_rows(lake: Lake, fresh: DataFrame, table: str, keys: DataFrame) -> DataFrame:
-    """Put ``fresh`` in place of the rows of ``table`` that ``keys`` lists; the table need not exist yet."""
+def replace_rows(
+    lake: Lake, fresh: DataFrame, table: str, keys: Sequence[str], withdrawn: DataFrame | None = None
+) -> DataFrame:
+    """Put ``fresh`` in place of the rows with the same ``keys``; the table need not exist yet.
+
+    Keys that are listed in ``withdrawn`` and have no fresh row leave the table.
+    """
     if not lake.exists(table):
-        return store_keyed(lake, fresh, table, *keys.columns) if len(keys.columns) == 1 else lake.replace(fresh, table)
-    return lake.replace(replace_keys(lake.read(table), keys, fresh, _bucket_count(lake, table)), table)
+        return store_keyed(lake, fresh, table, keys)
+    base, recent = lake.read(table + BASE_SUFFIX), lake.read(table + RECENT_SUFFIX)
+    turn = recent.agg(F.max("turn")).first()[0] or 0
+    changes = _as_changes(fresh.to(base.schema), keys, turn + 2)
+    if withdrawn is not None:
+        removals = _as_changes(withdrawn, keys, turn + 1).drop("row")
+        changes = changes.unionByName(removals, allowMissingColumns=True)
+    recent = lake.write(changes, table + RECENT_SUFFIX, mode="append", merge_schema=False)
+    if estimated_bytes(recent) > max(estimated_bytes(base) // 2, _NEGLIGIBLE_BYTES):
+        return compact(lake, table)
+    return lake.read(table)
 
 
-def _bucket_count(lake: Lake, table: str) -> int | None:
-    buckets = Buckets.of(lake.describe(table))
-    return buckets.count if buckets else None
+def _as_changes(rows: DataFrame, keys: Sequence[str], turn: int) -> DataFrame:
+    return rows.select(F.struct(*map(named, keys)), F.lit(turn).cast("long"), F.struct("*")).toDF("key", "turn", "row")

@@ -80,7 +80,7 @@ def stream_customer_sales_summary(spark: SparkSession, data_dir: str) -> DataFra
     lake = Lake.sandbox(spark)
     for arrivals in _waves(lake, data_dir, "vendas", CREATED_AT):
         sales.track_customer_figures(lake, arrivals)
-    return lake.read(sales.FIGURES_TABLE)
+    return lake.read(sales.FIGURES_TABLE).drop(*sales.BOOKKEEPING)
 
 
 def stream_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

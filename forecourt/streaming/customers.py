@@ -46,9 +46,9 @@ def match_early_purchases(
 
     Either side may be late by any amount, so no watermark could ever drop join state. What has been
     seen is therefore kept in two Parquet tables, where a hot customer can be spread over many tasks.
-    Time is cut into periods of ``within``: a match lies in one period or in two neighbouring ones, so
-    a micro-batch reads only the periods around its own, and joins only pairs with a new half. For that
-    reason ``within`` must stay the same from run to run.
+    They are partitioned into periods of ``within``: a match lies in one period or in two neighbouring
+    ones, so a micro-batch reads only the periods around its own, and joins only pairs with a new half.
+    For that reason ``within`` must stay the same from run to run.
     """
     length = within // timedelta(microseconds=1)
     registrations = customers.select("id_clientes", F.col(CREATED_AT).alias("registered_at")).dropna()
@@ -57,8 +57,8 @@ def match_early_purchases(
     purchases = purchases.withColumn("period", _period("data_venda", length))
 
     def store(events: DataFrame, batch_id: int) -> None:
-        first, last = events.agg(F.min("period") - 1, F.max("period") + 1).first()
-        nearby, is_new = F.col("period").between(F.lit(first), F.lit(last)), F.col(BATCH) == batch_id
+        periods = {row.period + step for row in events.select("period").distinct().collect() for step in (-1, 0, 1)}
+        nearby, is_new = F.col("period").isin(sorted(periods)), F.col(BATCH) == batch_id
         sides = {_REGISTRATIONS_TABLE: registrations.columns, _PURCHASES_TABLE: purchases.columns}
         registered, bought = run_together(
             lake.spark,
@@ -77,12 +77,12 @@ def _period(time: str, length: int) -> Column:
 
 
 def _remember(lake: Lake, events: DataFrame, table: str, batch_id: int, nearby: Column) -> DataFrame:
-    """Add the complete events that no earlier batch had to ``table``, and return its ``nearby`` rows."""
-    distinct = events.dropna().distinct()
-    if not lake.exists(table):
-        return append_once(lake, distinct, table, batch_id)
-    unseen = distinct.join(lake.read(table).where(nearby & (F.col(BATCH) < batch_id)), events.columns, "anti")
-    return lake.overwrite_partitions(unseen.withColumn(BATCH, F.lit(batch_id)), table).where(nearby)
+    """Add the complete events that ``table`` lacks, which a replay can do again, and return its ``nearby`` rows."""
+    unseen = events.dropna().distinct()
+    if lake.exists(table):
+        unseen = unseen.join(lake.read(table).where(nearby), events.columns, "anti")
+    stamped = unseen.withColumn(BATCH, F.lit(batch_id)).hint("rebalance", "period")
+    return lake.write(stamped, table, mode="append", partition_by=["period"]).where(nearby)
 
 
 def _early_purchases(registrations: DataFrame, purchases: DataFrame, length: int) -> DataFrame:

@@ -16,9 +16,8 @@ from forecourt.lake import Lake
 from forecourt.network import SALES
 from forecourt.operators.conform import conform_types
 from forecourt.operators.joins import enrich
-from forecourt.operators.skew import balanced_join
 from forecourt.plans import marts
-from forecourt.plans.keyed import replace_rows
+from forecourt.plans.keyed import replace_rows, rows_with_keys
 from forecourt.session import cached, run_together
 from forecourt.storage import OwnedFolder
 from forecourt.streaming.runner import BATCH, append_once, drain
@@ -29,24 +28,27 @@ REJECTED_TABLE = "quarantine.vendas_fluxo"
 ENRICHED_TABLE = "silver.vendas_enriquecidas"
 DAILY_REVENUE_TABLE = "gold.receita_diaria"
 FIGURES_TABLE = "gold.vendas_por_cliente_fluxo"
-
-_TOTALS_TABLE = "control.customer_seller_totals"
+BOOKKEEPING = ("spent", "priced_sales", BATCH)
 
 
 def drop_resent_rows(lake: Lake, rows: DataFrame, table: str = DISTINCT_TABLE) -> None:
-    """Append each distinct row to ``table`` the first time it is seen. The state holds every distinct row.
+    """Append each distinct row to ``table`` the first time it is seen. The state holds every distinct row."""
+
+    def store(touched: DataFrame, batch_id: int) -> None:
+        append_once(lake, touched.where("_new").drop("_new"), table, batch_id)
+
+    drain(lake, _with_novelty(rows), table, store, large_state=True)
+
+
+def _with_novelty(rows: DataFrame) -> DataFrame:
+    """The distinct rows of each micro-batch, with ``_new`` for those that no earlier batch had.
 
     Streaming ``dropDuplicates`` would send every copy of a row to one task. An aggregation merges
     the copies before the shuffle, and a row is new when its first batch is also its last.
     """
     # In a stream this is the micro-batch's own time, which a replay repeats.
     stamped = rows.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*map(named, rows.columns)).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
-
-    def store(touched: DataFrame, batch_id: int) -> None:
-        append_once(lake, touched.where("_new").drop("_new"), table, batch_id)
-
-    drain(lake, seen, table, store, large_state=True)
+    return stamped.groupBy(*map(named, rows.columns)).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
 
 
 def route_by_quality(lake: Lake, extracts: DataFrame) -> None:
@@ -109,9 +111,7 @@ def track_daily_revenue(lake: Lake, sales: DataFrame) -> None:
     )
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        with OwnedFolder.fresh(lake.spark, "revenue") as scratch:
-            fresh = scratch.materialize(changed)
-            replace_rows(lake, fresh, DAILY_REVENUE_TABLE, fresh.select("id_concessionarias", "sale_date"))
+        replace_rows(lake, changed, DAILY_REVENUE_TABLE, ["id_concessionarias", "sale_date"])
 
     drain(lake, totals, DAILY_REVENUE_TABLE, store)
 
@@ -119,16 +119,43 @@ def track_daily_revenue(lake: Lake, sales: DataFrame) -> None:
 def track_customer_figures(lake: Lake, sales: DataFrame) -> None:
     """Keep every customer's sales figures up to date in ``gold.vendas_por_cliente_fluxo``.
 
-    An exact count of different sellers needs every seller a customer has met, which for a fleet
-    buyer is too much for one row of state. Each micro-batch therefore adds its totals per customer
-    and seller to a table, and the customers that it touches are worked out again from those.
+    A micro-batch adds its own sales to the rows of the customers that it touches; earlier sales are
+    never read again. The state has one small row per customer and seller, which tells whether they
+    have met before. The table's :data:`BOOKKEEPING` columns keep the sums exact, and let a replayed
+    batch leave the customers alone to whom it has been added already.
     """
+    sales = sales.where(F.isnotnull("id_clientes"))
+    amounts = sales.select(
+        "id_clientes",
+        F.isnotnull("id_vendas").cast("long").alias("qtd_vendas"),
+        F.isnotnull("valor_pago").cast("long").alias("priced_sales"),
+        F.col("valor_pago").alias("spent"),
+        *(F.col("data_venda").alias(name) for name in ("primeira_compra", "ultima_compra")),
+    )
+    meetings = _with_novelty(sales.select("id_clientes", "id_vendedores").dropna())
+    new_sellers = meetings.select("id_clientes", F.col("_new").cast("long").alias("qtd_vendedores_diferentes"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        totals = append_once(lake, marts.customer_seller_totals(batch), _TOTALS_TABLE, batch_id)
-        touched = totals.where(F.col(BATCH) == batch_id).select("id_clientes").distinct()
-        figures = marts.customer_figures(marts.add_up_totals(balanced_join(totals, touched, ["id_clientes"], "semi")))
-        replace_rows(lake, figures, FIGURES_TABLE, touched)
-
-    needed = sales.select("id_vendas", "id_vendedores", "id_clientes", "valor_pago", "data_venda")
-    drain(lake, needed, FIGURES_TABLE, store)
+        with OwnedFolder.fresh(lake.spark, "figures") as scratch:
+            figures = scratch.materialize(_added_up(batch.withColumn(BATCH, F.lit(-1))))
+            if lake.exists(FIGURES_TABLE):
+                stored = rows_with_keys(lake, FIGURES_TABLE, figures.select("id_clientes"))
+                figures = _added_up(figures.unionByName(stored)).where(F.col(BATCH) < batch_id)
+            replace_rows(lake, figures.withColumn(BATCH, F.lit(batch_id)), FIGURES_TABLE, ["id_clientes"])
+
+    drain(lake, amounts.unionByName(new_sellers, allowMissingColumns=True), FIGURES_TABLE, store, large_state=True)
+
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    spent = F.sum("spent").cast("decimal(38,2)")
+    return parts.groupBy("id_clientes").agg(
+        F.sum("qtd_vendas").alias("qtd_vendas"),
+        spent.cast("double").alias("valor_total_gasto"),
+        F.try_divide(spent.cast("double"), F.sum("priced_sales")).alias("ticket_medio"),
+        F.min("primeira_compra").alias("primeira_compra"),
+        F.max("ultima_compra").alias("ultima_compra"),
+        F.zeroifnull(F.sum("qtd_vendedores_diferentes")).alias("qtd_vendedores_diferentes"),
+        spent.alias("spent"),
+        F.sum("priced_sales").alias("priced_sales"),
+        F.max(BATCH).alias(BATCH),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt import Lake, storage
 from forecourt.operators.sizing import is_small
-from forecourt.session import scoped_settings
+from forecourt.session import run_together, scoped_settings
 from tests.helpers import assert_rows, at, data_files, failing, frame, write_files
 
 MONDAY, TUESDAY = date(2025, 7, 7), date(2025, 7, 8)
@@ -205,3 +205,19 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_root(cluster)
+
+
+def test_evolved_columns_survive_a_new_catalog_and_a_rewrite(spark, lake):
+    for day, column in [(MONDAY, "early"), (TUESDAY, "late")]:
+        lake.write_partition(frame(spark, [(1, column)], f"id int, {column} string"), "bronze.t", "day", day)
+    restarted = Lake(spark, lake.root, prefix=f"restarted_{uuid.uuid4().hex}_")
+    restarted.recover()
+    rewritten = restarted.overwrite_partitions(restarted.read("bronze.t"), "bronze.t")
+    assert_rows(rewritten, [(1, "early", None, MONDAY), (1, None, "late", TUESDAY)])
+
+
+def test_a_job_removes_what_its_steps_stored_even_from_other_threads(spark, two_days):
+    with storage.job_scratch(spark) as scratch:
+        (stored,) = run_together(spark, [lambda: storage.materialize(two_days)])
+        assert stored.count() == 2 and data_files(scratch.path)
+    assert not storage.exists(spark, scratch.path)

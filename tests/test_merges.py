@@ -1,16 +1,15 @@
 """Upserts, merges and incremental refreshes: what they touch, and how they recover."""
 
+import uuid
 from contextlib import suppress
 from decimal import Decimal
 
 import pytest
 
-from forecourt.network import CUSTOMERS, SALES, TABLES, current_rows
+from forecourt.lake import BASE_SUFFIX, RECENT_SUFFIX, Lake
+from forecourt.network import CUSTOMERS, SALES, TABLES
 from forecourt.operators.history import diff_snapshots
-from forecourt.operators.merge import upsert
-from forecourt.operators.sizing import BUCKET_BYTES_SETTING, estimated_bytes
-from forecourt.plans import current_sales, customers
-from forecourt.session import scoped_settings
+from forecourt.plans import current_sales, customers, keyed
 from tests.helpers import assert_rows, at, data_files, frame, physical_plan
 
 JANUARY, FEBRUARY, MARCH, LATER = (at(f"2025-{month:02d}-15") for month in (1, 2, 3, 7))
@@ -31,7 +30,10 @@ def started(spark, lake):
     return lake.describe(current_sales.CURRENT_TABLE)["location"]
 
 
-def test_merge_rewrites_changed_months_only_and_clears_an_emptied_one(spark, lake, started):
+@pytest.mark.parametrize("large", [False, True])
+def test_merge_rewrites_changed_months_only_and_clears_an_emptied_one(spark, lake, started, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     before = data_files(started)
     moved, stale, new = sale(1, 10, 100, MARCH, LATER), sale(2, 20, 1, FEBRUARY, JANUARY), sale(5, 50, 5, None)
     unusable = [sale(None, 1, 1, MARCH), sale(3, "thirty", 1, MARCH, LATER)]
@@ -80,26 +82,37 @@ def test_customer_extracts_may_come_twice_and_out_of_order(spark, lake):
     assert_rows(lake.read(customers.UNIDENTIFIED_TABLE).select("cliente", "batch"), [("no id", "tuesday")])
 
 
-def test_a_small_extract_does_not_shuffle_the_stored_table(spark):
-    stored = spark.range(10**9).selectExpr("id", "timestamp_seconds(id) AS data_atualizacao")
-    plan = physical_plan(upsert(stored, frame(spark, [(1, MARCH)], stored.schema), "id", current_rows))
-    assert "BroadcastHashJoin LeftAnti" in plan and "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin" not in plan
+def customer_rows(spark, ids, name, updated):
+    return frame(spark, [(number, None, name, None, None, None, updated) for number in ids], CUSTOMERS)
 
 
-def test_a_large_table_is_bucketed_and_never_shuffled_again(spark, lake, as_if_large):
-    snapshot = frame(spark, [(number, None, "old", None, None, None, JANUARY) for number in range(500)], CUSTOMERS)
-    extract = frame(spark, [(number, None, "new", None, None, None, MARCH) for number in range(400, 600)], CUSTOMERS)
-    count = spark.sparkContext.defaultParallelism + 3
-    with scoped_settings(spark, {BUCKET_BYTES_SETTING: str(estimated_bytes(snapshot) // count)}):
-        stored = customers.apply_customer_extract(lake, snapshot, "snapshot")
+def test_a_small_extract_writes_only_itself_and_survives_a_new_catalog(spark, lake):
+    table = customers.CURRENT_TABLE
+    customers.apply_customer_extract(lake, customer_rows(spark, range(5_000), "old", JANUARY), "snapshot")
+    base_files = lake.read(table + BASE_SUFFIX).inputFiles()
+    current = customers.apply_customer_extract(lake, customer_rows(spark, [1, 2, -3], "new", MARCH), "extract")
+    assert lake.read(table + BASE_SUFFIX).inputFiles() == base_files and lake.read(table + RECENT_SUFFIX).count() == 3
+    assert "BroadcastHashJoin LeftAnti" in physical_plan(current) and "SortMergeJoin" not in physical_plan(current)
 
-    untouched_rows = physical_plan(upsert(stored, extract, "id_clientes", current_rows, count)).partition("LeftAnti")[2]
-    assert "Exchange" not in untouched_rows.partition("Scan parquet")[0]
-    for _ in range(3):
-        current = customers.apply_customer_extract(lake, extract, "extract")
-    layout = lake.describe(customers.CURRENT_TABLE)
-    assert layout["num_buckets"] == count and len(data_files(layout["location"])) <= 2 * count
-    assert_rows(current.groupBy("cliente").count(), [("old", 400), ("new", 200)])
+    restarted = Lake(spark, lake.root, prefix=f"restarted_{uuid.uuid4().hex}_")
+    assert table in restarted.recover()
+    current = customers.apply_customer_extract(restarted, customer_rows(spark, [2], "newer", LATER), "later")
+    assert_rows(current.groupBy("cliente").count(), [("old", 4_998), ("new", 2), ("newer", 1)])
+
+
+def test_a_table_that_grows_is_folded_into_buckets_and_then_not_shuffled(spark, lake, as_if_large, monkeypatch):
+    table = customers.CURRENT_TABLE
+    monkeypatch.setattr(keyed, "_NEGLIGIBLE_BYTES", 0)
+    for count, ids in [(None, range(10)), (3, range(100)), (5, range(2_000))]:
+        monkeypatch.setattr(keyed, "bucket_count", lambda _spark, _size, count=count: count)
+        customers.apply_customer_extract(lake, customer_rows(spark, ids, "old", JANUARY), "growth")
+        keyed.compact(lake, table)
+        assert lake.describe(table + BASE_SUFFIX).get("num_buckets") == count
+
+    current = customers.apply_customer_extract(lake, customer_rows(spark, range(400, 9_000), "new", MARCH), "extract")
+    assert lake.read(table + RECENT_SUFFIX).isEmpty() and len(lake.read(table + BASE_SUFFIX).inputFiles()) == 5
+    assert "Exchange" not in physical_plan(current).partition("LeftAnti")[2].partition("Scan parquet")[0]
+    assert_rows(current.groupBy("cliente").count(), [("old", 400), ("new", 8_600)])
 
 
 def test_snapshot_diff_tells_null_from_absent(spark):

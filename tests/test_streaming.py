@@ -106,3 +106,32 @@ def test_only_the_callers_own_stored_batches_are_discarded(spark, lake):
         ingest_new_files(lake, folder, "t", SELLERS, DAY, discard=[elsewhere])
     assert ingest_new_files(lake, folder, "t", SELLERS, DAY, discard=[discarded]).count() == 2
     assert [bool(data_files(batch.path)) for batch in (kept, discarded, elsewhere)] == [True, False, True]
+
+
+def test_a_file_that_lands_in_a_batch_after_the_listing_is_kept_for_the_next_run(spark, lake, monkeypatch):
+    batch, folder = export_snapshot(lake, frame(spark, [("1",)], SELLERS), "t", at("2025-07-04")), raw_folder(lake, "t")
+
+    def land_late_then_remove(remove=batch.remove):
+        write_files(Path(batch.path.removeprefix("file:")), {"part-late.csv": "id\n2\n"})
+        remove()
+
+    monkeypatch.setattr(batch, "remove", land_late_then_remove)
+    ingest_new_files(lake, folder, "t", SELLERS, DAY, discard=[batch])
+    assert data_files(batch.path) == {"part-late.csv"}
+    assert_rows(ingest_new_files(lake, folder, "t", SELLERS, DAY).select("id_vendedores"), [("1",), ("2",)])
+
+
+def test_a_micro_batch_reads_only_the_periods_around_its_own(spark, lake, tmp_path):
+    folders = {table: write_files(tmp_path / table, {"_placeholder": ""}) for table in ("clientes", "vendas")}
+    inputs = [spark.readStream.schema(TABLES[table].schema).parquet(folder) for table, folder in folders.items()]
+
+    def sell(*days):
+        rows = [{"id_vendas": 1, "id_clientes": 1, "data_venda": at(day)} for day in days]
+        frame(spark, rows, TABLES["vendas"].schema).write.parquet(folders["vendas"], mode="append")
+        customers.match_early_purchases(lake, *inputs)
+
+    sell("2023-06-01")
+    # Damaged on purpose, so that reading it would fail the stream.
+    (between,) = Path(lake.root.removeprefix("file:")).rglob("period=*/part-*")
+    between.write_bytes(bytes(between.stat().st_size))
+    sell("2022-01-01", "2025-01-01")
