@@ -4,15 +4,23 @@ What is normal is learned with medians and quantiles, so that the very outliers
 not distort it. A score says how many usual spreads lie between the observed and the expected value.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.lake import Lake
 from forecourt.network import CREATED_AT, DELIVERY_DATE
 from forecourt.operators.conform import FAILED_COLUMNS
 from forecourt.operators.joins import enrich
+from forecourt.plans.keyed import replace_rows
 from forecourt.plans.marts import list_prices, priced_sales
+from forecourt.session import run_together
 
 ALERT_SCORE = 6.0
+PRICE_NORMS_TABLE = "gold.padroes_vendas"
+DELAY_NORMS_TABLE = "gold.padroes_atrasos"
+DELIVERIES_TABLE = "control.delivery_measures"
 
 # A vehicle's own price pattern counts as much as the network's once it has this many sales.
 _PRIOR_SALES = 30
@@ -21,6 +29,7 @@ _QUARTILE_RANGE = 1.349
 _SMALLEST_PRICE_SPREAD = 0.005
 _SECONDS_PER_DAY = 86_400
 _ACCURACY = 10_000
+_FEWEST_EARLIER_DELIVERIES = 3
 
 
 def _log_ratio() -> Column:
@@ -36,13 +45,20 @@ def _centre_and_spread(value: Column) -> tuple[Column, Column]:
     return quartiles[1], (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE
 
 
-def learn_norms(sales: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Per listed vehicle, the usual price and its spread, and the usual range of days from sale to entry."""
-    priced = priced_sales(sales, vehicles)
-    centre, spread = _centre_and_spread(_log_ratio())
+def learn_norms(lake: Lake, sales: DataFrame, vehicles: DataFrame) -> None:
+    """Store each listed vehicle's usual price with its spread, and the usual range of days from sale to entry."""
     delays = F.percentile_approx(_entry_delay_days(), [0.01, 0.999], _ACCURACY)
-    network_centre, network_spread, shortest, longest = priced.agg(centre, spread, delays[0], delays[1]).first()
+    norms = {
+        PRICE_NORMS_TABLE: _price_norms(sales, vehicles),
+        DELAY_NORMS_TABLE: sales.agg(delays[0].alias("shortest_delay"), delays[1].alias("longest_delay")),
+    }
+    run_together(lake.spark, [partial(lake.write, rows, table) for table, rows in norms.items()])
+
 
+def _price_norms(sales: DataFrame, vehicles: DataFrame) -> DataFrame:
+    priced = priced_sales(sales, vehicles)
+    centre, spread = _centre_and_spread(_log_ratio())
+    network_centre, network_spread = priced.agg(centre, spread).first()
     own = priced.groupBy("id_veiculos").agg(F.count("*").alias("sales"), centre.alias("centre"), spread.alias("spread"))
 
     def blend(column: str, network_value: float | None) -> Column:
@@ -54,21 +70,21 @@ def learn_norms(sales: DataFrame, vehicles: DataFrame) -> DataFrame:
         "id_veiculos",
         (F.col("valor") * F.exp(blend("centre", network_centre))).alias("usual_price"),
         F.greatest(blend("spread", network_spread), F.lit(_SMALLEST_PRICE_SPREAD)).alias("price_spread"),
-        F.lit(shortest).cast("double").alias("shortest_delay"),
-        F.lit(longest).cast("double").alias("longest_delay"),
     )
 
 
-def raise_alerts(deliveries: DataFrame, norms: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
-    """Alerts on type-corrected sales extracts, one row each.
+def raise_alerts(lake: Lake, deliveries: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
+    """Alerts on one or more whole deliveries of type-corrected sales, one row each, after :func:`learn_norms`.
 
     A sale can have an ``unusual_price`` or an ``unusual_entry_delay``. A whole delivery, whose alerts
     have no ``id_vendas``, can have an ``unusual_volume``, ``format_drift`` in its share of unreadable
-    rows, or ``price_drift`` in its share of unusual prices.
+    rows, or ``price_drift`` in its share of unusual prices. Those measures are stored, and judged by
+    the stored ones of earlier days; only while there are fewer than three, the given days count too.
     """
     price_score = F.abs(F.log(F.col("valor_pago") / F.col("usual_price"))) / F.col("price_spread")
-    scored = enrich(deliveries, [norms]).withColumn("price_score", price_score)
-    on_sales, on_deliveries = _sale_alerts(scored, alert_score), _delivery_alerts(scored, alert_score)
+    delays = {name: F.lit(days).cast("double") for name, days in lake.read(DELAY_NORMS_TABLE).first().asDict().items()}
+    scored = enrich(deliveries, [lake.read(PRICE_NORMS_TABLE)]).withColumns({"price_score": price_score, **delays})
+    on_sales, on_deliveries = _sale_alerts(scored, alert_score), _delivery_alerts(lake, scored, alert_score)
     alerts = on_sales.unionByName(on_deliveries, allowMissingColumns=True)
     return alerts.select(DELIVERY_DATE, "alert_level", "alert_type", "id_vendas", "observed", "expected", "score")
 
@@ -90,7 +106,7 @@ def _sale_alerts(scored: DataFrame, alert_score: float) -> DataFrame:
     return found.where(F.col("score") >= alert_score).distinct()
 
 
-def _delivery_alerts(scored: DataFrame, alert_score: float) -> DataFrame:
+def _delivery_alerts(lake: Lake, scored: DataFrame, alert_score: float) -> DataFrame:
     rows = F.count("*")
 
     def share(alert_type: str, condition: Column) -> Column:
@@ -102,8 +118,14 @@ def _delivery_alerts(scored: DataFrame, alert_score: float) -> DataFrame:
         share("price_drift", F.col("price_score") >= alert_score),
     )
     measured = scored.groupBy(DELIVERY_DATE).agg(findings.alias("findings")).select(DELIVERY_DATE, F.inline("findings"))
+    days = sorted(row[0] for row in scored.select(DELIVERY_DATE).dropna().distinct().collect()) or [None]
+    known = replace_rows(lake, measured, DELIVERIES_TABLE, [DELIVERY_DATE, "alert_type"])
+    measured, baseline = known.where(F.col(DELIVERY_DATE).isin(days)), known.where(F.col(DELIVERY_DATE) < F.lit(days[0]))
+    if baseline.select(DELIVERY_DATE).distinct().count() < _FEWEST_EARLIER_DELIVERIES:
+        baseline = baseline.union(measured)
+
     centre, spread = _centre_and_spread(F.col("observed"))
-    usual = measured.groupBy("alert_type").agg(centre.alias("expected"), spread.alias("spread"))
+    usual = baseline.groupBy("alert_type").agg(centre.alias("expected"), spread.alias("spread"))
     # Counts vary by their square root through chance alone; ``unit`` is what one row adds to the measure.
     chance = F.sqrt(F.greatest("expected", "unit") * F.col("unit"))
     score = F.abs(F.col("observed") - F.col("expected")) / F.greatest("spread", chance)

@@ -4,20 +4,32 @@ One dealership's months are too noisy to show a trend or a season. Both are lear
 network, and the network's forecast is shared out by each dealership's recent share of sales.
 """
 
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from datetime import date
-from statistics import fmean, median
+from itertools import accumulate
+from statistics import fmean
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import shift_month, utc_month
 
 _YEAR = 12
-_HISTORY_MONTHS = 3 * _YEAR
-# Multiples of the usual month's sales beyond which a month holds misdated rows, or a repeated load.
-_STRAY, _SPIKE = 0.1, 3
-# In a dealership's share, a sale counts half as much with every year that passes.
-_MONTHLY_DECAY = 0.5 ** (1 / _YEAR)
+# A month counts half as much with every year that passes, but never quite nothing.
+_MONTHLY_DECAY, _LEAST_WEIGHT = 0.5 ** (1 / _YEAR), 1e-100
+# A month that is off by this factor from the same month of other years counts half, and less beyond.
+_DOUBTFUL_FACTOR = 1.5
+
+
+class Projection(NamedTuple):
+    """The network's sales in the months ahead, and how much each month of its history counted."""
+
+    sales: list[float]
+    weights: dict[int, float]
 
 
 def monthly_sales(sales: DataFrame) -> DataFrame:
@@ -27,32 +39,47 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
     return months.agg(F.count("*").alias("sales"))
 
 
-def project(history: list[float], months: int) -> list[float]:
-    """Continue a monthly series as a straight trend times a factor per calendar month.
+def project(history: Mapping[int, float], start: int, months: int) -> Projection:
+    """Continue the sales of numbered months from month ``start`` on, as a straight trend times a season.
 
-    The slope comes from year-on-year differences, in which the seasons cancel. A series of less
-    than a year shows neither, and is continued at its mean.
+    Every month counts, by its age and by how well it agrees with the same calendar month of other
+    years, so a yearly peak is learned while a repeated load or a misdated row hardly matters. The
+    slope comes from year-on-year differences, in which the seasons cancel, and the trend stands still
+    between the end of the history and ``start``. Under a year of history is continued at its median.
     """
-    known = len(history)
-    if known < _YEAR:
-        return [fmean(history) if history else 0.0] * months
-    slope = median([history[month] - history[month - _YEAR] for month in range(_YEAR, known)] or [0]) / _YEAR
-    level, middle = fmean(history[-_YEAR:]), known - (_YEAR + 1) / 2
-    trend = [max(0.0, level + slope * (month - middle)) for month in range(known + months)]
-
-    def season(month: int) -> float:
-        expected = sum(trend[month % _YEAR : known : _YEAR])
-        return sum(history[month % _YEAR :: _YEAR]) / expected if expected else 1.0
-
-    return [trend[month] * season(month) for month in range(known, known + months)]
-
-
-def _usable_history(sales_by_age: dict[int, int]) -> tuple[dict[int, int], list[float]]:
-    """The ordinary months by their age, and the network's series since the first of them, spikes levelled."""
-    usual = median([sales_by_age[age] for age in sorted(sales_by_age)[:_YEAR]] or [0])
-    ordinary = {age: count for age, count in sales_by_age.items() if _STRAY * usual <= count <= _SPIKE * usual}
-    counts = [sales_by_age.get(age, 0) for age in range(max(ordinary, default=0), 0, -1)]
-    return ordinary, [count if count <= _SPIKE * usual else usual for count in counts]
+    if not history:
+        return Projection([0.0] * months, {})
+    last = max(history)
+    recency = {month: max(_MONTHLY_DECAY ** (last - month), _LEAST_WEIGHT) for month in history}
+    repeated = [month for month in history if month - _YEAR in history]
+    slope = _median((history[month] - history[month - _YEAR], recency[month]) for month in repeated) / _YEAR
+    level = _median((sales + slope * (last - month), recency[month]) for month, sales in history.items())
+
+    def trend(month: int) -> float:
+        return max(level + slope * (month - last), 1.0)
+
+    by_calendar_month, weights, seasons = defaultdict(dict), {}, {}
+    for month, sales in history.items():
+        by_calendar_month[month % _YEAR][month] = sales / trend(month)
+    for calendar_month, ratios in by_calendar_month.items():
+        # Where two years disagree, the trend itself has the casting vote.
+        votes = [(ratio, recency[month]) for month, ratio in ratios.items()]
+        typical = _median([*votes, (1.0, max(weight for _, weight in votes))])
+        for month, ratio in ratios.items():
+            weights[month] = recency[month] / (1 + math.log(ratio / typical, _DOUBTFUL_FACTOR) ** 4)
+        if len(history) >= _YEAR or repeated:
+            seasons[calendar_month] = fmean(ratios.values(), [weights[month] for month in ratios])
+
+    # A calendar month that stayed without sales while others came round again is taken to be closed.
+    factors = [seasons.get((start + ahead) % _YEAR, 0.0 if repeated else 1.0) for ahead in range(months)]
+    return Projection([trend(last + 1 + ahead) * factor for ahead, factor in enumerate(factors)], weights)
+
+
+def _median(weighted: Iterable[tuple[float, float]]) -> float:
+    """The value at which half of the weight is reached; 0 without values."""
+    ordered = sorted(weighted)
+    reached = list(accumulate(weight for _, weight in ordered))
+    return next((value for (value, _), so_far in zip(ordered, reached, strict=True) if 2 * so_far >= reached[-1]), 0.0)
 
 
 def forecast(monthly: DataFrame, start: date, months: int = 6) -> DataFrame:
@@ -63,15 +90,17 @@ def forecast(monthly: DataFrame, start: date, months: int = 6) -> DataFrame:
     """
     start = shift_month(start, 0)
     month = F.col("sale_month")
-    age = (start.year - F.year(month)) * _YEAR + start.month - F.month(month)
+    number = (F.year(month) - start.year) * _YEAR + F.month(month) - start.month
+    monthly = monthly.withColumn("number", number)
 
-    network = monthly.where(age.between(1, _HISTORY_MONTHS)).groupBy(age.alias("age")).agg(F.sum("sales"))
-    ordinary, history = _usable_history(dict(network.collect()))
-    projected = project(history, months)
+    # One row per month of the calendar, however many sales there are.
+    history = dict(sorted(monthly.where("number < 0").groupBy("number").agg(F.sum("sales")).collect()))
+    projected, weights = project(history, 0, months)
 
-    own_weight = F.sum(F.when(age.isin(list(ordinary)), F.col("sales") * F.pow(_MONTHLY_DECAY, age)))
-    network_weight = sum(count * _MONTHLY_DECAY**ago for ago, count in ordinary.items())
-    share = F.coalesce(F.try_divide(own_weight, F.lit(network_weight)), F.lit(0.0))
+    columns = {"number": pa.array(weights, pa.int32()), "weight": pa.array(weights.values(), pa.float64())}
+    monthly = monthly.join(F.broadcast(monthly.sparkSession.createDataFrame(pa.table(columns))), "number", "left")
+    network_weight = sum(history[past] * weight for past, weight in weights.items())
+    share = F.coalesce(F.try_divide(F.sum(F.col("sales") * F.col("weight")), F.lit(network_weight)), F.lit(0.0))
 
     def sales_in(offset: int) -> Column:
         return F.sum(F.when(month == shift_month(start, offset), F.col("sales")).otherwise(0))

@@ -1,85 +1,92 @@
 """The price a sale should fetch: its list price, times learned effects of vehicle, dealership, buyer and month.
 
-The effects are those of a ridge regression on the logarithm of the share of list price paid. Only
-the largest buyers get one of their own, and sales with the same traits are merged into one weighted
-example, so neither the model nor its training set grows with the number of sales.
+The effects are those of a ridge regression on the logarithm of the share of list price paid, fitted
+one trait at a time to what the others leave unexplained. Every value of a trait gets its own effect,
+and the effects are tables that are joined to the sales, so there can be any number of them.
 """
 
 from bisect import bisect_left
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
+from typing import Self
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import utc_date
-from forecourt.storage import OwnedFolder
+from forecourt.operators.joins import enrich
+from forecourt.session import run_together
+from forecourt.storage import OwnedFolder, join_path, materialize
 
-MAX_BUYERS = 128
-MAX_EFFECTS = 1_024
-
-_TRAITS = ["tipo", "id_veiculos", "id_concessionarias", "id_clientes", "month"]
+_TRAITS = ["tipo", "id_concessionarias", "month", "id_veiculos", "id_clientes"]
+_SWEEPS = 2
 # An effect is pulled towards zero as if it had this many more sales at the usual price.
 _PRIOR_SALES = 5.0
-# An amount this many median deviations from the usual share of list price says nothing about prices.
-_PLAUSIBLE_SPREADS = 8.0
+# A sale this many median deviations from the usual share of list price counts half, and less beyond.
+_DOUBTFUL_SPREADS = 8.0
 _SMALLEST_SPREAD = 0.01
 # Ten-digit amounts fall into under 50,000 such bins. Unlike a sketch, their counts do not depend on row order.
 _BIN = 0.001
 
 
-def train(sales: DataFrame) -> PipelineModel:
-    """Learn from :func:`~forecourt.plans.marts.priced_sales`. Without any, the model predicts the list price."""
-    log_ratio = F.log(F.col("valor_pago").cast("double") / F.col("valor").cast("double"))
-    histogram = sorted(sales.groupBy(F.rint(log_ratio / _BIN) * _BIN).count().collect())
-    if not histogram:
-        return PipelineModel([_price_from("0D")])
-
-    count, median = sum(rows for _, rows in histogram), _median(histogram)
-    spread = max(_median(sorted((abs(value - median), rows) for value, rows in histogram)), _SMALLEST_SPREAD)
-    plausible = sales.withColumn("label", (log_ratio - median) / spread).where(F.abs("label") <= _PLAUSIBLE_SPREADS)
-    regression = LinearRegression(
-        solver="normal", regParam=_PRIOR_SALES / count, standardization=False, weightCol="sales"
-    )
-    with OwnedFolder.fresh(sales.sparkSession, "training") as scratch:
-        examples = scratch.materialize(_weighted_examples(plausible))
-        traits = examples.select(F.explode("traits").alias("trait"), "sales").groupBy("trait").sum("sales")
-        encoder = CountVectorizerModel.from_vocabulary(_commonest(traits, MAX_EFFECTS), "traits", "features")
-        effects = regression.fit(encoder.transform(examples))
-    return PipelineModel([encoder, effects, _price_from(f"{median:e}D + {spread:e}D * prediction")])
+@dataclass(frozen=True)
+class PriceModel:
+    """The logarithm of the ``usual`` share of list price, and for each trait a table of what its values add."""
 
+    usual: float
+    effects: Mapping[str, DataFrame]
 
-def predict(model: PipelineModel, sales: DataFrame) -> DataFrame:
-    """Add ``predicted_price`` to priced sales. The amount paid is not looked at."""
-    return model.transform(_with_traits(_with_month(sales))).select(*sales.columns, "predicted_price")
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as Parquet tables in a new folder."""
+        tables = {"usual": spark.range(0, 1, 1, 1).select(F.lit(self.usual).alias("usual")), **self.effects}
+        run_together(spark, [partial(rows.write.parquet, join_path(path, name)) for name, rows in tables.items()])
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Open a saved model."""
+        usual, *effects = (spark.read.parquet(join_path(path, name)) for name in ["usual", *_TRAITS])
+        return cls(usual.first()[0], dict(zip(_TRAITS, effects, strict=True)))
 
-def _with_month(sales: DataFrame) -> DataFrame:
-    return sales.withColumn("month", F.month(utc_date("data_venda")))
 
+def train(sales: DataFrame) -> PriceModel:
+    """Learn from all :func:`~forecourt.plans.marts.priced_sales`. Without any, the model predicts the list price."""
+    log_ratio = F.log(F.col("valor_pago").cast("double") / F.col("valor").cast("double"))
+    histogram = sorted(sales.groupBy(F.rint(log_ratio / _BIN) * _BIN).count().collect()) or [(0.0, 1)]
+    usual = _median(histogram)
+    spread = max(_median(sorted((abs(value - usual), rows) for value, rows in histogram)), _SMALLEST_SPREAD)
+    weight = 1 / (1 + F.pow((log_ratio - usual) / (spread * _DOUBTFUL_SPREADS), 6))
 
-def _with_traits(rows: DataFrame) -> DataFrame:
-    traits = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in _TRAITS)
-    return rows.withColumn("traits", F.array_compact(F.array(*traits)))
+    alike, effects = _with_month(sales).groupBy(*_TRAITS), {}
+    with OwnedFolder.fresh(sales.sparkSession, "training") as scratch:
+        sums = F.sum(weight).alias("weight"), F.sum(weight * (log_ratio - usual)).alias("excess")
+        examples = scratch.materialize(alike.agg(*sums))
+        for store in [scratch.materialize] * (_SWEEPS - 1) + [materialize]:
+            for trait in _TRAITS:
+                effects.pop(trait, None)
+                unexplained = F.sum(F.col("excess") - F.col("weight") * F.col("effect"))
+                effect = (unexplained / (F.sum("weight") + _PRIOR_SALES)).alias(f"{trait}_effect")
+                effects[trait] = store(_with_effect(examples.dropna(subset=trait), effects).groupBy(trait).agg(effect))
+    return PriceModel(usual, effects)
+
+
+def predict(model: PriceModel, sales: DataFrame) -> DataFrame:
+    """Add ``predicted_price`` to priced sales. The amount paid is not looked at."""
+    price = F.col("valor") * F.exp(F.col("effect") + model.usual)
+    return _with_effect(_with_month(sales), model.effects).select(*sales.columns, price.alias("predicted_price"))
 
 
-def _weighted_examples(sales: DataFrame) -> DataFrame:
-    buyer = F.col("id_clientes")
-    largest = _commonest(sales.where(buyer.isNotNull()).groupBy(buyer).count(), MAX_BUYERS)
-    alike = _with_month(sales).withColumn("id_clientes", F.when(buyer.isin(largest), buyer)).groupBy(*_TRAITS)
-    return _with_traits(alike.agg(F.avg("label").alias("label"), F.count("*").alias("sales")))
+def _with_month(sales: DataFrame) -> DataFrame:
+    return sales.withColumn("month", F.month(utc_date("data_venda")))
 
 
-def _commonest(counts: DataFrame, limit: int) -> list:
-    return [row.value for row in counts.toDF("value", "count").orderBy(F.desc("count"), "value").take(limit)]
+def _with_effect(rows: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``effect``, the sum over the given traits; a null or unknown value adds nothing."""
+    total = sum((F.zeroifnull(f"{trait}_effect") for trait in effects), F.lit(0.0))
+    return enrich(rows, list(effects.values())).withColumn("effect", total)
 
 
 def _median(histogram: list[tuple[float, int]]) -> float:
     rows_so_far = list(accumulate(rows for _, rows in histogram))
     return histogram[bisect_left(rows_so_far, rows_so_far[-1] / 2)][0]
-
-
-def _price_from(log_ratio: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, valor * exp({log_ratio}) AS predicted_price FROM __THIS__")

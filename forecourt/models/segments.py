@@ -17,10 +17,6 @@ MEASURES = ("recency_days", "frequency", "spend")
 
 # k-means can settle on a poor split, so the best of several starts is kept.
 _STARTS = 4
-# In standard deviations.
-_GRID_STEP = 0.05
-# With fewer occupied cells than this, the grid is too coarse and the exact points are used.
-_FEWEST_CELLS_PER_SEGMENT = 20
 
 
 def recency_frequency_spend(sales: DataFrame, as_of: date) -> DataFrame:
@@ -37,8 +33,8 @@ def assign_segments(customers: DataFrame, segments: int = 5) -> DataFrame:
     """Add a ``segment`` from 0 up to :func:`recency_frequency_spend`, which is read several times.
 
     Each measure is taken as ln(1 + x) and standardized, so that neither a fleet buyer nor the unit
-    of money dominates the distances. The centres are fitted to the counts of customers on a fine
-    grid, whose size stops growing with their number; each customer then goes to the nearest centre.
+    of money dominates the distances. The centres are fitted to all different points, weighted by
+    their number of customers; each customer then goes to the nearest centre.
     """
     logs = [F.log1p(name) for name in MEASURES]
     moments = customers.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
@@ -46,13 +42,9 @@ def assign_segments(customers: DataFrame, segments: int = 5) -> DataFrame:
         return customers.withColumn("segment", F.lit(0))
     scaled = [(value - mean) / (deviation or 1.0) for value, (mean, deviation) in zip(logs, moments, strict=True)]
 
-    kmeans = KMeans(k=segments, weightCol="count", tol=0.01, maxIter=40, predictionCol="segment")
+    kmeans = KMeans(k=segments, weightCol="count", tol=0.0, maxIter=40, predictionCol="segment")
     with OwnedFolder.fresh(customers.sparkSession, "segments") as scratch:
-        on_grid = [F.rint(value / _GRID_STEP) * _GRID_STEP for value in scaled]
-        points = scratch.materialize(_weighted_points(customers, on_grid))
-        if points.count() < _FEWEST_CELLS_PER_SEGMENT * segments:
-            points = scratch.materialize(_weighted_points(customers, scaled))
-            kmeans.setTol(0.0)
+        points = scratch.materialize(_weighted_points(customers, scaled))
         starts = [partial(kmeans.copy().setSeed(seed).fit, points) for seed in range(_STARTS)]
         best = min(run_together(customers.sparkSession, starts), key=lambda model: model.summary.trainingCost)
     return best.transform(customers.withColumn("features", array_to_vector(F.array(*scaled)))).drop("features")

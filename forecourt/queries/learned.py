@@ -1,22 +1,20 @@
 """Training the models on earlier sales, and applying them to later ones."""
 
-from datetime import date
-from functools import partial
+from datetime import date, timedelta
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import utc_midnight
 from forecourt.lake import Lake
 from forecourt.models import anomalies, forecast, price, repeat_purchase, segments
-from forecourt.network import SALES
+from forecourt.network import DELIVERY_DATE, SALES
 from forecourt.operators.conform import conform_types
 from forecourt.plans.layers import publish
 from forecourt.plans.marts import priced_sales
 from forecourt.queries.sandbox import RUN_DATE
-from forecourt.session import run_together
 from forecourt.sources.dataset import load
+from forecourt.storage import job_scratch
 
 # Models learn from sales before this day, and are judged on those from it on.
 CUTOFF = date(2025, 1, 1)
@@ -26,8 +24,9 @@ def sale_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save what a sale should fetch, and price the later sales with the saved model."""
     sales = priced_sales(load(spark, data_dir, "vendas"), load(spark, data_dir, "veiculos"))
     is_past, path = F.col("data_venda") < utc_midnight(CUTOFF), Lake.sandbox(spark).folder("models", "price")
-    price.train(sales.where(is_past)).save(path)
-    predicted = price.predict(PipelineModel.load(path), sales.where(~is_past))
+    with job_scratch(spark):
+        price.train(sales.where(is_past)).save(spark, path)
+    predicted = price.predict(price.PriceModel.load(spark, path), sales.where(~is_past))
     list_price = F.col("valor").alias("list_price")
     return predicted.select("id_vendas", "data_venda", "valor_pago", list_price, "predicted_price")
 
@@ -59,9 +58,9 @@ def dealership_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what is normal from the sales snapshot, and publish alerts on the extracts delivered since."""
     lake = Lake.sandbox(spark)
-    norms = anomalies.learn_norms(load(spark, data_dir, "vendas"), load(spark, data_dir, "veiculos"))
-    deliveries = conform_types(load(spark, data_dir, "vendas_lotes"), SALES)
-    norms, deliveries = run_together(
-        spark, [partial(publish, lake, norms, "padroes_vendas"), partial(lake.write, deliveries, "silver.vendas_lotes")]
-    )
-    return publish(lake, anomalies.raise_alerts(deliveries, norms), "alertas_vendas")
+    anomalies.learn_norms(lake, load(spark, data_dir, "vendas"), load(spark, data_dir, "veiculos"))
+    deliveries = lake.write(conform_types(load(spark, data_dir, "vendas_lotes"), SALES), "silver.vendas_lotes")
+    # The first days set the norms by which the later ones are judged.
+    is_early = F.col(DELIVERY_DATE) <= RUN_DATE + timedelta(days=5)
+    publish(lake, anomalies.raise_alerts(lake, deliveries.where(is_early)), "alertas_vendas")
+    return lake.write(anomalies.raise_alerts(lake, deliveries.where(~is_early)), "gold.alertas_vendas", mode="append")

@@ -9,13 +9,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.models import forecast
+from forecourt.models import anomalies, forecast, price
+from forecourt.network import SALES
+from forecourt.operators.conform import conform_types
 from forecourt.plans.marts import priced_sales
 from forecourt.queries import learned
 from forecourt.session import run_together
 from forecourt.sources.dataset import load
 from tests.awkward import write_tables
-from tests.helpers import assert_rows, at, data_dir, rows_of
+from tests.helpers import assert_rows, at, data_dir, frame, rows_of
 
 CUTOFF = at("2025-01-01")
 ONE_SALE = (1, 1, 1, 1, 1, Decimal(90), at("2024-03-01"))
@@ -128,10 +130,51 @@ def test_histories_and_outcomes_split_exactly_at_the_cutoff(spark, tmp_path):
     assert_rows(measures, [(1, 184, 3, Decimal(15)), (2, 3, 2, Decimal(10)), (3, 184, 1, Decimal(5))])
 
 
+def projected(series, months):
+    return forecast.project(dict(enumerate(series)), len(series), months).sales
+
+
 def test_projection_continues_a_trend_and_a_season():
-    assert forecast.project([100 + 2 * month for month in range(24)], 2) == pytest.approx([148, 150])
-    assert forecast.project([5, 20, *[10] * 10] * 2, 3) == pytest.approx([5, 20, 10])
-    assert forecast.project([4, 6], 2) == [5, 5]
+    assert projected([100 + 2 * month for month in range(24)], 2) == pytest.approx([148, 150])
+    assert projected([5, 20, *[10] * 10] * 2, 3) == pytest.approx([5, 20, 10])
+    assert projected([4, 6, 5], 2) == [5, 5]
+
+
+def test_a_yearly_peak_is_forecast_but_a_single_one_is_not():
+    usual, peaked = [1_000] * 12, [1_000, 1_000, 4_000, *[1_000] * 9]
+    assert projected(peaked * 3, 3) == pytest.approx(peaked[:3])
+    assert projected(usual * 3 + peaked, 3) == pytest.approx(usual[:3], rel=0.05)
+
+
+def test_sales_of_long_ago_still_give_a_forecast(spark):
+    monthly = [(7, date(year, month, 1), 50) for year in range(2018, 2022) for month in range(1, 13)]
+    result = forecast.forecast(frame(spark, monthly, "id_concessionarias long, sale_month date, sales long"), CUTOFF.date())
+    assert [row.forecast_sales for row in result.collect()] == pytest.approx([50] * 6)
+
+
+def test_each_of_many_buyers_gets_an_effect(spark):
+    sales = spark.range(1_500 * 40).selectExpr(
+        "id % 1500 AS id_clientes", "1 AS id_veiculos", "1 AS id_concessionarias", "'Hatch' AS tipo", "100 AS valor"
+    )
+    sales = sales.withColumns({"data_venda": F.lit(CUTOFF), "valor_pago": 80 + F.col("id_clientes") % 20})
+    errors = price.predict(price.train(sales), sales).select(F.abs(F.col("predicted_price") / F.col("valor_pago") - 1))
+    assert max(rows_of(errors))[0] < 0.02
+
+
+def test_a_single_delivery_is_judged_by_the_earlier_ones(spark, lake):
+    tables = data_dir("sf0.01")
+    anomalies.learn_norms(lake, load(spark, tables, "vendas"), load(spark, tables, "veiculos"))
+    deliveries = lake.write(conform_types(load(spark, tables, "vendas_lotes"), SALES), "silver.deliveries")
+    anomalies.raise_alerts(lake, deliveries.where("dt_lote < '2025-07-10'"))
+
+    def alert_types(delivery):
+        return {kind for (kind,) in rows_of(anomalies.raise_alerts(lake, delivery).select("alert_type").distinct())}
+
+    assert alert_types(deliveries.where("dt_lote = '2025-07-10'")) & {"format_drift", "price_drift"} == {"format_drift"}
+    next_day = deliveries.where("dt_lote = '2025-07-11'")
+    assert "price_drift" in alert_types(next_day.withColumn("valor_pago", F.col("valor_pago") / 10))
+    late_and_unknown = {"id_veiculos": F.lit(-1), "data_venda": F.lit(at("2020-01-01"))}
+    assert "unusual_entry_delay" in alert_types(next_day.withColumns(late_and_unknown))
 
 
 def test_planted_anomalies_are_found_and_nothing_else(spark, tmp_path):
