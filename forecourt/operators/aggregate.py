@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.functions.columns import named, require_columns
+from forecourt.functions.parsing import as_decimal
 
 
 def mean(values: Column | str) -> Column:
@@ -23,7 +24,7 @@ FUNCTIONS = {
     "count_distinct": F.count_distinct,
 }
 _ARITHMETIC = ("sum", "avg")
-_NUMBER_FROM_TEXT = T.DecimalType(28, 10)
+_DECIMALS_FROM_TEXT = 10
 
 
 def _pairs(measures: str | Sequence[Sequence[str]]) -> list[tuple[str, str]]:
@@ -38,7 +39,7 @@ def _pairs(measures: str | Sequence[Sequence[str]]) -> list[tuple[str, str]]:
 
 def _measure(df: DataFrame, column: str, function: str) -> Column:
     if function in _ARITHMETIC and isinstance(df.schema[column].dataType, T.StringType):
-        return FUNCTIONS[function](named(column).try_cast(_NUMBER_FROM_TEXT)).cast("double")
+        return FUNCTIONS[function](as_decimal(named(column), _DECIMALS_FROM_TEXT)).cast("double")
     if function == "avg" and not isinstance(df.schema[column].dataType, T.DecimalType):
         return F.avg(named(column))
     return FUNCTIONS[function](named(column))
@@ -48,7 +49,8 @@ def aggregate(df: DataFrame, group_by: Sequence[str], measures: str | Sequence[S
     """One row per group, with a column ``<function>_<column>`` for each measure.
 
     ``measures`` is ``"valor_pago:sum, id_vendas:count"`` or the same as pairs. Text columns, as
-    bronze holds them, can be summed and averaged; text that is not a number is skipped like null.
+    bronze holds them, can be summed and averaged; text that is not a number is skipped like null,
+    and a number with more than 28 digits before the point fails the job.
     """
     pairs = _pairs(measures)
     require_columns(df, [*group_by, *(column for column, _ in pairs)])

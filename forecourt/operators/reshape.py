@@ -1,6 +1,7 @@
 """Row filters and column changes. None of them shuffles."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,16 @@ from forecourt.functions.parsing import parse_as
 def filter_equals(df: DataFrame, column: str, value: object) -> DataFrame:
     """Rows whose ``column`` equals ``value``. Null, and a value that does not fit the type, match nothing.
 
-    The value is converted and the column is left alone, so the filter reaches the scan.
+    The value is converted and the column is left alone, so the filter reaches the scan. A time must be
+    complete to the second, and is in UTC unless it has an offset.
     """
     data_type = df.select(named(column)).schema[0].dataType
-    text = F.lit(value).cast("string")
-    wanted = parse_as(text, data_type) if isinstance(data_type, T.DateType) else text.try_cast(data_type)
+    text = F.lit(str(value) if isinstance(value, datetime) else value).cast("string")
+    if isinstance(data_type, T.TimestampType | T.TimestampNTZType):
+        text = F.regexp_replace(F.regexp_replace(F.trim(text), r"(?<=\d)T(?=\d)", " "), r"Z\z", "+00")
+        wanted = F.coalesce(parse_as(text, data_type), parse_as(F.concat(text, F.lit("+00")), data_type))
+    else:
+        wanted = parse_as(text, data_type) if isinstance(data_type, T.DateType) else text.try_cast(data_type)
     if isinstance(data_type, T.DecimalType):
         # The cast drops surplus decimals, which would make 1.004 match 1.00.
         wanted = F.when(~text.rlike(rf"\.[0-9]{{{data_type.scale}}}0*[1-9]"), wanted)
@@ -33,8 +39,11 @@ def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def rename_column(df: DataFrame, column: str, new_name: str) -> DataFrame:
-    """Rename a column in place; nothing happens if it is absent."""
-    return df.withColumnRenamed(column, new_name)
+    """Rename a column in place; nothing happens if it is absent. Fails if another column has the new name."""
+    key, renamed = name_key(df.sparkSession), df.withColumnRenamed(column, new_name)
+    if [key(name) for name in renamed.columns].count(key(new_name)) > 1:
+        raise ValueError(f"Cannot rename {column} to {new_name}, which is the name of another column")
+    return renamed
 
 
 def add_constant(df: DataFrame, column: str, value: object) -> DataFrame:

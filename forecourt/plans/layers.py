@@ -34,13 +34,13 @@ def _join(
 
 
 def _query(df: DataFrame | None, query: str, args: Mapping[str, object] | None = None, *, lake: Lake) -> DataFrame:
-    """Any Spark SQL over the lake; ``{previous}`` stands for the rows so far."""
+    """Any Spark SQL over the lake; ``{previous}`` stands for the rows so far. Of equal names, the first stays."""
     if _PREVIOUS not in query:
-        return lake.sql(query, args)
+        return reshape.drop_duplicate_columns(lake.sql(query, args))
     view = f"previous_{uuid.uuid4().hex}"
     df.createTempView(view)
     try:
-        return lake.sql(query.replace(_PREVIOUS, view), args)
+        return reshape.drop_duplicate_columns(lake.sql(query.replace(_PREVIOUS, view), args))
     finally:
         lake.spark.catalog.dropTempView(view)
 
@@ -117,7 +117,7 @@ def publish(lake: Lake, mart: DataFrame, table: str, partition_by: Sequence[str]
 
 
 def apply_actions(lake: Lake, source: str | None, actions: Action | Sequence[Action]) -> DataFrame:
-    """The rows of the table ``source`` after ``actions``. Of columns that share a name, the first survives."""
+    """The rows of the table ``source`` after ``actions``."""
     steps = [_step(lake, action) for action in ([actions] if isinstance(actions, Mapping) else actions)]
     if not steps:
         raise ValueError("A job needs at least one action")
@@ -125,7 +125,7 @@ def apply_actions(lake: Lake, source: str | None, actions: Action | Sequence[Act
         raise ValueError(f"The {steps[0].name} action needs a source table")
     rows = lake.read(source) if steps[0].reads_previous else None
     for step in steps:
-        rows = reshape.drop_duplicate_columns(ACTIONS[step.name](rows, **step.arguments))
+        rows = ACTIONS[step.name](rows, **step.arguments)
     return rows
 
 

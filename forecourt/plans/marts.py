@@ -1,12 +1,13 @@
 """The gold marts. Each shrinks sales as far as it can before joining anything to them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.functions.dates import utc_date, utc_month
+from forecourt.functions.parsing import as_decimal
 from forecourt.network import CREATED_AT, UPDATED_AT, current_rows
 from forecourt.operators.joins import enrich
 from forecourt.storage import materialize
@@ -14,7 +15,6 @@ from forecourt.storage import materialize
 TOTAL = T.DecimalType(20, 2)
 
 _CUSTOMER_COLUMNS = ("id_clientes", "nome_cliente", "cpf_cnpj", "endereco", "id_concessionarias")
-_AMOUNT_FROM_TEXT = T.DecimalType(18, 2)
 
 
 def total(amount: Column | str) -> Column:
@@ -22,22 +22,21 @@ def total(amount: Column | str) -> Column:
     return F.sum(amount).cast(TOTAL)
 
 
-def _typed(sales: DataFrame, column: str, data_type: T.DataType) -> Column:
+def _typed(sales: DataFrame, column: str, from_text: Callable[[Column], Column]) -> Column:
     """Bronze holds sales as text; amounts must add up exactly, and times compare as instants."""
-    is_text = isinstance(sales.schema[column].dataType, T.StringType)
-    return F.col(column).try_cast(data_type) if is_text else F.col(column)
+    return from_text(F.col(column)) if isinstance(sales.schema[column].dataType, T.StringType) else F.col(column)
 
 
 def customer_seller_totals(sales: DataFrame) -> DataFrame:
     """Sales condensed to one row per customer and seller.
 
-    Totals of different batches can be stacked and still give exact :func:`customer_figures`, and a
-    customer with a huge share of the sales is spread over all of their sellers.
+    They still give exact :func:`customer_figures`, and a customer with a huge share of the sales is
+    spread over all of their sellers.
     """
     typed = sales.where(F.isnotnull("id_clientes")).withColumns(
         {
-            "valor_pago": _typed(sales, "valor_pago", _AMOUNT_FROM_TEXT),
-            "data_venda": _typed(sales, "data_venda", T.TimestampType()),
+            "valor_pago": _typed(sales, "valor_pago", lambda text: as_decimal(text, 2)),
+            "data_venda": _typed(sales, "data_venda", lambda text: text.try_cast("timestamp")),
         }
     )
     return typed.groupBy("id_clientes", "id_vendedores").agg(
@@ -49,15 +48,6 @@ def customer_seller_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def add_up_totals(totals: DataFrame) -> DataFrame:
-    """Merge stacked :func:`customer_seller_totals` back into one row per customer and seller."""
-    return totals.groupBy("id_clientes", "id_vendedores").agg(
-        *(F.sum(name).alias(name) for name in ("sales", "priced_sales", "spent")),
-        F.min("first_sale").alias("first_sale"),
-        F.max("last_sale").alias("last_sale"),
-    )
-
-
 def customer_figures(totals: DataFrame) -> DataFrame:
     """Per customer: sales, spend, average ticket, first and last purchase, and number of different sellers."""
     spent = F.sum("spent").cast("double")

@@ -19,7 +19,7 @@ from forecourt.plans.bronze import store_deliveries
 from forecourt.plans.layers import publish
 from forecourt.plans.marts import TOTAL, dealership_daily_sales
 from forecourt.session import run_together
-from forecourt.storage import OwnedFolder
+from forecourt.storage import job_scratch
 
 BASIC_RULES = (
     Rule("missing_id", "id_vendas IS NULL"),
@@ -45,7 +45,9 @@ def split_by_quality(
 
     Rejected rows carry their ``failed_rules``, and ``control.<table>_rule_failures`` counts them per rule.
     """
-    valid, rejected = run_together(lake.spark, _split_writes(lake, check(rows, rules), table))
+    with job_scratch(lake.spark) as scratch:
+        checked = scratch.materialize(check(rows, rules))
+        valid, rejected = run_together(lake.spark, _split_writes(lake, checked, table))
     lake.write(failure_counts(rejected, rules), f"control.{table}_rule_failures")
     return valid, rejected
 
@@ -70,7 +72,7 @@ def cleanse_extracts(lake: Lake, extracts: DataFrame, dealerships: DataFrame) ->
     candidates = latest.unionByName(bronze.where(F.isnull("id_vendas")), allowMissingColumns=True)
     rules = [*BASIC_RULES, KnownKey("unknown_dealership", "id_concessionarias", dealerships)]
 
-    with OwnedFolder.fresh(lake.spark, "cleansing") as scratch:
+    with job_scratch(lake.spark) as scratch:
         checked = scratch.materialize(check(candidates, rules, sample_from=bronze))
         accepted, rejected = run_together(lake.spark, _split_writes(lake, checked.drop("superseded"), table))
         entries = [(bronze, F.lit(1)), (accepted, F.lit(-1)), (rejected, F.lit(-1)), (checked, -F.col("superseded"))]

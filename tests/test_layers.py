@@ -146,3 +146,29 @@ def test_only_well_formed_text_converts(spark, type_name, good, bad):
     texts = frame(spark, [(text, text) for text in [*good, *bad, "", " ", None]], "text string, value string")
     expected = [(text, value, "") for text, value in (good | dict.fromkeys(["", " ", None])).items()]
     assert_rows(conform_types(texts, f"value {type_name}"), expected + [(text, None, "value") for text in bad])
+
+
+@pytest.mark.parametrize(
+    ("value", "matches"),
+    [
+        *[("2025-01-01 00:00:00", 1), ("2025-01-01T00:00:00Z", 1), ("2024-12-31 21:00:00-03", 1)],
+        *[(at("2025-01-01"), 1), ("2025", 0), ("2025-01-01 13:00:00", 0)],
+    ],
+)
+def test_a_time_filter_is_strict_and_in_utc(spark, value, matches):
+    assert filter_equals(frame(spark, [(at("2025-01-01"),)], "t timestamp"), "t", value).count() == matches
+
+
+def test_a_rename_never_replaces_another_column(lake):
+    with pytest.raises(ValueError, match="name of another column"):
+        apply_actions(lake, "bronze.sales", {"action": "rename", "column": "id", "new_name": "Code"})
+
+
+def test_large_numbers_in_text_are_summed_or_fail_the_job(spark, lake):
+    def summed(*values):
+        lake.write(frame(spark, [(value,) for value in values], "n string"), "bronze.numbers")
+        return apply_actions(lake, "bronze.numbers", {"action": "aggregate", "group_by": [], "measures": "n:sum"})
+
+    assert_rows(summed("2000000000000000000", "1024", "no number"), [(2e18 + 1024,)])
+    with pytest.raises(Exception, match="more than 28 digits"):
+        summed("1e30").collect()
