@@ -11,19 +11,26 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from forecourt import queries
+from forecourt.functions.columns import name_list
 from forecourt.functions.crypto import new_key
-from forecourt.lake import SAVE_MODES, Lake
+from forecourt.lake import INGEST_DATE, SAVE_MODES, Lake
 from forecourt.metadata import declare_tables
 from forecourt.network import DAILY_TABLES, TABLES
 from forecourt.plans.bronze import REPLACE_DAY, rotate_key, run_bronze
 from forecourt.plans.daily import STAGES, run_daily
+from forecourt.plans.declared import run_declared
 from forecourt.plans.layers import run_gold, run_silver
 from forecourt.session import build_session
 from forecourt.sources.database import read_snapshot
-from forecourt.sources.dataset import load_all
-from forecourt.sources.documents import load_documents, read_documents
+from forecourt.sources.dataset import table_path
+from forecourt.sources.documents import load_documents, load_lines, read_documents
+from forecourt.sources.export import export_snapshot
+from forecourt.sources.landing import list_landed
+from forecourt.storage import subfolders
+from forecourt.streaming.ingest import ingest_new_files
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -42,21 +49,44 @@ def main(argv: Sequence[str] | None = None) -> None:
     job(lake, **options)
 
 
-def _load(lake: Lake, folder: str, metadata: dict | None, overwrite: bool) -> None:
+def _load(lake: Lake, folder: str, metadata: dict | None, overwrite: bool, lines: bool) -> None:
     tables = declare_tables(metadata) if metadata else TABLES
-    load_documents(lake, read_documents(lake.spark, folder), tables, overwrite=overwrite)
+    if lines:
+        delivered = {name: tables[name] for name in subfolders(lake.spark, folder) if name in tables}
+        load_lines(lake, folder, delivered or tables, overwrite=overwrite)
+    else:
+        load_documents(lake, read_documents(lake.spark, folder), tables, overwrite=overwrite)
 
 
-def _daily(lake: Lake, data_dir: str | None, connection: dict | None, slices: int, **run: object) -> None:
-    run_daily(lake, _daily_sources(lake, data_dir, connection, slices), **run)
+def _daily(lake: Lake, also: str, run_date: date, key: bytes, stop_after: str | None, **origin: object) -> None:
+    run_daily(lake, _sources(lake, [*DAILY_TABLES, *name_list(also)], **origin), run_date, key, stop_after=stop_after)
 
 
-def _daily_sources(lake: Lake, data_dir: str | None, connection: dict | None, slices: int) -> dict[str, DataFrame]:
+def _export(lake: Lake, tables: str, stamp: datetime, **origin: object) -> None:
+    for table, rows in _sources(lake, name_list(tables), **origin).items():
+        print(export_snapshot(lake, rows, table, stamp).path)
+
+
+def _sources(
+    lake: Lake, tables: Sequence[str], data_dir: str | None, connection: dict | None, slices: int
+) -> dict[str, DataFrame]:
     if connection:
-        return {table: read_snapshot(lake.spark, connection, table, f"id_{table}", slices) for table in DAILY_TABLES}
+        return {table: read_snapshot(lake.spark, connection, table, f"id_{table}", slices) for table in tables}
     if data_dir:
-        return load_all(lake.spark, data_dir, *DAILY_TABLES)
-    return {table: lake.read(f"source.{table}") for table in DAILY_TABLES}
+        return {table: lake.spark.read.parquet(table_path(data_dir, table)) for table in tables}
+    return {table: lake.read(f"source.{table}") for table in tables}
+
+
+def _ingest_new(lake: Lake, table: str, columns: str, encrypt: str, **options: object) -> None:
+    if not columns and table not in TABLES:
+        raise ValueError(f"{table} is no table of the network, so its --columns must be named")
+    schema = StructType([StructField(name, StringType()) for name in name_list(columns) or TABLES[table].schema.names])
+    ingest_new_files(lake, table=table, schema=schema, encrypt=name_list(encrypt), **options)
+
+
+def _landed(lake: Lake, tables: str) -> None:
+    files = list_landed(lake.spark, lake.folder("raw"), name_list(tables))
+    files.groupBy("folder").agg({"path": "count", "bytes": "sum"}).show(len(name_list(tables)), truncate=False)
 
 
 def _show(lake: Lake, query: str, rows: int) -> None:
@@ -128,13 +158,41 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "create the source tables and bulk-load JSON documents into them")
     load.add_argument("folder")
     load.add_argument("--metadata", type=_json_file, metavar="FILE", help="JSON of {table: {column: SQL type}}")
+    load.add_argument("--lines", action="store_true", help="FOLDER/<table> holds files of one JSON array per line")
     load.add_argument("--overwrite", action="store_true")
 
-    daily = command("daily", _daily, "export the source tables and build bronze, silver and gold")
-    origin = daily.add_mutually_exclusive_group()
-    origin.add_argument("--connection", type=_json_file, metavar="FILE", help="JSON of Spark's JDBC options")
-    origin.add_argument("--data-dir", help="folder of Parquet tables; without either, the lake's source tables")
-    daily.add_argument("--slices", type=int, default=8, help="parallel reads per database table")
+    declared = command("declared", run_declared, "take declared tables from files of one row per line to bronze")
+    declared.add_argument("metadata", type=_json_file, metavar="METADATA_FILE")
+    declared.add_argument("folder")
+    declared.add_argument("--tables", **names, help="without it, all that are declared")
+    declared.add_argument("--settings", type=_json_or_file, help="{table: {partition_by, encrypt, external}} or @FILE")
+    declared.add_argument("--date", **run_date)
+    declared.add_argument("--key", **key)
+
+    def with_origin(subparser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        origin = subparser.add_mutually_exclusive_group()
+        origin.add_argument("--connection", type=_json_file, metavar="FILE", help="JSON of Spark's JDBC options")
+        origin.add_argument("--data-dir", help="folder of Parquet tables; without either, the lake's source tables")
+        subparser.add_argument("--slices", type=int, default=8, help="parallel reads per database table")
+        return subparser
+
+    export = with_origin(command("export", _export, "land a CSV snapshot of each table and print its folder"))
+    export.add_argument("tables", metavar="A,B")
+    export.add_argument("--stamp", type=datetime.fromisoformat, default=datetime.now(UTC), help="names the batch")
+
+    landed = command("landed", _landed, "count the files and bytes that remain in the tables' landing folders")
+    landed.add_argument("tables", metavar="A,B")
+
+    ingest = command("ingest-new", _ingest_new, "append the exported CSV files that no earlier run took to bronze")
+    ingest.add_argument("folder")
+    ingest.add_argument("table")
+    ingest.add_argument("--columns", **names, help="needed unless the table is one of the network's")
+    ingest.add_argument("--encrypt", **names)
+    ingest.add_argument("--key", **key)
+    ingest.add_argument("--date", **run_date)
+
+    daily = with_origin(command("daily", _daily, "export the source tables and build bronze, silver and gold"))
+    daily.add_argument("--also", **names, help="further tables to keep in bronze")
     daily.add_argument("--date", **run_date)
     daily.add_argument("--key", required=True, **key)
     daily.add_argument("--stop-after", choices=STAGES)
@@ -143,6 +201,8 @@ def _parser() -> argparse.ArgumentParser:
     bronze.add_argument("folder")
     bronze.add_argument("table")
     bronze.add_argument("--schema", help="column names and types, like 'id bigint, valor decimal(10,2)'")
+    bronze.add_argument("--row-tag", help="the XML element that holds one record")
+    bronze.add_argument("--partition-by", default=INGEST_DATE, metavar="A,B", help="empty for no partitions")
     bronze.add_argument("--encrypt", **names)
     sealing = bronze.add_mutually_exclusive_group()
     sealing.add_argument("--key", **key)

@@ -7,6 +7,8 @@ from typing import Self
 
 from pyspark.sql import types as T
 
+TABLES_KEY = "tabelas"
+
 # Relational type names without arguments, and the Spark types that hold their values.
 _PLAIN_TYPES = {
     "SMALLINT": T.ShortType(),
@@ -75,8 +77,10 @@ class DeclaredTable:
         return T.StructType([T.StructField(column.name, T.StringType()) for column in self.columns])
 
 
-def declare_tables(metadata: Mapping[str, Mapping[str, str]]) -> dict[str, DeclaredTable]:
-    """Interpret ``{table: {column: SQL type}}``, as read from a JSON file or written in Python."""
+def declare_tables(metadata: Mapping[str, Mapping]) -> dict[str, DeclaredTable]:
+    """Interpret ``{table: {column: SQL type}}``, or a document that has such a map under ``tabelas``."""
+    if TABLES_KEY in metadata and all(isinstance(entry, Mapping) for entry in metadata[TABLES_KEY].values()):
+        metadata = metadata[TABLES_KEY]
     return {
         table: DeclaredTable(table, tuple(DeclaredColumn.of(*column) for column in columns.items()))
         for table, columns in metadata.items()

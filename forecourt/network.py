@@ -6,7 +6,7 @@ nothing: any column may be null, any id or row may repeat, and any pointer may d
 
 from pyspark.sql import Column, DataFrame
 
-from forecourt.metadata import declare_tables
+from forecourt.metadata import TABLES_KEY, declare_tables
 from forecourt.operators.dedup import latest_per_key
 
 CREATED_AT = "data_inclusao"
@@ -21,8 +21,8 @@ _TIME = "TIMESTAMPTZ DEFAULT CURRENT_TIMESTAMP"
 _AUDIT = {CREATED_AT: _TIME, UPDATED_AT: _TIME}
 
 # Columns of the source database: sales, customers, sellers, vehicle models, dealerships, cities and states.
-TABLES = declare_tables(
-    {
+METADATA = {
+    TABLES_KEY: {
         "vendas": {
             "id_vendas": _ID,
             "id_veiculos": _ID,
@@ -47,7 +47,8 @@ TABLES = declare_tables(
         "cidades": {"id_cidades": _ID, "cidade": _NAME, "id_estados": _ID, **_AUDIT},
         "estados": {"id_estados": _ID, "estado": _NAME, "sigla": "VARCHAR(2)", **_AUDIT},
     }
-)
+}
+TABLES = declare_tables(METADATA)
 
 SALES = TABLES["vendas"].schema
 CUSTOMERS = TABLES["clientes"].schema

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.crypto import new_key
 from forecourt.lake import INGEST_DATE, Lake
-from forecourt.network import SALES, TAX_ID
+from forecourt.network import DAILY_TABLES, SALES, TAX_ID
 from forecourt.operators.evolve import field_paths
 from forecourt.operators.protect import decrypt_columns
 from forecourt.plans.bronze import run_bronze
@@ -17,7 +17,7 @@ from forecourt.sources.dataset import load
 from forecourt.sources.export import raw_folder
 from forecourt.sources.json_files import CORRUPT_RECORD
 from forecourt.sources.landed_files import is_data_file
-from forecourt.sources.landing import summarize_folders
+from forecourt.sources.landing import list_landed, summarize_folders
 from forecourt.sources.objects import restore_objects
 
 # Every field that JSON sales have had over time, with its type.
@@ -43,6 +43,13 @@ def landing_dialect_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_dialects(files.select("caminho", "conteudo"), "conteudo")
 
 
+def landing_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unencrypted data files that lie in the daily tables' landing folders, found in the store itself."""
+    lake = Lake.sandbox(spark)
+    restore_objects(load(spark, data_dir, "arquivos_raw").select("caminho", "conteudo"), lake.folder("raw"))
+    return list_landed(spark, lake.folder("raw"), DAILY_TABLES)
+
+
 def bronze_ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed customer files with the tax id encrypted, and return the table decrypted."""
     lake, key = Lake.sandbox(spark), new_key()

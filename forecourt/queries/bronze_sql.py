@@ -25,6 +25,11 @@ FOLDER_FORMATS = rf"""
     FROM objects GROUP BY folder
 """
 
+LEFTOVER_FILES = f"""
+    SELECT split_part(caminho, '/', 1) AS folder, caminho AS path, strlen(conteudo) AS bytes FROM arquivos_raw
+    WHERE folder IN ('clientes', 'vendedores', 'vendas') AND bytes > 0 AND {IS_DATA_FILE}
+"""
+
 _CSV_FILES = rf"""
     WITH files AS (
         SELECT caminho, regexp_extract_all(replace(regexp_replace(conteudo, '^\x{{FEFF}}', ''), e'\r\n', e'\n'),

@@ -11,13 +11,14 @@ def _delivered(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(DELIVERY_DATE, T.DateType())])
 
 
-# Beside the source tables: daily extracts, landed objects, bulk-load documents and service replies.
+# Beside the source tables: daily extracts, landed objects and blocks, bulk-load documents and service replies.
 SCHEMAS: dict[str, T.StructType | str] = {
     **{name: table.schema for name, table in TABLES.items()},
     "clientes_lotes": _delivered(TABLES["clientes"].schema),
     "vendas_lotes": _delivered(TABLES["vendas"].text_schema),
     "arquivos_raw": "caminho string, modificado_em timestamp, conteudo string",
     "cargas_json": "id_carga bigint, documento string",
+    "blocos_raw": "id_bloco bigint, conteudo string",
     "respostas_api": "id_resposta bigint, coletado_em timestamp, status_http int, corpo string",
 }
 

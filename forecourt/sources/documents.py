@@ -1,4 +1,4 @@
-"""Bulk loads from JSON documents of the form ``{"table": [[value, ...], ...], ...}``.
+"""Bulk loads from JSON documents of the form ``{"table": [[value, ...], ...], ...}``, or from files of one row per line.
 
 Values go by position. A row that breaks its table's declaration is rejected alone, and a document
 that does not have this form is rejected whole.
@@ -16,14 +16,16 @@ from forecourt.functions.columns import quoted
 from forecourt.functions.parsing import parse_as, parse_json
 from forecourt.lake import Lake
 from forecourt.metadata import DeclaredColumn, DeclaredTable
+from forecourt.operators.reshape import stack
 from forecourt.operators.sizing import estimated_bytes, merge_small_files
 from forecourt.session import run_together
 from forecourt.sources.landed_files import LANDED_FILES, only_data_files
-from forecourt.storage import OwnedFolder
+from forecourt.storage import OwnedFolder, join_path
 
 REJECTS_TABLE = "quarantine.source_load"
 
-_DOCUMENT = T.MapType(T.StringType(), T.ArrayType(T.ArrayType(T.StringType())))
+_ROW = T.ArrayType(T.StringType())
+_DOCUMENT = T.MapType(T.StringType(), T.ArrayType(_ROW))
 # Everything up to the next number outside a string, then that number if it ends an array element.
 _NEXT_NUMBER = (
     r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
@@ -51,11 +53,31 @@ def check_documents(documents: DataFrame, tables: Mapping[str, DeclaredTable]) -
     The reason is the first that applies of ``bad_document``, ``unknown_table``, ``too_many_values``,
     ``bad_value`` and ``too_long``; for the last two, ``column_name`` is the first column at fault.
     """
-    fault = F.when(F.isnull("table_name"), _fault("bad_document"))
+    # One task parses a document, but the rows of a large one are checked and stored by many.
+    return _with_faults(_unpack(documents).hint("rebalance", "source", "row_position"), tables)
+
+
+def check_lines(spark: SparkSession, folder: str, tables: Mapping[str, DeclaredTable]) -> DataFrame:
+    """As :func:`check_documents`, for the files under ``<folder>/<table>`` with one JSON array of values per line.
+
+    Such files are split among tasks at any size. A line that is no such array is a ``bad_document``.
+    """
+
+    def lines_of(table: str) -> DataFrame:
+        path = join_path(folder, table)
+        lines = only_data_files(spark.read.options(**LANDED_FILES).text(path, lineSep="\n"), path)
+        return lines.select(F.col("_metadata.file_path").alias("source"), F.lit(table).alias("table_name"), "value")
+
+    lines = stack([lines_of(table) for table in tables]).where(F.col("value").rlike(r"\S"))
+    rows = lines.withColumn("values", parse_json(_with_exact_numbers("value"), _ROW))
+    unread = {"bad_document": F.when(F.isnull("values"), F.col("value")), "row_position": F.lit(None).cast("int")}
+    return _with_faults(rows.withColumns(unread).drop("value"), tables)
+
+
+def _with_faults(rows: DataFrame, tables: Mapping[str, DeclaredTable]) -> DataFrame:
+    fault = F.when(F.isnotnull("bad_document"), _fault("bad_document"))
     for table in tables.values():
         fault = fault.when(F.col("table_name") == table.name, _row_fault(table))
-    # One task parses a document, but the rows of a large one are checked and stored by many.
-    rows = _unpack(documents).hint("rebalance", "source", "row_position")
     return rows.withColumn("fault", fault.otherwise(_fault("unknown_table"))).select("*", "fault.*").drop("fault")
 
 
@@ -80,10 +102,27 @@ def load_documents(
     A short row takes the defaults for its missing values, with ``load_time`` as the current time.
     ``overwrite`` replaces the tables' rows instead, which makes a load repeatable. Returns the tables.
     """
+    return _load(lake, check_documents(documents, tables), tables, load_time, overwrite)
+
+
+def load_lines(
+    lake: Lake,
+    folder: str,
+    tables: Mapping[str, DeclaredTable],
+    *,
+    load_time: datetime | None = None,
+    overwrite: bool = False,
+) -> dict[str, DataFrame]:
+    """As :func:`load_documents`, from the files of :func:`check_lines`. Each table must have its folder."""
+    return _load(lake, check_lines(lake.spark, folder, tables), tables, load_time, overwrite)
+
+
+def _load(
+    lake: Lake, checked: DataFrame, tables: Mapping[str, DeclaredTable], load_time: datetime | None, overwrite: bool
+) -> dict[str, DataFrame]:
     load_time = load_time or datetime.now(UTC)
     with OwnedFolder.fresh(lake.spark, "documents") as scratch:
-        # Documents are parsed once, and each table then reads only its own good rows.
-        checked = check_documents(documents, tables)
+        # The input is parsed once, and each table then reads only its own good rows.
         checked = checked.withColumn("target", F.when(F.isnull("reason"), F.col("table_name")))
         staged = scratch.materialize(checked, partition_by=["target"])
 
@@ -99,10 +138,13 @@ def load_documents(
     return {name: lake.read(f"source.{name}") for name in tables}
 
 
+def _with_exact_numbers(column: str) -> Column:
+    """Quoted, a number keeps its exact text; the JSON reader would turn 12345678.90 into 1.23456789E7."""
+    return F.regexp_replace(column, _NEXT_NUMBER, '$1"$2"')
+
+
 def _unpack(documents: DataFrame) -> DataFrame:
-    # Quoted, a number keeps its exact text; the JSON reader would turn 12345678.90 into 1.23456789E7.
-    exact = F.regexp_replace("document", _NEXT_NUMBER, '$1"$2"')
-    parsed = documents.withColumn("content", parse_json(exact, _DOCUMENT))
+    parsed = documents.withColumn("content", parse_json(_with_exact_numbers("document"), _DOCUMENT))
     has_gaps = F.exists(F.map_values("content"), lambda rows: rows.isNull() | F.exists(rows, F.isnull))
     usable = F.isnotnull("content") & ~has_gaps
     per_table = parsed.select(

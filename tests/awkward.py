@@ -147,6 +147,9 @@ def _as_text(rng: random.Random, sale: tuple) -> tuple:
     )
 
 
+LARGE_FILE = ",".join(TABLES["clientes"].schema.names) + '\n1,,Aro 17","é\n\n2,""x""\r\n"\n\n3,,,,,,y\r,surplus' * 5
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     """The rows of all twelve tables."""
     rng = random.Random(seed)
@@ -159,6 +162,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "arquivos_raw": [
             (path, TIMES[-1] + timedelta(days=rng.randint(0, 30)), content) for path, content in FILES.items()
         ],
+        "blocos_raw": [(at, LARGE_FILE[at : at + 7]) for at in range(0, len(LARGE_FILE), 7)],
         "cargas_json": list(enumerate([*DOCUMENTS, DOCUMENTS[0]], start=-1)),
         "respostas_api": [(number, TIMES[-1], *reply) for number, reply in enumerate(REPLIES)],
     }

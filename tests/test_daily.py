@@ -71,13 +71,14 @@ def test_the_run_goes_on_after_every_layer_got_a_new_key(lake, sources):
     assert_rows(decrypt_columns(run_daily(lake, sources, DAY, new), ["cpf_cnpj"], new), SUMMARY)
 
 
-def test_other_batches_are_neither_ingested_nor_removed(lake, sources):
+def test_other_batches_are_neither_ingested_nor_removed_but_reported(lake, sources, caplog):
     for table in ("vendas", "veiculos"):
         export_snapshot(lake, sources["vendas"], table, at("2025-07-03 02:00"))
     others = data_files(lake.folder("raw"))
     run_daily(lake, sources, DAY, new_key())
     assert lake.read("bronze.vendas").count() == 3
     assert data_files(lake.folder("raw")) == others
+    assert f"remain in {lake.folder('raw', 'vendas')}\n" in caplog.text
 
 
 def test_a_failed_step_fails_the_run_and_keeps_what_landed(lake, sources):
@@ -128,3 +129,26 @@ def test_command_line_jobs_hand_over_through_storage_alone(spark, tmp_path, caps
     lake = Lake(spark, root, prefix="cli_reader_")
     lake.recover()
     assert_rows(decrypt_columns(lake.read("gold.analise_vendas_clientes"), ["cpf_cnpj"], new), SUMMARY)
+
+
+def test_any_declared_table_can_be_loaded_exported_and_ingested_by_command(spark, tmp_path, capsys):
+    key, root, prefix = new_key(), str(tmp_path / "lake"), f"cli_{uuid.uuid4().hex}_"
+    metadata = {"tabelas": {"parts": {"id": "INTEGER", "name": "VARCHAR(4)"}, "unused": {"id": "INTEGER"}}}
+    files = {"key": key.hex(), "metadata.json": json.dumps(metadata)}
+    write_files(tmp_path, files | {"loads/parts/a.jsonl": '[1, "bolt"]\n\n[2, "too long"]\n[3] junk\n[4]\n'})
+
+    def run(*arguments):
+        main(["--root", root, "--prefix", prefix, *map(str, arguments)])
+
+    chosen = ["--tables", "parts", "--settings", '{"parts": {"partition_by": null, "encrypt": "name"}}']
+    run("declared", tmp_path / "metadata.json", tmp_path / "loads", *chosen, "--key", tmp_path / "key", "--date", DAY)
+    run("export", "parts")
+    for _ in range(2):
+        run("ingest-new", f"{root}/raw/parts", "streamed", "--columns", "id,name")
+    run("landed", "parts,absent")
+
+    lake = Lake(spark, root, prefix=prefix)
+    assert_rows(decrypt_columns(lake.read("bronze.parts"), ["name"], key), [("1", "bolt", DAY), ("4", None, DAY)])
+    assert "partition_columns" not in lake.describe("bronze.parts") and "|parts " in capsys.readouterr().out
+    assert_rows(lake.read("quarantine.source_load").select("reason"), [("too_long",), ("bad_document",)])
+    assert_rows(lake.read("bronze.streamed").select("id", "name"), [("1", "bolt"), ("4", None)])

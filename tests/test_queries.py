@@ -39,6 +39,7 @@ EXPECTED = {
     source.source_incremental_export: source_sql.EXPORTED_INCREMENTS,
     source.api_roster_messages: source_sql.ROSTER_MESSAGES,
     bronze.landing_format_discovery: bronze_sql.FOLDER_FORMATS,
+    bronze.landing_leftovers: bronze_sql.LEFTOVER_FILES,
     bronze.landing_dialect_audit: bronze_sql.FILE_DIALECTS,
     bronze.bronze_ingest_customers: bronze_sql.LANDED_CUSTOMERS,
     bronze.bronze_ingest_sales: bronze_sql.LANDED_SALES,
