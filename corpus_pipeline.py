@@ -40,7 +40,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``row_number``, ``shard`` and ``slot`` to every row, repeats included, and order the rows by them."""
+    """Add ``row_number``, ``shard`` and ``slot`` to every row, repeats included, and order the rows by them.
+
+    The shuffle keeps the mix's proportions but not its order; to train by the curriculum, stop before it.
+    """
     return in_shard_order(assign_shards(docs, recipe.SHARDS))
 
 

@@ -104,7 +104,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     links = named.select(F.stack(F.lit(2), "record_id", "other", "other", "record_id").alias("record_id", "other"))
     direct = links.join(replies.select(F.col("record_id").alias("other")), "other", "semi")
     direct = direct.groupBy("record_id").agg(F.min("other").alias("direct"))
-    indirect = links.join(direct.toDF("other", "direct"), "other").groupBy("record_id").agg(F.min("direct").alias("indirect"))
+    indirect = links.join(direct.toDF("other", "direct"), "other")
+    indirect = indirect.groupBy("record_id").agg(F.min("direct").alias("indirect"))
     owned = companions.join(direct, "record_id", "left").join(indirect, "record_id", "left")
 
     def all_of_type(warc_type: str) -> Column:

@@ -67,7 +67,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, min_co
         return materialize(tiled.where(F.col("coverage") >= min_coverage))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, min_coverage: float = 0.5) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, min_match: int = 5, min_coverage: float = 0.5
+) -> DataFrame:
     """The rows of ``docs``, unchanged, in which :func:`find_leaks` finds no test item."""
     return without_ids(docs, find_leaks(docs, benchmark, min_match, min_coverage))
 
@@ -99,8 +101,9 @@ def _distinct_items(benchmark: DataFrame, min_match: int) -> DataFrame:
     @F.arrow_udf("tokens array<long>, seeds array<long>")
     def analyse(texts: pa.Array) -> pa.Array:
         tokens = [tokenize(text.as_py() or "")[1] for text in texts]
-        columns = (tokens, [karp_rabin(each, min_match) for each in tokens])
-        return pa.StructArray.from_arrays([pa.array(each, pa.list_(pa.int64())) for each in columns], ["tokens", "seeds"])
+        seeds = [karp_rabin(each, min_match) for each in tokens]
+        columns = [pa.array(column, pa.list_(pa.int64())) for column in (tokens, seeds)]
+        return pa.StructArray.from_arrays(columns, ["tokens", "seeds"])
 
     return (
         benchmark.select(F.col("item_id").cast("long"), analyse("text").alias("analysis"))

@@ -131,7 +131,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         # Every character was counted once per n-gram length, which is not that much independent evidence.
         log_odds = log_likelihoods / hasher.longest + log_priors[:, None]
         scores = 1 / np.exp(log_odds - log_odds.max(axis=0)).sum(axis=0)
-        return pa.StructArray.from_arrays([pa.array(names).take(log_odds.argmax(axis=0)), scores], ["language", "score"])
+        winners = pa.array(names).take(log_odds.argmax(axis=0))
+        return pa.StructArray.from_arrays([winners, scores], ["language", "score"])
 
     guess, has_letter = likeliest("text"), F.col("text").rlike(r"\p{L}")
     return use_all_cores(docs).withColumns(

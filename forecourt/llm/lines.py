@@ -35,7 +35,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
         removals = materialize(covered.select("doc_id", _merged(F.col("windows")).alias("spans")))
 
     joined = docs.select("doc_id", F.struct("*").alias("row")).join(removals, "doc_id", "left")
-    cut = joined.select("row", _lines("row.text").alias("lines"), F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
+    cut = joined.withColumns({"lines": _lines("row.text"), "spans": F.coalesce("spans", F.array().cast(_SPANS))})
     cleaned = (
         F.col("row")
         .withField("text", F.when(F.size("spans") == 0, F.col("row.text")).otherwise(_between(F.col("spans"))))

@@ -62,7 +62,8 @@ def build_index(vectors: DataFrame, cell_entries: int = 16, training_rows: int =
             yield batch.append_column("first", pa.array(first)).append_column("second", pa.array(second))
 
     entries = materialize(rows.mapInArrow(quantise, f"{rows.schema.toNullable().toDDL()}, first long, second long"))
-    filled, cell_sizes = entries.groupBy("first", "second").count().toArrow(), np.zeros((centroids, centroids), np.int64)
+    filled = entries.groupBy("first", "second").count().toArrow()
+    cell_sizes = np.zeros((centroids, centroids), np.int64)
     cell_sizes[filled["first"].to_numpy(), filled["second"].to_numpy()] = filled["count"].to_numpy()
     return MultiIndex(codebooks, cell_sizes, entries)
 
@@ -194,7 +195,8 @@ def _best(query_id: int, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[n
 
 def _as_batch(found: Iterable[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     nothing = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-    return pa.record_batch(list(map(np.concatenate, zip(nothing, *found, strict=True))), ["query_id", "vec_id", "score"])
+    columns = [np.concatenate(parts) for parts in zip(nothing, *found, strict=True)]
+    return pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
 def _in_blocks(batches: Iterable[pa.RecordBatch], size: int = _BLOCK_ENTRIES) -> Iterator[pa.RecordBatch]:

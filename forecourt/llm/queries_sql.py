@@ -5,9 +5,11 @@ WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, (generate_subscripts(parts, 1) - 1)::INT AS number
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
 ), filled AS (
-    SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare FROM lines WHERE bare <> ''
+    SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare
+    FROM lines WHERE bare <> ''
 ), windows AS (
-    SELECT doc_id, number AS first, lead(number, 2) OVER w AS last, [bare, lead(bare) OVER w, lead(bare, 2) OVER w] AS three
+    SELECT doc_id, number AS first, lead(number, 2) OVER w AS last,
+           [bare, lead(bare) OVER w, lead(bare, 2) OVER w] AS three
     FROM filled WINDOW w AS (PARTITION BY doc_id ORDER BY number) QUALIFY last IS NOT NULL
 ), covered AS (
     SELECT DISTINCT doc_id, unnest(range(first, last + 1))::INT AS number

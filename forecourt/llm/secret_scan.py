@@ -72,7 +72,8 @@ def find_secrets(
         "doc_id", "rule", F.posexplode(matches).alias("turn", "match")
     )
     end = F.sum("match.advance").over(Window.partitionBy("doc_id", "rule").orderBy("turn"))
-    kind, min_length = (F.get(F.lit([getattr(rule, name) for rule in rules]), "rule") for name in ("kind", "min_length"))
+    kind = F.get(F.lit([rule.kind for rule in rules]), "rule")
+    min_length = F.get(F.lit([rule.min_length for rule in rules]), "rule")
     return (
         steps.repartition("doc_id")
         .withColumn("end", end)

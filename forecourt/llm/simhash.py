@@ -51,7 +51,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
         return F.shiftleft(bits, 1).bitwiseOR(won_low).bitwiseOR(F.shiftleft(won_high, half))
 
     zero = F.lit(0).cast("long")
-    return votes.select("doc_id", F.coalesce(F.aggregate(F.reverse("votes"), zero, majorities), zero).alias("fingerprint"))
+    fingerprint = F.coalesce(F.aggregate(F.reverse("votes"), zero, majorities), zero)
+    return votes.select("doc_id", fingerprint.alias("fingerprint"))
 
 
 def covering_masks(max_distance: int, within: int = _ALL_BITS) -> list[int]:
@@ -139,8 +140,8 @@ def near_duplicate_components(
         distinct = scratch.materialize(copies)
         links = scratch.materialize(link_fingerprints(distinct, max_distance, bucket_limit, scratch))
         clusters = cluster_by_shared_tokens(links.toDF("token", "node")).withColumnRenamed("node", "fingerprint")
-        linked = scratch.materialize(distinct.join(clusters, "fingerprint", "left").where("copies > 1 OR cluster_size > 1"))
-        grouped = linked.withColumn("cluster_id", F.coalesce("cluster_id", "fingerprint"))
+        linked = distinct.join(clusters, "fingerprint", "left").where("copies > 1 OR cluster_size > 1")
+        grouped = scratch.materialize(linked).withColumn("cluster_id", F.coalesce("cluster_id", "fingerprint"))
         names = grouped.groupBy("cluster_id").agg(F.min("first_id").alias("component_id"))
         components = materialize(join_unique(grouped, names, ["cluster_id"]).select("fingerprint", "component_id"))
     return join_unique(prints, components, ["fingerprint"]).select(

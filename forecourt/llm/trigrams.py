@@ -35,7 +35,9 @@ class TrigramQuery:
 
     def holds(self, present: Column) -> Column:
         """Whether a document with the array of trigrams ``present`` can have a match."""
-        tests = [F.array_contains(present, term) if isinstance(term, str) else term.holds(present) for term in self.terms]
+        tests = [
+            F.array_contains(present, term) if isinstance(term, str) else term.holds(present) for term in self.terms
+        ]
         return reduce(or_ if self.any_term else and_, tests) if tests else F.lit(True)
 
 

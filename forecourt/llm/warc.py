@@ -30,7 +30,8 @@ _BATCH_BYTES = 8 << 20
 
 def field_lines(fields: Mapping[str, Column | str]) -> Column:
     """A ``name: value`` line for each field whose value is not null. Values must not hold line breaks."""
-    return F.concat_ws("", *(F.concat(F.lit(f"{name}: "), F.lit(value), F.lit(_CRLF)) for name, value in fields.items()))
+    lines = (F.concat(F.lit(f"{name}: "), F.lit(value), F.lit(_CRLF)) for name, value in fields.items())
+    return F.concat_ws("", *lines)
 
 
 def warc_record(fields: Mapping[str, Column | str], block: Column) -> Column:

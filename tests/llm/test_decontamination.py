@@ -62,7 +62,8 @@ def test_every_pair_over_the_threshold_is_found(spark, as_if_large):
     benchmark = with_clashing_columns(frame(spark, [*items.items(), *odd_items], ITEMS))
 
     tiled = {(d, i): plain_tiles(tokens(items[i]), tokens(counted[d]), 5) for d in counted for i in items}
-    expected = {pair: tiles for pair, tiles in tiled.items() if 2 * sum(t[2] for t in tiles) >= len(tokens(items[pair[1]]))}
+    covered = {(d, i): sum(tile[2] for tile in tiles) / len(tokens(items[i])) for (d, i), tiles in tiled.items()}
+    expected = {pair: tiles for pair, tiles in tiled.items() if covered[pair] >= 0.5}
     assert found_tiles(find_leaks(docs, benchmark)) == expected
     assert any(len(tiles) > 1 for tiles in expected.values()) and any(tiled[pair] for pair in tiled.keys() - expected)
 

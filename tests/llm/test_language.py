@@ -37,8 +37,8 @@ def plain_naive_bayes(text: str) -> tuple[str, float]:
 
 
 def test_scores_are_the_posterior_of_naive_bayes(spark, model):
-    texts = ["n", "E", "in", "t, 12 e!", "nt", "ung é", "x"]
-    for text, lang, score in rows_of(identify_language(frame(spark, [(text,) for text in texts], "text string"), model)):
+    texts = frame(spark, zip(["n", "E", "in", "t, 12 e!", "nt", "ung é", "x"]), "text string")
+    for text, lang, score in rows_of(identify_language(texts, model)):
         likeliest, posterior = plain_naive_bayes(text)
         assert (lang, score) == (likeliest, pytest.approx(posterior, rel=1e-4))
 
@@ -46,7 +46,8 @@ def test_scores_are_the_posterior_of_naive_bayes(spark, model):
 def test_odd_rows_and_the_whole_of_a_long_text(spark, model):
     mostly_german = prose(1, 20_000, "en") + " " + prose(2, 60_000, "de")
     docs, _ = untidy(spark, [prose(3, 9, "fr").upper(), mostly_german, "12 + 3 😀"])
-    predicted = {text: rest for text, *rest in rows_of(identify_language(docs, model).select("text", "lang_pred", "score"))}
+    identified = identify_language(docs, model).select("text", "lang_pred", "score")
+    predicted = {text: rest for text, *rest in rows_of(identified)}
     assert predicted[mostly_german] == ["de", 1.0] and predicted[prose(3, 9, "fr").upper()][0] == "fr"
     assert all(predicted[text] == ["und", 0.0] for text in (None, "", " \t\n", "12 + 3 😀"))
 

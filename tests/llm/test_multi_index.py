@@ -70,7 +70,8 @@ def test_no_vectors_and_no_queries(spark):
 def test_recall_on_the_corpus(spark):
     folder = data_dir("sf0.1")
     vectors = dict(rows_of(read_table(spark, folder, "embeddings").select("vec_id", "embedding")))
-    exact, found = brute_force(vectors, [n for n in vectors if n % 50 == 0]), rows_of(queries.embedding_neighbours(spark, folder))
+    exact = brute_force(vectors, [n for n in vectors if n % 50 == 0])
+    found = rows_of(queries.embedding_neighbours(spark, folder))
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert all(score == pytest.approx(cosine(vectors[query], vectors[n]), abs=1e-12) for query, _, n, score in found)
     assert len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}) >= 0.9 * len(exact)

@@ -18,7 +18,8 @@ def test_the_greatest_text_stands_for_a_repeated_id(spark):
 
 
 def test_unique_ids_are_not_shuffled(spark):
-    assert "Exchange" not in physical_plan(one_row_per_id(frame(spark, [(1, "a"), (2, "a")], "doc_id long, text string")))
+    docs = frame(spark, [(1, "a"), (2, "a")], "doc_id long, text string")
+    assert "Exchange" not in physical_plan(one_row_per_id(docs))
 
 
 def test_running_totals_carry_across_partitions(spark):

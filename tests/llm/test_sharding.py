@@ -30,7 +30,8 @@ def test_it_is_a_permutation_with_an_inverse(spark, size):
 def test_it_mixes_and_holds_for_a_trillion_rows(spark):
     size = 10**12 + 1
     one, other = FeistelPermutation(size, seed=1), FeistelPermutation(size, seed=2)
-    moved = spark.range(size - 2_000, size).select("id", one.forward(F.col("id")).alias("to"), other.forward(F.col("id")))
+    last_rows = spark.range(size - 2_000, size)
+    moved = last_rows.select("id", one.forward(F.col("id")).alias("to"), other.forward(F.col("id")))
     table = np.array(rows_of(moved.withColumn("back", one.inverse(F.col("to"))))).T
     assert table.max() < size and (table[0] == table[3]).all()
     assert np.abs(np.corrcoef(table[:3]) - np.eye(3)).max() < 0.1

@@ -39,7 +39,7 @@ def brute_force(texts: dict) -> list[tuple]:
 
 @pytest.mark.parametrize("max_distance", [0, 1, 2, 3, 4])
 def test_every_set_of_differing_bits_misses_some_mask(max_distance):
-    differences = np.array([sum(bits) for bits in combinations([1 << bit for bit in range(64)], max_distance)], np.uint64)
+    differences = np.fromiter(map(sum, combinations([1 << bit for bit in range(64)], max_distance)), np.uint64)
     assert np.any([differences & np.uint64(mask) == 0 for mask in covering_masks(max_distance)], axis=0).all()
 
 

@@ -48,7 +48,7 @@ def assert_exact(spark, texts, min_bytes, **options):
         assert row["text"] == kept.decode(errors="replace")
 
 
-@given(st.lists(st.lists(st.sampled_from([b"\0" * 8, b"abcdefgh", b"abcdefg\xff"]), min_size=3, max_size=3), min_size=1))
+@given(st.lists(st.tuples(*[st.sampled_from([b"\0" * 8, b"abcdefgh", b"abcdefg\xff"])] * 3), min_size=1))
 def test_multikey_quicksort_sorts(digits):
     strings = [b"".join(string) for string in digits]
     order = multikey_quicksort(np.frombuffer(b"".join(strings), np.uint8).reshape(-1, 24))
@@ -73,7 +73,8 @@ def test_anchors_miss_no_window_wherever_texts_are_cut(contents, window, chunk_s
 @pytest.mark.parametrize("bucket_suffixes", [40, 1 << 17])
 def test_hot_passages_are_found_across_bucket_boundaries(spark, bucket_suffixes):
     rng, passage, line = random.Random(2), prose("passage", 40, "fr"), prose("line", 8)
-    texts = [f"{prose(n, rng.randint(0, 9))} {rng.choice([passage, line, line + line])} {prose(-n, 9)}" for n in range(90)]
+    shared = [passage, line, line + line]
+    texts = [f"{prose(n, rng.randint(0, 9))} {rng.choice(shared)} {prose(-n, 9)}" for n in range(90)]
     assert_exact(spark, [*texts, "ab" * 90, "\0" * 160, "é" * 49 + "è", "é" * 51], 100, bucket_suffixes=bucket_suffixes)
 
 

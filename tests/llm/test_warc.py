@@ -55,7 +55,7 @@ def test_links_count_in_either_direction_across_files_and_through_a_request(spar
     first += [record("request", "b-ask", "b"), record("request", "lost", "missing"), record("response", "c")]
     second = [record("response", "a", "a-ask"), record("response", "b", "b-ask"), record("response", "c")]
     second += [record("metadata", "b-note2", "b-ask", "b"), record("metadata", "b-note1", "b")]
-    files = {"1.warc": b"".join(first), "more/2.warc.gz": gzip.compress(b"".join(second)), "notes.txt": "not an archive"}
+    files = {"1.warc": b"".join(first), "more/2.warc.gz": gzip.compress(b"".join(second)), "notes.txt": "no archive"}
     captures = assemble_captures(read_warc(spark, write_files(tmp_path, files)))
     found = captures.select("capture_id", "response.record_id", "requests.record_id", "metadata.record_id").collect()
     assert sorted(map(tuple, found)) == [
