@@ -120,7 +120,8 @@ def _delivery_alerts(lake: Lake, scored: DataFrame, alert_score: float) -> DataF
     measured = scored.groupBy(DELIVERY_DATE).agg(findings.alias("findings")).select(DELIVERY_DATE, F.inline("findings"))
     days = sorted(row[0] for row in scored.select(DELIVERY_DATE).dropna().distinct().collect()) or [None]
     known = replace_rows(lake, measured, DELIVERIES_TABLE, [DELIVERY_DATE, "alert_type"])
-    measured, baseline = known.where(F.col(DELIVERY_DATE).isin(days)), known.where(F.col(DELIVERY_DATE) < F.lit(days[0]))
+    measured = known.where(F.col(DELIVERY_DATE).isin(days))
+    baseline = known.where(F.col(DELIVERY_DATE) < F.lit(days[0]))
     if baseline.select(DELIVERY_DATE).distinct().count() < _FEWEST_EARLIER_DELIVERIES:
         baseline = baseline.union(measured)
 

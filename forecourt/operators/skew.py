@@ -105,8 +105,7 @@ def balanced_join(
     keys = list(keys)
     left, right = comparable_keys(left, right, keys)
     if how in _FILTERING_JOINS:
-        right = right.select(*map(named, keys)).distinct()
-        return _salted_join(left, right, keys, how, Skew(skew.left, [])) if skew else join_unique(left, right, keys, how)
+        return join_unique(left, right.select(*map(named, keys)).distinct(), keys, how, hot=skew and skew.left)
     if (is_small(right) and how in ("inner", "left")) or (is_small(left) and how in ("inner", "right")):
         return left.join(right, keys, how)
     return _salted_join(left, right, keys, how, skew or measure_skew(left, right, keys))
@@ -128,7 +127,8 @@ def join_unique(
     """
     sampled = (left if sample_from is None else sample_from).select(*map(named, keys))
     if _differing_keys(left, right, keys):
-        (sampled, _), (left, right), hot = comparable_keys(sampled, right, keys), comparable_keys(left, right, keys), None
+        sampled, hot = comparable_keys(sampled, right, keys)[0], None
+        left, right = comparable_keys(left, right, keys)
     if is_small(right):
         return left.join(right, list(keys), how)
     return _salted_join(left, right, list(keys), how, Skew(hot_keys(sampled, keys) if hot is None else hot, []))
@@ -147,7 +147,8 @@ def comparable_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> t
 
 
 def _differing_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[str]:
-    return [key for key in keys if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString()]
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    return [key for key in keys if left_types[key] != right_types[key]]
 
 
 def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, skew: Skew) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions.columns import name_list
-from forecourt.lake import INGEST_DATE, Lake
+from forecourt.lake import BASE_SUFFIX, INGEST_DATE, RECENT_SUFFIX, Lake
 from forecourt.network import TABLES
 from forecourt.operators.protect import encrypt_columns, rekey_columns
+from forecourt.plans.keyed import compact
 from forecourt.sources.csv_files import RAGGED, Dialect, read_csv_folder
 from forecourt.sources.export import EXPORT_DIALECT
 from forecourt.sources.json_files import CORRUPT_RECORD
@@ -103,6 +104,10 @@ def rotate_key(lake: Lake, table: str, columns: str | Sequence[str], old_key: by
 
     The table changes only once the rotated copy is complete, so a failure leaves it as it was.
     """
+    if lake.exists(table + RECENT_SUFFIX) and lake.exists(table + BASE_SUFFIX):
+        compact(lake, table)
+        rotate_key(lake, table + BASE_SUFFIX, columns, old_key, new_key)
+        return lake.read(table)
     rotated = rekey_columns(lake.read(table), name_list(columns), old_key, new_key)
     if lake.describe(table).get("partition_columns"):
         return lake.overwrite_partitions(rotated, table)

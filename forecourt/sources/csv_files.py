@@ -1,8 +1,8 @@
 """CSV folders whose delimiter and header are not known in advance, and may differ from file to file.
 
 Each file's first record tells its dialect, and Spark's CSV parser reads the files of each dialect. A
-field may hold line breaks, so Spark gives a whole file to one task. Files too large for that are cut
-into records by many tasks (see :mod:`forecourt.sources.csv_ranges`), which go to the same parser.
+field may hold line breaks, so Spark gives a whole file to one task. Files too large for that, and
+files with CRLF line ends, are cut into records by :mod:`forecourt.sources.csv_ranges` for the same parser.
 """
 
 import json

@@ -1,4 +1,4 @@
-"""Bulk loads from JSON documents of the form ``{"table": [[value, ...], ...], ...}``, or from files of one row per line.
+"""Bulk loads from JSON documents of the form ``{"table": [[value, ...], ...], ...}``, or one row per line.
 
 Values go by position. A row that breaks its table's declaration is rejected alone, and a document
 that does not have this form is rejected whole.

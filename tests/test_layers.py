@@ -172,3 +172,15 @@ def test_large_numbers_in_text_are_summed_or_fail_the_job(spark, lake):
     assert_rows(summed("2000000000000000000", "1024", "no number"), [(2e18 + 1024,)])
     with pytest.raises(Exception, match="more than 28 digits"):
         summed("1e30").collect()
+
+
+@pytest.mark.parametrize(
+    ("query", "ids"),
+    [
+        ("SELECT id FROM {bronze}.sales INTERSECT SELECT id FROM {silver}.sales WHERE paid > 1", [1]),
+        ("SELECT id FROM {bronze}.sales EXCEPT SELECT id FROM {silver}.sales WHERE paid > 1", [0]),
+        ("SELECT id FROM {bronze}.sales s WHERE paid < (SELECT avg(paid) FROM {silver}.sales WHERE id = s.id)", [1]),
+    ],
+)
+def test_sql_actions_take_set_operations_and_correlated_subqueries(lake, query, ids):
+    assert_rows(apply_actions(lake, None, {"action": "query", "query": query}), [(each,) for each in ids])

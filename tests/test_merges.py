@@ -6,10 +6,13 @@ from decimal import Decimal
 
 import pytest
 
+from forecourt import new_key
 from forecourt.lake import BASE_SUFFIX, RECENT_SUFFIX, Lake
 from forecourt.network import CUSTOMERS, SALES, TABLES
 from forecourt.operators.history import diff_snapshots
+from forecourt.operators.protect import decrypt_columns, encrypt_columns
 from forecourt.plans import current_sales, customers, keyed
+from forecourt.plans.bronze import rotate_key
 from tests.helpers import assert_rows, at, data_files, frame, physical_plan
 
 JANUARY, FEBRUARY, MARCH, LATER = (at(f"2025-{month:02d}-15") for month in (1, 2, 3, 7))
@@ -115,6 +118,15 @@ def test_a_table_that_grows_is_folded_into_buckets_and_then_not_shuffled(spark,
     assert_rows(current.groupBy("cliente").count(), [("old", 400), ("new", 8_600)])
 
 
+def test_the_key_of_a_keyed_table_can_be_rotated(spark, lake):
+    old, new = new_key(), new_key()
+    for ids, name, updated in [([1, 2], "old", JANUARY), ([2], "new", MARCH)]:
+        extract = encrypt_columns(customer_rows(spark, ids, name, updated), ["cliente"], old)
+        customers.apply_customer_extract(lake, extract, name)
+    rotated = rotate_key(lake, customers.CURRENT_TABLE, "cliente", old, new)
+    assert_rows(decrypt_columns(rotated, ["cliente"], new).select("id_clientes", "cliente"), [(1, "old"), (2, "new")])
+
+
 def test_snapshot_diff_tells_null_from_absent(spark):
     schema = "id int, a string, b string, ignored int"
     old = frame(spark, [(1, None, None), (2, "x", None, 1), (3, "x", None), (4, "x", "y")], schema)

@@ -148,7 +148,8 @@ def test_a_yearly_peak_is_forecast_but_a_single_one_is_not():
 
 def test_sales_of_long_ago_still_give_a_forecast(spark):
     monthly = [(7, date(year, month, 1), 50) for year in range(2018, 2022) for month in range(1, 13)]
-    result = forecast.forecast(frame(spark, monthly, "id_concessionarias long, sale_month date, sales long"), CUTOFF.date())
+    history = frame(spark, monthly, "id_concessionarias long, sale_month date, sales long")
+    result = forecast.forecast(history, CUTOFF.date())
     assert [row.forecast_sales for row in result.collect()] == pytest.approx([50] * 6)
 
 
