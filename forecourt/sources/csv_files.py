@@ -18,7 +18,7 @@ from forecourt.functions import delimited
 from forecourt.functions.columns import distinct_names, named
 from forecourt.operators.reshape import stack
 from forecourt.operators.sizing import estimated_bytes, merge_small_files
-from forecourt.sources.csv_ranges import HADOOP_CODECS, LandedFolder, first_records, read_records
+from forecourt.sources.csv_ranges import HADOOP_CODECS, LandedFolder, first_records, open_folder, read_records
 from forecourt.sources.landed_files import LANDED_FILES, only_data_files
 
 RAGGED = "_ragged"
@@ -76,7 +76,7 @@ def read_csv_folder(
         return _read_whole_files(spark, folder, columns, dialect)
 
     needs_hadoop = any(name.endswith(HADOOP_CODECS) for name in everything.inputFiles())
-    direct = None if needs_hadoop else LandedFolder.of(spark, folder)
+    direct = None if needs_hadoop else open_folder(spark, folder)
     if columns and dialect:
         kinds = _kinds_of_file(files.withColumns({name: F.lit(value) for name, value in vars(dialect).items()}))
     else:

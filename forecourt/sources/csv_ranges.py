@@ -10,7 +10,6 @@ from codecs import BOM_UTF8
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import groupby, pairwise
-from typing import Self
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -40,18 +39,18 @@ class LandedFolder:
     store: fs.FileSystem
     root: str
 
-    @classmethod
-    def of(cls, spark: SparkSession, folder: str) -> Self | None:
-        """``None`` for a store that only Hadoop can reach."""
-        uri = storage.qualified(spark, folder)
-        place = storage.arrow_store(uri)
-        return place and cls(uri, *place)
-
     def path_of(self, file_path: str) -> str:
         """The store's name for a file that Spark's ``_metadata.file_path`` names."""
         return self.root + unquote(file_path).replace(":///", ":/", 1)[len(self.uri) :]
 
 
+def open_folder(spark: SparkSession, folder: str) -> LandedFolder | None:
+    """The folder as tasks can open it; ``None`` on a store that only Hadoop can reach."""
+    uri = storage.qualified(spark, folder)
+    place = storage.arrow_store(uri)
+    return place and LandedFolder(uri, *place)
+
+
 def _record_pattern(delimiters: str) -> re.Pattern[bytes]:
     """Matches the text of a record, and its line end if it has one. An unclosed field runs to the end."""
     opening = f'(?<![^{delimiters}\\n])"'
