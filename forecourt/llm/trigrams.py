@@ -50,21 +50,30 @@ def trigram_index(docs: DataFrame, vocabulary: Collection[str] | None = None) ->
     Null texts and those under three characters have none. A stored index of all trigrams serves any
     later rule; sort or partition it by trigram, so that a scan reads only the postings that it asks for.
     """
-    wanted = "..." if vocabulary is None else _one_of(vocabulary)
+    wanted = "..." if vocabulary is None else _could_be_one_of(vocabulary) + _one_of(vocabulary)
     found = F.regexp_extract_all(F.lower("text"), F.lit(f"(?s)(?=({wanted}))."), 1)
     return docs.select(F.explode(F.array_distinct(found)).alias("trigram"), "doc_id")
 
 
+def _could_be_one_of(strings: Collection[str]) -> str:
+    """A lookahead of one character class per place, which rules out most of a text at little cost."""
+    classes = (f"[{''.join(map(_escaped, sorted(set(column))))}]" for column in zip(*strings, strict=True))
+    return f"(?={''.join(classes)})"
+
+
 def _one_of(strings: Collection[str]) -> str:
-    """A pattern for ASCII strings of equal length that branches like a trie, so that most places fail at once."""
+    """A pattern for ASCII strings of equal length that branches like a trie."""
     firsts = sorted({string[0] for string in strings if string})
     if not firsts:
         return "" if strings else "(?!)"
-    codes = {first: f"\\x{ord(first):02x}" for first in firsts}
-    branches = (codes[first] + _one_of([string[1:] for string in strings if string[0] == first]) for first in firsts)
+    branches = (_escaped(first) + _one_of([string[1:] for string in strings if string[0] == first]) for first in firsts)
     return f"(?:{'|'.join(branches)})"
 
 
+def _escaped(char: str) -> str:
+    return f"\\x{ord(char):02x}"
+
+
 def trigram_query(pattern: str) -> TrigramQuery:
     """What the lower-case trigrams of a text must satisfy for the Java regular expression to match in it.
 
