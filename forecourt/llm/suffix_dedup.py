@@ -3,11 +3,14 @@
 1. A sample of the suffixes gives splitters, which range-partition all of them by their leading bytes.
    Document and place break ties, so a passage with any number of copies spreads over many buckets.
 2. Each bucket is sorted by multikey quicksort and searched for repeats (see :mod:`forecourt.llm.suffixes`).
+   The buckets are taken in a few passes, so that only a share of the suffixes is on disk at a time.
 3. Windows whose run of suffixes reaches a splitter are compared across buckets.
 4. The repeated windows of each document are merged into spans, and cut out.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +29,24 @@ _LONGEST_WINDOW = 4_096
 # A task holds this many bytes of suffix records before it deals them out.
 _BUFFER_BYTES = 16 << 20
 _SAMPLES_PER_BUCKET = 64
-# Splitters are collected and broadcast. A corpus that needs more, above 5 TB by default, gets larger buckets.
+# A pass collects and broadcasts its splitters. One that needs more, above 5 TB by default, gets larger buckets.
 _MAX_SPLITTER_BYTES = 128 << 20
 # Once its findings are stored, the shuffled suffixes need not wait for the garbage collector.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SPANS = "array<struct<start: long, end: long>>"
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100, bucket_suffixes: int = 1 << 17) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_bytes: int = 100, bucket_suffixes: int = 1 << 17, passes: int = 2
+) -> DataFrame:
     """Cut out every byte that is covered by a string of ``min_bytes`` bytes which also starts earlier.
 
     Texts count as their UTF-8 bytes, null as none. "Earlier" is in a smaller ``doc_id``, or further
     up in the same document. A match never crosses documents, may overlap its earlier copy, and is
-    judged on the input. Bytes are compared, not hashes. ``bucket_suffixes`` only steers the work.
+    judged on the input. Bytes are compared, not hashes.
+
+    ``bucket_suffixes`` and ``passes`` only steer the work. Each pass reads all texts, and shuffles only
+    its own range of the suffixes; more passes trade reading for disk space.
 
     Returns one row per document: ``doc_id``, ``n_bytes``, ``n_removed``, the maximal ``removed_spans``
     (from 0, end exclusive), the ``kept`` bytes, and those as ``text``, where U+FFFD stands for a
@@ -47,13 +55,16 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100, bucket_suffi
     """
     if not 1 <= min_bytes <= _LONGEST_WINDOW:
         raise ValueError(f"min_bytes must be from 1 to {_LONGEST_WINDOW}")
+    if passes < 1:
+        raise ValueError("There must be at least one pass")
     content = F.coalesce("text", F.lit("")).cast("binary").alias("content")
     texts, layout = use_all_cores(texts_by_id(docs)).select("doc_id", content), SuffixFormat(min_bytes)
-    findings = _search_buckets(texts, layout, _splitters(texts, layout, bucket_suffixes))
     with OwnedFolder.fresh(docs.sparkSession, "suffixes") as scratch:
-        with scoped_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
-            findings = scratch.materialize(findings)
-        removals = materialize(_merged(_settle_boundaries(findings)))
+        splitters, findings = _splitters(texts, layout, bucket_suffixes, passes, scratch), []
+        for bounds in _bounds_of_passes(splitters, layout, passes):
+            with scoped_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
+                findings.append(scratch.materialize(_search_buckets(texts, layout, bounds)))
+        removals = materialize(_merged(_settle_boundaries(reduce(DataFrame.union, findings))))
 
     spans, size = F.coalesce("spans", F.array().cast(_SPANS)), F.length("content").cast("long")
     starts, ends = F.array_prepend(spans["end"], F.lit(0).cast("long")), F.array_append(spans["start"], size)
@@ -80,8 +91,10 @@ def _chunks_with_ids(batches: Iterable[pa.RecordBatch], layout: SuffixFormat) ->
             yield chunk, doc_ids
 
 
-def _splitters(texts: DataFrame, layout: SuffixFormat, bucket_suffixes: int) -> np.ndarray:
-    """Sorted keys that cut the suffixes into buckets of about ``bucket_suffixes``, and into enough for all tasks."""
+def _splitters(
+    texts: DataFrame, layout: SuffixFormat, bucket_suffixes: int, passes: int, scratch: OwnedFolder
+) -> DataFrame:
+    """The least ``key`` of each ``bucket`` from 1, for buckets of about ``bucket_suffixes`` or enough for all tasks."""
     share = min(1.0, _SAMPLES_PER_BUCKET / bucket_suffixes)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,20 +109,43 @@ def _splitters(texts: DataFrame, layout: SuffixFormat, bucket_suffixes: int) ->
 
     with job_scratch(texts.sparkSession):
         ranked, sampled = number_rows(materialize(texts.mapInArrow(sample, "key binary")), [F.col("key")], "rank")
-        step = min(round(share * bucket_suffixes), sampled // shuffle_partitions(texts.sparkSession))
-        step = max(step, 1 + sampled * layout.dtype["key"].itemsize // _MAX_SPLITTER_BYTES)
-        chosen = ranked.where((F.col("rank") + 1) % step == 0).select("key").toArrow()
-    return np.sort(np.array(chosen["key"].to_pylist(), layout.dtype["key"]))
+        step = min(round(share * bucket_suffixes), sampled // passes // shuffle_partitions(texts.sparkSession))
+        step = max(step, 1 + sampled // passes * layout.dtype["key"].itemsize // _MAX_SPLITTER_BYTES)
+        chosen = ranked.where((F.col("rank") + 1) % step == 0)
+        return scratch.materialize(chosen.select(((F.col("rank") + 1) / step).cast("long").alias("bucket"), "key"))
+
+
+def _bounds_of_passes(splitters: DataFrame, layout: SuffixFormat, passes: int) -> Iterator[np.ndarray]:
+    """For each pass, the sorted keys at which its buckets start, and the one at which the last of them ends."""
+    buckets, key_type = splitters.count() + 1, layout.dtype["key"]
+    outer_bounds = {0: b"", buckets: b"\xff" * key_type.itemsize}
+    for first, end in pairwise(sorted({buckets * done // passes for done in range(passes + 1)})):
+        inner = splitters.where(F.col("bucket").between(first, end)).toArrow()["key"].to_pylist()
+        outer = [key for bucket, key in outer_bounds.items() if bucket in (first, end)]
+        yield np.sort(np.array(inner + outer, key_type))
+
 
+def _records_between(layout: SuffixFormat, chunk: Chunk, doc_ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The records of the chunk whose key is at least the first of the two ``ends``, and less than the second."""
+    # The first byte rules out most others before their records are built.
+    anchors, (least, greatest) = layout.anchors(chunk), ends.astype("S1").view(np.uint8)
+    leading = np.frombuffer(chunk.content, np.uint8)[anchors.places]
+    near = (least <= leading) & (leading <= greatest)
+    rows = layout.records(chunk, Anchors(*(values[near] for values in anchors)), doc_ids)
+    return rows[np.searchsorted(ends, layout.fields(rows)["key"], side="right") == 1]
 
-def _search_buckets(texts: DataFrame, layout: SuffixFormat, splitters: np.ndarray) -> DataFrame:
-    """Spans (``doc_id``, ``start``, ``end``) that repeat, or, if they come with their ``window``, that may repeat."""
-    shared_splitters = texts.sparkSession.sparkContext.broadcast(splitters)
+
+def _search_buckets(texts: DataFrame, layout: SuffixFormat, bounds: np.ndarray) -> DataFrame:
+    """Spans (``doc_id``, ``start``, ``end``) that repeat, or, if they come with their ``window``, that may repeat.
+
+    Searches the buckets between neighbouring ``bounds``.
+    """
+    shared_bounds, outer_bounds = texts.sparkSession.sparkContext.broadcast(bounds), bounds[[0, -1]]
 
     def packed_by_bucket(buffer: list[np.ndarray]) -> pa.RecordBatch:
         # Records overlap, so they outweigh the text. Compressed together, they come near its size again.
         rows, compressor = np.concatenate(buffer), zstandard.ZstdCompressor(level=1)
-        buckets = np.searchsorted(shared_splitters.value, layout.fields(rows)["key"], side="right")
+        buckets = np.searchsorted(shared_bounds.value, layout.fields(rows)["key"], side="right")
         order = np.argsort(buckets)
         starts, ends = equal_runs(buckets[order])
         blocks = [compressor.compress(rows[order[start:end]]) for start, end in zip(starts, ends, strict=True)]
@@ -118,21 +154,20 @@ def _search_buckets(texts: DataFrame, layout: SuffixFormat, splitters: np.ndarra
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buffer, held = [], 0
         for chunk, doc_ids in _chunks_with_ids(batches, layout):
-            buffer.append(layout.records(chunk, layout.anchors(chunk), doc_ids))
+            buffer.append(_records_between(layout, chunk, doc_ids, outer_bounds))
             if (held := held + buffer[-1].nbytes) >= _BUFFER_BYTES:
                 yield packed_by_bucket(buffer)
                 buffer, held = [], 0
-        if buffer:
+        if held:
             yield packed_by_bucket(buffer)
 
     def search(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, bounds, decompressor = key[0].as_py(), shared_splitters.value, zstandard.ZstdDecompressor()
-        content = bytearray()
+        bucket, content, decompressor = key[0].as_py(), bytearray(), zstandard.ZstdDecompressor()
         for batch in batches:
             for block in batch["records"]:
                 content += decompressor.decompress(block.as_buffer())
         rows = np.frombuffer(content, np.uint8).reshape(-1, layout.dtype.itemsize)
-        lower, upper = (bytes(bounds[at]) if 0 <= at < len(bounds) else None for at in (bucket - 1, bucket))
+        lower, upper = shared_bounds.value[bucket - 1 : bucket + 1].tolist()
         for doc_ids, starts, ends, windows in layout.repeats(rows, lower, upper):
             window = pa.nulls(len(starts), pa.binary()) if windows is None else pa.array(map(bytes, windows))
             yield pa.record_batch({"doc_id": doc_ids, "start": starts, "end": ends, "window": window})

@@ -70,12 +70,17 @@ def test_anchors_miss_no_window_wherever_texts_are_cut(contents, window, chunk_s
     assert removed == {(doc, at) for doc, (spans, _) in expected.items() for span in spans for at in range(*span)}
 
 
-@pytest.mark.parametrize("bucket_suffixes", [40, 1 << 17])
-def test_hot_passages_are_found_across_bucket_boundaries(spark, bucket_suffixes):
+@pytest.mark.parametrize(("bucket_suffixes", "passes"), [(40, 1), (8, 5), (1 << 17, 2)])
+def test_hot_passages_are_found_across_the_boundaries_of_buckets_and_passes(spark, bucket_suffixes, passes):
     rng, passage, line = random.Random(2), prose("passage", 40, "fr"), prose("line", 8)
     shared = [passage, line, line + line]
     texts = [f"{prose(n, rng.randint(0, 9))} {rng.choice(shared)} {prose(-n, 9)}" for n in range(90)]
-    assert_exact(spark, [*texts, "ab" * 90, "\0" * 160, "é" * 49 + "è", "é" * 51], 100, bucket_suffixes=bucket_suffixes)
+    texts += ["ab" * 90, "\0" * 160, "é" * 49 + "è", "é" * 51]
+    assert_exact(spark, texts, 100, bucket_suffixes=bucket_suffixes, passes=passes)
+
+
+def test_one_copy_stays_when_the_copies_of_a_passage_fill_every_pass(spark):
+    assert_exact(spark, [prose("copies", 40)[:100]] * 60, 100, bucket_suffixes=4, passes=3)
 
 
 def test_the_length_limit_is_exact_and_matches_stay_inside_documents(spark):
@@ -88,10 +93,12 @@ def test_a_very_long_text_repeats_itself(spark):
     assert_exact(spark, [text + text[70_000:200_000], text[83_000:84_500]], 100)
 
 
-def test_no_documents_and_a_bad_length(spark):
+def test_no_documents_and_bad_settings(spark):
     assert remove_repeated_passages(no_documents(spark)).isEmpty()
     with pytest.raises(ValueError, match="min_bytes"):
         remove_repeated_passages(no_documents(spark), 0)
+    with pytest.raises(ValueError, match="one pass"):
+        remove_repeated_passages(no_documents(spark), passes=0)
 
 
 def test_the_query_on_the_corpus(spark):
