@@ -9,25 +9,28 @@ vectors count as padded with zeros. Ids follow :func:`~forecourt.llm.rows.one_ro
 
 import heapq
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from forecourt.llm.arrays import equal_runs
+from forecourt.llm.reranking import SCORED, Shortlists, Vectors
 from forecourt.llm.rows import one_row_per_id
 from forecourt.storage import materialize
 
 # The sizes of all cells are collected and broadcast: at most this number squared, or 8 MB.
 _MAX_CENTROIDS = 1_024
 _KMEANS_PASSES = 15
-# Reranking meets about this many entries with about this many queries at a time.
-_BLOCK_ENTRIES = 4_096
-_BLOCK_QUERIES = 2_048
-_SCORED = "query_id long, vec_id long, score double"
+# A reranking task holds about this many components of entries, and as many of queries: 32 MB of doubles each.
+# Each side is shuffled once per block of the other, so blocks are as large as memory comfortably allows.
+_BLOCK_COMPONENTS = 1 << 22
+_MAX_BLOCK_ROWS = 1 << 16
+# A cell of more than this many times the mean size is searched for copies before it is reranked.
+_CROWDED = 64
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,11 @@ class MultiIndex:
     cell_sizes: np.ndarray
     entries: DataFrame
 
+    @property
+    def width(self) -> int:
+        """How many components the two halves have together; no entry has more."""
+        return 2 * self.codebooks.shape[2]
+
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the rows that have a direction."""
@@ -53,12 +61,12 @@ def build_index(vectors: DataFrame, cell_entries: int = 16, training_rows: int =
     lottery = F.pmod(F.xxhash64("vec_id"), F.lit(max(count, 1)))
     sample = rows.where(lottery < training_rows).orderBy(lottery, "vec_id").limit(training_rows).toArrow()
     centroids = min(max(math.isqrt(count // cell_entries), 1), _MAX_CENTROIDS)
-    halves = _unit_halves(sample["embedding"].combine_chunks(), -(-(longest or 1) // 2))
+    halves = _unit_halves(sample, -(-(longest or 1) // 2))
     codebooks = np.stack([_kmeans(half, centroids) for half in halves])
 
     def quantise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_blocks(batches):
-            first, second = _centroid_distances(batch["embedding"], codebooks).argmin(axis=2)
+        for batch in _in_slices(batches, 4_096):
+            first, second = _centroid_distances(batch, codebooks).argmin(axis=2)
             yield batch.append_column("first", pa.array(first)).append_column("second", pa.array(second))
 
     entries = materialize(rows.mapInArrow(quantise, f"{rows.schema.toNullable().toDDL()}, first long, second long"))
@@ -75,52 +83,65 @@ def search(index: MultiIndex, queries: DataFrame, k: int, cells: int) -> DataFra
     many. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact cosine in double
     precision. Ties go to the smaller ``vec_id``. No queries or no entries give no rows.
     """
-    queries, codebooks = usable_vectors(queries), index.codebooks
+    queries, codebooks, width = usable_vectors(queries), index.codebooks, index.width
     cell_sizes = queries.sparkSession.sparkContext.broadcast(index.cell_sizes)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_blocks(batches, 64):
-            distances = _centroid_distances(batch["embedding"], codebooks)
-            visits = [
-                (row, first, seconds)
-                for row in range(len(batch))
-                for first, seconds in _cells_to_visit(distances[:, row], cell_sizes.value, cells, k + 1).items()
-            ]
-            if visits:
-                rows, firsts, seconds = map(pa.array, zip(*visits, strict=True))
-                yield batch.take(rows).append_column("first", firsts).append_column("seconds", seconds)
+        for batch in _in_slices(batches, 64):
+            distances = _centroid_distances(batch, codebooks).swapaxes(0, 1)
+            visited = np.stack([_cells_to_visit(each, cell_sizes.value, cells, k + 1) for each in distances])
+            rows, firsts = np.nonzero(visited.any(axis=2))
+            seconds = pa.array(map(bytes, visited[rows, firsts]), pa.binary())
+            yield batch.take(rows).append_column("first", pa.array(firsts)).append_column("seconds", seconds)
 
     def rerank(entries: pa.Table, visits: pa.Table) -> pa.Table:
-        vectors, asked = _matrices(entries["embedding"].combine_chunks(), visits["embedding"].combine_chunks())
-        ids, codes, norms = entries["vec_id"].to_numpy(), entries["second"].to_numpy(), _norms(vectors)
-        found = []
-        for query_id, query, seconds in zip(visits["vec_id"].to_numpy(), asked, visits["seconds"], strict=True):
-            rows = np.flatnonzero(np.isin(codes, seconds.values.to_numpy()) & (ids != query_id))
-            found.append(_best(query_id, ids[rows], _cosines(vectors[rows], norms[rows], query), k))
-        return pa.Table.from_batches([_as_batch(found)])
-
-    schema = f"{queries.schema.toNullable().toDDL()}, first long, seconds array<long>"
-    entries, visits = _meet_in_blocks(index.entries, materialize(queries.mapInArrow(probe, schema)))
-    return _top(entries.cogroup(visits).applyInArrow(rerank, _SCORED), k)
+        shortlists = Shortlists(Vectors.of(visits, width), k)
+        if len(entries) and len(visits):
+            entries = entries.sort_by("second")
+            vectors, codes = Vectors.of(entries, width), entries["second"].to_numpy()
+            bits = np.frombuffer(b"".join(visits["seconds"].to_pylist()), np.uint8).reshape(len(visits), -1)
+            for start, end in zip(*equal_runs(codes), strict=True):
+                byte, bit = divmod(int(codes[start]), 8)
+                shortlists.offer(vectors.take(slice(start, end)), np.flatnonzero(bits[:, byte] >> bit & 1))
+        return pa.table(shortlists.as_batch())
+
+    schema = f"{queries.schema.toNullable().toDDL()}, first long, seconds binary"
+    visits = materialize(queries.mapInArrow(probe, schema))
+    block_rows = min(max(_BLOCK_COMPONENTS // width, 1), _MAX_BLOCK_ROWS)
+    entry_blocks, visit_blocks = _meet_in_blocks(contenders(index, k), visits, block_rows)
+    return _top(entry_blocks.cogroup(visit_blocks).applyInArrow(rerank, SCORED), k)
+
+
+def contenders(index: MultiIndex, k: int) -> DataFrame:
+    """The entries, less copies in crowded cells that cannot be among any query's ``k`` nearest.
+
+    Equal vectors tie, and ties go to the smaller id, so only the ``k + 1`` least ids of a vector can
+    be a result; one of them may be the query's own. Spark applies that limit before the shuffle too,
+    so a vector with any number of copies costs a search as much as ``k + 1`` entries.
+    """
+    crowded = np.flatnonzero(index.cell_sizes > _CROWDED * index.cell_sizes.mean()).tolist()
+    if not crowded:
+        return index.entries
+    is_crowded = (F.col("first") * len(index.cell_sizes) + F.col("second")).isin(crowded)
+    copy_number = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    first_copies = index.entries.where(is_crowded).withColumn("copy", copy_number).where(F.col("copy") <= k + 1)
+    return index.entries.where(~is_crowded).union(first_copies.drop("copy"))
 
 
 def cells_for_recall(index: MultiIndex, queries: DataFrame, k: int, recall: float, sample_queries: int = 256) -> int:
     """How many cells to visit for ``recall``, measured against brute force on at most ``sample_queries`` queries."""
     sample = usable_vectors(queries).orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_queries).toArrow()
-    query_ids, embeddings = sample["vec_id"].to_numpy(), sample["embedding"].combine_chunks()
+    asked, width = Vectors.of(sample, index.width), index.width
 
     def compare_with_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_blocks(batches):
-            (vectors, asked), ids = _matrices(batch["embedding"], embeddings), batch["vec_id"].to_numpy()
-            norms = _norms(vectors)
-            yield _as_batch(
-                _best(query_id, ids[ids != query_id], _cosines(vectors, norms, query)[ids != query_id], k)
-                for query_id, query in zip(query_ids, asked, strict=True)
-            )
-
-    truth = _top(index.entries.mapInArrow(compare_with_all, _SCORED), k)
+        shortlists = Shortlists(asked, k)
+        for batch in _in_slices(batches, 4_096):
+            shortlists.offer(Vectors.of(batch, width), np.arange(len(asked.ids)))
+        yield shortlists.as_batch()
+
+    truth = _top(contenders(index, k).mapInArrow(compare_with_all, SCORED), k)
     located = index.entries.join(F.broadcast(truth), "vec_id").select("query_id", "first", "second").collect()
-    distances = dict(zip(query_ids, _centroid_distances(embeddings, index.codebooks).swapaxes(0, 1), strict=True))
+    distances = dict(zip(asked.ids, _centroid_distances(sample, index.codebooks).swapaxes(0, 1), strict=True))
 
     def steps_to(query_id: int, first: int, second: int) -> int:
         sums = np.add.outer(*distances[query_id])
@@ -150,28 +171,28 @@ def cells_by_distance(to_firsts: np.ndarray, to_seconds: np.ndarray) -> Iterator
             heapq.heappush(frontier, (down[row + 1] + across[0], row + 1, 0))
 
 
-def _cells_to_visit(distances: np.ndarray, cell_sizes: np.ndarray, cells: int, entries: int) -> dict[int, list[int]]:
-    """The second codes of the filled cells that one query visits, by first code."""
-    visited, met = defaultdict(list), 0
-    for step, (first, second) in enumerate(cells_by_distance(*distances)):
+def _cells_to_visit(distances: np.ndarray, cell_sizes: np.ndarray, cells: int, entries: int) -> np.ndarray:
+    """The filled cells that one query visits: for each first code, one bit per second code."""
+    visited, met = np.zeros(cell_sizes.shape, bool), 0
+    for step, cell in enumerate(cells_by_distance(*distances)):
         if step >= cells and met >= entries:
             break
-        if size := cell_sizes.item(first, second):
-            visited[first].append(second)
+        if size := cell_sizes.item(cell):
+            visited[cell] = True
             met += size
-    return visited
+    return np.packbits(visited, axis=1, bitorder="little")
 
 
-def _meet_in_blocks(entries: DataFrame, visits: DataFrame) -> tuple:
+def _meet_in_blocks(entries: DataFrame, visits: DataFrame, block_rows: int) -> tuple[GroupedData, GroupedData]:
     """Group both sides by first code, cut into a grid of bounded blocks in which each pair meets exactly once."""
 
-    def blocks(side: DataFrame, size: int, name: str) -> DataFrame:
-        return side.groupBy("first").agg(F.ceil(F.count("*") / size).alias(name))
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("first").agg(F.ceil(F.count("*") / block_rows).alias(name))
 
     # One row per centroid.
-    grid = blocks(entries, _BLOCK_ENTRIES, "entry_block").join(blocks(visits, _BLOCK_QUERIES, "query_block"), "first")
+    grid = blocks(entries, "entry_block").join(blocks(visits, "query_block"), "first")
 
-    def dealt(side: DataFrame, own: str, other: str):
+    def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
         return (
             side.join(F.broadcast(grid), "first")
             .withColumn(own, F.pmod(F.xxhash64("vec_id"), own))
@@ -187,54 +208,21 @@ def _top(scored: DataFrame, k: int) -> DataFrame:
     return scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _best(query_id: int, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    rows = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(scores) > k else -np.inf))
-    rows = rows[np.lexsort((ids[rows], -scores[rows]))[:k]]
-    return np.full(len(rows), query_id), ids[rows], scores[rows]
-
-
-def _as_batch(found: Iterable[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    nothing = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-    columns = [np.concatenate(parts) for parts in zip(nothing, *found, strict=True)]
-    return pa.record_batch(columns, ["query_id", "vec_id", "score"])
-
-
-def _in_blocks(batches: Iterable[pa.RecordBatch], size: int = _BLOCK_ENTRIES) -> Iterator[pa.RecordBatch]:
+def _in_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
 
 
-def _matrices(*columns: pa.Array, least_width: int = 1) -> list[np.ndarray]:
-    """Columns of vectors as matrices of doubles, padded to one width."""
-    lengths = [column.value_lengths().to_numpy() for column in columns]
-    width = max(each.max(initial=least_width) for each in lengths)
-    matrices = [np.zeros((len(column), width)) for column in columns]
-    for matrix, column, each in zip(matrices, columns, lengths, strict=True):
-        matrix[np.arange(width) < each[:, None]] = column.flatten().to_numpy()
-    return matrices
-
-
-def _norms(vectors: np.ndarray) -> np.ndarray:
-    return np.sqrt((vectors * vectors).sum(axis=-1))
-
-
-def _cosines(vectors: np.ndarray, norms: np.ndarray, query: np.ndarray) -> np.ndarray:
-    # Summed row by row, since a matrix product may round equal rows differently and so break ties.
-    return (vectors * query).sum(axis=1) / (norms * _norms(query))
-
-
-def _unit_halves(embeddings: pa.Array, half: int) -> np.ndarray:
-    (vectors,) = _matrices(embeddings, least_width=2 * half)
-    units = vectors[:, : 2 * half] / _norms(vectors)[:, None]
-    return units.reshape(len(units), 2, half).swapaxes(0, 1)
+def _unit_halves(rows: pa.Table | pa.RecordBatch, half: int) -> np.ndarray:
+    return Vectors.of(rows, 2 * half).units().reshape(len(rows), 2, half).swapaxes(0, 1)
 
 
 def _squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return (points**2).sum(axis=1)[:, None] - 2 * points @ centroids.T + (centroids**2).sum(axis=1)
 
 
-def _centroid_distances(embeddings: pa.Array, codebooks: np.ndarray) -> np.ndarray:
+def _centroid_distances(rows: pa.Table | pa.RecordBatch, codebooks: np.ndarray) -> np.ndarray:
     """Squared distances by half, vector and centroid."""
-    return np.stack(list(map(_squared_distances, _unit_halves(embeddings, codebooks.shape[2]), codebooks)))
+    return np.stack(list(map(_squared_distances, _unit_halves(rows, codebooks.shape[2]), codebooks)))
 
 
 def _kmeans(points: np.ndarray, count: int) -> np.ndarray:

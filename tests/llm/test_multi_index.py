@@ -3,12 +3,14 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.llm import multi_index, queries
-from forecourt.llm.multi_index import build_index, cells_by_distance, nearest_neighbours, search
+from forecourt.llm import multi_index, queries, reranking
+from forecourt.llm.multi_index import build_index, cells_by_distance, contenders, nearest_neighbours, search
 from forecourt.llm.recipe import read_table
+from forecourt.llm.reranking import Shortlists, Vectors
 from tests.helpers import data_dir, frame, rows_of
 from tests.llm.corpora import with_clashing_columns
 
@@ -35,8 +37,7 @@ def test_the_heap_gives_every_cell_once_by_summed_distance():
 
 
 def test_visiting_all_cells_is_exact_even_with_a_hot_vector_cut_into_blocks(spark, monkeypatch):
-    monkeypatch.setattr(multi_index, "_BLOCK_ENTRIES", 40)
-    monkeypatch.setattr(multi_index, "_BLOCK_QUERIES", 8)
+    monkeypatch.setattr(multi_index, "_MAX_BLOCK_ROWS", 8)
     points = np.random.default_rng(1).normal(size=(300, 7))
     points[::3] = points[0]
     vectors = frame(spark, enumerate(points.tolist()), VECTORS)
@@ -46,6 +47,38 @@ def test_visiting_all_cells_is_exact_even_with_a_hot_vector_cut_into_blocks(spar
     assert rows_of(found) == brute_force(dict(rows_of(vectors)), range(0, 300, 10))
 
 
+def test_a_hot_vector_is_reranked_only_as_often_as_it_can_be_a_result(spark):
+    points = np.random.default_rng(3).normal(size=(900, 8))
+    points[::3] = points[0]
+    points[50] = points[0] + 0.01
+    vectors = frame(spark, enumerate(points.tolist()), VECTORS)
+    index = build_index(vectors, cell_entries=2)
+    assert index.cell_sizes.sum() == 900
+    assert {row.vec_id for row in contenders(index, 5).collect()} == {n for n in range(900) if n % 3 or n < 18}
+    found = search(index, vectors.where("vec_id % 50 = 0"), 5, cells=index.cell_sizes.size)
+    assert rows_of(found) == brute_force(dict(rows_of(vectors)), range(0, 900, 50))
+
+
+@pytest.mark.parametrize(("tile_values", "tile_entries", "k"), [(1, 1, 1), (40, 7, 5), (1 << 18, 1_024, 80)])
+def test_shortlists_are_exact_whatever_the_tiles_and_the_order_of_ties(monkeypatch, tile_values, tile_entries, k):
+    monkeypatch.setattr(reranking, "_TILE_VALUES", tile_values)
+    monkeypatch.setattr(reranking, "_TILE_ENTRIES", tile_entries)
+    rng = np.random.default_rng(4)
+    points = rng.choice(rng.normal(size=(9, 5)), 60).tolist()
+    vectors = Vectors.of(pa.table({"vec_id": np.arange(60), "embedding": points}), 6)
+    shortlists = Shortlists(vectors.take(slice(20)), k)
+    for rows in np.array_split(rng.permutation(60), 4):
+        shortlists.offer(vectors.take(rows), np.arange(0, 20, 2))
+    expected = [(query, n, score) for query, _, n, score in brute_force(dict(enumerate(points)), range(0, 20, 2), k)]
+    assert [tuple(row.values()) for row in shortlists.as_batch().to_pylist()] == expected
+
+
+def test_a_query_may_be_longer_than_every_entry(spark):
+    entries, query = {1: [1.0, 0.0], 2: [1.0, 1.0]}, {0: [2.0, 1.0, 0.0, 3.0]}
+    found = nearest_neighbours(frame(spark, entries.items(), VECTORS), frame(spark, query.items(), VECTORS))
+    assert rows_of(found) == brute_force(entries | query, query)
+
+
 def test_clustered_vectors_need_few_cells(spark):
     rng = np.random.default_rng(2)
     points = np.repeat(rng.normal(size=(100, 16)), 30, axis=0) + rng.normal(scale=0.05, size=(3_000, 16))
