@@ -1,4 +1,8 @@
-"""Reading and writing web archives in the WARC format (ISO 28500), one file per task, in bounded memory."""
+"""Reading and writing web archives in the WARC format (ISO 28500), one file per task.
+
+Tasks stream the files through Arrow, in bounded memory. On a store that only Hadoop can reach, Spark's
+own text writer and file reader stand in, and a task holds each compressed file that it reads in memory.
+"""
 
 import hashlib
 import io
@@ -8,7 +12,6 @@ from collections.abc import Iterator, Mapping
 from itertools import chain
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,8 @@ RECORD_SCHEMA = """
 _CRLF = "\r\n"
 _GZIP_MEMBER = 31
 _BATCH_BYTES = 8 << 20
+_RECORDS_PER_TEXT_FILE = 10_000
+_ARCHIVE_NAMES = "{*.warc,*.warc.gz,part-*.txt.gz}"
 
 
 def field_lines(fields: Mapping[str, Column | str]) -> Column:
@@ -46,12 +51,16 @@ def write_warc(records: DataFrame, folder: str, compression_level: int = 1) -> N
 
     Each record is a gzip member of its own, as replay tools expect. A task writes under a hidden name
     and renames the finished file, so a retried task replaces its file and never doubles a record.
+    Where Arrow cannot reach the folder, each file is one gzip member and is named ``part-*.txt.gz``.
     """
     spark = records.sparkSession
     if storage.holds_data(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     storage.make_folder(spark, folder)
-    store, root = _reachable(spark, folder)
+    if not (place := storage.arrow_store(storage.qualified(spark, folder))):
+        _write_as_text(records, folder)
+        return
+    store, root = place
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -68,22 +77,37 @@ def write_warc(records: DataFrame, folder: str, compression_level: int = 1) -> N
     storage.make_empty_file(spark, storage.join_path(folder, "_SUCCESS"))
 
 
+def _write_as_text(records: DataFrame, folder: str) -> None:
+    # The writer passes any bytes through, and puts back the line end that closes each record.
+    unclosed = F.substring("record", 1, F.length("record") - len(_CRLF)).cast("string")
+    writer = records.toDF("record").select(unclosed).write.option("maxRecordsPerFile", _RECORDS_PER_TEXT_FILE)
+    writer.mode("append").text(folder, compression="gzip", lineSep=_CRLF)
+
+
 def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """One row of :data:`RECORD_SCHEMA` per record of the ``.warc`` and ``.warc.gz`` files under ``folder``.
+    """One row of :data:`RECORD_SCHEMA` per record of the archives under ``folder``.
 
+    Archives are the ``.warc`` and ``.warc.gz`` files, and all that :func:`write_warc` writes.
     For an HTTP message, ``start_line`` and ``fields`` are its head and the payload is its body as
     stored; a ``warc-fields`` block gives ``fields`` too. Field names are in lower case. The size and
     SHA-256 are measured on the payload that was read, also if ``payloads`` is off and that column null.
     A file that is cut short or is no archive fails the job; a folder without archives gives no rows.
     """
-    (store, root), schema = _reachable(spark, folder), to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
-    listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    prefix = len(storage.qualified(spark, folder))
+    uri, schema = storage.qualified(spark, folder), to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
+    listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=_ARCHIVE_NAMES)
+    store, root = storage.arrow_store(uri) or (None, None)
+
+    def opened(files: pa.RecordBatch) -> Iterator[tuple[str, pa.NativeFile]]:
+        for row, path in enumerate(files["path"].to_pylist()):
+            if store:
+                yield path, store.open_input_stream(root + path[len(uri) :])
+            else:
+                yield path, pa.input_stream(files["content"][row].as_buffer(), "gzip" if path.endswith(".gz") else None)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            with io.BufferedReader(store.open_input_stream(root + path[prefix:]), 1 << 20) as file:
+        for path, stream in chain.from_iterable(map(opened, batches)):
+            with io.BufferedReader(stream, 1 << 20) as file:
                 for header, fields, block in _framed(file, path):
                     rows.append(_describe(header, fields, block, payloads) | {"archive": path})
                     if (held := held + len(header) + len(block)) >= _BATCH_BYTES:
@@ -91,13 +115,7 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
                         rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return listing.load(folder).select("path").mapInArrow(read, RECORD_SCHEMA)
-
-
-def _reachable(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    if place := storage.arrow_store(storage.qualified(spark, folder)):
-        return place
-    raise OSError(f"Archives are streamed through Arrow, which cannot reach {folder}")
+    return listing.load(folder).select(["path"] if store else ["path", "content"]).mapInArrow(read, RECORD_SCHEMA)
 
 
 def _framed(file: io.BufferedReader, path: str) -> Iterator[tuple[str, dict[str, str], bytes]]:

@@ -8,7 +8,8 @@ import pytest
 
 from forecourt.llm import queries, queries_sql
 from forecourt.llm.captures import PAGE_ID_FIELD, archive_pages, assemble_captures, resolve_revisits
-from forecourt.llm.warc import read_warc
+from forecourt.llm.warc import read_warc, write_warc
+from forecourt.session import scoped_settings
 from tests.helpers import assert_rows, at, data_dir, frame, write_files
 from tests.llm.corpora import prose, with_clashing_columns
 
@@ -66,6 +67,19 @@ def test_links_count_in_either_direction_across_files_and_through_a_request(spar
     ]
 
 
+def test_archives_on_a_store_that_only_hadoop_reaches_hold_the_same_bytes(spark, tmp_path):
+    payloads = {"<a>": b"\xff\0\r\n\n", "<b>": b"", "<c>": b"plain"}
+    records = [record("resource", name[1], block="#" * len(payload)) for name, payload in payloads.items()]
+    records = [each.replace(b"#" * len(new), new) for each, new in zip(records, payloads.values(), strict=True)]
+    with scoped_settings(spark, {"fs.viewfs.mounttable.archives.link./mounted": tmp_path.as_uri()}):
+        write_warc(frame(spark, zip(records), "bytes binary").coalesce(1), "viewfs://archives/mounted/crawl")
+        write_files(tmp_path, {"crawl/other.warc": record("resource", "d", block="uncompressed")})
+        found = read_warc(spark, "viewfs://archives/mounted/crawl").select("record_id", "payload")
+        assert_rows(found, [*payloads.items(), ("<d>", b"uncompressed")])
+    (written,) = (tmp_path / "crawl").glob("part-*")
+    assert gzip.decompress(written.read_bytes()) == b"".join(records)
+
+
 def test_a_damaged_archive_fails(spark, tmp_path):
     # Cut short on purpose.
     folder = write_files(tmp_path, {"1.warc": record("response", "a", block="whole block")[:-9]})
