@@ -28,7 +28,8 @@ from forecourt.storage import OwnedFolder, job_scratch, materialize
 _LONGEST_WINDOW = 4_096
 # A task holds this many bytes of suffix records before it deals them out.
 _BUFFER_BYTES = 16 << 20
-_SAMPLES_PER_BUCKET = 64
+# So many that buckets stay even when a small corpus is cut finer to give every task one.
+_SAMPLES_PER_BUCKET = 512
 # A pass collects and broadcasts its splitters. One that needs more, above 5 TB by default, gets larger buckets.
 _MAX_SPLITTER_BYTES = 128 << 20
 # Once its findings are stored, the shuffled suffixes need not wait for the garbage collector.
@@ -145,7 +146,7 @@ def _search_buckets(texts: DataFrame, layout: SuffixFormat, bounds: np.ndarray)
     def packed_by_bucket(buffer: list[np.ndarray]) -> pa.RecordBatch:
         # Records overlap, so they outweigh the text. Compressed together, they come near its size again.
         rows, compressor = np.concatenate(buffer), zstandard.ZstdCompressor(level=1)
-        buckets = np.searchsorted(shared_bounds.value, layout.fields(rows)["key"], side="right")
+        buckets = np.searchsorted(shared_bounds.value, layout.fields(rows)["key"], side="right").astype(np.int32)
         order = np.argsort(buckets)
         starts, ends = equal_runs(buckets[order])
         blocks = [compressor.compress(rows[order[start:end]]) for start, end in zip(starts, ends, strict=True)]
@@ -172,7 +173,9 @@ def _search_buckets(texts: DataFrame, layout: SuffixFormat, bounds: np.ndarray)
             window = pa.nulls(len(starts), pa.binary()) if windows is None else pa.array(map(bytes, windows))
             yield pa.record_batch({"doc_id": doc_ids, "start": starts, "end": ends, "window": window})
 
-    dealt = texts.mapInArrow(deal, "bucket long, records binary")
+    # Buckets go to the tasks in turn. Hashing them would give some tasks several and others none.
+    tasks = min(len(bounds) - 1, shuffle_partitions(texts.sparkSession))
+    dealt = texts.mapInArrow(deal, "bucket int, records binary").repartitionById(tasks, "bucket")
     return dealt.groupBy("bucket").applyInArrow(search, "doc_id long, start long, end long, window binary")
 
 
