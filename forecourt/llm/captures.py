@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.rows import one_row_per_id
 from forecourt.llm.warc import field_lines, warc_record, write_warc
 from forecourt.operators.sizing import use_all_cores
-from forecourt.operators.skew import join_unique
+from forecourt.operators.skew import balanced_join, join_unique
 from forecourt.storage import OwnedFolder, materialize
 
 PAGE_ID_FIELD = "page-id"
@@ -85,7 +85,7 @@ def _transactions(pages: DataFrame, captured_at: datetime) -> DataFrame:
     return pages.select(F.explode(F.array(*records)))
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, records_per_row: int = 1_024) -> DataFrame:
     """One nested row per capture, from the rows of :func:`~forecourt.llm.warc.read_warc`.
 
     A request or metadata record belongs to the reply that it names or that names it, or else to the
@@ -93,26 +93,27 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     that reaches no reply is a capture of its own, with a null ``response``. A record that was
     archived twice counts once. Records without an id, and those of other types, are left out.
 
-    Returns ``capture_id``, ``target_uri``, ``captured_at``, the ``response`` record, and the arrays
-    ``requests`` and ``metadata``, in order of record id.
+    Returns ``capture_id``, ``target_uri``, ``captured_at``, the ``response`` record, the arrays
+    ``requests`` and ``metadata``, in order of record id, and ``part``, which is normally 0. A faulty
+    crawler can tie any number of records to one reply. More than ``records_per_row`` of them are
+    dealt out over parts of about that size, of which only part 0 has the ``response``; none is lost.
     """
+    if records_per_row < 1:
+        raise ValueError("A row must have room for at least one record")
     records = records.where(F.col("warc_type").isin(*_REPLY_TYPES, *_COMPANION_TYPES)).drop("header")
     records = one_row_per_id(materialize(records), "record_id", "archive")
     replies, companions = (records.where(F.col("warc_type").isin(*types)) for types in (_REPLY_TYPES, _COMPANION_TYPES))
 
-    named = records.select("record_id", F.explode("concurrent_to").alias("other"))
-    links = named.select(F.stack(F.lit(2), "record_id", "other", "other", "record_id").alias("record_id", "other"))
-    direct = links.join(replies.select(F.col("record_id").alias("other")), "other", "semi")
-    direct = direct.groupBy("record_id").agg(F.min("other").alias("direct"))
-    indirect = links.join(direct.toDF("other", "direct"), "other")
-    indirect = indirect.groupBy("record_id").agg(F.min("direct").alias("indirect"))
-    owned = companions.join(direct, "record_id", "left").join(indirect, "record_id", "left")
+    owned = _with_capture_ids(companions.select("warc_type", "target_uri", "date", "concurrent_to", *_CONTENT), replies)
+    sizes = owned.groupBy("capture_id").agg(F.ceil(F.count("*") / records_per_row).alias("parts"))
+    dealt = join_unique(owned, materialize(sizes.where("parts > 1")), ["capture_id"])
+    part = F.coalesce(F.pmod(F.xxhash64("record_id"), "parts").cast("int"), F.lit(0)).alias("part")
 
     def all_of_type(warc_type: str) -> Column:
         members = F.collect_list(F.when(F.col("warc_type") == warc_type, F.struct(*_CONTENT)))
         return F.array_sort(members, lambda one, other: F.when(one["record_id"] < other["record_id"], -1).otherwise(1))
 
-    gathered = owned.groupBy(F.coalesce("direct", "indirect", "record_id").alias("capture_id")).agg(
+    gathered = dealt.groupBy("capture_id", part).agg(
         F.min("target_uri").alias("asked_uri"),
         F.min("date").alias("asked_date"),
         all_of_type("request").alias("requests"),
@@ -120,23 +121,48 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     )
     response = F.struct("warc_type", "refers_to", *_CONTENT, "payload_bytes", "payload_digest")
     return (
-        replies.withColumn("capture_id", F.col("record_id"))
-        .join(gathered, "capture_id", "full")
+        replies.withColumns({"capture_id": F.col("record_id"), "part": F.lit(0)})
+        .join(gathered, ["capture_id", "part"], "full")
         .select(
             "capture_id",
             F.coalesce("target_uri", "asked_uri").alias("target_uri"),
             F.coalesce("date", "asked_date").try_cast("timestamp").alias("captured_at"),
             F.when(F.isnotnull("record_id"), response).alias("response"),
             *(F.coalesce(name, F.array()).alias(name) for name in ("requests", "metadata")),
+            "part",
         )
     )
 
 
+def _with_capture_ids(companions: DataFrame, replies: DataFrame) -> DataFrame:
+    """The request and metadata records, stored with the ``capture_id`` to which their links lead."""
+
+    def named_by(records: DataFrame) -> DataFrame:
+        return records.select("record_id", F.explode("concurrent_to").alias("other"))
+
+    with OwnedFolder.fresh(companions.sparkSession, "links") as scratch:
+        reply_ids = replies.select(F.col("record_id").alias("other"), F.lit(True).alias("is_reply"))
+        links = scratch.materialize(join_unique(named_by(companions), reply_ids, ["other"]))
+        from_replies = named_by(replies).toDF("other", "record_id")
+        with_replies = links.where("is_reply").drop("is_reply").unionByName(from_replies)
+        direct = with_replies.groupBy("record_id").agg(F.min("other").alias("direct"))
+
+        both_ways = F.stack(F.lit(2), "record_id", "other", "other", "record_id").alias("record_id", "other")
+        sideways = scratch.materialize(links.where(F.isnull("is_reply")).select(both_ways))
+        indirect = balanced_join(sideways, direct.toDF("other", "direct"), ["other"])
+        indirect = indirect.groupBy("record_id").agg(F.min("direct").alias("indirect"))
+
+        linked = companions.join(direct, "record_id", "left").join(indirect, "record_id", "left")
+        owned = linked.withColumn("capture_id", F.coalesce("direct", "indirect", "record_id"))
+        return materialize(owned.drop("direct", "indirect", "concurrent_to"))
+
+
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Add ``original``: for a revisit, the whole row of the capture that it refers to, if that is there; else null."""
     captures = materialize(captures.drop("original"))
     referring = captures.withColumn("wanted", F.col("response.refers_to"))
     revisits = referring.where(F.isnotnull("wanted"))
-    originals = captures.select(F.col("capture_id").alias("wanted"), F.struct("*").alias("original"))
+    answered = captures.where(F.isnotnull("response"))
+    originals = answered.select(F.col("capture_id").alias("wanted"), F.struct("*").alias("original"))
     resolved = join_unique(revisits, originals, ["wanted"])
     return referring.where(F.isnull("wanted")).unionByName(resolved, allowMissingColumns=True).drop("wanted")

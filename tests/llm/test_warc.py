@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+from itertools import chain
 
 import duckdb
 import pytest
@@ -67,6 +68,21 @@ def test_links_count_in_either_direction_across_files_and_through_a_request(spar
     ]
 
 
+def test_a_reply_that_most_records_name_is_spread_over_rows_and_loses_none(spark, as_if_large, tmp_path):
+    asks, notes = ([f"{kind}{number}" for number in range(300)] for kind in ("ask", "note"))
+    records = [record("response", "hot"), record("response", "calm"), record("request", "calm-ask", "calm")]
+    records += [record("request", name, "hot") for name in asks] + [record("metadata", name, "ask0") for name in notes]
+    records.append(record("revisit", "again").replace(b"Content-Length", b"WARC-Refers-To: <hot>\r\nContent-Length"))
+    archive = with_clashing_columns(read_warc(spark, write_files(tmp_path, {"1.warc": b"".join(records)})))
+
+    captures = resolve_revisits(assemble_captures(archive, records_per_row=50)).orderBy("capture_id", "part")
+    again, calm, *hot = captures.collect()
+    assert [(row.part, bool(row.response)) for row in hot] == [(part, part == 0) for part in range(12)]
+    members = [[member.record_id[1:-1] for member in row.requests + row.metadata] for row in hot]
+    assert sorted(chain(*members)) == sorted(asks + notes) and max(map(len, members)) < 100
+    assert (calm.part, len(calm.requests), again.original.response) == (0, 1, hot[0].response)
+
+
 def test_archives_on_a_store_that_only_hadoop_reaches_hold_the_same_bytes(spark, tmp_path):
     payloads = {"<a>": b"\xff\0\r\n\n", "<b>": b"", "<c>": b"plain"}
     records = [record("resource", name[1], block="#" * len(payload)) for name, payload in payloads.items()]
