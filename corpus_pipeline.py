@@ -10,8 +10,10 @@ from forecourt.llm import recipe
 from forecourt.llm.decontamination import drop_contaminated
 from forecourt.llm.language import keep_identified, train_language_model
 from forecourt.llm.mixing import Curriculum, plan_mix, training_stream
+from forecourt.llm.rows import store_by_id
 from forecourt.llm.sharding import assign_shards, in_shard_order
 from forecourt.llm.simhash import drop_near_duplicates
+from forecourt.operators.sizing import bucket_count, estimated_bytes
 from forecourt.storage import job_scratch, result_folder
 
 
@@ -59,13 +61,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet in the shared folder.
 
-    A stage's working files and its input are removed as soon as its result is stored.
+    A stage's working files and its input are removed as soon as its result is stored. A large corpus
+    stays in buckets of ``doc_id`` from deduplication to mixing, so those three stages share one
+    shuffle for their joins. That changes no row.
     """
     docs, previous = recipe.read_table(spark, sf_dir, "documents"), None
+    bucketed = (near_dedup, decontaminate) if bucket_count(spark, estimated_bytes(docs)) else ()
     for name, stage in STAGES:
         folder = result_folder(spark, name)
         with job_scratch(spark):
-            docs = folder.materialize(stage(spark, docs, sf_dir))
+            kept = stage(spark, docs, sf_dir)
+            docs = store_by_id(kept, folder) if stage in bucketed else folder.materialize(kept)
         if previous:
             previous.remove()
         previous = folder

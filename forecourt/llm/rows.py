@@ -1,5 +1,6 @@
-"""Row bookkeeping that the corpus operators share: one row per id, and totals along a global order."""
+"""Row bookkeeping that the corpus operators share: one row per id, storage by id, and totals along a global order."""
 
+import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -7,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import named
-from forecourt.storage import materialize
+from forecourt.operators.sizing import shuffle_partitions
+from forecourt.storage import OwnedFolder, join_path, materialize
 
 # ``monotonically_increasing_id`` holds a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -43,6 +45,24 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return one_row_per_id(docs).join(unwanted.select("doc_id"), "doc_id", "anti").select(*map(named, docs.columns))
 
 
+def store_by_id(docs: DataFrame, folder: OwnedFolder) -> DataFrame:
+    """Write ``docs``, whose ids should be unique, as Parquet in buckets of ``doc_id``, and read them back.
+
+    Operators decide from ids and hashes, and then join their decisions to the texts. Once those are
+    too many to broadcast, each such join shuffles the whole corpus, unless it is stored like this.
+    There are as many buckets as shuffle partitions, so rows that come from such a join stay where they are.
+    """
+    spark, table = docs.sparkSession, f"documents_{uuid.uuid4().hex}"
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = docs.repartition(buckets, "doc_id").write.bucketBy(buckets, "doc_id")
+    # Spark writes buckets only through a table. This one is external, so its files outlive it.
+    writer.saveAsTable(table, "parquet", path=join_path(folder.path, table))
+    try:
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def running_total(
     df: DataFrame, order_by: Sequence[Column], amount: Column, name: str, within: Column | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from forecourt.operators.sizing import BUCKET_BYTES_SETTING
 from forecourt.session import scoped_settings
 from forecourt.storage import materialize
 from tests.helpers import arrow_table, frame, rows_of
@@ -41,6 +42,14 @@ def test_each_stage_acts_and_leaves_clean_documents_alone(spark, tmp_path):
     assert rows_of(docs.select("shard", "slot")) == sorted((n % 24, n // 24) for n in range(61))
 
 
+def test_a_run_in_buckets_gives_the_same_shards(spark, tmp_path):
+    documents = [(n, prose(n % 40, 200), "en", "ab"[n % 2]) for n in range(50)] + [(50, ITEM, "en"), (None, "no id")]
+    folder = write_corpus(tmp_path, documents)
+    with scoped_settings(spark, {BUCKET_BYTES_SETTING: "10"}):
+        in_buckets = rows_of(corpus_pipeline.run(spark, folder))
+    assert len(in_buckets) == 40 and in_buckets == rows_of(corpus_pipeline.run(spark, folder))
+
+
 def test_a_run_on_no_documents_leaves_only_its_empty_result(spark, tmp_path):
     with scoped_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with scoped_settings(spark, {"spark.checkpoint.dir": str(tmp_path / "shared")}):

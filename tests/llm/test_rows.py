@@ -1,12 +1,18 @@
 """One row per id, and totals along a global order."""
 
 import random
+import re
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.rows import number_rows, one_row_per_id, running_total
+from forecourt.llm.lines import remove_repeated_lines
+from forecourt.llm.rows import number_rows, one_row_per_id, running_total, store_by_id, without_ids
+from forecourt.llm.secret_scan import find_secrets
+from forecourt.llm.suffix_dedup import remove_repeated_passages
 from forecourt.session import scoped_settings
+from forecourt.storage import job_scratch
 from tests.helpers import assert_rows, frame, physical_plan, rows_of
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"}
@@ -22,6 +28,23 @@ def test_unique_ids_are_not_shuffled(spark):
     assert "Exchange" not in physical_plan(one_row_per_id(docs))
 
 
+def without_the_first(docs):
+    return without_ids(docs, frame(docs.sparkSession, [(0,)], "doc_id long"))
+
+
+@pytest.mark.parametrize("operator", [without_the_first, remove_repeated_lines, remove_repeated_passages, find_secrets])
+def test_texts_stored_by_id_meet_their_decisions_without_a_shuffle(spark, as_if_large, operator):
+    def shuffles_texts(result):
+        return bool(re.search(r"Exchange\nInput .*\b(text|content|row)#", physical_plan(result)))
+
+    docs = frame(spark, enumerate([None, "", *["a token line\n" * 9] * 3]), "doc_id long, text string")
+    tables = spark.catalog.listTables()
+    with job_scratch(spark) as folder:
+        plain, bucketed = operator(folder.materialize(docs)), operator(store_by_id(docs, folder))
+        assert shuffles_texts(plain) and not shuffles_texts(bucketed)
+        assert sorted(bucketed.collect()) == sorted(plain.collect()) and spark.catalog.listTables() == tables
+
+
 def test_running_totals_carry_across_partitions(spark):
     rng = random.Random(1)
     rows = [(rng.choice(["hot"] * 6 + [None] * 3 + list("abc")), turn, rng.randint(0, 9)) for turn in range(400)]
