@@ -20,7 +20,7 @@ from forecourt.storage import job_scratch, result_folder
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose language a model, trained on the labelled ones, names with confidence.
 
-    Null texts and texts without a letter go; so does everything if no document has a ``lang``.
+    Null texts and texts without a letter go. If no document has a ``lang``, only those go.
     """
     return keep_identified(docs, train_language_model(docs))
 

@@ -1,5 +1,6 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
+import logging
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -8,12 +9,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import MIXER, chunks, folded_code_points, ranges
 from forecourt.operators.sizing import use_all_cores
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 _CHUNK_CHARACTERS = 1 << 16
@@ -134,7 +137,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         winners = pa.array(names).take(log_odds.argmax(axis=0))
         return pa.StructArray.from_arrays([winners, scores], ["language", "score"])
 
-    guess, has_letter = likeliest("text"), F.col("text").rlike(r"\p{L}")
+    guess, has_letter = likeliest("text"), _has_letter()
     return use_all_cores(docs).withColumns(
         {
             "lang_pred": F.when(has_letter, guess["language"]).otherwise(UNDETERMINED),
@@ -143,7 +146,17 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose language :func:`identify_language` names with at least ``min_score``."""
+    """The rows of ``docs``, unchanged, whose language :func:`identify_language` names with at least ``min_score``.
+
+    A model without languages has no grounds to reject a text, so it keeps all that have a letter, with a warning.
+    """
+    if not model.languages:
+        log.warning("The model has learned no language, so only texts without a letter are rejected")
+        return docs.where(_has_letter())
     judged = identify_language(docs.select("text", F.struct("*").alias("row")), model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")

@@ -56,6 +56,12 @@ def test_odd_rows_and_the_whole_of_a_long_text(spark, model):
     assert kept.columns == docs.columns and rows_of(kept.select("text", "doc_id", "score")) == wanted
 
 
+def test_a_corpus_without_labels_keeps_its_texts(spark, caplog):
+    docs = frame(spark, enumerate([prose(1, 20), "é", None, "", "1 2 3"]), "doc_id long, text string, lang string")
+    assert_rows(keep_identified(docs, train_language_model(docs)).select("doc_id"), [(0,), (1,)])
+    assert "no language" in caplog.text
+
+
 def test_ties_go_to_the_first_language(spark):
     twins = frame(spark, [("same", "b"), ("same", "a")], "text string, lang string")
     assert_rows(identify_language(twins, train_language_model(twins)).select("lang_pred", "score"), [("a", 0.5)] * 2)
