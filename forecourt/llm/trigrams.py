@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 # Larger sets of alternatives are not followed further. That makes a query less selective, never wrong.
 _MOST_STRINGS = 64
 _MOST_CLASS_MEMBERS = 8
-# Java reads these in another way than Python does: nested classes, their intersections, and \v.
-_DIALECT_DEPENDENT = re.compile(r"\[[^\]]*\[|&&|\\v")
+# Java reads these in another way than Python does: nested classes, their intersections, \v, octal escapes
+# and the boundary \b{g}.
+_DIALECT_DEPENDENT = re.compile(r"\[\^?\]?(?:\\.|[^\]\\])*\[|&&|\\[v0]|\\b\{")
 
 
 @dataclass(frozen=True)
