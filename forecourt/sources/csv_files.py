@@ -18,8 +18,8 @@ from forecourt.functions import delimited
 from forecourt.functions.columns import distinct_names, named
 from forecourt.operators.reshape import stack
 from forecourt.operators.sizing import estimated_bytes, merge_small_files
-from forecourt.sources.csv_ranges import HADOOP_CODECS, LandedFolder, first_records, open_folder, read_records
-from forecourt.sources.landed_files import LANDED_FILES, only_data_files
+from forecourt.sources.csv_ranges import LandedFolder, first_records, open_folder, read_records
+from forecourt.sources.landed_files import LANDED_FILES, list_files, only_data_files
 
 RAGGED = "_ragged"
 
@@ -62,21 +62,22 @@ def read_csv_folder(
     columns: Sequence[str] | None = None,
     dialect: Dialect | None = None,
     usual_columns: Sequence[str] = (),
+    listing: DataFrame | None = None,
 ) -> DataFrame:
     """Every record under ``folder`` as text, plus ``_ragged`` for records with too few or too many fields.
 
     Fields go by position and empty ones are null. Without ``columns`` the names come from the
     commonest header, or are the ``usual_columns`` if all files are empty. Giving both ``columns``
-    and ``dialect`` saves the look at each file's first record.
+    and ``dialect`` saves the look at each file's first record, and giving the folder's
+    :func:`~forecourt.sources.landed_files.list_files` as ``listing`` saves listing it again.
     """
-    everything = spark.read.options(**LANDED_FILES).format("binaryFile").load(folder)
-    files = only_data_files(everything, folder).select(F.col("_metadata.file_path").alias("file"), "length")
+    listing = list_files(spark, folder) if listing is None else listing
+    files = only_data_files(listing, folder).select(F.col("_metadata.file_path").alias("file"), "length")
     limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
-    if columns and dialect and not dialect.crlf and estimated_bytes(everything) <= limit:
+    if columns and dialect and not dialect.crlf and estimated_bytes(listing) <= limit:
         return _read_whole_files(spark, folder, columns, dialect)
 
-    needs_hadoop = any(name.endswith(HADOOP_CODECS) for name in everything.inputFiles())
-    direct = None if needs_hadoop else open_folder(spark, folder)
+    direct = open_folder(listing, folder)
     if columns and dialect:
         kinds = _kinds_of_file(files.withColumns({name: F.lit(value) for name, value in vars(dialect).items()}))
     else:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt import storage
 from forecourt.functions.delimited import DELIMITERS
@@ -44,9 +45,12 @@ class LandedFolder:
         return self.root + unquote(file_path).replace(":///", ":/", 1)[len(self.uri) :]
 
 
-def open_folder(spark: SparkSession, folder: str) -> LandedFolder | None:
-    """The folder as tasks can open it; ``None`` on a store that only Hadoop can reach."""
-    uri = storage.qualified(spark, folder)
+def open_folder(listing: DataFrame, folder: str) -> LandedFolder | None:
+    """The listed folder as tasks can open it; ``None`` if only Hadoop knows the store, or the codec of a file."""
+    hadoop_codec = rf"(?:{'|'.join(map(re.escape, HADOOP_CODECS))})\z"
+    if not listing.where(F.col("_metadata.file_name").rlike(hadoop_codec)).isEmpty():
+        return None
+    uri = storage.qualified(listing.sparkSession, folder)
     place = storage.arrow_store(uri)
     return place and LandedFolder(uri, *place)
 

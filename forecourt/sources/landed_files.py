@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.storage import qualified
@@ -16,6 +16,11 @@ LANDED_FILES = {
 }
 
 
+def list_files(spark: SparkSession, folders: str | list[str]) -> DataFrame:
+    """The files at any depth, listed once however often this is read. Only ``content`` makes Spark open them."""
+    return spark.read.options(**LANDED_FILES).format("binaryFile").load(folders)
+
+
 def is_data_file(path: Column) -> Column:
     """False for folder placeholders, and for anything under a name that starts with ``_`` or a dot."""
     return ~path.rlike(r"(?:\A|/)[_.]|/\z")

@@ -2,10 +2,9 @@
 
 import logging
 from collections.abc import Sequence
-from xml.parsers import expat
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +14,8 @@ from forecourt.operators.conform import FAILED_COLUMNS, as_schema, conform_types
 from forecourt.operators.sizing import estimated_bytes, merge_small_files
 from forecourt.sources.csv_files import RAGGED, Dialect, read_csv_folder
 from forecourt.sources.json_files import CORRUPT_RECORD, read_json_lines
-from forecourt.sources.landed_files import LANDED_FILES, is_data_file, only_data_files
+from forecourt.sources.landed_files import LANDED_FILES, is_data_file, list_files, only_data_files
+from forecourt.sources.xml_files import detect_row_tag
 
 log = logging.getLogger(__name__)
 
@@ -59,20 +59,19 @@ def list_landed(spark: SparkSession, root: str, folders: Sequence[str]) -> DataF
     """
     root = storage.qualified(spark, root)
     present = [path for name in folders if storage.exists(spark, path := storage.join_path(root, name))]
-    files = _reader(spark).format("binaryFile").load(present)
+    files = list_files(spark, present)
     path = F.substr("path", F.lit(len(root) + 2))
     listed = files.select(F.substring_index(path, "/", 1), path, "length").toDF("folder", "path", "bytes")
     return listed.where(is_data_file(F.col("path")))
 
 
-def inspect_folder(spark: SparkSession, folder: str) -> tuple[str, int]:
-    """The Spark format and total bytes of the files under ``folder``. Fails if it is missing, empty or mixed."""
+def inspect_folder(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
+    """The Spark format and the listing of the files under ``folder``. Fails if it is missing, empty or mixed."""
     if not storage.exists(spark, folder):
         raise FileNotFoundError(f"The landing folder {folder} does not exist")
-    # Only paths are asked for, so no content is read.
-    files = _reader(spark).format("binaryFile").load(folder)
-    formats = _first_formats(only_data_files(files, folder))
-    if not formats and (empty_files := files.inputFiles()):
+    listing = list_files(spark, folder)
+    formats = _first_formats(only_data_files(listing, folder))
+    if not formats and (empty_files := listing.inputFiles()):
         # A scan skips empty files, so they have a say only when there are no others.
         formats = _first_formats(spark.createDataFrame(pa.table({"path": empty_files})))
     if not formats:
@@ -81,7 +80,7 @@ def inspect_folder(spark: SparkSession, folder: str) -> tuple[str, int]:
         raise ValueError(f"The landing folder {folder} mixes formats, such as {' and '.join(formats)}")
     if formats == ["unknown"]:
         raise ValueError(f"The files in {folder} have no suffix to tell their format by")
-    return formats[0], estimated_bytes(files)
+    return formats[0], listing
 
 
 def _first_formats(files: DataFrame) -> list[str]:
@@ -107,15 +106,17 @@ def read_landing(
     and ``usual_columns`` serve if all CSV files are empty. ``row_tag`` names the XML element that
     holds a record; it is needed if the root elements have children of several names.
     """
-    file_format, file_bytes = ("csv", None) if dialect else inspect_folder(spark, folder)
+    file_format, listing = ("csv", None) if dialect else inspect_folder(spark, folder)
     log.info("Reading %s as %s", folder, file_format)
     schema = as_schema(schema) if schema else None
     if file_format != "csv":
-        records = merge_small_files(_read_self_describing(spark, folder, file_format, row_tag), file_bytes)
+        records = _read_self_describing(listing, folder, file_format, row_tag)
+        records = merge_small_files(records, estimated_bytes(listing))
     elif schema:
-        records = _without_stray_line_ends(read_csv_folder(spark, folder, schema.names, dialect), schema)
+        records = read_csv_folder(spark, folder, schema.names, dialect, listing=listing)
+        records = _without_stray_line_ends(records, schema)
     else:
-        records = read_csv_folder(spark, folder, None, dialect, usual_columns)
+        records = read_csv_folder(spark, folder, None, dialect, usual_columns, listing)
     return _apply_schema(records, schema) if schema else records.drop(RAGGED)
 
 
@@ -137,42 +138,13 @@ def _apply_schema(records: DataFrame, schema: T.StructType) -> DataFrame:
     return typed.select(*map(named, schema.names), (F.col(RAGGED) | (F.col(FAILED_COLUMNS) != "")).alias(MALFORMED))
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**LANDED_FILES)
-
-
-def _read_self_describing(spark: SparkSession, folder: str, file_format: str, row_tag: str | None) -> DataFrame:
+def _read_self_describing(listing: DataFrame, folder: str, file_format: str, row_tag: str | None) -> DataFrame:
+    spark = listing.sparkSession
     if file_format == "json":
         return read_json_lines(spark, folder)
     if file_format == "xml":
-        options = {"rowTag": row_tag or _row_tag(spark, folder), "inferSchema": False, "ignoreSurroundingSpaces": False}
+        row_tag = row_tag or detect_row_tag(listing, folder)
+        options = {"rowTag": row_tag, "inferSchema": False, "ignoreSurroundingSpaces": False}
     else:
         options = {"mergeSchema": True}
-    return only_data_files(_reader(spark).format(file_format).options(**options).load(folder), folder)
-
-
-def _row_tag(spark: SparkSession, folder: str) -> str:
-    """The element that holds one record: the one name that the children of all files' root elements have."""
-
-    # Nested, so that it travels with the task and executors need no copy of this library.
-    def children_of_roots(batches):
-        names, open_elements = set(), []
-
-        def enter(name, _attributes):
-            if len(open_elements) == 1:
-                names.add(name)
-            open_elements.append(name)
-
-        for document in (document for batch in batches for document in batch["value"]):
-            parser = expat.ParserCreate()
-            parser.StartElementHandler, parser.EndElementHandler = enter, lambda _name: open_elements.pop()
-            open_elements.clear()
-            if text := document.as_buffer().to_pybytes().strip():
-                parser.Parse(text, True)
-        yield pa.record_batch([pa.array(names, pa.string())], ["tag"])
-
-    documents = only_data_files(_reader(spark).text(folder, wholetext=True), folder)
-    tags = sorted(row.tag for row in documents.mapInArrow(children_of_roots, "tag string").distinct().take(2))
-    if len(tags) > 1:
-        raise ValueError(f"The XML files in {folder} have both <{tags[0]}> and <{tags[1]}> elements; name the row_tag")
-    return tags[0] if tags else "ROW"
+    return only_data_files(spark.read.format(file_format).options(**LANDED_FILES, **options).load(folder), folder)

@@ -178,6 +178,22 @@ def test_xml_with_several_kinds_of_element_needs_a_row_tag(spark, tmp_path, othe
     assert_rows(read_landing(spark, folder, row_tag="sale"), [("1",)] * 20)
 
 
+@pytest.mark.parametrize(("name", "pack"), [("a.xml", bytes), ("a.xml.gz", gzip.compress)])
+def test_xml_detection_reads_long_files_to_their_end_on_any_store(spark, tmp_path, name, pack):
+    xml = f'\n <?xml version="1.0"?><all>{"<sale><by>é</by></sale>" * 100_000}<summary/></all>\n'
+    write_files(tmp_path / "in", {name: pack(xml.encode()), "blank.xml": " \n"})
+    with scoped_settings(spark, {f"fs.viewfs.mounttable.{pack.__name__}.link./mounted": tmp_path.as_uri()}):
+        for folder in (str(tmp_path / "in"), f"viewfs://{pack.__name__}/mounted/in"):
+            with pytest.raises(ValueError, match="<sale> and <summary>"):
+                read_landing(spark, folder)
+
+
+def test_a_codec_that_only_hadoop_knows_is_left_to_it(spark, tmp_path):
+    rows = frame(spark, [("1", "x")], "id string, name string")
+    rows.write.csv(str(tmp_path / "a"), header=True, compression="snappy")
+    assert_rows(read_landing(spark, write_files(tmp_path, {"b.csv": "id;name\n2;y\n"})), [("1", "x"), ("2", "y")])
+
+
 def test_broken_json_lines_change_nothing_about_good_ones(spark, tmp_path):
     # Broken on purpose.
     broken = ['{"id":2,"pay":"pix"} junk', '{"id":2}],"closed":true}', '{"id":2}],"values":[{"id":3}', '{"id":2},{}']
