@@ -16,8 +16,8 @@ _RENAMES_AT_A_TIME = 1_000
 def restore_objects(objects: DataFrame, folder: str) -> None:
     """Write each row of ``objects``, a relative path and a UTF-8 content, as a file under ``folder``.
 
-    A path that ends in a slash is a folder. Executors write the content, and a retried task writes
-    the same files again. On a store that only Hadoop can reach, a last line gains its missing line end.
+    A path that ends in a slash is a folder. Executors write the content byte for byte, and a retried
+    task writes the same files again.
     """
     target = storage.qualified(objects.sparkSession, folder)
     storage.make_folder(objects.sparkSession, target)
@@ -53,9 +53,7 @@ def _write_and_rename(files: DataFrame, folder: str) -> None:
     spark = files.sparkSession
     files = files.withColumn("object", F.when(F.col("content") != "", F.sha2("path", 256)))
     with storage.OwnedFolder.fresh(spark, "_restoring", folder) as staging:
-        # The writer ends every row with a line end of its own.
-        lines = files.dropna(subset="object").select("object", F.regexp_replace("content", r"\n\z", "").alias("text"))
-        lines.write.partitionBy("object").text(staging.path)
+        _write_apart(files.dropna(subset="object"), staging)
 
         def put_in_place(row: Row) -> None:
             target = storage.join_path(folder, row.path)
@@ -68,3 +66,15 @@ def _write_and_rename(files: DataFrame, folder: str) -> None:
 
         for rows in batched(files.select("path", "object").toLocalIterator(), _RENAMES_AT_A_TIME):
             run_together(spark, [partial(put_in_place, row) for row in rows])
+
+
+def _write_apart(files: DataFrame, staging: storage.OwnedFolder) -> None:
+    """Give each ``object`` a folder. The text writer always adds a line end, so the last byte has to serve as that."""
+    content = F.col("content").cast("binary")
+    body = F.substring(content, 1, F.length(content) - 1).alias("body")
+    last_byte = F.conv(F.hex(F.substring(content, -1, 1)), 16, 10).cast("int").alias("last_byte")
+    bodies = staging.materialize(files.select("object", body, last_byte), partition_by=["last_byte"])
+    for (byte,) in bodies.select("last_byte").distinct().collect():
+        alike = bodies.where(F.col("last_byte") == byte).select("object", F.col("body").cast("string"))
+        writer = alike.write.mode("append").partitionBy("object").option("encoding", "ISO-8859-1")
+        writer.text(staging.path, lineSep=chr(byte))

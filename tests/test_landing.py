@@ -246,11 +246,11 @@ def test_objects_are_restored_byte_for_byte(spark, tmp_path):
 
 
 def test_objects_are_restored_on_a_store_that_only_hadoop_knows(spark, tmp_path):
-    objects = [("a/b c.csv", "é\r\n\n"), ("a/open.csv", "x"), ("a/d/", ""), ("e/_SUCCESS", "")]
+    objects = [("a/b c.csv", "é\r\n\n"), ("a/open.csv", "x"), ("accent.txt", "café"), ("a/d/", ""), ("e/_SUCCESS", "")]
     with scoped_settings(spark, {"fs.viewfs.mounttable.test.link./mounted": tmp_path.as_uri()}):
         restore_objects(frame(spark, objects, "p string, c string"), "viewfs://test/mounted/in")
     files = {path.name: path.read_bytes().decode() for path in tmp_path.rglob("[!.]*") if path.is_file()}
-    assert files == {"b c.csv": "é\r\n\n", "open.csv": "x\n", "_SUCCESS": ""}
+    assert files == {"b c.csv": "é\r\n\n", "open.csv": "x", "accent.txt": "café", "_SUCCESS": ""}
     assert (tmp_path / "in/a/d").is_dir()
 
 
