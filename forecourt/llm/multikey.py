@@ -10,7 +10,8 @@ def multikey_quicksort(strings: np.ndarray) -> np.ndarray:
 
     Eight bytes are one digit. A segment of rows that agree up to some digit is split around a pivot
     into less, equal and greater, and only the equal part moves on to the next digit. Instead of
-    recursing, each pass splits all unfinished segments at once.
+    recursing, each pass splits all unfinished segments at once. A segment that its pivot does not
+    split skips all the digits that its rows share.
     """
     digits = np.ascontiguousarray(strings).view(">u8")
     order, rows = np.empty(len(digits), np.int64), np.arange(len(digits))
@@ -29,9 +30,18 @@ def multikey_quicksort(strings: np.ndarray) -> np.ndarray:
         pivots = np.repeat(current[firsts + chance.integers(sizes)], sizes)
         sides = [current < pivots, current == pivots, current > pivots]
         less, equal, greater = (np.add.reduceat(side, firsts, dtype=np.int64) for side in sides)
-        rows = np.concatenate([rows[side] for side in sides])
+        deeper = depths + 1
+        if (unsplit := equal == sizes).any():
+            deeper[unsplit] = _shared_digits(digits.view(np.uint64), rows[np.repeat(unsplit, sizes)], sizes[unsplit])
+        rows = np.concatenate([rows.compress(side) for side in sides])
         starts = np.concatenate([starts, starts + less, starts + less + equal])
-        sizes, depths = np.concatenate([less, equal, greater]), np.concatenate([depths, depths + 1, depths])
+        sizes, depths = np.concatenate([less, equal, greater]), np.concatenate([depths, deeper, depths])
+
+
+def _shared_digits(digits: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """On how many leading digits all rows of a segment agree, for segments laid end to end in ``rows``."""
+    firsts = sizes.cumsum() - sizes
+    return np.minimum.reduceat(common_prefix_lengths(digits[rows], digits[np.repeat(rows[firsts], sizes)]), firsts)
 
 
 def common_prefix_lengths(these: np.ndarray, those: np.ndarray) -> np.ndarray:

@@ -4,11 +4,12 @@
    Document and place break ties, so a passage with any number of copies spreads over many buckets.
 2. Each bucket is sorted by multikey quicksort and searched for repeats (see :mod:`forecourt.llm.suffixes`).
    The buckets are taken in a few passes, so that only a share of the suffixes is on disk at a time.
-3. Windows whose run of suffixes reaches a splitter are compared across buckets.
+3. Suffixes whose run reaches a splitter go through both steps again, mirrored. Only the few windows
+   that reach a splitter in both directions are compared one by one across buckets.
 4. The repeated windows of each document are merged into spans, and cut out.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import pairwise
 
@@ -59,13 +60,12 @@ def remove_repeated_passages(
     if passes < 1:
         raise ValueError("There must be at least one pass")
     content = F.coalesce("text", F.lit("")).cast("binary").alias("content")
-    texts, layout = use_all_cores(texts_by_id(docs)).select("doc_id", content), SuffixFormat(min_bytes)
+    texts = use_all_cores(texts_by_id(docs)).select("doc_id", content)
     with OwnedFolder.fresh(docs.sparkSession, "suffixes") as scratch:
-        splitters, findings = _splitters(texts, layout, bucket_suffixes, passes, scratch), []
-        for bounds in _bounds_of_passes(splitters, layout, passes):
-            with scoped_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
-                findings.append(scratch.materialize(_search_buckets(texts, layout, bounds)))
-        removals = materialize(_merged(_settle_boundaries(reduce(DataFrame.union, findings))))
+        forwards = _search(texts, SuffixFormat(min_bytes), bucket_suffixes, passes, scratch)
+        unsettled = forwards.where(F.isnotnull("content")).select("doc_id", "content")
+        backwards = _search(unsettled, SuffixFormat(min_bytes, mirrored=True), bucket_suffixes, 1, scratch)
+        removals = materialize(_merged(_settled(forwards).union(_settle_boundaries(backwards))))
 
     spans, size = F.coalesce("spans", F.array().cast(_SPANS)), F.length("content").cast("long")
     starts, ends = F.array_prepend(spans["end"], F.lit(0).cast("long")), F.array_append(spans["start"], size)
@@ -83,17 +83,37 @@ def remove_repeated_passages(
     )
 
 
-def _chunks_with_ids(batches: Iterable[pa.RecordBatch], layout: SuffixFormat) -> Iterator[tuple[Chunk, np.ndarray]]:
-    # In text that repeats one byte every place is an anchor, and even then a chunk must fit the buffer.
-    size = _BUFFER_BYTES // layout.dtype.itemsize
+def _search(
+    source: DataFrame, layout: SuffixFormat, bucket_suffixes: int, passes: int, scratch: OwnedFolder
+) -> DataFrame:
+    """The stored findings of all buckets. The ``content`` of ``source`` is texts, or records for a mirrored layout."""
+    splitters, findings = _splitters(source, layout, bucket_suffixes, passes, scratch), []
+    for bounds in _bounds_of_passes(splitters, layout, passes):
+        with scoped_settings(source.sparkSession, _FREE_SHUFFLE_FILES):
+            findings.append(scratch.materialize(_search_buckets(source, layout, bounds)))
+    return reduce(DataFrame.union, findings)
+
+
+def _records(
+    batches: Iterable[pa.RecordBatch], layout: SuffixFormat, wanted: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[np.ndarray]:
+    """Byte matrices of the records that are ``wanted``, which is asked with their first bytes before they are built."""
+    width = layout.dtype.itemsize
     for batch in batches:
-        doc_ids = batch["doc_id"].to_numpy()
-        for chunk in chunks((content.as_py() for content in batch["content"]), layout.window, size):
-            yield chunk, doc_ids
+        contents, doc_ids = (content.as_py() for content in batch["content"]), batch["doc_id"].to_numpy()
+        if layout.mirrored:
+            rows = np.frombuffer(b"".join(contents), np.uint8).reshape(-1, width)
+            yield rows[wanted(rows[:, layout.before])]
+            continue
+        # In text that repeats one byte every place is an anchor, and even then a chunk must fit the buffer.
+        for chunk in chunks(contents, layout.window, _BUFFER_BYTES // width):
+            anchors = layout.anchors(chunk)
+            chosen = wanted(np.frombuffer(chunk.content, np.uint8)[anchors.places])
+            yield layout.records(chunk, Anchors(*(values[chosen] for values in anchors)), doc_ids)
 
 
 def _splitters(
-    texts: DataFrame, layout: SuffixFormat, bucket_suffixes: int, passes: int, scratch: OwnedFolder
+    source: DataFrame, layout: SuffixFormat, bucket_suffixes: int, passes: int, scratch: OwnedFolder
 ) -> DataFrame:
     """The least ``key`` of each ``bucket`` from 1, for buckets of about ``bucket_suffixes`` or enough for all tasks."""
     share = min(1.0, _SAMPLES_PER_BUCKET / bucket_suffixes)
@@ -101,16 +121,13 @@ def _splitters(
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, chance = [], np.random.default_rng(batch["doc_id"].to_numpy()[:1].view(np.uint64))
-            for chunk, doc_ids in _chunks_with_ids([batch], layout):
-                anchors = layout.anchors(chunk)
-                drawn = chance.random(len(anchors.places)) < share
-                records = layout.records(chunk, Anchors(*(values[drawn] for values in anchors)), doc_ids)
-                keys += layout.fields(records)["key"].tolist()
+            for rows in _records([batch], layout, lambda leading, chance=chance: chance.random(len(leading)) < share):
+                keys += layout.fields(rows)["key"].tolist()
             yield pa.record_batch([pa.array(keys, pa.binary())], ["key"])
 
-    with job_scratch(texts.sparkSession):
-        ranked, sampled = number_rows(materialize(texts.mapInArrow(sample, "key binary")), [F.col("key")], "rank")
-        step = min(round(share * bucket_suffixes), sampled // passes // shuffle_partitions(texts.sparkSession))
+    with job_scratch(source.sparkSession):
+        ranked, sampled = number_rows(materialize(source.mapInArrow(sample, "key binary")), [F.col("key")], "rank")
+        step = min(round(share * bucket_suffixes), sampled // passes // shuffle_partitions(source.sparkSession))
         step = max(step, 1 + sampled // passes * layout.dtype["key"].itemsize // _MAX_SPLITTER_BYTES)
         chosen = ranked.where((F.col("rank") + 1) % step == 0)
         return scratch.materialize(chosen.select(((F.col("rank") + 1) / step).cast("long").alias("bucket"), "key"))
@@ -126,22 +143,20 @@ def _bounds_of_passes(splitters: DataFrame, layout: SuffixFormat, passes: int) -
         yield np.sort(np.array(inner + outer, key_type))
 
 
-def _records_between(layout: SuffixFormat, chunk: Chunk, doc_ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The records of the chunk whose key is at least the first of the two ``ends``, and less than the second."""
+def _records_between(batches: Iterable[pa.RecordBatch], layout: SuffixFormat, ends: np.ndarray) -> Iterator[np.ndarray]:
+    """The records whose key is at least the first of the two ``ends``, and less than the second."""
     # The first byte rules out most others before their records are built.
-    anchors, (least, greatest) = layout.anchors(chunk), ends.astype("S1").view(np.uint8)
-    leading = np.frombuffer(chunk.content, np.uint8)[anchors.places]
-    near = (least <= leading) & (leading <= greatest)
-    rows = layout.records(chunk, Anchors(*(values[near] for values in anchors)), doc_ids)
-    return rows[np.searchsorted(ends, layout.fields(rows)["key"], side="right") == 1]
+    least, greatest = ends.astype("S1").view(np.uint8)
+    for rows in _records(batches, layout, lambda leading: (least <= leading) & (leading <= greatest)):
+        yield rows[np.searchsorted(ends, layout.fields(rows)["key"], side="right") == 1]
 
 
-def _search_buckets(texts: DataFrame, layout: SuffixFormat, bounds: np.ndarray) -> DataFrame:
-    """Spans (``doc_id``, ``start``, ``end``) that repeat, or, if they come with their ``window``, that may repeat.
+def _search_buckets(source: DataFrame, layout: SuffixFormat, bounds: np.ndarray) -> DataFrame:
+    """Spans (``doc_id``, ``start``, ``end``) that repeat, or, if they come with their ``content``, that may repeat.
 
     Searches the buckets between neighbouring ``bounds``.
     """
-    shared_bounds, outer_bounds = texts.sparkSession.sparkContext.broadcast(bounds), bounds[[0, -1]]
+    shared_bounds, outer_bounds = source.sparkSession.sparkContext.broadcast(bounds), bounds[[0, -1]]
 
     def packed_by_bucket(buffer: list[np.ndarray]) -> pa.RecordBatch:
         # Records overlap, so they outweigh the text. Compressed together, they come near its size again.
@@ -154,9 +169,9 @@ def _search_buckets(texts: DataFrame, layout: SuffixFormat, bounds: np.ndarray)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buffer, held = [], 0
-        for chunk, doc_ids in _chunks_with_ids(batches, layout):
-            buffer.append(_records_between(layout, chunk, doc_ids, outer_bounds))
-            if (held := held + buffer[-1].nbytes) >= _BUFFER_BYTES:
+        for rows in _records_between(batches, layout, outer_bounds):
+            buffer.append(rows)
+            if (held := held + rows.nbytes) >= _BUFFER_BYTES:
                 yield packed_by_bucket(buffer)
                 buffer, held = [], 0
         if held:
@@ -169,21 +184,26 @@ def _search_buckets(texts: DataFrame, layout: SuffixFormat, bounds: np.ndarray)
                 content += decompressor.decompress(block.as_buffer())
         rows = np.frombuffer(content, np.uint8).reshape(-1, layout.dtype.itemsize)
         lower, upper = shared_bounds.value[bucket - 1 : bucket + 1].tolist()
-        for doc_ids, starts, ends, windows in layout.repeats(rows, lower, upper):
-            window = pa.nulls(len(starts), pa.binary()) if windows is None else pa.array(map(bytes, windows))
-            yield pa.record_batch({"doc_id": doc_ids, "start": starts, "end": ends, "window": window})
+        for doc_ids, starts, ends, unsettled in layout.repeats(rows, lower, upper):
+            if len(starts):
+                column = pa.nulls(len(starts), pa.binary()) if unsettled is None else pa.array(map(bytes, unsettled))
+                yield pa.record_batch({"doc_id": doc_ids, "start": starts, "end": ends, "content": column})
 
     # Buckets go to the tasks in turn. Hashing them would give some tasks several and others none.
-    tasks = min(len(bounds) - 1, shuffle_partitions(texts.sparkSession))
-    dealt = texts.mapInArrow(deal, "bucket int, records binary").repartitionById(tasks, "bucket")
-    return dealt.groupBy("bucket").applyInArrow(search, "doc_id long, start long, end long, window binary")
+    tasks = min(len(bounds) - 1, shuffle_partitions(source.sparkSession))
+    dealt = source.mapInArrow(deal, "bucket int, records binary").repartitionById(tasks, "bucket")
+    return dealt.groupBy("bucket").applyInArrow(search, "doc_id long, start long, end long, content binary")
+
+
+def _settled(findings: DataFrame) -> DataFrame:
+    return findings.where(F.isnull("content")).drop("content")
 
 
 def _settle_boundaries(findings: DataFrame) -> DataFrame:
     """Of the copies of a window, at most one from each bucket, all but the earliest repeat."""
-    copy_number = F.row_number().over(Window.partitionBy("window").orderBy("doc_id", "start"))
-    later = findings.where(F.isnotnull("window")).withColumn("copy", copy_number).where("copy > 1").drop("copy")
-    return findings.where(F.isnull("window")).union(later).drop("window")
+    copy_number = F.row_number().over(Window.partitionBy("content").orderBy("doc_id", "start"))
+    later = findings.where(F.isnotnull("content")).withColumn("copy", copy_number).where("copy > 1")
+    return _settled(findings).union(later.drop("copy", "content"))
 
 
 def _merged(spans: DataFrame) -> DataFrame:

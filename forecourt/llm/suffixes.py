@@ -4,20 +4,24 @@ A *window* is a run of ``window`` bytes. Its *anchor* is the place in it with th
 windows have their anchors at the same offset. Neighbouring windows mostly share an anchor, and only
 the suffixes that start at anchors are sorted: about one in 39 for windows of 100 bytes. Each carries
 the bytes before and after it that its windows cover, so that no repeat is missed.
+
+A *mirrored* record holds the same bytes backwards. Suffixes that start with a very common line fill
+whole buckets, but mirrored they sort by what precedes the line, which tells their windows apart.
 """
 
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from forecourt.llm.arrays import MIXER, Chunk, equal_runs, ranges
 from forecourt.llm.multikey import common_prefix_lengths, multikey_quicksort
 
 # At least this much of a window follows its anchor, so that few suffixes agree that far by chance.
 _LEAD_BYTES = 24
-_LOW_HALF = np.uint64(0xFFFF_FFFF)
+# Anchors are chosen for this many windows at a time, so that a hash and a place fit 32 bits and stay in the cache.
+_BLOCK_WINDOWS = 1 << 15
+_LOW_HALF = np.uint32(0xFFFF)
 # Flipping this bit makes the bytes of signed ids sort like the ids.
 _SIGN = np.int64(-(2**63))
 
@@ -31,7 +35,10 @@ class Anchors(NamedTuple):
 
 
 class Spans(NamedTuple):
-    """Byte ranges of documents. With ``content``, they are windows that may have an earlier copy in another bucket."""
+    """Byte ranges of documents that repeat. With ``content``, they only may have an earlier copy in another bucket.
+
+    That content is one mirrored record for each suffix, or, from a bucket of mirrored records, each window itself.
+    """
 
     doc_ids: np.ndarray
     starts: np.ndarray
@@ -42,8 +49,8 @@ class Spans(NamedTuple):
 class SuffixFormat:
     """Fixed-width suffix records for one window length. ``key`` orders them by leading bytes, document and place."""
 
-    def __init__(self, window: int):
-        self.window, self.lead = window, min(window, _LEAD_BYTES)
+    def __init__(self, window: int, mirrored: bool = False):
+        self.window, self.lead, self.mirrored = window, min(window, _LEAD_BYTES), mirrored
         self.reach = window - self.lead
         self.before, self.after = (-(-max(length, 1) // 8) * 8 for length in (self.reach, window))
         context = self.before + self.after
@@ -60,16 +67,19 @@ class SuffixFormat:
 
     def anchors(self, chunk: Chunk) -> Anchors:
         """The anchors of all windows that lie within a piece of the chunk."""
-        size = len(chunk.content)
-        ranks = np.ndarray(size, "<u8", chunk.content + bytes(8), strides=1) << np.uint64(8 * max(0, 8 - self.lead))
-        ranks *= MIXER
-        ranks &= ~_LOW_HALF
-        ranks |= np.arange(size, dtype=np.uint64)
-        covered = 1
-        while (step := min(covered, self.reach + 1 - covered)) > 0:
-            ranks, covered = np.minimum(ranks[:-step], ranks[step:]), covered + step
-
-        chosen = ranks[: size - self.window + 1].astype(np.int32)
+        size, mixer = len(chunk.content), MIXER << np.uint64(8 * max(0, 8 - self.lead))
+        words = np.ndarray(size, "<u8", chunk.content + bytes(8), strides=1)
+        chosen = np.empty(size - self.window + 1, np.int32)
+        in_block = np.arange(min(size, _BLOCK_WINDOWS + self.reach), dtype=np.uint32)
+        for first in range(0, len(chosen), _BLOCK_WINDOWS):
+            block = chosen[first : first + _BLOCK_WINDOWS]
+            ranks = (words[first : first + len(block) + self.reach] * mixer).view("<u4")[1::2] & ~_LOW_HALF
+            ranks |= in_block[: len(ranks)]
+            covered = 1
+            while (step := min(covered, self.reach + 1 - covered)) > 0:
+                ranks, covered = np.minimum(ranks[:-step], ranks[step:]), covered + step
+            block[:] = (ranks & _LOW_HALF) + first
+
         overhang = np.full(len(chunk.ends) - 1, self.window - 1)
         chosen[ranges(chunk.ends[:-1] - overhang, overhang)] = -1
         firsts, ends = equal_runs(chosen)
@@ -78,16 +88,15 @@ class SuffixFormat:
 
     def records(self, chunk: Chunk, anchors: Anchors, doc_ids: np.ndarray) -> np.ndarray:
         """A byte matrix with one record per anchor. Bytes outside the anchor's windows are zero."""
-        rows = np.empty((len(anchors.places), self.dtype.itemsize), np.uint8)
+        width = self.dtype.itemsize
+        rows = _slices(bytes(self.before) + chunk.content + bytes(width), anchors.places, width)
+        rows &= _slices(bytes(self.before) + b"\xff" * width, anchors.farthest, width)
+        rows &= _slices(b"\xff" * (self.before + self.window) + bytes(width), anchors.nearest, width)
+
         records, piece = self.fields(rows), np.searchsorted(chunk.ends, anchors.places, side="right")
         records["doc"] = doc_ids[chunk.rows[piece]] ^ _SIGN
         records["place"] = anchors.places - chunk.starts[piece] + chunk.offsets_in_text[piece]
         records["nearest"], records["farthest"] = anchors.nearest, anchors.farthest
-
-        padded = np.frombuffer(bytes(self.before) + chunk.content + bytes(self.after), np.uint8)
-        offsets = np.arange(-self.before, self.after, dtype=np.int16)
-        needed = (offsets >= -records["farthest"][:, None]) & (offsets < self.window - records["nearest"][:, None])
-        records["context"] = sliding_window_view(padded, len(offsets))[anchors.places] * needed.view(np.uint8)
         return rows
 
     def fields(self, rows: np.ndarray) -> np.ndarray:
@@ -102,36 +111,87 @@ class SuffixFormat:
         read backwards. A run of suffixes that reaches a splitter goes on in the next bucket, so the
         first copies of its windows are reported with their content, to be compared across buckets.
         """
-        order = multikey_quicksort(rows[:, self.before : self.before + self.after])
-        shared = self._shared_with_neighbours(rows[order, self.before : self.before + self.after], lower, upper)
+        rows = rows[self._shares_lead(rows, lower, upper)]
+        if not len(rows):
+            return
+        rows, copies = self._sorted_without_copies(rows)
+        yield self._spans(copies, copies["nearest"], copies["farthest"])
+
+        shared = self._shared_with_neighbours(rows[:, self.before : self.before + self.after], lower, upper)
         least_offset = self.window - np.maximum(shared[:-1], shared[1:])
-        likely = np.flatnonzero(least_offset <= self.fields(rows)["farthest"][order])
+        likely = np.flatnonzero(least_offset <= self.fields(rows)["farthest"])
         if not len(likely):
             return
-        shared, suffixes = np.minimum.reduceat(shared, np.append(0, likely + 1)), self.fields(rows[order[likely]])
-        doc_ids, places, context = suffixes["doc"] ^ _SIGN, suffixes["place"].astype(np.int64), suffixes["context"]
+        shared, rows = np.minimum.reduceat(shared, np.append(0, likely + 1)), rows[likely]
+        suffixes = self.fields(rows)
 
-        backwards = context[:, self.before - 1 :: -1]
+        backwards = suffixes["context"][:, self.before - 1 :: -1]
         back_order = multikey_quicksort(backwards)
         back_shared = np.append(0, common_prefix_lengths(backwards[back_order[:-1]], backwards[back_order[1:]]))
-        back_rank, by_place = np.argsort(back_order), np.lexsort((places, doc_ids))
+        back_rank, by_place = np.argsort(back_order), np.lexsort((suffixes["place"], suffixes["doc"] ^ _SIGN))
         lowest = np.maximum(suffixes["nearest"], least_offset[likely])[by_place]
         highest = suffixes["farthest"][by_place]
 
-        starts, ends = places.copy(), np.zeros_like(places)
+        repeated, unsettled = np.zeros((2, self.reach + 1, len(rows)), bool)
         for offset in range(self.reach + 1):
             run, back_run = np.cumsum(shared < self.window - offset), np.cumsum(back_shared < offset)
             members = by_place[(lowest <= offset) & (offset <= highest)]
             _, firsts = np.unique(run[members] << 32 | back_run[back_rank[members]], return_index=True)
             firsts, later = members[firsts], np.delete(members, firsts)
-            # A suffix's windows all overlap, so those that repeat form one span.
-            starts[later] = places[later] - offset
-            ends[later] = np.maximum(ends[later], starts[later] + self.window)
-            if len(at_edge := firsts[(run[firsts] == 0) | (run[firsts] == run[-1])]):
-                first_byte, start = self.before - offset, places[at_edge] - offset
-                content = context[at_edge, first_byte : first_byte + self.window]
-                yield Spans(doc_ids[at_edge], start, start + self.window, content)
-        yield Spans(doc_ids[ends > 0], starts[ends > 0], ends[ends > 0])
+            repeated[offset, later] = True
+            unsettled[offset, firsts] = (run[firsts] == 0) | (run[firsts] == run[-1])
+
+        # A suffix's windows all overlap, so those that repeat form one span.
+        found, *offsets = _offset_ranges(repeated)
+        yield self._spans(self.fields(rows[found]), *offsets)
+        yield self._windows(rows, unsettled) if self.mirrored else self._mirror_images(rows, unsettled)
+
+    def _shares_lead(self, rows: np.ndarray, *splitters: bytes | None) -> np.ndarray:
+        """False for suffixes that cannot repeat, because no other and no splitter starts like them."""
+        width = -(-self.lead // 8) * 8
+        bounds = b"".join(key[:width].ljust(width, b"\0") for key in splitters if key is not None)
+        leads = [rows[:, self.before : self.before + width], np.frombuffer(bounds, np.uint8).reshape(-1, width)]
+        hashes = np.uint64(0)
+        for word in np.concatenate(leads).view(np.uint64).T:
+            hashes = (hashes ^ (hashes >> np.uint64(32)) ^ word) * MIXER
+        _, groups, sizes = np.unique(hashes, return_inverse=True, return_counts=True)
+        return sizes[groups[: len(rows)]] > 1
+
+    def _sorted_without_copies(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted suffixes, but of those with the very same windows only the earliest; and the others, by field."""
+        suffixes, words, middle = self.fields(rows), rows.view(np.uint64), self.before // 8
+        extent = suffixes["nearest"].astype(np.uint64) << np.uint64(16) | suffixes["farthest"].astype(np.uint64)
+        digits = np.column_stack([words[:, middle : middle + self.after // 8], words[:, :middle], extent])
+        order = multikey_quicksort(digits.view(np.uint8))
+        digits = digits[order]
+        firsts = np.flatnonzero(np.append(True, (digits[1:] != digits[:-1]).any(axis=1)))
+        sizes, earliest = np.diff(firsts, append=len(order)), np.ones(len(order), bool)
+        for values in (suffixes["doc"] ^ _SIGN, suffixes["place"].astype(np.int64)):
+            contending = np.where(earliest, values[order], np.iinfo(np.int64).max)
+            earliest &= contending == np.repeat(np.minimum.reduceat(contending, firsts), sizes)
+        return rows[order[earliest]], self.fields(rows[order[~earliest]])
+
+    def _spans(self, suffixes: np.ndarray, nearest: np.ndarray, farthest: np.ndarray) -> Spans:
+        """Where in its document the windows of each suffix lie, from one offset to another."""
+        if self.mirrored:
+            nearest, farthest = self.reach - farthest, self.reach - nearest
+        places = suffixes["place"].astype(np.int64)
+        return Spans(suffixes["doc"] ^ _SIGN, places - farthest, places - nearest + self.window)
+
+    def _mirror_images(self, rows: np.ndarray, chosen: np.ndarray) -> Spans:
+        """One mirrored record for each suffix with windows that are ``chosen``, by offset and suffix."""
+        found, nearest, farthest = _offset_ranges(chosen)
+        images, covered = rows[found], slice(self.before - self.reach, self.before + self.window)
+        images[:, covered] = rows[found, covered][:, ::-1]
+        records = self.fields(images)
+        records["nearest"], records["farthest"] = self.reach - farthest, self.reach - nearest
+        return self._spans(records, nearest, farthest)._replace(content=images)
+
+    def _windows(self, rows: np.ndarray, chosen: np.ndarray) -> Spans:
+        """Each window that is ``chosen``, by offset and suffix, with its bytes."""
+        offsets, found = np.nonzero(chosen)
+        content = _slices(rows.tobytes(), found * self.dtype.itemsize + self.before - offsets, self.window)
+        return self._spans(self.fields(rows[found]), offsets, offsets)._replace(content=content)
 
     def _shared_with_neighbours(self, leading: np.ndarray, lower: bytes | None, upper: bytes | None) -> np.ndarray:
         """The common prefix lengths along the lower splitter, the sorted suffixes and the upper splitter."""
@@ -143,3 +203,16 @@ class SuffixFormat:
 
         between = common_prefix_lengths(leading[:-1], leading[1:])
         return np.concatenate([with_splitter(lower, leading[:1]), between, with_splitter(upper, leading[-1:])])
+
+
+def _slices(content: bytes, starts: np.ndarray, length: int) -> np.ndarray:
+    """A byte matrix of the ``length`` bytes from each start."""
+    every_slice = np.ndarray(len(content) - length + 1, f"V{length}", content, strides=1)
+    return every_slice[starts].view(np.uint8).reshape(-1, length)
+
+
+def _offset_ranges(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From flags by offset and suffix: the suffixes that have one, and the least and greatest such offset of each."""
+    found = np.flatnonzero(flags.any(axis=0))
+    flags = flags[:, found]
+    return found, flags.argmax(axis=0), len(flags) - 1 - flags[::-1].argmax(axis=0)

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -79,6 +80,26 @@ def test_hot_passages_are_found_across_the_boundaries_of_buckets_and_passes(spar
     assert_exact(spark, texts, 100, bucket_suffixes=bucket_suffixes, passes=passes)
 
 
+def test_a_common_line_sends_at_most_one_row_per_suffix_out_of_its_buckets():
+    layout, line = SuffixFormat(100), prose("common line", 20)[:90]
+    contents = [f"{prose(n, 20)} {line} {prose(-n, 20)}".encode() for n in range(400)]
+    (chunk,) = chunks(contents, layout.window, 1 << 20)
+    rows = layout.records(chunk, layout.anchors(chunk), np.arange(len(contents)))
+    rows = rows[np.argsort(layout.fields(rows)["key"])]
+    splitters, sent = [None, *layout.fields(rows)["key"][100::100].tolist(), None], []
+    for bucket, bounds in enumerate(pairwise(splitters)):
+        found = layout.repeats(rows[100 * bucket : 100 * (bucket + 1)], *bounds)
+        sent.append(sum(len(spans.starts) for spans in found if spans.content is not None))
+    assert 0 < max(sent) <= 100
+
+
+@pytest.mark.parametrize("min_bytes", [7, 30, 100])
+def test_a_common_line_in_recurring_surroundings_is_settled_across_buckets(spark, min_bytes):
+    rng, line = random.Random(3), prose("common line", 20)[: min_bytes * 3 // 4]
+    texts = [f"{prose(rng.randrange(9), 6)}{line}{prose(-rng.randrange(9), 6)}" for _ in range(70)]
+    assert_exact(spark, [text[rng.randrange(30) :] for text in texts], min_bytes, bucket_suffixes=30)
+
+
 def test_one_copy_stays_when_the_copies_of_a_passage_fill_every_pass(spark):
     assert_exact(spark, [prose("copies", 40)[:100]] * 60, 100, bucket_suffixes=4, passes=3)
 
