@@ -96,9 +96,12 @@ def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document: how many secrets of each base kind it has, a digest of their spans, and all spans."""
+    """For each document: how many secrets of each base kind it has, a digest of their spans, and all spans.
+
+    A span is a rule's whole match, so that of an assignment starts at the name.
+    """
     docs = read_table(spark, data_dir, "documents")
-    span = F.struct("start", "rule", F.concat_ws(":", "kind", "start", "end").alias("label"))
+    span = F.struct("match_start", "rule", F.concat_ws(":", "kind", "match_start", "end").alias("label"))
     found = find_secrets(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("found"))
     spans = F.coalesce("found", F.array())
 

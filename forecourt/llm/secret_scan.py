@@ -54,6 +54,7 @@ def find_secrets(
 ) -> DataFrame:
     """One row per secret: ``doc_id``, ``rule`` (its place in ``rules``), ``kind``, ``start`` and ``end``.
 
+    ``match_start`` is where the whole match begins, with what announces the secret, such as ``token = ``.
     Offsets count code points from 0, end exclusive. Each rule finds its leftmost matches that do not
     overlap, in the whole text; those of different rules may overlap. A rule is tried only on its
     :func:`candidates`, or on every document if it has no mandatory trigram. Null and empty texts have
@@ -78,7 +79,14 @@ def find_secrets(
         steps.repartition("doc_id")
         .withColumn("end", end)
         .where(F.col("match.length") >= min_length)
-        .select("doc_id", "rule", kind.alias("kind"), (F.col("end") - F.col("match.length")).alias("start"), "end")
+        .select(
+            "doc_id",
+            "rule",
+            kind.alias("kind"),
+            (F.col("end") - F.col("match.length")).alias("start"),
+            "end",
+            (F.col("end") - F.col("match.whole_length")).alias("match_start"),
+        )
     )
 
 
@@ -101,14 +109,14 @@ def candidates(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame |
 
 
 def _matches(rule: SecretRule) -> Column:
-    """For each match in ``text``, how far its end lies beyond the previous one's, and the secret's length."""
+    """For each match in ``text``, how far its end lies beyond the previous one's, its length and the secret's."""
     wholes = F.regexp_extract_all("text", F.lit(rule.pattern), 0)
     secrets = F.regexp_extract_all("text", F.lit(rule.pattern), rule.group)
     pieces = F.arrays_zip(F.split("text", rule.pattern).alias("gap"), wholes.alias("whole"), secrets.alias("secret"))
 
     def measured(piece: Column) -> Column:
-        advance = F.length(piece["gap"]) + F.length(piece["whole"])
-        return F.struct(advance.alias("advance"), F.length(piece["secret"]).alias("length"))
+        gap, whole, secret = (F.length(piece[part]) for part in ("gap", "whole", "secret"))
+        return F.struct((gap + whole).alias("advance"), whole.alias("whole_length"), secret.alias("length"))
 
     matched = F.filter(pieces, lambda piece: piece["whole"].isNotNull())
     return F.when(F.col("text").rlike(rule.pattern), F.transform(matched, measured))
