@@ -1,4 +1,4 @@
-"""Which objects of a landing folder are data, and the options for reading files that others wrote."""
+"""Which objects of a landing folder are data, and the options for reading and writing such files."""
 
 import re
 
@@ -15,6 +15,9 @@ LANDED_FILES = {
     "fs.file.impl.disable.cache": True,
 }
 
+# Write options for text that is read soon and then removed. One task reads a whole gzip file, so bound its records.
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def list_files(spark: SparkSession, folders: str | list[str]) -> DataFrame:
     """The files at any depth, listed once however often this is read. Only ``content`` makes Spark open them."""
