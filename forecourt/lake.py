@@ -171,6 +171,9 @@ class Lake:
 
         log.info("Writing %s in mode %s", table, mode)
         options = {"partitionOverwriteMode": "static"} | ({"path": location} if location else {})
+        if _split(table)[0] == "bronze" and self.table_format == "parquet":
+            # Bronze holds numbers and times as text, which Snappy hardly shrinks.
+            options["compression"] = "zstd"
         target = (self.writable_name(table), self.table_format, mode, list(partition_by) or None)
         try:
             df.write.saveAsTable(*target, **options)

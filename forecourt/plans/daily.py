@@ -28,12 +28,19 @@ _ACTIVE_SELLERS = "SELECT *, id_vendedores IS NOT NULL AS ativo FROM {bronze}.ve
 
 
 def run_daily(
-    lake: Lake, sources: Mapping[str, DataFrame], run_date: date, key: bytes, *, stop_after: str | None = None
+    lake: Lake,
+    sources: Mapping[str, DataFrame],
+    run_date: date,
+    key: bytes,
+    *,
+    stop_after: str | None = None,
+    compressed: bool = True,
 ) -> DataFrame | None:
     """Carry ``sources`` through every layer of ``lake`` and return the stored gold summary.
 
     ``sources`` holds customers, sellers and sales by table name, and any further table to keep in
-    bronze. Tax ids are encrypted under ``key`` from bronze onwards.
+    bronze. Tax ids are encrypted under ``key`` from bronze onwards. Plain CSV would outweigh all
+    layers together, so the batches land in gzip files unless ``compressed`` is false.
 
     The run can be repeated after a failure at any point. It lands its batches under a name fixed by
     ``run_date``, ingests those batches only, and replaces every table. The batches are removed once
@@ -48,7 +55,7 @@ def run_daily(
 
     # No layer is touched until every table has landed.
     stamp = datetime.combine(run_date, SCHEDULED_TIME)
-    exports = [partial(export_snapshot, lake, rows, table, stamp) for table, rows in sources.items()]
+    exports = [partial(export_snapshot, lake, rows, table, stamp, compressed) for table, rows in sources.items()]
     batches = run_together(lake.spark, exports)
     ingests = [
         partial(_ingest, lake, batch, table, rows.columns, run_date, key)

@@ -11,6 +11,7 @@ from forecourt.functions.columns import named
 from forecourt.lake import Lake, checked_name
 from forecourt.operators.sizing import use_all_cores
 from forecourt.sources.csv_files import Dialect
+from forecourt.sources.landed_files import FAST_GZIP
 from forecourt.storage import WrittenFiles
 
 log = logging.getLogger(__name__)
@@ -37,19 +38,21 @@ def raw_folder(lake: Lake, table: str, *parts: str) -> str:
     return lake.folder("raw", checked_name(table), *parts)
 
 
-def export_snapshot(lake: Lake, df: DataFrame, table: str, stamp: datetime) -> WrittenFiles:
+def export_snapshot(lake: Lake, df: DataFrame, table: str, stamp: datetime, compressed: bool = False) -> WrittenFiles:
     """Land all of ``df`` as the batch named after ``stamp``, replacing a batch of that name and no other.
 
     A ``stamp`` without a time zone is taken as UTC. If reading fails, nothing lands.
+    A ``compressed`` batch holds the same CSV in gzip files.
     """
     in_utc = stamp.astimezone(UTC) if stamp.tzinfo else stamp
-    return _land(use_all_cores(df), raw_folder(lake, table, in_utc.strftime("%Y%m%dT%H%M%S")))
+    return _land(use_all_cores(df), raw_folder(lake, table, in_utc.strftime("%Y%m%dT%H%M%S")), compressed)
 
 
-def _land(df: DataFrame, path: str) -> WrittenFiles:
+def _land(df: DataFrame, path: str, compressed: bool = False) -> WrittenFiles:
     log.info("Landing %s", path)
+    options = _EXPORT_OPTIONS | (FAST_GZIP if compressed else {})
     # Unquoted, the null of a one-column table would be an empty line, which readers skip.
-    return WrittenFiles(df, path, "csv", quoteAll=len(df.columns) == 1, **_EXPORT_OPTIONS)
+    return WrittenFiles(df, path, "csv", quoteAll=len(df.columns) == 1, **options)
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """The daily run and the command line. Names and tax ids are made up for the tests."""
 
+import csv
+import gzip
 import json
 import uuid
 from datetime import date
@@ -50,6 +52,20 @@ def test_a_second_run_gives_the_same_result_wherever_the_first_stopped(lake, sou
     assert not data_files(lake.folder("raw"))
 
 
+def test_landed_batches_and_bronze_tables_are_compressed(lake, sources):
+    run_daily(lake, sources, DAY, new_key(), stop_after="bronze")
+    for table, rows in ROWS.items():
+        folder, landed = lake.folder("raw", table), 0
+        for name in data_files(folder):
+            with gzip.open(Path(folder.removeprefix("file:"), name), "rt", newline="") as file:
+                header, *records = csv.reader(file)
+            assert name.endswith(".csv.gz") and header == sources[table].columns
+            landed += len(records)
+        assert landed == len(rows)
+        stored = data_files(lake.folder("bronze", table))
+        assert stored and all(name.endswith(".zstd.parquet") for name in stored)
+
+
 def test_layers_have_their_layout_and_no_plain_tax_id(lake, sources):
     run_daily(lake, sources, DAY, new_key())
     external = [*(f"bronze.{table}" for table in sources), "silver.clientes"]
