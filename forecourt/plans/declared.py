@@ -31,7 +31,8 @@ def run_declared(
 
     ``<folder>/<table>`` holds a table's load files, one JSON array per line. ``settings`` gives a table's
     ``partition_by``, ``encrypt`` and ``external``, as for :func:`~forecourt.plans.bronze.store_bronze`.
-    Every step replaces its output, so the job can be repeated. A landed batch is removed once it is stored.
+    Every step replaces its output, so the job can be repeated. A batch lands as CSV in gzip files, and is
+    removed once it is stored.
     """
     declared, settings = declare_tables(metadata), settings or {}
     names = name_list(tables) or list(declared)
@@ -44,7 +45,7 @@ def run_declared(
     sources = load_lines(lake, folder, {name: declared[name] for name in names}, load_time=stamp, overwrite=True)
 
     def carry(table: str) -> DataFrame:
-        batch = export_snapshot(lake, sources[table], table, stamp)
+        batch = export_snapshot(lake, sources[table], table, stamp, compressed=True)
         storing = {"key": key, "run_date": run_date, **settings.get(table, {})}
         stored = ingest_export(lake, batch.path, table, sources[table].columns, **storing)
         batch.remove()
